@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run the actions at once, so that one write's last tasks don't leave the cluster idle.
 
     The actions inherit the caller's job group. All of them end before a failure is raised.
@@ -18,3 +20,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_each_together(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Run the action for all items at once, and return its results by item."""
+    actions = {item: partial(action, item) for item in items}
+    return dict(zip(actions, run_together(spark, *actions.values())))

@@ -20,7 +20,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return all_of(map(F.isnotnull, names))
 
 
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:

@@ -1,12 +1,15 @@
 """Month text like 'Mar-2019', and the UTC calendar of timestamps."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from creditloom.functions.text import matches
 
+# The day whose state the extract and the book show, unless a caller names another.
+EXTRACT_DATE = date(2023, 12, 31)
+
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 _MONTH_TEXT = f"(?:{'|'.join(_MONTHS)})-[1-9][0-9]{{3}}"
 

@@ -12,14 +12,15 @@ from creditloom.schemas import MONEY_TOTAL
 _INT_RANGE = (-(2**31), 2**31 - 1)
 
 
-def usable_counter(counter: Column) -> Column:
-    """The counter as given, or null if it is NaN or lies beyond the 32-bit integers."""
+def usable_counter(name: str) -> Column:
+    """The named counter as given, or null if it is NaN or lies beyond the 32-bit integers."""
+    counter = F.col(name)
     return F.when(counter.between(*_INT_RANGE), counter)
 
 
-def int_or_zero(counter: Column) -> Column:
-    """The counter truncated toward zero; a missing or unusable one counts as 0."""
-    return F.coalesce(usable_counter(counter).cast("int"), F.lit(0))
+def int_or_zero(name: str) -> Column:
+    """The named counter truncated toward zero; a missing or unusable one counts as 0."""
+    return F.coalesce(usable_counter(name).cast("int"), F.lit(0))
 
 
 def nan_to_null(number: Column) -> Column:
@@ -27,6 +28,16 @@ def nan_to_null(number: Column) -> Column:
     return F.when(~F.isnan(number), number)
 
 
+def at_least(number: Column, bound: Column | float) -> Column:
+    """The greater of the two. Unlike with ``greatest``, it is null if either is."""
+    return F.when(number >= bound, number).when(number < bound, bound)
+
+
+def at_most(number: Column, bound: Column | float) -> Column:
+    """The lesser of the two. Unlike with ``least``, it is null if either is."""
+    return F.when(number <= bound, number).when(number > bound, bound)
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of the columns within a row; null if any of them is."""
     return reduce(operator.add, terms)

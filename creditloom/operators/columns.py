@@ -1,6 +1,6 @@
 """Row-by-row reshaping of whole DataFrames."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from creditloom.functions.text import tidy
 
 
-def tidy_text(rows: DataFrame) -> DataFrame:
-    """Strip the outer spaces of every text column and make empty text null."""
-    return rows.withColumns({name: tidy(name) for name, kind in rows.dtypes if kind == "string"})
+def tidy_text(rows: DataFrame, among: Collection[str] | None = None) -> DataFrame:
+    """Strip outer spaces and make empty text null, in all text columns or in those named."""
+    names = rows.columns if among is None else among
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name in names]
+    return rows.withColumns({name: tidy(name) for name in texts})
 
 
 def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
@@ -22,12 +24,14 @@ def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     return rows.withColumnsRenamed(dict(new_names))
 
 
-def as_utc(time: datetime) -> datetime:
-    """The time in UTC. One without a zone is taken to be in UTC already."""
+def as_utc(time: datetime | None) -> datetime:
+    """The time in UTC, by default the present. One without a zone is taken to be in UTC."""
+    if time is None:
+        return datetime.now(timezone.utc)
     return time.astimezone(timezone.utc) if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
-def stamp_ingest(rows: DataFrame, load_time: datetime) -> DataFrame:
+def stamp_ingest(rows: DataFrame, load_time: datetime | None) -> DataFrame:
     """Append ``ingest_date``. It is a constant, so every write of the rows carries the same one."""
     return rows.withColumn("ingest_date", F.lit(as_utc(load_time)))
 

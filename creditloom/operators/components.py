@@ -27,7 +27,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 def _both_ways(links: DataFrame) -> DataFrame:
     node, other = F.col("node"), F.col("other")
-    return links.select(one_row_each({"node": node, "other": other}, {"node": other, "other": node}))
+    forth, back = {"node": node, "other": other}, {"node": other, "other": node}
+    return links.select(one_row_each(forth, back))
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:

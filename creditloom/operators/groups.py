@@ -1,27 +1,38 @@
 """One row per group, by aggregates that Spark combines before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.operators.ordered import numbered
+from creditloom.operators.columns import stack
+from creditloom.operators.ordered import numbered_from_largest
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], name: str = "total") -> DataFrame:
+def value_counts(rows: DataFrame, keys: Sequence[Column | str], name: str = "total") -> DataFrame:
     """The different values of the key columns, null included, with their numbers of rows."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null values of the key that are on more than one row, with their ``total_count``."""
-    counts = value_counts(rows.where(F.col(key).isNotNull()), [key], "total_count")
-    return counts.where(F.col("total_count") > 1)
+    """The values of the key that are on more than one row, with their ``total_count``."""
+    return value_counts(rows, [key], "total_count").where(F.col("total_count") > 1)
 
 
 def most_frequent_first(counts: DataFrame, key: str, count: str = "total") -> DataFrame:
     """Counts in descending order, ties by ascending key, numbered from 1 in ``sort_no``."""
-    return numbered(counts, [F.desc(count), F.asc(key)], "sort_no")
+    return numbered_from_largest(counts, count, key, "sort_no")
+
+
+def rows_per_key(datasets: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Each key of any dataset, null included, with its number of rows in each of them.
+
+    The counts are named after the datasets. This takes one shuffle, however many there are.
+    """
+    keys = stack({name: rows.select(key) for name, rows in datasets.items()}, "dataset")
+    return keys.groupBy(key).agg(
+        *(F.count_if(F.col("dataset") == name).alias(name) for name in datasets)
+    )
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

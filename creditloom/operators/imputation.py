@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.groups import value_counts
-from creditloom.operators.ordered import total_of, with_earlier
+from creditloom.operators.ordered import SlicedWindow, total_of
+from creditloom.sources.scratch import checkpointed
 
 
 def floor_mean(rows: DataFrame, name: str) -> DataFrame:
@@ -27,14 +28,15 @@ def exact_medians(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     positions in a distributed running count of the values instead.
     """
     values = rows.unpivot([], list(names), "column", "value").dropna()
-    counts = value_counts(values, ["column", "value"], "rows")
-    placed = with_earlier(counts, ["column"], ["value"], below=total_of(F.col("rows")))
-    sizes = placed.groupBy("column").agg(F.sum("rows").alias("size"))
+    counts = checkpointed(value_counts(values, ["column", "value"], "rows"))
+    window = SlicedWindow.fit(counts, ["column"], ["value"])
+    placed = window.with_earlier(counts, below=total_of(F.col("rows")))
+    # There is one size for each named column.
+    sizes = F.broadcast(counts.groupBy("column").agg(F.sum("rows").alias("size")))
     reaches_middle = F.col("size").between(2 * F.col("below"), 2 * (F.col("below") + F.col("rows")))
-    # There is one size for each named column, and one or two middle values.
-    middle = placed.join(F.broadcast(sizes), "column").where(reaches_middle)
+    middle = placed.join(sizes, "column").where(reaches_middle)
 
-    def median(name: str):
+    def median(name: str) -> Column:
         value = F.when(F.col("column") == name, F.col("value"))
         return ((F.min(value) + F.max(value)) * Decimal("0.5")).alias(name)
 
@@ -43,5 +45,5 @@ def exact_medians(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def fill_with_medians(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace the nulls of each named column by its exact median."""
-    medians = exact_medians(rows, names).select(F.struct(*names)).scalar()
-    return rows.withColumns({name: F.coalesce(F.col(name), medians[name]) for name in names})
+    medians = exact_medians(rows, names).first()
+    return rows.withColumns({name: F.coalesce(name, F.lit(medians[name])) for name in names})

@@ -1,16 +1,21 @@
 """Running totals, predecessors and numbering over sequences too long for one task.
 
-A window function puts all rows of a key, or with no key all rows, into one task. Here the rows are
-range-partitioned into even slices instead, cutting through a key where necessary. Windows run
-inside each slice, and a key that was cut receives a summary of its earlier slices.
+A window function puts all rows of a key, or with no key all rows, into one task. Here a long
+sequence is cut into slices at sampled points. Windows run inside each slice, and each slice
+receives a summary of the slices before it. Keys of ordinary size are not cut and cost no more than
+under a plain window.
 """
 
+from __future__ import annotations
+
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.operators.skew import layout_sample, piece_count
 from creditloom.sources.scratch import checkpointed
 
 _SLICE = "_slice"
@@ -36,53 +41,92 @@ def greatest_of(value: Column) -> Summary:
     return Summary(value, F.max, F.greatest)
 
 
-def with_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **summaries: Summary
-) -> DataFrame:
-    """Add one column per summary, taken over the rows that come earlier under the same key.
+@dataclass(frozen=True)
+class SlicedWindow:
+    """Rows in ascending ``order`` within each value of ``keys``, with the long sequences cut.
 
     ``order`` should tell a key's rows apart: rows that tie stay in one slice, in any order.
     """
-    # Range bounds are sampled anew by each evaluation, and both uses below must see the same ones.
-    sliced = checkpointed(
-        rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    )
-    inside = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(*_BEFORE)
-    local = sliced.withColumns(
-        {name: each.aggregate(each.value).over(inside) for name, each in summaries.items()}
-    )
-    # A slice boundary cuts at most one key, so there are fewer carried rows than partitions.
-    carried = F.broadcast(_carried_into_slices(sliced, keys, summaries))
-    combined = {
-        name: each.combine(F.col("_carried")[name], F.col(name)) for name, each in summaries.items()
-    }
-    return (
-        local.join(carried, F.struct(_SLICE, *keys) == F.col("_into"), "left")
-        .withColumns(combined)
-        .drop(_SLICE, "_into", "_carried")
-    )
 
-
-def _carried_into_slices(
-    sliced: DataFrame, keys: Sequence[str], summaries: dict[str, Summary]
-) -> DataFrame:
-    """For each slice that continues a key, the summaries of that key's earlier slices."""
-    per_slice = sliced.groupBy(_SLICE, *keys).agg(
-        *(each.aggregate(each.value).alias(name) for name, each in summaries.items())
-    )
-    across = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(*_BEFORE)
-    earlier = (
-        each.aggregate(F.col(name)).over(across).alias(name) for name, each in summaries.items()
-    )
-    carried = per_slice.select(
-        F.struct(_SLICE, *keys).alias("_into"),
-        F.struct(*earlier).alias("_carried"),
-        F.count("*").over(across).alias("earlier_slices"),
+    keys: Sequence[str]
+    order: Sequence[str]
+    is_cut: Column
+    slice_no: Column
+
+    @classmethod
+    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedWindow:
+        """Place the cuts so that they divide a sample of the rows evenly."""
+        key_hash = F.xxhash64(F.lit(0), *keys)
+        position = F.struct(key_hash.alias("_key"), *order)
+        sample = layout_sample(rows.select(*keys, *order)).select(position.alias("position"))
+        starts = (
+            sample.repartitionByRange(piece_count(rows.sparkSession), "position")
+            .groupBy(F.spark_partition_id())
+            .agg(F.min("position").alias("start"))
+            .select("start._key", F.to_json("start"))
+            .collect()
+        )
+        # A key in which two pieces start fills at least one whole piece.
+        long_keys = {key for key, pieces in Counter(key for key, _ in starts).items() if pieces > 1}
+        listed = ",".join(start for key, start in starts if key in long_keys)
+        cuts = F.from_json(F.lit(f"[{listed}]"), f"array<{sample.dtypes[0][1]}>")
+        slice_no = _count_up_to(F.sort_array(cuts), len(starts), position)
+        return cls(keys, order, key_hash.isin(*long_keys), slice_no)
+
+    def with_earlier(self, rows: DataFrame, **summaries: Summary) -> DataFrame:
+        """Add one column per summary, taken over the rows that come earlier under the same key.
+
+        The rows also keep a ``_slice`` column, so that a second call needs no second shuffle.
+        """
+        if _SLICE not in rows.columns:
+            slice_no = F.when(self.is_cut, self.slice_no) if self.keys else self.slice_no
+            rows = rows.withColumn(_SLICE, slice_no)
+        inside = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order).rowsBetween(*_BEFORE)
+        local = rows.withColumns(
+            {name: each.aggregate(each.value).over(inside) for name, each in summaries.items()}
+        )
+        # Only keys that were cut have such rows, one per slice: fewer than twice ``piece_count``.
+        carried = F.broadcast(self._carried_into_slices(rows.where(self.is_cut), summaries))
+        combined = {
+            name: each.combine(F.col(f"_carried.{name}"), F.col(name))
+            for name, each in summaries.items()
+        }
+        return (
+            local.join(carried, F.struct(*self.keys, _SLICE) == F.col("_into"), "left")
+            .withColumns(combined)
+            .drop("_into", "_carried")
+        )
+
+    def _carried_into_slices(self, rows: DataFrame, summaries: dict[str, Summary]) -> DataFrame:
+        """For each slice, the summaries over the earlier slices of its key."""
+        per_slice = rows.groupBy(*self.keys, _SLICE).agg(
+            *(each.aggregate(each.value).alias(name) for name, each in summaries.items())
+        )
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(*_BEFORE)
+        earlier = (
+            each.aggregate(F.col(name)).over(across).alias(name) for name, each in summaries.items()
+        )
+        return per_slice.select(
+            F.struct(*self.keys, _SLICE).alias("_into"), F.struct(*earlier).alias("_carried")
+        )
+
+
+def _count_up_to(ascending: Column, max_size: int, value: Column) -> Column:
+    """How many elements of a sorted array are at most the value, by binary search."""
+    steps = [2**power for power in reversed(range(max(max_size, 1).bit_length()))]
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def numbered_from_largest(rows: DataFrame, measure: str, tie_break: str, name: str) -> DataFrame:
+    """The rows by descending ``measure``, then ascending ``tie_break``, numbered from 1."""
+    # The row id lets a cut pass between rows that tie. Once stored, it can't change on a retry.
+    stored = checkpointed(
+        rows.withColumns({"_negated": -F.col(measure), "_row": F.monotonically_increasing_id()})
     )
-    return carried.where(F.col("earlier_slices") > 0).drop("earlier_slices")
-
-
-def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """The rows in the given order, with their position from 1 in a new column."""
-    counted = with_earlier(rows, [], order, **{name: total_of(F.lit(1))})
-    return counted.withColumn(name, F.col(name) + 1).orderBy(name)
+    window = SlicedWindow.fit(stored, [], ["_negated", tie_break, "_row"])
+    counted = window.with_earlier(stored, ahead=total_of(F.lit(1)))
+    return counted.select(*rows.columns, (F.col("ahead") + 1).alias(name)).orderBy(name)

@@ -6,38 +6,56 @@ against an aggregate, the usual kind here, don't qualify, so they are salted exp
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import chain
+from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HotKeys = Mapping[int, int]
 """For the hash of each hot key, the number of pieces into which its rows are cut."""
 
-_SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 100
+NO_HOT_KEYS: HotKeys = MappingProxyType({})
+
+SAMPLE_SETTING = "spark.creditloom.skew.sampleFraction"
+_DEFAULT_SAMPLE = "0.01"
+_MIN_SAMPLED_ROWS = 20
 _MAX_HOT_KEYS = 1000
 _PIECES_PER_PARTITION = 4
 _COPIES_PER_CHUNK = 10_000
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that would fill more than a quarter of an average shuffle partition.
+def layout_sample(rows: DataFrame) -> DataFrame:
+    """A sample from which to decide how work is divided. No result depends on what is drawn."""
+    fraction = float(rows.sparkSession.conf.get(SAMPLE_SETTING, _DEFAULT_SAMPLE))
+    return rows.sample(fraction=fraction, seed=1)
 
-    Shares are estimated from a sample of the key columns. The estimate decides only how a join is
-    laid out, never what it returns.
-    """
-    sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def piece_count(spark: SparkSession) -> int:
+    """Into how many pieces to cut a whole table: several per partition, so that loads even out."""
+    return shuffle_partitions(spark) * _PIECES_PER_PARTITION
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that would fill more than a quarter of an average shuffle partition."""
+    hashes = layout_sample(rows.select(*keys)).select(F.xxhash64(*keys).alias("key"))
+    counts = hashes.rollup("key").count().where(F.col("count") > _MIN_SAMPLED_ROWS)
     largest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    sampled = largest.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = sampled / (partitions * _PIECES_PER_PARTITION)
-    return {
-        key: math.ceil(count / piece)
-        for key, count in largest.items()
-        if count > max(piece, _MIN_SAMPLED_ROWS)
-    }
+    piece = largest.pop(None, 0) / piece_count(rows.sparkSession)
+    return {key: math.ceil(count / piece) for key, count in largest.items() if count > piece}
+
+
+def pieces_sql(hot: HotKeys, keys: Sequence[str]) -> str:
+    """SQL for the number of pieces of the row's key, which is 1 unless the key is hot."""
+    if not hot:
+        return "1L"
+    entries = ", ".join(f"{key}L, {pieces}L" for key, pieces in hot.items())
+    columns = ", ".join(f"`{key}`" for key in keys)
+    return f"coalesce(try_element_at(map({entries}), xxhash64({columns})), 1L)"
 
 
 def salted_join(
@@ -52,8 +70,8 @@ def salted_join(
     """``rows.join(lookup, keys, how)`` for ``rows`` in which a key, null included, may be hot.
 
     A hot key's rows are cut into pieces and its lookup rows are repeated for each piece; other keys
-    are joined as they are. The keys must have the same types on both sides. Pass ``hot`` when
-    ``rows`` is a stream or is costly to sample.
+    are joined as they are. The columns of ``rows`` keep their order. The keys must have the same
+    types on both sides. Pass ``hot`` when ``rows`` is costly to sample.
 
     A row's piece follows from its input partition and its ``spread_by`` columns. That separates
     identical rows too, and unlike a random number it is the same when a task is retried.
@@ -62,18 +80,44 @@ def salted_join(
         raise ValueError(f"A {how} join would return the repeated lookup rows")
     if hot is None:
         hot = find_hot_keys(rows, keys)
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
-        raise TypeError(f"The keys {list(keys)} have different types on the two sides")
+    if hot:
+        cut, repeated = _salted(rows, lookup, keys, hot, spread_by, "_piece")
+        joined = cut.join(repeated, [*keys, "_piece"], how).drop("_piece")
+    else:
+        joined = rows.join(lookup, list(keys), how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
-    pieces_by_key = F.create_map(*(F.lit(n).cast("long") for n in chain(*hot.items())))
-    pieces = F.coalesce(F.try_element_at(pieces_by_key, F.xxhash64(*keys)), F.lit(1))
-    salted = rows.withColumn(
-        "_piece", F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), pieces)
-    )
-    repeated = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
-    return salted.join(repeated, [*keys, "_piece"], how).drop("_piece")
+
+def two_way_salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_left: HotKeys, hot_right: HotKeys
+) -> DataFrame:
+    """An inner join with hot keys on either side. A key hot on both is cut into a grid."""
+    left_columns, right_columns, salts = left.columns, right.columns, []
+    if hot_left:
+        left, right = _salted(left, right, keys, hot_left, left_columns, "_left_piece")
+        salts.append("_left_piece")
+    if hot_right:
+        right, left = _salted(right, left, keys, hot_right, right_columns, "_right_piece")
+        salts.append("_right_piece")
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
+def _salted(
+    cut: DataFrame,
+    repeated: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys,
+    spread_by: Sequence[str],
+    salt: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``salt`` column: one piece per row of the first, all for the second."""
+    if any(cut.schema[key].dataType != repeated.schema[key].dataType for key in keys):
+        raise TypeError(f"The keys {list(keys)} have different types on the two sides")
+    pieces = pieces_sql(hot, keys)
+    scattered = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), F.expr(pieces))
+    own_piece = F.when(F.expr(f"{pieces} > 1"), scattered).otherwise(0)
+    every_piece = F.expr(f"explode(sequence(0L, {pieces} - 1))")
+    return cut.withColumn(salt, own_piece), repeated.withColumn(salt, every_piece)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -85,8 +129,9 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     starts = F.sequence(F.lit(0).cast("long"), F.col(times) - 1, F.lit(_COPIES_PER_CHUNK))
     chunks = rows.where(F.col(times) > 0).withColumn("_start", F.explode(starts))
     size = F.least(F.col(times) - F.col("_start"), F.lit(_COPIES_PER_CHUNK)).cast("int")
+    # Chunks are small until expanded. A stated partition count keeps Spark from merging them.
     return (
-        chunks.repartition(*columns, "_start")
+        chunks.repartition(shuffle_partitions(rows.sparkSession), *columns, "_start")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
         .select(*columns)
     )

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from creditloom.sources.files import write_parquet
 from creditloom.sources.lake import Lake
 
 
@@ -60,6 +61,26 @@ def publish_table(lake: Lake, table: str, folder: str, schema: StructType) -> No
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
 
 
+def replace_table(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
+    """Store the rows as a table in the processed zone, and return that table.
+
+    Two folders take turns. The table moves to the new one only when that is complete, so a write
+    that stops midway leaves the previous content in service.
+    """
+    entry = describe(lake, table)
+    side = "b" if entry and entry["location"].endswith("/a") else "a"
+    folder = lake.processed(f"{table}/{side}")
+    write_parquet(rows, folder)
+    publish_table(lake, table, folder, rows.schema)
+    return read_published(lake, table)
+
+
+def define_view(lake: Lake, view: str, query: str) -> DataFrame:
+    """Create or replace a catalog view from the text of its query, and return the view."""
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {qualified(lake, view)} AS {query}")
+    return read_published(lake, view)
+
+
 def refresh_if_published(lake: Lake, table: str) -> None:
     """Make the session forget the files it knew of a table whose folder was written again."""
     name = qualified(lake, table)

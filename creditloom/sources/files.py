@@ -62,3 +62,16 @@ def read_csv(
         **_CSV_DIALECT, header=header, multiLine=multiline, mode="PERMISSIVE"
     )
     return reader.csv(path, schema=schema, inferSchema=schema is None)
+
+
+def read_csv_by_name(
+    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True
+) -> DataFrame:
+    """Read the schema's columns from CSV by their header names; unreadable fields become null.
+
+    Other columns are passed over. A file whose header differs from the first one's is an error.
+    """
+    texts = spark.read.options(
+        **_CSV_DIALECT, header=True, multiLine=multiline, enforceSchema=False
+    ).csv(path)
+    return texts.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))

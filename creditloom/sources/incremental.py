@@ -1,4 +1,4 @@
-"""Parquet datasets that change batch by batch.
+"""Parquet datasets that change batch by batch, with one writer at a time.
 
 Every batch goes to a numbered folder of its own, which counts only once Spark has committed it. A
 batch that stops midway is therefore invisible, and running it again writes the same folder.
@@ -8,19 +8,22 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from creditloom.operators.skew import NO_HOT_KEYS, salted_join
 from creditloom.schemas import LONG
 from creditloom.sources import markers
 from creditloom.sources.files import write_parquet
+from creditloom.sources.tables import no_rows
 
-BATCH_NO = "batch_no"
+_BATCH_NO = "batch_no"
+_REMOVED = "is_removed"
 
 
 @dataclass(frozen=True)
-class BatchFolders:
+class BatchLog:
     """An append-only dataset, partitioned by the number of the batch that wrote the rows."""
 
     spark: SparkSession
@@ -29,35 +32,46 @@ class BatchFolders:
 
     def numbers(self) -> list[int]:
         """The numbers of the committed batches, ascending."""
-        found = markers.find(self.spark, f"{self.path}/{BATCH_NO}=*/{markers.SUCCESS}")
+        found = markers.find(self.spark, f"{self.path}/{_BATCH_NO}=*/{markers.SUCCESS}")
         return sorted(int(re.search(r"=(\d+)/[^/]+$", marker)[1]) for marker in found)
 
+    def next_number(self) -> int:
+        """The number that follows the last committed batch."""
+        return max(self.numbers(), default=-1) + 1
+
     def write(self, rows: DataFrame, number: int) -> DataFrame:
         """Store one batch and return it as stored."""
-        return write_parquet(rows.select(*self.schema.names), self._folder(number))
+        write_parquet(rows.select(*self.schema.names), self._folder(number))
+        return self.read([number])
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all committed ones."""
-        return self.read_numbered(self.numbers() if numbers is None else numbers).drop(BATCH_NO)
+        return self.read_numbered(self.numbers() if numbers is None else numbers).drop(_BATCH_NO)
+
+    def read_before(self, number: int) -> DataFrame:
+        """The rows of the committed batches that precede the given one."""
+        return self.read([earlier for earlier in self.numbers() if earlier < number])
 
     def read_numbered(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch_no``."""
-        schema = StructType([*self.schema, StructField(BATCH_NO, LONG)])
+        schema = StructType([*self.schema, StructField(_BATCH_NO, LONG)])
         if not numbers:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, numbers))
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/{BATCH_NO}={number}"
+        return f"{self.path}/{_BATCH_NO}={number}"
 
 
 class KeyedTable:
-    """A table whose rows are replaced by key, with one writer at a time.
+    """A table whose rows are replaced by key. Rows with a null key are never replaced.
 
-    An upsert writes only its own rows and the keys that they replace, so its cost follows the batch
-    and not the table. After ``compact_after`` upserts the table is written whole again. Folders
-    numbered below the newest full copy are no longer read; expiring them is left to the storage.
+    An upsert writes only its own rows, so its cost follows the batch and not the table. After
+    ``compact_after`` upserts the table is written whole again. Folders numbered below the newest
+    full copy are no longer read; expiring them is left to the storage.
+
+    Set ``skewed`` if one key, or the null key, can hold a large share of the rows.
     """
 
     def __init__(
@@ -66,52 +80,57 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        *,
+        skewed: bool = False,
         compact_after: int = 16,
     ) -> None:
+        self.path = path
         self._keys = list(keys)
+        self._hot = None if skewed else NO_HOT_KEYS
         self._compact_after = compact_after
-        self._full = BatchFolders(spark, f"{path}/full", schema)
-        self._changed = BatchFolders(spark, f"{path}/changed_rows", schema)
-        key_schema = StructType([schema[key] for key in keys])
-        self._replaced = BatchFolders(spark, f"{path}/replaced_keys", key_schema)
+        self._full = BatchLog(spark, f"{path}/full", schema)
+        flagged = StructType([*schema, StructField(_REMOVED, BooleanType())])
+        self._changes = BatchLog(spark, f"{path}/changes", flagged)
 
-    def batches(self) -> int:
+    def next_number(self) -> int:
         """How many writes were committed, which is also the number that the next one gets."""
-        return max(self._full.numbers() + self._replaced.numbers(), default=-1) + 1
+        return max(self._full.next_number(), self._changes.next_number())
 
     def read(self) -> DataFrame:
         """The rows as of the last committed write. Later writes don't change the DataFrame."""
         full, upserts = self._live_batches()
         if not upserts:
             return self._full.read(full)
-        rows = self._full.read_numbered(full).unionByName(self._changed.read_numbered(upserts))
-        replaced = self._replaced.read_numbered(upserts)
-        outdated = [F.col(f"row.{key}") == F.col(f"later.{key}") for key in self._keys]
-        outdated.append(F.col(f"row.{BATCH_NO}") < F.col(f"later.{BATCH_NO}"))
-        # Both sides are plain scans, so adaptive execution splits a key with very many rows.
-        current = rows.alias("row").join(replaced.alias("later"), outdated, "left_anti")
-        return current.drop(BATCH_NO)
+        changes = self._changes.read_numbered(upserts)
+        written = changes.where(~F.col(_REMOVED)).drop(_REMOVED)
+        rows = self._full.read_numbered(full).unionByName(written)
+        newest = changes.groupBy(*self._keys).agg(F.max(_BATCH_NO).alias("_newest"))
+        return (
+            salted_join(rows, newest, self._keys, "left", hot=self._hot)
+            .where(F.col(_BATCH_NO) == F.coalesce("_newest", _BATCH_NO))
+            .select(*self._full.schema.names)
+        )
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._full.write(rows, self.batches())
+        self._full.write(rows, self.next_number())
+
+    def upsert(self, rows: DataFrame, is_removal: Column | None = None) -> None:
+        """Replace all stored rows that share a key with the given ones.
 
-    def upsert(self, rows: DataFrame, also_remove: DataFrame | None = None) -> None:
-        """Replace all stored rows that share a key with ``rows`` or with ``also_remove``."""
+        A row for which ``is_removal`` holds replaces them likewise, but is not kept itself.
+        """
+        changes = rows.withColumn(_REMOVED, F.lit(False) if is_removal is None else is_removal)
         full, upserts = self._live_batches()
         if not full:
-            self._full.write(rows, 0)
+            self._full.write(changes.where(~F.col(_REMOVED)), 0)
             return
         number = max(full + upserts) + 1
-        replaced = self._changed.write(rows, number).select(*self._keys)
-        if also_remove is not None:
-            replaced = replaced.union(also_remove.select(*self._keys))
-        # The keys are written last: their commit is the commit of the upsert.
-        self._replaced.write(replaced.distinct(), number)
+        self._changes.write(changes, number)
         if len(upserts) + 1 >= self._compact_after:
             self._full.write(self.read(), number)
 
     def _live_batches(self) -> tuple[list[int], list[int]]:
         """The number of the newest full copy, if there is one, and those of the upserts since."""
         full = self._full.numbers()[-1:]
-        return full, [number for number in self._replaced.numbers() if number > full[0]]
+        return full, [number for number in self._changes.numbers() if number > full[0]]

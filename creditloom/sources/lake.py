@@ -40,6 +40,10 @@ class Lake:
         """The folder of a result."""
         return self.path("processed", name)
 
+    def model(self, name: str) -> str:
+        """The folder of a learned model."""
+        return self.path("models", name)
+
     def path(self, *parts: str) -> str:
         """A path below the root."""
         return posixpath.join(self.root, *parts)

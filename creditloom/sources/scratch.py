@@ -1,14 +1,17 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import atexit
-import re
 import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.sources.files import write_parquet
+
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
@@ -28,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not master.startswith("local"):
         raise RuntimeError(f"Set {_SETTING} to a folder that all executors of {master} share")
     folder = tempfile.mkdtemp(prefix="creditloom-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -44,3 +47,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, computed now and kept in the shared folder, with their lineage cut."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: for wide rows of which each reader needs a part."""
+    return write_parquet(rows, new_folder(rows.sparkSession))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, kept on the executors for the actions inside the block. Their lineage stays."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,15 +1,27 @@
 """The input tables: one Parquet file or folder named ``<table>.parquet`` for each."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditloom.schemas import INPUT_TABLES
 
+Entities = Callable[[str], DataFrame]
+"""A source of the uncleaned 'customers', 'loans', 'repayments' and 'defaulters', read on demand."""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def entity_tables(spark: SparkSession, data_dir: str) -> Entities:
+    """The uncleaned entities, each from its ``raw_`` table."""
+    return lambda entity: read_table(spark, data_dir, f"raw_{entity}")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
@@ -18,3 +30,9 @@ def stream_table(
     # The file source takes a folder or a pattern. Braces make a pattern that fits a lone file too.
     pattern = f"{data_dir}/{{{name}}}.parquet"
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame, which the optimizer removes from any plan that it is part of."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
