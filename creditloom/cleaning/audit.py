@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.cleaning import customers, defaulters, loans, repayments
+from creditloom.cleaning.datasets import DATASETS, read_cleaned, read_csv_copy
 from creditloom.concurrency import for_each_together
 from creditloom.functions.conditions import all_present, first_match
 from creditloom.functions.numbers import count_total, ratio
@@ -105,6 +106,29 @@ def store_rejected(lake: Lake, raw: Entities) -> DataFrame:
     return stack(for_each_together(lake.spark, store, rejections), "dataset")
 
 
+def compare_copies(lake: Lake) -> DataFrame:
+    """Per stored dataset, the rows of its Parquet and CSV copies, and whether they are identical.
+
+    Rows are compared by a sum of their hashes, which ignores their order and needs no shuffle.
+    """
+
+    def fingerprints(rows: DataFrame) -> DataFrame:
+        # The hash passes over nulls, so which columns are null is hashed as well.
+        return rows.select(F.xxhash64("*", *map(F.isnull, rows.columns)).alias("hash"))
+
+    def compare(name: str) -> DataFrame:
+        copies = {"parquet": read_cleaned(lake, name), "csv": read_csv_copy(lake, name)}
+        hashes = stack({kind: fingerprints(rows) for kind, rows in copies.items()}, "kind")
+        is_csv, value = F.col("kind") == "csv", F.col("hash").cast("decimal(28,0)")
+        return hashes.agg(
+            F.count_if(~is_csv).alias("parquet_rows"),
+            F.count_if(is_csv).alias("csv_rows"),
+            (count_total(F.when(is_csv, -value).otherwise(value)) == 0).alias("identical"),
+        )
+
+    return stack({name: compare(name) for name in DATASETS}, "dataset")
+
+
 def purpose_counts(cleaned_loans: DataFrame) -> DataFrame:
     """Loans per purpose, most frequent first, numbered in ``sort_no``."""
     # Cleaning leaves at most 15 purposes, so one task can order their counts.

@@ -1,7 +1,6 @@
 """Cleaning rules for credit histories, which are divided into three datasets."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from creditloom.functions.conditions import any_of
 from creditloom.functions.numbers import int_or_zero, usable_counter

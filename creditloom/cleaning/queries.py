@@ -45,6 +45,13 @@ def rejected_rows(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     return audit.store_rejected(lake or Lake.scratch(spark), raw)
 
 
+def verify_csv_copies(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store all cleaned datasets, and check that each CSV copy reads back as its Parquet does."""
+    lake = lake or Lake.scratch(spark)
+    datasets.clean_and_store(lake, entity_tables(spark, data_dir), datasets.DATASETS)
+    return audit.compare_copies(lake)
+
+
 def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows before and after each cleaning step that drops some."""
     return audit.row_counts(entity_tables(spark, data_dir))

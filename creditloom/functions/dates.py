@@ -22,8 +22,7 @@ def year_of_text(text: Column) -> Column:
 def month_of_text(text: Column) -> Column:
     """The first day of a month written exactly like 'Mar-2019'; null for any other text."""
     month = F.find_in_set(F.substring(text, 1, 3), F.lit(",".join(_MONTHS)))
-    year = year_of_text(text)
-    return F.when(year.isNotNull(), F.make_date(year, month, F.lit(1)))
+    return F.make_date(year_of_text(text), month, F.lit(1))
 
 
 def months_from(start: Column, end: Column) -> Column:

@@ -17,7 +17,15 @@ def split_loan_extract(spark: SparkSession, data_dir: str, lake: Lake | None = N
     """
     lake = lake or Lake.scratch(spark)
     split.store_entities(lake, read_table(spark, data_dir, "loan_extract"))
-    return stack({name: split.read_entity(lake, name) for name in ENTITIES}, "entity")
+    rows = stack({name: split.read_entity(lake, name) for name in ENTITIES}, "entity")
+    return rows.select(*dict.fromkeys(["entity", "member_id", "loan_id", *rows.columns]))
+
+
+def infer_entity_types(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Split the extract, and show which types a reader without the schemas would give its files."""
+    lake = lake or Lake.scratch(spark)
+    split.store_entities(lake, read_table(spark, data_dir, "loan_extract"))
+    return split.inferred_types(lake)
 
 
 def read_extract_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.concurrency import for_each_together
 from creditloom.functions.keys import member_key
-from creditloom.operators.columns import tidy_text
+from creditloom.operators.columns import one_row_each, tidy_text
 from creditloom.schemas import ENTITIES, LOAN_EXTRACT
 from creditloom.sources.files import read_csv, read_csv_by_name, write_csv
 from creditloom.sources.lake import Lake
@@ -47,3 +47,20 @@ def store_entities(lake: Lake, extract: DataFrame, *, single_file: bool = False)
 def read_entity(lake: Lake, name: str) -> DataFrame:
     """An entity from its CSV folder in the raw zone. Unreadable and missing fields are null."""
     return read_csv(lake.spark, lake.raw(name), ENTITIES[name])
+
+
+def inferred_types(lake: Lake) -> DataFrame:
+    """Each column of the stored entities, with its declared type and the one its values suggest."""
+    spark = lake.spark
+    inferred = for_each_together(spark, lambda name: read_csv(spark, lake.raw(name)), ENTITIES)
+    columns = (
+        {
+            "entity": entity,
+            "column_name": name,
+            "declared_type": ENTITIES[entity][name].dataType.simpleString(),
+            "inferred_type": inferred_type,
+        }
+        for entity, rows in inferred.items()
+        for name, inferred_type in rows.dtypes
+    )
+    return spark.range(1, numPartitions=1).select(one_row_each(*columns))

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.annuities import payment_per_unit
-from creditloom.functions.numbers import at_least, ratio
+from creditloom.functions.numbers import add_up, at_least, ratio
 from creditloom.functions.text import digits_to_int
 from creditloom.operators.ordered import numbered_from_largest
+from creditloom.sources.scratch import staged
 
 _SHOWN = ("id", "annual_inc", "tot_hi_cred_lim", "funded_amnt", "int_rate", "installment")
 _MEASURES = ("income", "credit_limit", "amount", "rate", "installment_fit")
@@ -33,18 +34,28 @@ class _Shape:
     means: np.ndarray
     precision: np.ndarray
 
-    def contributions(self) -> list[Column]:
-        """Each measure's part of the squared distance. A missing measure counts as average."""
-        offsets = [f"zeroifnull({name} - {mean:e})" for name, mean in zip(_MEASURES, self.means)]
+    def measure(self, applications: DataFrame) -> DataFrame:
+        """Add the distance as ``anomaly_score``, and the ``main_factor`` that adds most to it.
+
+        A missing measure counts as average.
+        """
+        offsets = {
+            f"{name}_offset": F.zeroifnull(F.col(name) - float(mean))
+            for name, mean in zip(_MEASURES, self.means)
+        }
         pulls = (
             " + ".join(f"{weight:e} * {offset}" for weight, offset in zip(row, offsets))
             for row in self.precision
         )
-        return [F.expr(f"{offset} * ({pull})") for offset, pull in zip(offsets, pulls)]
-
-    def distance(self) -> Column:
-        """The Mahalanobis distance from the means."""
-        return F.sqrt(F.abs(sum(self.contributions())))
+        parts = F.array(*(F.expr(f"{offset} * ({pull})") for offset, pull in zip(offsets, pulls)))
+        squared = add_up(F.col("parts")[position] for position in range(len(_MEASURES)))
+        largest = F.array_position("parts", F.array_max("parts")).cast("int")
+        return (
+            applications.withColumns(offsets)
+            .withColumn("parts", parts)
+            .withColumn("anomaly_score", F.sqrt(F.abs(squared)))
+            .withColumn("main_factor", F.element_at(F.lit(list(_MEASURES)), largest))
+        )
 
 
 def _with_measures(extract: DataFrame) -> DataFrame:
@@ -61,16 +72,13 @@ def _with_measures(extract: DataFrame) -> DataFrame:
 
 
 def _fit_shape(applications: DataFrame) -> _Shape:
-    covariances = (f"covar_pop({first}, {second})" for first in _MEASURES for second in _MEASURES)
-    means, flat = (
-        applications.dropna(subset=_MEASURES)
-        .agg(F.array(*map(F.avg, _MEASURES)), F.expr(f"array({', '.join(covariances)})"))
-        .first()
-    )
     size = len(_MEASURES)
-    covariance = np.nan_to_num(np.array(flat, dtype=float)).reshape(size, size)
-    precision = np.linalg.inv(covariance + _LEAST_VARIANCE * np.eye(size))
-    return _Shape(np.nan_to_num(np.array(means, dtype=float)), precision)
+    terms = [*_MEASURES, *(f"{first} * {second}" for first in _MEASURES for second in _MEASURES)]
+    complete = applications.dropna(subset=_MEASURES)
+    averages = complete.selectExpr(*(f"zeroifnull(avg({term}))" for term in terms))
+    means, mean_products = np.split(np.array(averages.first()), [size])
+    covariance = mean_products.reshape(size, size) - np.outer(means, means)
+    return _Shape(means, np.linalg.inv(covariance + _LEAST_VARIANCE * np.eye(size)))
 
 
 def unusual_applications(extract: DataFrame) -> DataFrame:
@@ -79,17 +87,12 @@ def unusual_applications(extract: DataFrame) -> DataFrame:
     ``anomaly_score`` is its distance, ``main_factor`` the measure that adds most to it, and
     ``needs_review`` tells whether it is beyond what ordinary applications reach.
     """
-    applications = _with_measures(extract).dropna(how="all", subset=_MEASURES)
+    applications = staged(_with_measures(extract)).dropna(how="all", subset=_MEASURES)
     shape = _fit_shape(applications)
+    is_ordinary = F.col("anomaly_score") <= ORDINARY_DISTANCE
     for _ in range(_FITS - 1):
-        shape = _fit_shape(applications.where(shape.distance() <= ORDINARY_DISTANCE))
-    parts = (
-        F.struct(part.alias("part"), F.lit(name).alias("name"))
-        for name, part in zip(_MEASURES, shape.contributions())
+        shape = _fit_shape(shape.measure(applications).where(is_ordinary))
+    scored = shape.measure(applications).select(
+        *_SHOWN, "anomaly_score", "main_factor", (~is_ordinary).alias("needs_review")
     )
-    scored = applications.select(
-        *_SHOWN,
-        shape.distance().alias("anomaly_score"),
-        F.greatest(*parts)["name"].alias("main_factor"),
-    ).withColumn("needs_review", F.col("anomaly_score") > ORDINARY_DISTANCE)
     return numbered_from_largest(scored, "anomaly_score", "id", "review_rank")

@@ -22,15 +22,16 @@ def _counter_band(counter: Column) -> Column:
 
 
 def factor_strength(extract: DataFrame) -> DataFrame:
-    """Per factor and band: its outcomes and weight of evidence, and the factor's information value."""
+    """Each band's outcomes and weight of evidence, with the information value of its factor."""
     bands = {name: F.coalesce(tidy(name), F.lit(_MISSING)) for name in _TEXT_FACTORS}
     bands |= {name: _counter_band(F.col(name)) for name in COUNTERS}
+    outcome = F.col("charged_off")
     counts = checkpointed(
         finished_loans(extract)
         .withColumns(bands)
         .unpivot("charged_off", list(bands), "factor", "band")
         .groupBy("factor", "band")
-        .agg(F.sum(1 - F.col("charged_off")).alias("paid"), F.sum("charged_off").alias("charged_off"))
+        .agg(F.sum(1 - outcome).alias("paid"), F.sum(outcome).alias("charged_off"))
     )
     paid, lost = F.col("paid") + _PSEUDO_COUNT, F.col("charged_off") + _PSEUDO_COUNT
     paid_share, lost_share = paid / F.col("all_paid"), lost / F.col("all_lost")
@@ -42,7 +43,7 @@ def factor_strength(extract: DataFrame) -> DataFrame:
 
 
 def _with_factor_sums(bands: DataFrame, **terms: Column) -> DataFrame:
-    """Add sums over each factor's bands, which may be very many where a column holds stray prose."""
+    """Add sums over each factor's bands, which are very many if a column holds stray prose."""
     sums = bands.groupBy("factor").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     # There is one row of sums for each of the ten factors.
     return bands.join(F.broadcast(sums), "factor")

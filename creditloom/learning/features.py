@@ -13,7 +13,7 @@ from creditloom.functions.numbers import ratio, usable_counter
 from creditloom.functions.text import digits_to_int, folded
 
 FIRST_HELD_OUT_YEAR = 2020
-_OWNERSHIPS = ("own", "rent", "mortgage")
+_CATEGORIES = {"purpose": PURPOSES, "home_ownership": ("own", "rent", "mortgage")}
 _WIDEST_DEVIATION = 3.0
 
 
@@ -49,8 +49,9 @@ def risk_features() -> Column:
     ]
     low, high = F.lit(-_WIDEST_DEVIATION), F.lit(_WIDEST_DEVIATION)
     measures = (F.least(F.greatest(F.zeroifnull(each), low), high) for each in deviations)
-    codes = {"purpose": PURPOSES, "home_ownership": _OWNERSHIPS}
     flags = (
-        F.expr(f"double(lower(trim({name})) <=> '{code}')") for name in codes for code in codes[name]
+        F.expr(f"double(lower(trim({name})) <=> '{code}')")
+        for name, codes in _CATEGORIES.items()
+        for code in codes
     )
     return as_vector([*measures, *flags])

@@ -1,11 +1,13 @@
 """Learning jobs over a folder of input tables. Without a lake, models go to a scratch one.
 
-Predictive models learn from the older loans and return predictions for the newer ones, which they
-have never seen. They are stored under the lake's ``models`` folder.
+Jobs that take ``since`` learn from the loans issued before that year and return predictions for the
+others, which the model has never seen. Models are stored under the lake's ``models`` folder.
 """
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.concurrency import run_together
 from creditloom.learning import anomalies, purposes, risk, segments
 from creditloom.learning.factor_strength import factor_strength
 from creditloom.learning.features import FIRST_HELD_OUT_YEAR, split_by_issue_year
@@ -18,13 +20,19 @@ def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_extract")
 
 
+def _stored(model: Model, folder: str) -> Model:
+    """The model as read back from the folder, and so without its ties to the training data."""
+    model.write().overwrite().save(folder)
+    return type(model).load(folder)
+
+
 def learn_charge_off_risk(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, since: int = FIRST_HELD_OUT_YEAR
 ) -> DataFrame:
     """The learned chance of a charge-off for each newer finished loan, beside its true outcome."""
     older, newer = split_by_issue_year(risk.finished_loans(_extract(spark, data_dir)), since)
-    model = risk.fit_charge_off_model(older)
-    model.write().overwrite().save((lake or Lake.scratch(spark)).model("charge_off_risk"))
+    lake = lake or Lake.scratch(spark)
+    model = _stored(risk.fit_charge_off_model(older), lake.model("charge_off_risk"))
     return risk.with_charge_off_chance(newer, model).select("id", "charged_off", "probability")
 
 
@@ -33,8 +41,8 @@ def learn_loss_share(
 ) -> DataFrame:
     """The learned share of principal lost for each newer charged-off loan, beside the true one."""
     older, newer = split_by_issue_year(risk.charged_off_loans(_extract(spark, data_dir)), since)
-    model = risk.fit_loss_model(older)
-    model.write().overwrite().save((lake or Lake.scratch(spark)).model("loss_share"))
+    lake = lake or Lake.scratch(spark)
+    model = _stored(risk.fit_loss_model(older), lake.model("loss_share"))
     return risk.with_predicted_loss(newer, model).select("id", "loss_share", "predicted_share")
 
 
@@ -43,14 +51,28 @@ def learn_purpose_from_title(
 ) -> DataFrame:
     """The purpose that each newer loan's title suggests, also where its own code is unknown."""
     older, newer = split_by_issue_year(purposes.titled_loans(_extract(spark, data_dir)), since)
-    model = purposes.fit_purpose_model(older)
-    model.write().overwrite().save((lake or Lake.scratch(spark)).model("purpose_from_title"))
+    lake = lake or Lake.scratch(spark)
+    model = _stored(purposes.fit_purpose_model(older), lake.model("purpose_from_title"))
     predicted = purposes.with_predicted_purpose(newer, model)
     return predicted.select("id", "title", "known_purpose", "predicted_purpose")
 
 
+def expected_loss_by_grade(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """The loss to expect on the running loans of each grade, learned from all finished ones."""
+    lake, extract = lake or Lake.scratch(spark), _extract(spark, data_dir)
+    finished, lost = risk.finished_loans(extract), risk.charged_off_loans(extract)
+    models = run_together(
+        spark,
+        lambda: _stored(risk.fit_charge_off_model(finished), lake.model("expected_loss/chance")),
+        lambda: _stored(risk.fit_loss_model(lost), lake.model("expected_loss/share")),
+    )
+    return risk.expected_losses(extract, *models)
+
+
 def learn_scorecard_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weight that outcomes give each point rule known at issue, to set against the scorecard."""
+    """The weight that outcomes give each rule known at issue, to set against the scorecard's."""
     return risk.fitted_rule_weights(_extract(spark, data_dir), Scorecard.from_session(spark))
 
 

@@ -5,13 +5,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from creditloom.functions.numbers import at_least, at_most, count_total, ratio
+from creditloom.functions.numbers import at_least, at_most, count_total, money_total, ratio
 from creditloom.functions.statuses import CHARGED_OFF, charge_off_outcome, status_mentions
+from creditloom.functions.text import tidy
 from creditloom.learning.features import as_vector, risk_features
 from creditloom.operators.columns import one_row_each
 from creditloom.operators.groups import value_counts
-from creditloom.schemas import COUNTER, LONG, TEXT, schema_of
+from creditloom.schemas import LONG, MONEY, TEXT, schema_of
 from creditloom.scoring import scores
 from creditloom.scoring.extract import scored_extract
 from creditloom.scoring.scorecard import STANDARD, Scorecard
@@ -24,7 +26,7 @@ RULES_KNOWN_AT_ISSUE = (
     "credit_limit_pts",
     "grade_pts",
 )
-_WEIGHTS = schema_of(factor=TEXT, weight=COUNTER, training_rows=LONG)
+_WEIGHTS = schema_of(factor=TEXT, weight=DoubleType(), training_rows=LONG)
 
 # The ridge penalty weighs like this many loans without any signal, so it fades as the data grows.
 _PRIOR_LOANS = 20
@@ -80,6 +82,31 @@ def with_predicted_loss(loans: DataFrame, model: LinearRegressionModel) -> DataF
     return predicted.select(*loans.columns, share.alias("predicted_share"))
 
 
+def expected_losses(
+    extract: DataFrame, chance: LogisticRegressionModel, loss: LinearRegressionModel
+) -> DataFrame:
+    """Per lender grade, the principal that running loans owe and how much of it is expected lost.
+
+    A loan's expected loss is its chance of a charge-off times the principal that this would cost,
+    which is never more than it still owes. Both models judge a loan as it was at issue.
+    """
+    funded = F.col("funded_amnt")
+    running = extract.withColumn("owed", funded - F.col("total_rec_prncp")).where(
+        charge_off_outcome().isNull() & (funded > 0) & (F.col("owed") > 0)
+    )
+    at_stake = F.least(F.col("predicted_share") * funded, F.col("owed").cast("double"))
+    return (
+        with_charge_off_chance(with_predicted_loss(running, loss), chance)
+        .groupBy(tidy("grade").alias("grade"))
+        .agg(
+            F.count("*").alias("loans"),
+            money_total("owed").alias("outstanding"),
+            F.avg("probability").alias("mean_charge_off_chance"),
+            money_total((F.col("probability") * at_stake).cast(MONEY)).alias("expected_loss"),
+        )
+    )
+
+
 def fitted_rule_weights(extract: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
     """The weight of each rule known at issue in a logistic regression of being repaid.
 

@@ -22,11 +22,10 @@ def segmented_loans(extract: DataFrame, segments: int = 6, seed: int = 42) -> Da
     loans = extract.where(usable).select("id", *_AMOUNTS, "int_rate")
     measures = [*map(F.log, _AMOUNTS), F.col("int_rate").cast("double")]
     scales = loans.agg(*(F.array(F.avg(each), F.stddev_pop(each)) for each in measures)).first()
-    if None in scales[0]:
+    if not any(spread for _, spread in scales):
         return loans.withColumn("segment", F.lit(1))
-    points = loans.select(
-        "*", as_vector((each - mean) / (spread or 1) for each, (mean, spread) in zip(measures, scales))
-    )
+    scaled = ((each - mean) / (spread or 1) for each, (mean, spread) in zip(measures, scales))
+    points = loans.select("*", as_vector(scaled))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=_SETTLED).fit(points)
     incomes = [centre[0] for centre in model.clusterCenters()]
     by_income = F.lit(sorted(range(len(incomes)), key=incomes.__getitem__))

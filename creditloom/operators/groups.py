@@ -14,6 +14,14 @@ def value_counts(rows: DataFrame, keys: Sequence[Column | str], name: str = "tot
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def with_every_group(rows: DataFrame, key: str, groups: Sequence[str]) -> DataFrame:
+    """The rows and an otherwise null one per group, so that empty groups get reported too."""
+    placeholders = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(groups))).alias(key)
+    )
+    return rows.unionByName(placeholders, allowMissingColumns=True)
+
+
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of the key that are on more than one row, with their ``total_count``."""
     return value_counts(rows, [key], "total_count").where(F.col("total_count") > 1)

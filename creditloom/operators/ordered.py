@@ -1,9 +1,8 @@
 """Running totals, predecessors and numbering over sequences too long for one task.
 
-A window function puts all rows of a key, or with no key all rows, into one task. Here a long
-sequence is cut into slices at sampled points. Windows run inside each slice, and each slice
-receives a summary of the slices before it. Keys of ordinary size are not cut and cost no more than
-under a plain window.
+A window function puts all rows of a key into one task. Here a long sequence is cut into slices at
+sampled points. Windows run inside each slice, and each slice receives a summary of the slices
+before it. Keys of ordinary size are not cut and cost no more than under a plain window.
 """
 
 from __future__ import annotations
@@ -16,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators.skew import layout_sample, piece_count
-from creditloom.sources.scratch import checkpointed
+from creditloom.sources.scratch import cached, checkpointed
 
 _SLICE = "_slice"
+_POSITION = "_position"
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
@@ -50,43 +50,46 @@ class SlicedWindow:
 
     keys: Sequence[str]
     order: Sequence[str]
-    is_cut: Column
-    slice_no: Column
+    cut_keys: frozenset[int]
+    cuts: Column
+    cut_count: int
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedWindow:
-        """Place the cuts so that they divide a sample of the rows evenly."""
-        key_hash = F.xxhash64(F.lit(0), *keys)
-        position = F.struct(key_hash.alias("_key"), *order)
-        sample = layout_sample(rows.select(*keys, *order)).select(position.alias("position"))
-        starts = (
-            sample.repartitionByRange(piece_count(rows.sparkSession), "position")
-            .groupBy(F.spark_partition_id())
-            .agg(F.min("position").alias("start"))
-            .select("start._key", F.to_json("start"))
-            .collect()
-        )
+        """Place the cuts so that they divide a sample of the rows evenly.
+
+        The cuts decide only how work is divided, so rows that are cheaper to read may stand in.
+        """
+        positions = layout_sample(rows.select(*keys, *order)).select(_position(keys, order))
+        with cached(positions):
+            starts = (
+                positions.repartitionByRange(piece_count(rows.sparkSession), _POSITION)
+                .groupBy(F.spark_partition_id())
+                .agg(F.min(_POSITION).alias("start"))
+                .select("start._key", F.to_json("start"))
+                .collect()
+            )
         # A key in which two pieces start fills at least one whole piece.
-        long_keys = {key for key, pieces in Counter(key for key, _ in starts).items() if pieces > 1}
-        listed = ",".join(start for key, start in starts if key in long_keys)
-        cuts = F.from_json(F.lit(f"[{listed}]"), f"array<{sample.dtypes[0][1]}>")
-        slice_no = _count_up_to(F.sort_array(cuts), len(starts), position)
-        return cls(keys, order, key_hash.isin(*long_keys), slice_no)
+        pieces = Counter(key for key, _ in starts)
+        cut_keys = frozenset(key for key in pieces if pieces[key] > 1)
+        cuts = [start for key, start in starts if key in cut_keys]
+        constant = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{positions.dtypes[0][1]}>")
+        return cls(keys, order, cut_keys, F.sort_array(constant), len(cuts))
 
     def with_earlier(self, rows: DataFrame, **summaries: Summary) -> DataFrame:
         """Add one column per summary, taken over the rows that come earlier under the same key.
 
         The rows also keep a ``_slice`` column, so that a second call needs no second shuffle.
         """
+        is_cut = F.xxhash64(*self.keys).isin(*self.cut_keys)
         if _SLICE not in rows.columns:
-            slice_no = F.when(self.is_cut, self.slice_no) if self.keys else self.slice_no
-            rows = rows.withColumn(_SLICE, slice_no)
+            rows = self._with_slices(rows, is_cut)
         inside = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order).rowsBetween(*_BEFORE)
         local = rows.withColumns(
             {name: each.aggregate(each.value).over(inside) for name, each in summaries.items()}
         )
         # Only keys that were cut have such rows, one per slice: fewer than twice ``piece_count``.
-        carried = F.broadcast(self._carried_into_slices(rows.where(self.is_cut), summaries))
+        carried = F.broadcast(self._carried_into_slices(rows.where(is_cut), summaries))
         combined = {
             name: each.combine(F.col(f"_carried.{name}"), F.col(name))
             for name, each in summaries.items()
@@ -97,6 +100,16 @@ class SlicedWindow:
             .drop("_into", "_carried")
         )
 
+    def _with_slices(self, rows: DataFrame, is_cut: Column) -> DataFrame:
+        """Add the number of cuts at or before each row of a cut key, found by binary search."""
+        start = F.when(is_cut, 0).alias(_SLICE)
+        rows, passed = rows.select("*", _position(self.keys, self.order), start), F.col(_SLICE)
+        for power in reversed(range(self.cut_count.bit_length())):
+            further = passed + 2**power
+            reached = F.get(self.cuts, further - 1) <= F.col(_POSITION)
+            rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
+        return rows.drop(_POSITION)
+
     def _carried_into_slices(self, rows: DataFrame, summaries: dict[str, Summary]) -> DataFrame:
         """For each slice, the summaries over the earlier slices of its key."""
         per_slice = rows.groupBy(*self.keys, _SLICE).agg(
@@ -111,22 +124,15 @@ class SlicedWindow:
         )
 
 
-def _count_up_to(ascending: Column, max_size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most the value, by binary search."""
-    steps = [2**power for power in reversed(range(max(max_size, 1).bit_length()))]
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(F.xxhash64(*keys).alias("_key"), *order).alias(_POSITION)
 
 
 def numbered_from_largest(rows: DataFrame, measure: str, tie_break: str, name: str) -> DataFrame:
     """The rows by descending ``measure``, then ascending ``tie_break``, numbered from 1."""
     # The row id lets a cut pass between rows that tie. Once stored, it can't change on a retry.
-    stored = checkpointed(
-        rows.withColumns({"_negated": -F.col(measure), "_row": F.monotonically_increasing_id()})
-    )
-    window = SlicedWindow.fit(stored, [], ["_negated", tie_break, "_row"])
+    helpers = {"_negated": -F.col(measure), "_row": F.monotonically_increasing_id()}
+    stored = checkpointed(rows.withColumns({"_all": F.lit(0), **helpers}))
+    window = SlicedWindow.fit(stored, ["_all"], ["_negated", tie_break, "_row"])
     counted = window.with_earlier(stored, ahead=total_of(F.lit(1)))
     return counted.select(*rows.columns, (F.col("ahead") + 1).alias(name)).orderBy(name)

@@ -54,8 +54,22 @@ def pieces_sql(hot: HotKeys, keys: Sequence[str]) -> str:
     if not hot:
         return "1L"
     entries = ", ".join(f"{key}L, {pieces}L" for key, pieces in hot.items())
-    columns = ", ".join(f"`{key}`" for key in keys)
-    return f"coalesce(try_element_at(map({entries}), xxhash64({columns})), 1L)"
+    return f"coalesce(try_element_at(map({entries}), xxhash64({', '.join(keys)})), 1L)"
+
+
+def own_piece_sql(hot: HotKeys, keys: Sequence[str], spread_by: Sequence[str]) -> str:
+    """SQL for the piece of its key that the row belongs to.
+
+    It follows from the row's input partition and its ``spread_by`` columns. That separates
+    identical rows too, and unlike a random number it is the same when a task is retried.
+    """
+    pieces, origin = pieces_sql(hot, keys), ", ".join(["spark_partition_id()", *spread_by])
+    return f"if({pieces} = 1, 0L, pmod(xxhash64({origin}), {pieces}))"
+
+
+def every_piece_sql(hot: HotKeys, keys: Sequence[str]) -> str:
+    """SQL for a generator that repeats the row for each piece of its key."""
+    return f"explode(sequence(0L, {pieces_sql(hot, keys)} - 1))"
 
 
 def salted_join(
@@ -72,9 +86,6 @@ def salted_join(
     A hot key's rows are cut into pieces and its lookup rows are repeated for each piece; other keys
     are joined as they are. The columns of ``rows`` keep their order. The keys must have the same
     types on both sides. Pass ``hot`` when ``rows`` is costly to sample.
-
-    A row's piece follows from its input partition and its ``spread_by`` columns. That separates
-    identical rows too, and unlike a random number it is the same when a task is retried.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated lookup rows")
@@ -113,11 +124,10 @@ def _salted(
     """Both sides with a ``salt`` column: one piece per row of the first, all for the second."""
     if any(cut.schema[key].dataType != repeated.schema[key].dataType for key in keys):
         raise TypeError(f"The keys {list(keys)} have different types on the two sides")
-    pieces = pieces_sql(hot, keys)
-    scattered = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), F.expr(pieces))
-    own_piece = F.when(F.expr(f"{pieces} > 1"), scattered).otherwise(0)
-    every_piece = F.expr(f"explode(sequence(0L, {pieces} - 1))")
-    return cut.withColumn(salt, own_piece), repeated.withColumn(salt, every_piece)
+    return (
+        cut.withColumn(salt, F.expr(own_piece_sql(hot, keys, spread_by))),
+        repeated.withColumn(salt, F.expr(every_piece_sql(hot, keys))),
+    )
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -65,7 +65,7 @@ class ScoringRun:
         self._finish(Journal.begin(self.lake, load_time))
 
     def resume(self) -> list[str]:
-        """Finish the lake's last run under its own load time, and name the stages that were reused."""
+        """Finish the lake's last run under its own load time, and name the reused stages."""
         return self._finish(Journal.latest(self.lake) or Journal.begin(self.lake, None))
 
     def report(self, reused: Collection[str] = ()) -> DataFrame:
@@ -92,7 +92,7 @@ class ScoringRun:
         return reused
 
     def _is_done(self, stage: Stage, journal: Journal) -> bool:
-        """The journal tells this run's output from an earlier one's, and the folders that it is intact."""
+        """Whether this very run has finished the stage, and all its output is still intact."""
         return journal.has_finished(stage.name) and all(
             markers.is_complete(self.lake.spark, folder) for folder in stage.folders(self.lake)
         )

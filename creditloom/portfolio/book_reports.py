@@ -5,16 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.cleaning.datasets import Datasets
+from creditloom.cleaning.datasets import clean
 from creditloom.cleaning.loans import clean_loans
 from creditloom.cleaning.repayments import clean_repayments
-from creditloom.concurrency import run_together
 from creditloom.functions.dates import month_of_text, months_from
 from creditloom.functions.numbers import at_least, at_most, ratio
-from creditloom.operators.columns import tidy_text
-from creditloom.operators.skew import find_hot_keys, salted_join, two_way_salted_join
+from creditloom.operators.skew import salted_join, two_way_salted_join
 from creditloom.publishing.consolidated import consolidate
+from creditloom.quality.hot_keys import BookSkew
 from creditloom.schemas import MONEY_TOTAL
+from creditloom.sources.tables import Entities
 
 _CUBE_INPUTS = {
     "loans": ["loan_id", "member_id", "loan_purpose", "funded_amount", "interest_rate"],
@@ -27,18 +27,15 @@ _CUBE_INPUTS = {
 
 def repayment_summary(raw_loans: DataFrame, raw_repayments: DataFrame, as_of: date) -> DataFrame:
     """For each cleaned loan and repayment of it: principal outstanding, share paid and arrears."""
-    hot = run_together(
-        raw_loans.sparkSession,
-        lambda: find_hot_keys(tidy_text(raw_loans, ["loan_id"]), ["loan_id"]),
-        lambda: find_hot_keys(tidy_text(raw_repayments, ["loan_id"]), ["loan_id"]),
-    )
+    skew = BookSkew.of(raw_loans, raw_repayments)
     pairs = two_way_salted_join(
         clean_loans(raw_loans).drop("loan_amount", "loan_status", "loan_purpose", "loan_title"),
         clean_repayments(raw_repayments).select(
             "loan_id", "total_principal_received", "total_payment_received"
         ),
         ["loan_id"],
-        *hot,
+        skew.ids_in_loans,
+        skew.ids_in_repayments,
     )
     funded, received = F.col("funded_amount"), F.col("total_payment_received")
     age = months_from(month_of_text(F.col("issue_date")), F.lit(as_of))
@@ -61,7 +58,7 @@ def repayment_summary(raw_loans: DataFrame, raw_repayments: DataFrame, as_of: da
     )
 
 
-def cube(cleaned: Datasets) -> DataFrame:
+def cube(raw: Entities) -> DataFrame:
     """The consolidated loans by every subset of state, grade and purpose.
 
     ``rolled_up`` adds 4, 2 and 1 where the state, the grade and the purpose are summed over.
@@ -69,12 +66,15 @@ def cube(cleaned: Datasets) -> DataFrame:
     A member has one state and one grade, so borrowers add up across those two and only purposes can
     count one twice. Members are therefore shuffled for two groupings instead of all eight.
     """
-    loans = consolidate({name: cleaned[name].select(*kept) for name, kept in _CUBE_INPUTS.items()})
+    cleaned = clean(raw, _CUBE_INPUTS)
+    narrowed = {name: cleaned[name].select(*kept) for name, kept in _CUBE_INPUTS.items()}
+    loans = consolidate(narrowed, BookSkew.of(raw("loans"), raw("repayments")))
     member = ["member_id", "address_state", "grade"]
-    per_member = loans.groupingSets([[*member, "loan_purpose"], member], *member, "loan_purpose").agg(
+    by_purpose = [*member, "loan_purpose"]
+    per_member = loans.groupingSets([by_purpose, member], *by_purpose).agg(
         F.grouping("loan_purpose").alias("all_purposes"),
         F.count("*").alias("loans"),
-        F.lit(1).alias("borrowers"),
+        F.isnotnull("member_id").cast("long").alias("borrowers"),
         F.sum("funded_amount").alias("funded_total"),
         F.sum("total_payment_received").alias("received_total"),
         F.sum(F.col("interest_rate") * F.col("funded_amount")).alias("rate_mass"),
@@ -109,7 +109,9 @@ def earlier_loans(raw_loans: DataFrame) -> DataFrame:
     ).where(F.isnotnull("issue_month"))
     keys = ["member_id", "issue_month"]
     # The window runs over one row per month, however many loans a member has.
-    months = loans.groupBy(*keys).agg(F.count("*").alias("loans"), F.sum("funded_amnt").alias("funded"))
+    months = loans.groupBy(*keys).agg(
+        F.count("*").alias("loans"), F.sum("funded_amnt").alias("funded")
+    )
     before = Window.partitionBy("member_id").orderBy("issue_month")
     before = before.rowsBetween(Window.unboundedPreceding, -1)
     previous_month = F.max("issue_month").over(before)

@@ -24,7 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def projected_cash_flows(extract: DataFrame, last_month: int = LONGEST_TERM) -> DataFrame:
-    """Per month from now: the current loans still running, and their interest, principal and balance.
+    """Per month from now: the current loans still running, their payments and their balance.
 
     Interest is rounded to cents every month, so there is no closed formula. Each task steps its
     loans through the months in whole cents and passes on only its monthly sums. Whatever is left in
@@ -32,9 +32,11 @@ def projected_cash_flows(extract: DataFrame, last_month: int = LONGEST_TERM) ->
     """
     balance = F.col("funded_amnt") - F.col("total_rec_prncp")
     rate, installment = F.col("int_rate"), F.col("installment")
-    running = extract.where(status_mentions(CURRENT) & (installment > 0) & (rate >= 0) & (balance > 0))
-    in_hundredths = running.select(*((each * 100).cast("long") for each in (balance, rate, installment)))
-    schema = ", ".join(["month_no int, loans long", *(f"{name} decimal(30,0)" for name in _AMOUNTS)])
+    has_schedule = (installment > 0) & (rate >= 0) & (balance > 0)
+    in_hundredths = extract.where(status_mentions(CURRENT) & has_schedule).select(
+        *((each * 100).cast("long") for each in (balance, rate, installment))
+    )
+    schema = "month_no int, loans long, " + ", ".join(f"{name} decimal(30,0)" for name in _AMOUNTS)
     return (
         in_hundredths.mapInArrow(_schedule_sums(last_month), schema)
         .groupBy("month_no")
@@ -52,6 +54,7 @@ def _schedule_sums(last_month: int) -> Callable[[Batches], Batches]:
         sums = np.zeros((last_month, 1 + len(_AMOUNTS)), dtype=object)
         for batch in batches:
             balance, rate, installment = (column.to_numpy() for column in batch.columns)
+            # Python's own integers take over where 64 bits might overflow.
             if int(balance.max(initial=0)) * (int(rate.max(initial=0)) + len(rate)) >= 2**62:
                 balance, rate = balance.astype(object), rate.astype(object)
             for month in range(last_month):
@@ -59,7 +62,8 @@ def _schedule_sums(last_month: int) -> Callable[[Batches], Batches]:
                 due = balance if month == last_month - 1 else installment - interest
                 principal = np.minimum(np.maximum(due, 0), balance)
                 loans, balance = np.count_nonzero(balance), balance - principal
-                sums[month] += [loans, *(int(each.sum()) for each in (interest, principal, balance))]
+                amounts = (int(each.sum()) for each in (interest, principal, balance))
+                sums[month] += np.array([int(loans), *amounts], dtype=object)
         counts = {"month_no": pa.array(range(1, last_month + 1), pa.int32())}
         counts["loans"] = pa.array(sums[:, 0], pa.int64())
         cents = (pa.array(column, pa.decimal128(30, 0)) for column in sums.T[1:])

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.cleaning.datasets import BOOK_DATASETS, clean
 from creditloom.functions.dates import EXTRACT_DATE
 from creditloom.portfolio import book_reports, cash_flows, extract_reports, sketches
 from creditloom.sources.lake import Lake
@@ -25,7 +24,7 @@ def loan_repayment_summary(
 
 def portfolio_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned book by state, grade and purpose, with all subtotals and a grand total."""
-    return book_reports.cube(clean(entity_tables(spark, data_dir), BOOK_DATASETS))
+    return book_reports.cube(entity_tables(spark, data_dir))
 
 
 def borrower_earlier_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,8 @@ def approx_distinct_borrowers(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Estimated different borrowers per issue year and to date, from stored yearly sketches."""
-    stored = sketches.store_borrower_sketches(lake or Lake.scratch(spark), _extract(spark, data_dir))
+    lake = lake or Lake.scratch(spark)
+    stored = sketches.store_borrower_sketches(lake, _extract(spark, data_dir))
     return sketches.borrowers_by_year(stored)
 
 

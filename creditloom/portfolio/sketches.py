@@ -1,4 +1,4 @@
-"""Estimates from small mergeable summaries: one pass over the extract, and no shuffle of its rows."""
+"""Estimates from small mergeable summaries: one pass over the extract, without shuffling it."""
 
 import math
 from collections.abc import Sequence
@@ -25,7 +25,7 @@ _TRACKED_TITLES = 10_000
 
 
 def _in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Each task sends a summary to be merged. This ties their number to the cluster, not the data."""
+    """Each task's summary has to be merged. This ties their number to the cluster's size."""
     return rows.coalesce(shuffle_partitions(rows.sparkSession))
 
 

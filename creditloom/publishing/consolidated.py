@@ -1,87 +1,102 @@
 """Every cleaned loan with its repayments, its borrower and the borrower's credit history.
 
 The definition is SQL text so that the catalog can keep it as a view. Reports that have the datasets
-as DataFrames run the same text over them.
+as DataFrames run the same text over them. Hot keys are joined in pieces as in ``operators.skew``.
+They decide only how the work is divided, so the view stays right when its tables change.
 """
 
 from datetime import date, datetime, time, timezone
+from string import Template
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.cleaning.datasets import BOOK_DATASETS, Datasets
+from creditloom.cleaning.datasets import BOOK_DATASETS, MEMBER_DATASETS, Datasets
 from creditloom.cleaning.repayments import clean_repayments
-from creditloom.operators.skew import find_hot_keys, pieces_sql
-from creditloom.publishing.tables import CLEANED_TABLES
+from creditloom.operators.skew import every_piece_sql, own_piece_sql, pieces_sql
+from creditloom.publishing.tables import CLEANED_TABLES, read_published_datasets
+from creditloom.quality.hot_keys import BookSkew
 from creditloom.servicing.repayments import deciding_updates, updated_repayments
-from creditloom.sources.catalog import define_view, qualified, read_published, replace_table
+from creditloom.sources.catalog import define_view, qualified, replace_table
 from creditloom.sources.lake import Lake
 
 VIEW = "consolidated_loans"
 SNAPSHOT = "loan_snapshot"
 
-# A member's rows are merged by one aggregation, which leaves out the members that repeat. The loans
-# of a hot member are joined in pieces, as in ``salted_join``.
-_CONSOLIDATED = """
+# A member's rows are merged by one aggregation, which leaves out the members that repeat.
+_CONSOLIDATED = Template("""
 WITH member_rows AS (
-    SELECT member_id, struct({customers_columns}) AS customer, NULL AS delinquency, NULL AS details
-    FROM {{customers}}
+    SELECT member_id, struct($customers) AS customer, NULL AS delinquency, NULL AS details
+    FROM {customers}
     UNION ALL
-    SELECT member_id, NULL, struct({delinquencies_columns}), NULL FROM {{delinquencies}}
+    SELECT member_id, NULL, struct($delinquencies), NULL FROM {delinquencies}
     UNION ALL
-    SELECT member_id, NULL, NULL, struct({record_details_columns}) FROM {{record_details}}
+    SELECT member_id, NULL, NULL, struct($record_details) FROM {record_details}
 ),
 sound_members AS (
     SELECT member_id, max(customer) AS customer, max(delinquency) AS delinquency,
         max(details) AS details
-    FROM member_rows
+    FROM member_rows AS each
     GROUP BY member_id
-    HAVING greatest(
-        count(member_rows.customer), count(member_rows.delinquency), count(member_rows.details)
-    ) = 1
-),
-member_pieces AS (
-    SELECT *, explode(sequence(0L, {pieces} - 1)) AS piece FROM sound_members
-),
-paid_loans AS (
-    SELECT loan_id, member_id, {loans_columns}, {repayments_columns},
-        pmod(xxhash64(spark_partition_id(), loan_id), {pieces}) AS piece
-    FROM {{loans}} LEFT JOIN {{repayments}} USING (loan_id)
+    HAVING greatest(count(each.customer), count(each.delinquency), count(each.details)) = 1
 )
-SELECT loan_id, member_id, {loans_columns}, {repayments_columns},
-    customer.*, delinquency.*, details.*
-FROM paid_loans LEFT JOIN member_pieces USING (member_id, piece)
-"""
+SELECT loan_id, member_id, $loans, $repayments, customer.*, delinquency.*, details.*
+FROM (SELECT *, $own_piece AS piece FROM $loans_with_repayments)
+LEFT JOIN (SELECT *, $every_piece AS piece FROM sound_members) USING (member_id, piece)
+""")
+
+_WHOLE_JOIN = "{loans} LEFT JOIN {repayments} USING (loan_id)"
+
+# A loan meets every piece of its hot repayments. It stands alone only if no piece has a row for it.
+_JOIN_IN_PIECES = Template("""
+(SELECT *, $own_row AS grid_row, $every_column AS grid_column FROM {loans})
+LEFT JOIN (SELECT *, $every_row AS grid_row, $own_column AS grid_column, true AS paid
+    FROM {repayments}) USING (loan_id, grid_row, grid_column)
+WHERE paid OR (grid_column = 0 AND array_contains(
+    (SELECT collect_set(loan_id) FROM {repayments} WHERE $columns > 1), loan_id) IS NOT TRUE)
+""")
+
 _NOT_VALUES = ("loan_id", "member_id", "ingest_date")
 
 
-def _definition(cleaned: Datasets) -> str:
+def _definition(cleaned: Datasets, skew: BookSkew) -> str:
     """The query for the columns that the datasets have, with a placeholder for each dataset."""
-    columns = {
-        f"{name}_columns": ", ".join(cleaned[name].drop(*_NOT_VALUES).columns)
+    values = {
+        name: [column for column in cleaned[name].columns if column not in _NOT_VALUES]
         for name in BOOK_DATASETS
     }
-    hot = find_hot_keys(cleaned["loans"], ["member_id"])
-    return _CONSOLIDATED.format(**columns, pieces=pieces_sql(hot, ["member_id"]))
-
-
-def _published(lake: Lake) -> dict[str, DataFrame]:
-    return {name: read_published(lake, table) for name, table in CLEANED_TABLES.items()}
+    by_loan, by_member, loans_with_repayments = ["loan_id"], ["member_id"], _WHOLE_JOIN
+    if skew.ids_in_loans or skew.ids_in_repayments:
+        loans_with_repayments = _JOIN_IN_PIECES.substitute(
+            own_row=own_piece_sql(skew.ids_in_loans, by_loan, values["loans"]),
+            every_row=every_piece_sql(skew.ids_in_loans, by_loan),
+            own_column=own_piece_sql(skew.ids_in_repayments, by_loan, values["repayments"]),
+            every_column=every_piece_sql(skew.ids_in_repayments, by_loan),
+            columns=pieces_sql(skew.ids_in_repayments, by_loan),
+        )
+    return _CONSOLIDATED.substitute(
+        {name: ", ".join(columns) for name, columns in values.items()},
+        loans_with_repayments=loans_with_repayments,
+        own_piece=own_piece_sql(skew.members_in_loans, by_member, by_loan),
+        every_piece=every_piece_sql(skew.members_in_loans, by_member),
+    )
 
 
-def consolidate(cleaned: Datasets) -> DataFrame:
+def consolidate(cleaned: Datasets, skew: BookSkew) -> DataFrame:
     """Each loan once per repayment row, or once without one, with its borrower's columns.
 
     Those columns are null for a member who repeats in any member dataset. Narrow the datasets
     beforehand if only some of their columns are needed.
     """
-    return cleaned["loans"].sparkSession.sql(_definition(cleaned), **cleaned)
+    return cleaned["loans"].sparkSession.sql(_definition(cleaned, skew), **cleaned)
 
 
 def define_consolidated_view(lake: Lake) -> DataFrame:
     """Put ``consolidate`` over the published tables into the catalog, and return that view."""
+    published = read_published_datasets(lake)
+    query = _definition(published, BookSkew.of(published["loans"], published["repayments"]))
     tables = {name: qualified(lake, table) for name, table in CLEANED_TABLES.items()}
-    return define_view(lake, VIEW, _definition(_published(lake)).format(**tables))
+    return define_view(lake, VIEW, query.format(**tables))
 
 
 def refresh_snapshot(
@@ -92,13 +107,11 @@ def refresh_snapshot(
     Repayments are brought up to date with the updates received before then. Everything else comes
     from the published tables.
     """
+    cleaned = read_published_datasets(lake, ["loans", *MEMBER_DATASETS])
+    skew = BookSkew.of(cleaned["loans"], raw_repayments)
     known = updates.where(F.col("received_at") < datetime.combine(as_of, time(), timezone.utc))
-    cleaned = {
-        name: read_published(lake, table)
-        for name, table in CLEANED_TABLES.items()
-        if name != "repayments"
-    }
     cleaned["repayments"] = clean_repayments(
-        updated_repayments(raw_repayments, deciding_updates(known))
+        updated_repayments(raw_repayments, deciding_updates(known), skew.ids_in_repayments)
     )
-    return replace_table(lake, SNAPSHOT, consolidate(cleaned).withColumn("as_of", F.lit(as_of)))
+    snapshot = consolidate(cleaned, skew).withColumn("as_of", F.lit(as_of))
+    return replace_table(lake, SNAPSHOT, snapshot)

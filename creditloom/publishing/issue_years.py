@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.cleaning.loans import clean_loans
 from creditloom.functions.dates import year_of_text
-from creditloom.operators.columns import stamp_ingest
+from creditloom.operators.columns import as_utc, stamp_ingest
 from creditloom.schemas import CLEANED, INT, schema_of
 from creditloom.sources.files import write_parquet
 from creditloom.sources.lake import Lake
@@ -38,14 +38,13 @@ def rebuild_year(
 
     Spark swaps the folder in when the write commits, so a failed rebuild keeps the year as it was.
     """
-    rows = _load(raw_loans, load_no, load_time).where(F.col("issue_year") == year)
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(lake.cleaned(_DATASET), mode="overwrite", partitionBy="issue_year")
-    if written.get["rows"] == 0:
+    load_time, in_year = as_utc(load_time), F.col("issue_year") == year
+    rows, folder = _load(raw_loans, load_no, load_time).where(in_year), lake.cleaned(_DATASET)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, mode="overwrite", partitionBy="issue_year")
+    if read_years(lake).where(in_year & (F.col("ingest_date") == load_time)).isEmpty():
         # Only folders that receive rows are swapped, so a year that has lost all is emptied here.
-        write_parquet(rows.drop("issue_year").limit(0), lake.cleaned(f"{_DATASET}/issue_year={year}"))
+        write_parquet(rows.drop("issue_year").limit(0), f"{folder}/issue_year={year}")
 
 
 def read_years(lake: Lake) -> DataFrame:

@@ -39,7 +39,7 @@ GROUP BY address_state, loan_purpose
 def _publish(lake: Lake, data_dir: str, names: Sequence[str] = BOOK_DATASETS) -> Datasets:
     clean_and_store(lake, entity_tables(lake.spark, data_dir), names, csv_copy=False)
     tables.publish_cleaned(lake, names)
-    return {name: read_published(lake, tables.CLEANED_TABLES[name]) for name in names}
+    return tables.read_published_datasets(lake, names)
 
 
 def publish_cleaned_tables(

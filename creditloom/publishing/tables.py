@@ -40,6 +40,13 @@ def publish_stored(lake: Lake) -> None:
             publish_table(lake, table, folder, CLEANED[name])
 
 
+def read_published_datasets(
+    lake: Lake, names: Iterable[str] = BOOK_DATASETS
+) -> dict[str, DataFrame]:
+    """The cleaned datasets, each read by the name of its table."""
+    return {name: read_published(lake, CLEANED_TABLES[name]) for name in names}
+
+
 def table_report(lake: Lake) -> DataFrame:
     """The size of each published cleaned table, and the state of its key."""
 

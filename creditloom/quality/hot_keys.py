@@ -1,0 +1,30 @@
+"""The keys that hold so many of the book's rows that joins have to split them."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from creditloom.concurrency import run_together
+from creditloom.functions.text import tidy
+from creditloom.operators.skew import HotKeys, find_hot_keys
+
+
+@dataclass(frozen=True)
+class BookSkew:
+    """The hot keys of the joins between loans, repayments and members."""
+
+    members_in_loans: HotKeys
+    ids_in_loans: HotKeys
+    ids_in_repayments: HotKeys
+
+    @classmethod
+    def of(cls, loans: DataFrame, repayments: DataFrame) -> BookSkew:
+        """Sample the key columns. Raw rows serve as well as cleaned ones, and cost less to read."""
+        keyed = ((loans, "member_id"), (loans, "loan_id"), (repayments, "loan_id"))
+        samples = (
+            partial(find_hot_keys, rows.select(tidy(key).alias(key)), [key]) for rows, key in keyed
+        )
+        return cls(*run_together(loans.sparkSession, *samples))

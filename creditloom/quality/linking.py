@@ -35,11 +35,11 @@ def linked_groups(extract: DataFrame) -> DataFrame:
         "group_id", (F.col("total") + 1).alias("group_size")
     )
     leaders = sizes.withColumn("member_id", F.col("group_id"))
-    linked = salted_join(followers, sizes, ["group_id"], spread_by=["member_id"]).unionByName(leaders)
+    linked = salted_join(followers, sizes, ["group_id"], spread_by=["member_id"])
     return (
         rows.select("member_id")
         .distinct()
-        .join(linked, "member_id", "left")
+        .join(linked.unionByName(leaders), "member_id", "left")
         .select(
             "member_id",
             F.coalesce("group_id", "member_id").alias("group_id"),

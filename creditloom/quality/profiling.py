@@ -1,18 +1,14 @@
-"""Column profiles, and the state of the keys that link the entities."""
+"""Profiling every column of a table."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from creditloom.functions.numbers import count_total, nan_to_null
-from creditloom.operators.groups import rows_per_key, value_counts
-from creditloom.sources.tables import Entities
-
-# For each key of the loans, the entities that it refers to.
-_LINKS = {"loan_id": ("repayments",), "member_id": ("customers", "defaulters")}
+from creditloom.operators.groups import value_counts, with_every_group
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -36,7 +32,7 @@ def _profile_alike(rows: DataFrame, names: Sequence[str], numeric: bool) -> Data
     number = (value if numeric else F.lit(None)).cast("double")
     text = (F.lit(None) if numeric else value).cast("string")
     return (
-        value_counts(cells, ["column_name", "value"])
+        with_every_group(value_counts(cells, ["column_name", "value"]), "column_name", names)
         .groupBy("column_name")
         .agg(
             count_total(F.when(value.isNull(), F.col("total"))).alias("null_count"),
@@ -47,29 +43,3 @@ def _profile_alike(rows: DataFrame, names: Sequence[str], numeric: bool) -> Data
             F.max(F.length(text)).alias("max_length"),
         )
     )
-
-
-def link_check(raw: Entities) -> DataFrame:
-    """For both directions of each link: rows without a key or a partner, and the join's size.
-
-    The pairs that a join would make are worked out from counts per key and never produced.
-    """
-    checks = []
-    for key, others in _LINKS.items():
-        counts = rows_per_key({name: raw(name) for name in ("loans", *others)}, key)
-        directions = [pair for other in others for pair in (("loans", other), (other, "loans"))]
-        results = F.array(*(_check_direction(key, *pair) for pair in directions))
-        checks.append(counts.agg(results.alias("results")).select(F.inline("results")))
-    return reduce(DataFrame.unionByName, checks)
-
-
-def _check_direction(key: str, origin: str, target: str) -> Column:
-    rows, partners, has_key = F.col(origin), F.col(target), F.isnotnull(key)
-    return F.struct(
-        F.lit(f"raw_{origin}").alias("from_table"),
-        F.lit(f"raw_{target}").alias("to_table"),
-        count_total(rows).alias("from_rows"),
-        count_total(F.when(~has_key, rows)).alias("null_keys"),
-        count_total(F.when(has_key & (partners == 0), rows)).alias("orphan_rows"),
-        count_total(F.when(has_key, rows * partners)).alias("matched_pairs"),
-    )

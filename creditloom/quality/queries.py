@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.cleaning.customers import clean_customers
 from creditloom.cleaning.datasets import MEMBER_DATASETS, clean
 from creditloom.quality import (
+    entity_links,
     exclusions,
     linking,
     member_keys,
@@ -50,7 +51,7 @@ def validate_extract(spark: SparkSession, data_dir: str, lake: Lake | None = Non
 
 def entity_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Between the four entities: rows without a partner, and how far joins would multiply rows."""
-    return profiling.link_check(entity_tables(spark, data_dir))
+    return entity_links.link_check(entity_tables(spark, data_dir))
 
 
 def bad_members(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

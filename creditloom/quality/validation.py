@@ -12,6 +12,7 @@ from creditloom.operators.groups import duplicate_keys
 from creditloom.operators.skew import salted_join
 from creditloom.sources.files import write_parquet
 from creditloom.sources.lake import Lake
+from creditloom.sources.scratch import staged
 
 
 def _rules() -> dict[str, Column]:
@@ -27,14 +28,15 @@ def _rules() -> dict[str, Column]:
         "zero_total_with_principal": total_is_missing(),
         "sub_grade_mismatch": ~grades_fit.eqNullSafe(True),
         # The remainder of NaN and of infinity is NaN, which differs from 0.
-        "counter_not_whole": any_of((F.col(name) < 0) | (F.col(name) % 1 != 0) for name in COUNTERS),
+        "counter_not_whole": any_of((each < 0) | (each % 1 != 0) for each in map(F.col, COUNTERS)),
     }
 
 
 def offending_rows(extract: DataFrame) -> DataFrame:
     """The rows that break a rule, as given, each with the names of its ``broken_rules``."""
     keyed = extract.withColumn("tidy_id", tidy("id"))
-    repeated = duplicate_keys(keyed, "tidy_id")
+    # Once stored, the list has a known size, and if it is short the extract need not be shuffled.
+    repeated = staged(duplicate_keys(keyed, "tidy_id"))
     broken = F.array_compact(F.array(*(F.when(rule, name) for name, rule in _rules().items())))
     return (
         salted_join(keyed, repeated, ["tidy_id"], "left", spread_by=["total_pymnt"])

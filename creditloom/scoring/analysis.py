@@ -1,24 +1,21 @@
-"""Explaining, ranking, testing and monitoring the scores of the extract.
+"""Explaining, ranking, monitoring and sampling the scores of the extract.
 
 A score comes from ten rules with a few outcomes each, so the number of different scores doesn't
-grow with the loans: the standard scorecard gives only multiples of 1/8 up to 2850. Ranks and curves
-are therefore worked out exactly on counts per score, and the loans themselves are never sorted.
+grow with the loans: the standard scorecard gives only multiples of 1/8 up to 2850. Ranks are
+therefore worked out exactly on counts per score, and the loans themselves are never sorted.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import year_of_text
-from creditloom.functions.numbers import add_up, count_total, exact_mean, ratio
-from creditloom.functions.statuses import charge_off_outcome
-from creditloom.operators.columns import one_row_each
+from creditloom.functions.numbers import add_up, exact_mean
 from creditloom.operators.groups import value_counts
 from creditloom.schemas import SCORE
 from creditloom.scoring import scores
-from creditloom.scoring.extract import scored_extract
-from creditloom.scoring.rules import FINAL_GRADES
+from creditloom.scoring.extract import graded_extract, scored_extract
+from creditloom.scoring.rules import FINAL_GRADES, NO_GRADE
 from creditloom.scoring.scorecard import STANDARD, Scorecard
-from creditloom.scoring.variants import NO_GRADE
 from creditloom.sources.scratch import checkpointed
 
 _REASONS = 3
@@ -26,10 +23,6 @@ _REASONS = 3
 _PSEUDO_COUNT = 0.5
 
 
-def _graded(extract: DataFrame, card: Scorecard) -> DataFrame:
-    return scored_extract(extract, card).where(F.isnotnull("loan_score"))
-
-
 def _grade_counts() -> dict[str, Column]:
     """Aggregates that count the rows of each final grade, and those without one."""
     grade = F.col("loan_final_grade")
@@ -40,7 +33,7 @@ def _grade_counts() -> dict[str, Column]:
 def reason_codes(extract: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
     """For each graded loan, the three rules that cost it the most score, and how much."""
     best = scores.best_points(card)
-    shortfalls = (
+    changes = (
         F.struct(
             ((F.col(rule) - best[rule]) * weight).cast(SCORE).alias("change"),
             F.lit(rule).alias("rule"),
@@ -48,19 +41,19 @@ def reason_codes(extract: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
         for component, weight in scores.component_weights(card).items()
         for rule in scores.COMPONENTS[component]
     )
+    worst_first = F.sort_array(F.filter(F.array(*changes), lambda each: each["change"] < 0))
     places = []
     for place in range(_REASONS):
-        shortfall = F.col("shortfalls")[place]
-        costly = F.when(shortfall["change"] < 0, shortfall)
-        places.append(costly["rule"].alias(f"reason_{place + 1}"))
-        places.append((-costly["change"]).alias(f"loss_{place + 1}"))
-    ranked = _graded(extract, card).withColumn("shortfalls", F.sort_array(F.array(*shortfalls)))
+        shortfall = F.get("shortfalls", place)
+        places.append(shortfall["rule"].alias(f"reason_{place + 1}"))
+        places.append((-shortfall["change"]).alias(f"loss_{place + 1}"))
+    ranked = graded_extract(extract, card).withColumn("shortfalls", worst_first)
     return ranked.select("loan_id", "loan_score", *places)
 
 
 def percentile_ranks(extract: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
     """Each graded loan's rank, percentile and decile in the whole extract; decile 1 is best."""
-    loans = _graded(extract, card).select("loan_id", "loan_score")
+    loans = graded_extract(extract, card).select("loan_id", "loan_score")
     at_most = F.sum("total").over(Window.orderBy("loan_score"))
     every = F.sum("total").over(Window.partitionBy())
     ranks = value_counts(loans, ["loan_score"]).select(
@@ -85,47 +78,8 @@ def grade_agreement(extract: DataFrame, card: Scorecard = STANDARD) -> DataFrame
     )
 
 
-def backtest(extract: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
-    """How well the score separates repaid from charged-off loans, by exact AUC and KS.
-
-    Variant 'full' is the score as it is. 'at_issue' leaves out payment history and loan status,
-    which already know the outcome.
-    """
-    hindsight = F.col("payment_history_pts") + F.col("loan_status_pts") * card.financial_weight
-    variants = {"full": F.col("loan_score"), "at_issue": F.col("loan_score") - hindsight}
-    each_variant = one_row_each(
-        *({"variant": name, "score": score.cast(SCORE)} for name, score in variants.items())
-    )
-    finished = _graded(extract.where(charge_off_outcome().isNotNull()), card)
-    per_score = (
-        finished.select(charge_off_outcome().alias("outcome"), each_variant)
-        .groupBy("variant", "score")
-        .agg(F.count_if(F.col("outcome") == 0).alias("paid"), F.sum("outcome").alias("lost"))
-    )
-    # A row without counts keeps a variant in the result even if no loan has ended yet.
-    placeholders = extract.sparkSession.range(1).select(F.explode(F.lit(list(variants))))
-    per_score = per_score.unionByName(placeholders.toDF("variant"), allowMissingColumns=True)
-
-    whole = Window.partitionBy("variant")
-    paid, lost = F.sum("paid").over(whole), F.sum("lost").over(whole)
-    curves = per_score.withColumns(
-        {
-            "paid_here": ratio(F.col("paid"), paid),
-            "lost_here": ratio(F.col("lost"), lost),
-            "paid_so_far": ratio(F.sum("paid").over(whole.orderBy("score")), paid),
-            "lost_so_far": ratio(F.sum("lost").over(whole.orderBy("score")), lost),
-        }
-    )
-    return curves.groupBy("variant").agg(
-        count_total("paid").alias("paid"),
-        count_total("lost").alias("charged_off"),
-        F.sum(F.col("paid_here") * (F.col("lost_so_far") - F.col("lost_here") / 2)).alias("auc"),
-        F.max(F.abs(F.col("paid_so_far") - F.col("lost_so_far"))).alias("ks"),
-    )
-
-
 def grade_drift(extract: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
-    """Per issue year, the population stability index of its final grades against the year before."""
+    """Per issue year, the population stability index of its grades against the year before."""
     dated = extract.withColumn("issue_year", year_of_text(F.col("issue_d")))
     counts = _grade_counts()
     size = F.count("*") + _PSEUDO_COUNT * len(counts)
@@ -156,9 +110,8 @@ def audit_sample(
     """
     grade = F.coalesce("loan_final_grade", F.lit(NO_GRADE)).alias("loan_final_grade")
     lot = F.xxhash64(F.lit(seed), "loan_id", "loan_final_grade") / 2.0**64 + 0.5
-    population = checkpointed(
-        scored_extract(extract, card).select("loan_id", grade).dropna().distinct()
-    ).withColumn("lot", lot)
+    identified = scored_extract(extract, card).where(F.isnotnull("loan_id"))
+    population = checkpointed(identified.select("loan_id", grade).distinct()).withColumn("lot", lot)
     # There are at most seven strata.
     strata = population.groupBy("loan_final_grade").agg(
         F.count("*").alias("stratum_size"), F.min("lot").alias("lowest_lot")

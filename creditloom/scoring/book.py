@@ -4,24 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from creditloom.cleaning.datasets import BOOK_DATASETS, Datasets, clean
-from creditloom.concurrency import run_together
-from creditloom.functions.text import tidy
-from creditloom.operators.skew import (
-    NO_HOT_KEYS,
-    HotKeys,
-    find_hot_keys,
-    salted_join,
-    two_way_salted_join,
-)
+from creditloom.cleaning.datasets import BOOK_DATASETS, MEMBER_DATASETS, Datasets, clean
+from creditloom.cleaning.defaulters import COUNTERS
+from creditloom.operators.skew import NO_HOT_KEYS, salted_join, two_way_salted_join
 from creditloom.publishing.tables import SCORING_TABLES
 from creditloom.quality.exclusions import exclude_members
+from creditloom.quality.hot_keys import BookSkew
 from creditloom.quality.repeated_members import bad_members, read_bad_list, sound_members
 from creditloom.schemas import SCORE, TEXT, schema_of
 from creditloom.scoring import scores
@@ -34,6 +27,15 @@ from creditloom.sources.tables import Entities
 SCORES = "loan_scores"
 SCORES_SCHEMA = schema_of(member_id=TEXT, **scores.SCORE_TYPES)
 
+MEMBER_FACTS = (
+    "member_id",
+    *(f"in_{name}" for name in MEMBER_DATASETS),
+    *COUNTERS,
+    "home_ownership",
+    "total_high_credit_limit",
+    "grade",
+    "sub_grade",
+)
 _PAYMENT_FACTS = (
     "monthly_installment",
     "funded_amount",
@@ -42,24 +44,6 @@ _PAYMENT_FACTS = (
 )
 
 
-@dataclass(frozen=True)
-class BookSkew:
-    """The hot keys of the joins between the datasets."""
-
-    members_in_loans: HotKeys
-    ids_in_loans: HotKeys
-    ids_in_repayments: HotKeys
-
-    @classmethod
-    def of(cls, loans: DataFrame, repayments: DataFrame) -> BookSkew:
-        """Sample the key columns. Raw rows serve as well as cleaned ones, and cost less to read."""
-        keyed = ((loans, "member_id"), (loans, "loan_id"), (repayments, "loan_id"))
-        samples = (
-            partial(find_hot_keys, rows.select(tidy(key).alias(key)), [key]) for rows, key in keyed
-        )
-        return cls(*run_together(loans.sparkSession, *samples))
-
-
 @dataclass(frozen=True)
 class Book:
     """Cleaned loans and repayments, the ``excluded`` members, and one row for each other member."""
@@ -126,7 +110,7 @@ def scoring_facts(book: Book, *, clean_borrowers: bool = False) -> DataFrame:
 
     Members without a delinquency on record are left out, unless ``clean_borrowers`` is set.
     """
-    members = book.members.where(F.col("in_customers") & F.col("in_record_details"))
+    members = book.members.select(*MEMBER_FACTS).where("in_customers AND in_record_details")
     if clean_borrowers:
         count = F.when(F.col("in_delinquencies"), F.col("delinq_2yrs")).otherwise(0)
         members = members.withColumn("delinq_2yrs", count)

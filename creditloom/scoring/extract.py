@@ -1,6 +1,7 @@
 """Scoring extract rows from their own values, which needs no join and works on streams too."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.cleaning.customers import has_income
 from creditloom.cleaning.defaulters import COUNTERS
@@ -27,3 +28,8 @@ def scored_extract(extract: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
         {"tot_hi_cred_lim": "total_high_credit_limit"},
     ).withColumns({name: int_or_zero(name) for name in COUNTERS})
     return scores.with_scores(with_columns_once(facts, scores.all_points(card)), card)
+
+
+def graded_extract(extract: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
+    """The scored rows that have points under every rule, and so a score and a grade."""
+    return scored_extract(extract, card).where(F.isnotnull("loan_score"))

@@ -12,8 +12,9 @@ from creditloom.cleaning.datasets import BOOK_DATASETS, clean_and_store
 from creditloom.functions.dates import EXTRACT_DATE
 from creditloom.publishing.tables import CLEANED_TABLES, publish_cleaned
 from creditloom.quality.repeated_members import bad_members, store_bad_list
-from creditloom.scoring import analysis, book, coverage, variants
+from creditloom.scoring import analysis, book, coverage, outcomes, variants
 from creditloom.scoring.extract import LOAN_SCORE_COLUMNS, scored_extract
+from creditloom.scoring.further_factors import scores_with_further_factors
 from creditloom.scoring.rescoring import CurrentScores, score_changes
 from creditloom.scoring.scorecard import PAYMENT_WEIGHTED, Scorecard
 from creditloom.sources.lake import Lake
@@ -82,7 +83,7 @@ def score_with_described_factors(
     spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
     """Payment-weighted scores that also rate last payment date, credit score and employment."""
-    return variants.scores_with_further_factors(_book(spark, data_dir), as_of)
+    return scores_with_further_factors(_book(spark, data_dir), as_of)
 
 
 def unscored_loan_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,9 @@ def unscored_loan_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.unscored_loans(entity_tables(spark, data_dir))
 
 
-def rescore_after_updates(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def rescore_after_updates(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store the book's scores, apply the servicing feed, and list whose score has changed."""
     card = Scorecard.from_session(spark)
     current = CurrentScores(lake or Lake.scratch(spark), entity_tables(spark, data_dir), card)
@@ -123,7 +126,17 @@ def grade_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the score tells repaid from charged-off loans, with and without hindsight."""
-    return analysis.backtest(_extract(spark, data_dir), Scorecard.from_session(spark))
+    return outcomes.backtest(_extract(spark, data_dir), Scorecard.from_session(spark))
+
+
+def score_cutoff_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approval and charge-off rates that each minimum score at issue would have given."""
+    return outcomes.cutoff_tradeoffs(_extract(spark, data_dir), card=Scorecard.from_session(spark))
+
+
+def rule_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans and charge-off rate in each band of each rule, to find bands that are misrated."""
+    return outcomes.rule_outcomes(_extract(spark, data_dir), Scorecard.from_session(spark))
 
 
 def grade_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from creditloom.cleaning.repayments import clean_repayments
 from creditloom.functions.text import tidy
 from creditloom.operators.columns import as_utc, stack
 from creditloom.operators.skew import salted_join
-from creditloom.scoring.book import SCORES_SCHEMA, Book, loan_scores
+from creditloom.scoring.book import MEMBER_FACTS, SCORES_SCHEMA, Book, loan_scores
 from creditloom.scoring.rules import final_grade
 from creditloom.scoring.scorecard import STANDARD, Scorecard
 from creditloom.servicing.repayments import deciding_updates, updated_loans, updated_repayments
@@ -30,7 +30,8 @@ class CurrentScores:
         self._table = KeyedTable(lake.spark, folder, SCORES_SCHEMA, ["member_id"])
         book = Book.from_raw(raw)
         # The feed says nothing about members, so they are worked out once for all scorings.
-        self._book = replace(book, members=staged(book.members.where("in_delinquencies")))
+        members = book.members.where("in_delinquencies").select(*MEMBER_FACTS)
+        self._book = replace(book, members=staged(members))
 
     def read(self) -> DataFrame:
         """The scores as they are stored now. Later changes don't alter the DataFrame."""
@@ -59,10 +60,10 @@ class CurrentScores:
             hot=skew.members_in_loans,
             spread_by=["loan_id"],
         )
+        loans = updated_loans(their_loans, deciding, skew.ids_in_loans)
+        repayments = updated_repayments(self._raw("repayments"), deciding, skew.ids_in_repayments)
         book = replace(
-            self._book,
-            loans=staged(clean_loans(updated_loans(their_loans, deciding, skew.ids_in_loans))),
-            repayments=clean_repayments(updated_repayments(self._raw("repayments"), deciding)),
+            self._book, loans=staged(clean_loans(loans)), repayments=clean_repayments(repayments)
         )
         # An affected member may have no score any more, and must lose the stored ones all the same.
         changes = stack({"score": loan_scores(book, self._card), "removal": affected}, "kind")
@@ -72,12 +73,13 @@ class CurrentScores:
         """The members of the updated loans. Ids are tidied, as they are when scoring joins them."""
         ids = updates.select(tidy("loan_id").alias("loan_id"))
         loans = tidy_loans(self._raw("loans")).select("loan_id", "member_id")
-        updated = salted_join(loans, ids, ["loan_id"], "left_semi", hot=self._book.skew.ids_in_loans)
+        hot = self._book.skew.ids_in_loans
+        updated = salted_join(loans, ids, ["loan_id"], "left_semi", hot=hot)
         return updated.select("member_id").distinct()
 
 
 def score_changes(old: DataFrame, new: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
-    """The members whose lowest score differs between two sets of scores, with both and the grades."""
+    """The members whose lowest score has changed, with the old and new score and grade."""
     lowest = (
         stack({"old_score": old, "new_score": new}, "side")
         .groupBy("member_id")

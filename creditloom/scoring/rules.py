@@ -24,6 +24,7 @@ _SUB_GRADE_FACTORS = tuple(map(Decimal, ("1.00", "0.95", "0.90", "0.85", "0.80")
 _UNACCEPTABLE_GRADES = ("F", "G")
 
 FINAL_GRADES = ("A", "B", "C", "D", "E", "F")
+NO_GRADE = "none"
 
 
 def levels_from_best(card: Scorecard) -> tuple[int | Column, ...]:

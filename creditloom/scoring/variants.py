@@ -1,39 +1,36 @@
-"""The book under other scorecards, and under further factors."""
+"""The book under other scorecards, and with the borrowers whom the main job passes over."""
 
-from datetime import date
-from decimal import Decimal
+import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.conditions import first_match
-from creditloom.functions.dates import month_of_text, months_from
-from creditloom.functions.numbers import add_up, exact_mean
-from creditloom.functions.statuses import FULLY_PAID, status_mentions
-from creditloom.functions.text import matches
-from creditloom.schemas import SCORE, WIDE_SCORE
-from creditloom.scoring import rules, scores
+from creditloom.functions.numbers import exact_mean
+from creditloom.schemas import WIDE_SCORE
+from creditloom.scoring import scores
 from creditloom.scoring.book import Book, score_facts, scoring_facts
-from creditloom.scoring.scorecard import PAYMENT_WEIGHTED, STANDARD, Scorecard
+from creditloom.scoring.rules import NO_GRADE
+from creditloom.scoring.scorecard import STANDARD, Scorecard
+from creditloom.sources.scratch import staged
 
-NO_GRADE = "none"
-MAX_SCORECARDS = 1000
-
-# For the levels from excellent down to very bad: the most months since the last payment, the least
-# credit score, and the least years of employment.
-_MONTHS_SINCE_PAYMENT = (0, 1, 2, 3, 6)
-_CREDIT_SCORES = (800, 740, 670, 580, 500)
-_EMPLOYMENT_YEARS = (10, 6, 3, 2, 0)
-_WORST_CREDIT_SCORE, _BEST_CREDIT_SCORE = 300, 850
-_SUB_GRADES = [f"{letter}{step}" for letter in "ABCDEFG" for step in range(1, 6)]
+# Scorecards are sent to every task, at most about this many at a time.
+_SCORECARDS_PER_PASS = 1000
 
 
 def _under_each(facts: DataFrame, scorecards: DataFrame) -> DataFrame:
     """Each row of facts once per scorecard, scored by it. The book's joins run only once."""
-    if scorecards.count() > MAX_SCORECARDS:
-        raise ValueError(f"Compare at most {MAX_SCORECARDS} scorecards at a time")
-    every_card = scorecards.agg(F.collect_list(F.struct("*"))).scalar()
-    return score_facts(facts.select("*", F.inline(every_card)), Scorecard.from_columns(), WIDE_SCORE)
+    groups = math.ceil(scorecards.count() / _SCORECARDS_PER_PASS) or 1
+    if groups > 1:
+        facts = staged(facts)
+    group = F.pmod(F.xxhash64("scorecard"), F.lit(groups))
+
+    def with_cards_of(number: int) -> DataFrame:
+        cards = scorecards.where(group == number).agg(F.collect_list(F.struct("*")))
+        return facts.select("*", F.inline(cards.scalar()))
+
+    paired = reduce(DataFrame.union, map(with_cards_of, range(groups)))
+    return score_facts(paired, Scorecard.from_columns(), WIDE_SCORE)
 
 
 def scores_by_scorecard(book: Book, scorecards: DataFrame) -> DataFrame:
@@ -68,68 +65,3 @@ def scores_with_clean_borrowers(book: Book, card: Scorecard = STANDARD) -> DataF
         *scores.SCORE_COLUMNS,
         F.col("in_delinquencies").alias("has_delinquency_history"),
     )
-
-
-def scores_with_further_factors(
-    book: Book, as_of: date, card: Scorecard = PAYMENT_WEIGHTED
-) -> DataFrame:
-    """Each repaid loan's score with three more rules: payment date, credit score and employment.
-
-    The data holds no bureau score, so ``credit_score`` spreads the lender's 35 sub-grades evenly
-    over the usual scale, and its points stand in for those of the grade. Each component earns the
-    share of its weight that it reaches of its best points. That keeps the standard score's range,
-    so the same cut-offs apply. Members who were never delinquent are scored too.
-    """
-    members = book.members.where(F.col("in_customers") & F.col("in_record_details"))
-    facts = book.join_by_member(
-        book.repaid_loans("loan_status", "last_payment_date"), members
-    ).withColumns({"delinq_2yrs": F.zeroifnull("delinq_2yrs"), "credit_score": _credit_score()})
-    further = _further_points(as_of, card)
-    payment, default, financial = scores.COMPONENTS.values()
-    rules_by_component = {
-        "payment_history_pts": (*payment, "payment_date_pts"),
-        "stability_pts": (*default, "employment_pts"),
-        "financial_health_pts": (*sorted(set(financial) - {"grade_pts"}), "credit_score_pts"),
-    }
-    best = scores.best_points(card) | dict.fromkeys(further, card.excellent_pts)
-
-    def component(names: tuple[str, ...], weight: Decimal) -> Column:
-        scaled = add_up(map(F.col, names)) * (weight * scores.best_score(STANDARD))
-        return (scaled / sum(best[name] for name in names)).cast(SCORE)
-
-    components = map(component, rules_by_component.values(), scores.component_weights(card).values())
-    return (
-        facts.withColumns(scores.all_points(card) | further)
-        .withColumns(dict(zip(rules_by_component, components)))
-        .select("loan_id", "member_id", "credit_score", *further, *rules_by_component)
-        .withColumn("loan_score", add_up(map(F.col, rules_by_component)).cast(SCORE))
-        .withColumn("loan_final_grade", rules.final_grade(F.col("loan_score"), card))
-    )
-
-
-def _credit_score() -> Column:
-    sub_grade = F.col("sub_grade")
-    steps_down = F.array_position(F.lit(_SUB_GRADES), sub_grade) - 1
-    step = (_BEST_CREDIT_SCORE - _WORST_CREDIT_SCORE) / (len(_SUB_GRADES) - 1)
-    is_valid = matches(sub_grade, "[A-G][1-5]") & (F.substring(sub_grade, 1, 1) == F.col("grade"))
-    return F.when(is_valid, F.round(_BEST_CREDIT_SCORE - steps_down * step).cast("int"))
-
-
-def _further_points(as_of: date, card: Scorecard) -> dict[str, Column]:
-    levels = rules.levels_from_best(card)
-    idle = months_from(month_of_text(F.col("last_payment_date")), F.lit(as_of))
-    # A loan that is paid off needs no recent payment.
-    idle = F.when(status_mentions(FULLY_PAID), 0).otherwise(idle)
-    credit_score = F.col("credit_score")
-    return {
-        "payment_date_pts": first_match(
-            zip((idle <= months for months in _MONTHS_SINCE_PAYMENT), levels), card.unacceptable_pts
-        ),
-        "credit_score_pts": first_match(
-            zip((credit_score >= least for least in _CREDIT_SCORES), levels)
-        ).when(credit_score.isNotNull(), card.unacceptable_pts),
-        "employment_pts": first_match(
-            zip((F.col("emp_length") >= years for years in _EMPLOYMENT_YEARS), levels),
-            card.unacceptable_pts,
-        ),
-    }

@@ -63,7 +63,8 @@ class CreditTable:
 
     def _logged_since_load(self, number: int) -> list[int]:
         """The unbroken run of log entries before a write. A load has no entry and so ends it."""
-        return list(takewhile(set(self._applied.numbers()).__contains__, reversed(range(number))))
+        logged = set(self._applied.numbers())
+        return list(takewhile(lambda earlier: earlier in logged, reversed(range(number))))
 
 
 def _as_records(reports: DataFrame) -> DataFrame:
@@ -87,7 +88,9 @@ def _merged(records: DataFrame) -> DataFrame:
     )
 
 
-def reports_as_of_updates(updates: DataFrame, raw_loans: DataFrame, reports: DataFrame) -> DataFrame:
+def reports_as_of_updates(
+    updates: DataFrame, raw_loans: DataFrame, reports: DataFrame
+) -> DataFrame:
     """Each servicing update with its borrower's latest credit report that had arrived by then.
 
     Updates and reports are merged into one timeline per member, along which the latest report is

@@ -16,7 +16,7 @@ _COLLECTED = dict(zip(("principal", "interest", "late_fees"), PARTS_OF_TOTAL))
 
 
 def with_previous_status(statuses: DataFrame, window: SlicedWindow) -> DataFrame:
-    """Add ``previous_status``: the ``status`` of the update just before, null for a loan's first."""
+    """Add ``previous_status``: the ``status`` of the loan's update just before, if it has one."""
     previous = greatest_of(F.struct(*UPDATE_ORDER, "status"))
     return window.with_earlier(statuses, previous_status=previous).withColumn(
         "previous_status", F.col("previous_status.status")
@@ -27,7 +27,7 @@ def status_periods(updates: DataFrame) -> DataFrame:
     """One row per unbroken run of a loan's updates with the same status, deletions being one."""
     status = F.when(F.col("is_deleted"), _DELETED).otherwise(reported_status())
     statuses = updates.select("loan_id", *UPDATE_ORDER, status.alias("status")).dropna()
-    window = SlicedWindow.fit(statuses, ["loan_id"], UPDATE_ORDER)
+    window = SlicedWindow.fit(updates, ["loan_id"], UPDATE_ORDER)
 
     opens_period = ~F.col("status").eqNullSafe(F.col("previous_status"))
     compared = with_previous_status(statuses.distinct(), window)
@@ -93,7 +93,8 @@ def status_moves(updates: DataFrame) -> DataFrame:
 
 def roll_rates(updates: DataFrame) -> DataFrame:
     """Per month and status, how many loans had each status a month later, and what share."""
-    counts = value_counts(status_moves(updates), ["from_month", "from_status", "to_status"], "loans")
+    moves = status_moves(updates)
+    counts = value_counts(moves, moves.columns, "loans")
     leaving = F.sum("loans").over(Window.partitionBy("from_month", "from_status"))
     return counts.withColumn("roll_rate", F.col("loans") / leaving)
 

@@ -1,7 +1,7 @@
 """The chance of a charge-off, with the monthly status moves read as an absorbing Markov chain.
 
 Spark reduces the feed to one count per pair of statuses. With statuses from a code list, that is a
-small matrix and is solved directly. Should the column hold free text, the chain is stepped by joins.
+small matrix and is solved directly. If the column holds free text, the chain is stepped by joins.
 """
 
 import numpy as np

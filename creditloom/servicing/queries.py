@@ -28,7 +28,7 @@ def upsert_repayments(
 def upsert_credit_history(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, batches: int = 3
 ) -> DataFrame:
-    """Store one credit record per borrower, then apply the partial credit reports field by field."""
+    """Store one credit record per borrower, then apply partial reports to it field by field."""
     table = credit.CreditTable(lake or Lake.scratch(spark))
     table.load(read_table(spark, data_dir, "raw_defaulters"))
     for batch in arrival_batches(read_table(spark, data_dir, "credit_updates"), batches):

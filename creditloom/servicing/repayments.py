@@ -23,19 +23,19 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(updates.where(F.isnotnull("loan_id")), ["loan_id"], UPDATE_ORDER)
 
 
-def updated_repayments(raw_repayments: DataFrame, deciding: DataFrame) -> DataFrame:
+def updated_repayments(raw: DataFrame, deciding: DataFrame, hot: HotKeys) -> DataFrame:
     """The raw repayments, with all rows of an updated loan replaced by its update, or deleted."""
-    untouched = salted_join(raw_repayments, deciding.select("loan_id"), ["loan_id"], "left_anti")
+    untouched = salted_join(raw, deciding.select("loan_id"), ["loan_id"], "left_anti", hot=hot)
     return untouched.unionByName(deciding.where(~F.col("is_deleted")).select(*RAW_REPAYMENTS.names))
 
 
-def updated_loans(raw_loans: DataFrame, deciding: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def updated_loans(raw: DataFrame, deciding: DataFrame, hot: HotKeys) -> DataFrame:
     """The raw loans, each with the status of its deciding update if that states one."""
     statuses = deciding.where(~F.col("is_deleted")).select(
         "loan_id", F.col("loan_status").alias("new_status")
     )
     return (
-        salted_join(raw_loans, statuses, ["loan_id"], "left", hot=hot)
+        salted_join(raw, statuses, ["loan_id"], "left", hot=hot)
         .withColumn("loan_status", F.coalesce("new_status", "loan_status"))
         .drop("new_status")
     )

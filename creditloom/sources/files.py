@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Quotes inside a field are doubled and backslashes are ordinary, unlike in Spark's default dialect.
@@ -15,7 +16,7 @@ _ROWS_PER_CSV_FILE = 1_000_000
 def _replacing(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the success marker by which reruns tell finished folders."""
     marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    return rows.write.mode("overwrite").option(marker, True)
+    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **{marker: True})
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -61,6 +62,9 @@ def read_csv(
     reader = spark.read.options(
         **_CSV_DIALECT, header=header, multiLine=multiline, mode="PERMISSIVE"
     )
+    if multiline and not header:
+        # Spark would take the first line break for the line ending, though it may be in a field.
+        reader = reader.option("lineSep", "\n")
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
@@ -70,8 +74,9 @@ def read_csv_by_name(
     """Read the schema's columns from CSV by their header names; unreadable fields become null.
 
     Other columns are passed over. A file whose header differs from the first one's is an error.
+    Quoted empty text stays empty instead of becoming null, since keys hash the two differently.
     """
     texts = spark.read.options(
-        **_CSV_DIALECT, header=True, multiLine=multiline, enforceSchema=False
+        **_CSV_DIALECT, header=True, multiLine=multiline, enforceSchema=False, nullValue="\0"
     ).csv(path)
     return texts.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))

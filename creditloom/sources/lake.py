@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from creditloom.sources import markers
 from creditloom.sources.scratch import new_folder
 
 
@@ -18,6 +19,10 @@ class Lake:
     root: str
     database: str = "creditloom"
 
+    def __post_init__(self) -> None:
+        # The catalog would take a relative path from its warehouse, and writers from elsewhere.
+        object.__setattr__(self, "root", markers.qualified(self.spark, self.root))
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """An empty lake in the shared scratch folder, with a database name of its own."""

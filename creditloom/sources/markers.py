@@ -1,4 +1,4 @@
-"""Empty marker files, on any file system that Spark can write to."""
+"""Paths and empty marker files, on any file system that Spark can write to."""
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with the scheme of its file system."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it. Having no content, it is never half there."""
     file_system, hadoop_path = _locate(spark, path)

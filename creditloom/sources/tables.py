@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder named ``<table>.parquet`` for each."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def entity_tables(spark: SparkSession, data_dir: str) -> Entities:
-    """The uncleaned entities, each from its ``raw_`` table."""
-    return lambda entity: read_table(spark, data_dir, f"raw_{entity}")
+    """The uncleaned entities, each from its ``raw_`` table, whose files are listed only once."""
+    return cache(lambda entity: read_table(spark, data_dir, f"raw_{entity}"))
 
 
 def stream_table(

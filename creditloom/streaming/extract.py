@@ -22,7 +22,7 @@ def delivered_scores(lake: Lake, lines: DataFrame, card: Scorecard = STANDARD) -
     """The score of each usable record among the lines. Damaged lines go to the bad zone."""
     records = parse_records(lines)
     scores = BatchLog(lake.spark, lake.processed("delivered_scores"), _SCORES)
-    damaged = BatchLog(lake.spark, lake.bad("streamed_damaged_lines"), damaged_lines(records).schema)
+    damaged = BatchLog(lake.spark, lake.bad("streamed_lines"), damaged_lines(records).schema)
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(batch):
