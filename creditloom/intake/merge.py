@@ -20,11 +20,11 @@ class StoredExtract:
 
     def __init__(self, lake: Lake) -> None:
         self._lake = lake
-        self._table = KeyedTable(lake.spark, lake.raw("extract"), _SCHEMA, ["id"], skewed=True)
+        self._table = KeyedTable(lake.spark, lake.raw("extract"), _SCHEMA, ["id"])
 
     def read(self) -> DataFrame:
         """The rows as of the last finished merge."""
-        return self._table.read()
+        return self._table.read(skewed=True)
 
     def load(self, extract: DataFrame) -> None:
         """Start again from a full extract, whose rows count as 'kept'."""

@@ -26,7 +26,8 @@ _TRACKED_TITLES = 10_000
 
 def _in_long_tasks(rows: DataFrame) -> DataFrame:
     """Each task's summary has to be merged. This ties their number to the cluster's size."""
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
 def store_borrower_sketches(lake: Lake, extract: DataFrame) -> DataFrame:

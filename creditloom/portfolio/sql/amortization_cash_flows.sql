@@ -7,7 +7,8 @@ WITH RECURSIVE schedule AS (
     WHERE loan_status ILIKE '%current%' AND installment > 0 AND int_rate >= 0
     UNION ALL
     SELECT month_no + 1, rate, due, (2 * closing_balance * rate + 120000) // 240000 AS charged,
-        if(month_no = 59, closing_balance, least(greatest(due - charged, 0), closing_balance)) AS repaid,
+        if(month_no = 59, closing_balance, least(greatest(due - charged, 0), closing_balance))
+            AS repaid,
         closing_balance - repaid
     FROM schedule
     WHERE closing_balance > 0

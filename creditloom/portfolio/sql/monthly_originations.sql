@@ -12,5 +12,6 @@ months AS (
     GROUP BY issue_month
 )
 SELECT *, (sum(funded_total) OVER (ORDER BY issue_month))::DECIMAL(28, 2) AS funded_to_date,
-    funded_total / nullif(lag(funded_total, 12) OVER (ORDER BY issue_month), 0) AS funded_vs_prior_year
+    funded_total / nullif(lag(funded_total, 12) OVER (ORDER BY issue_month), 0)
+        AS funded_vs_prior_year
 FROM months

@@ -10,7 +10,8 @@ WITH loans AS (
     FROM keyed_extract
     WHERE funded_amnt > 0 AND issue_month IS NOT NULL
 )
-SELECT issue_year, months_on_book, count(*) AS charged_off, sum(loss)::DECIMAL(28, 2) AS lost_principal,
+SELECT issue_year, months_on_book, count(*) AS charged_off,
+    sum(loss)::DECIMAL(28, 2) AS lost_principal,
     sum(count(*)) OVER so_far / all_loans AS cumulative_rate,
     sum(sum(loss)) OVER so_far / all_funded AS cumulative_loss_share
 FROM loans

@@ -91,11 +91,15 @@ def refresh_loan_snapshot(
 
 
 def sql_over_published_tables(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    question: str = _VOLUME_BY_STATE_AND_PURPOSE,
 ) -> DataFrame:
-    """Loan volume by state and purpose, asked in SQL of the published tables.
+    """Publish loans and members and answer a SQL question, by default volume by state and purpose.
 
-    Members that repeat are left out, as their state is uncertain.
+    Besides the tables, a question may use the views ``loans_per_borrower`` and ``sound_members``.
+    The latter leaves out the members that repeat, as their state is uncertain.
     """
     lake = lake or Lake.scratch(spark)
     published = _publish(lake, data_dir, ["loans", *MEMBER_DATASETS])
@@ -103,7 +107,7 @@ def sql_over_published_tables(
         "sound_members": sound_members(published),
         "loans_per_borrower": _LOANS_PER_BORROWER.format(loans=qualified(lake, "loans")),
     }
-    return ask(spark, _VOLUME_BY_STATE_AND_PURPOSE, views)
+    return ask(spark, question, views)
 
 
 def reload_issue_year(

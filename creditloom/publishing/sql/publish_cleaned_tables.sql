@@ -8,7 +8,8 @@ UNION ALL
 SELECT 'loans_repayments', 9, count(*), count(*) - count(loan_id), count(DISTINCT loan_id)
 FROM cleaned_repayments
 UNION ALL
-SELECT 'loans_defaulters_delinq', 4, count(*), count(*) - count(member_id), count(DISTINCT member_id)
+SELECT 'loans_defaulters_delinq', 4, count(*), count(*) - count(member_id),
+    count(DISTINCT member_id)
 FROM delinquencies
 UNION ALL
 SELECT 'loans_defaulters_detail_rec_enq', 4, count(*), count(*) - count(member_id),

@@ -14,7 +14,8 @@ SELECT member_id, count(*) AS total_count, count(DISTINCT customer) AS distinct_
         CASE WHEN count(DISTINCT [tot_hi_cred_lim]) > 1 THEN 'tot_hi_cred_lim' END,
         CASE WHEN count(DISTINCT [application_type]) > 1 THEN 'application_type' END,
         CASE WHEN count(DISTINCT [annual_inc_joint]) > 1 THEN 'annual_inc_joint' END,
-        CASE WHEN count(DISTINCT [verification_status_joint]) > 1 THEN 'verification_status_joint' END
+        CASE WHEN count(DISTINCT [verification_status_joint]) > 1
+            THEN 'verification_status_joint' END
     ) AS differing_columns
 FROM tidy_customers AS customer
 WHERE member_id IS NOT NULL

@@ -11,7 +11,8 @@ FROM (
         count(*) FILTER ((grade IN ('A', 'B', 'C', 'D', 'E', 'F', 'G') AND sub_grade IN
             (grade || '1', grade || '2', grade || '3', grade || '4', grade || '5')) IS NOT TRUE)
             AS sub_grade_mismatch,
-        count(*) FILTER (len([n FOR n IN [delinq_2yrs, pub_rec, pub_rec_bankruptcies, inq_last_6mths]
+        count(*) FILTER (len([n FOR n IN [delinq_2yrs, pub_rec, pub_rec_bankruptcies,
+            inq_last_6mths]
             IF n < 0 OR NOT isfinite(n) OR n <> floor(n)]) > 0) AS counter_not_whole
     FROM (SELECT *, count(id) OVER (PARTITION BY id) AS rows_with_id FROM tidy_extract)
 )

@@ -53,7 +53,7 @@ def reason_codes(extract: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
 
 def percentile_ranks(extract: DataFrame, card: Scorecard = STANDARD) -> DataFrame:
     """Each graded loan's rank, percentile and decile in the whole extract; decile 1 is best."""
-    loans = graded_extract(extract, card).select("loan_id", "loan_score")
+    loans = checkpointed(graded_extract(extract, card).select("loan_id", "loan_score"))
     at_most = F.sum("total").over(Window.orderBy("loan_score"))
     every = F.sum("total").over(Window.partitionBy())
     ranks = value_counts(loans, ["loan_score"]).select(

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.cleaning.datasets import BOOK_DATASETS, clean_and_store
+from creditloom.concurrency import run_together
 from creditloom.functions.dates import EXTRACT_DATE
 from creditloom.publishing.tables import CLEANED_TABLES, publish_cleaned
 from creditloom.quality.repeated_members import bad_members, store_bad_list
@@ -36,8 +37,9 @@ def loan_scores(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
     """
     lake = lake or Lake.scratch(spark)
     cleaned = clean_and_store(lake, entity_tables(spark, data_dir), BOOK_DATASETS, csv_copy=False)
-    publish_cleaned(lake)
-    store_bad_list(lake, bad_members(cleaned))
+    run_together(
+        spark, lambda: publish_cleaned(lake), lambda: store_bad_list(lake, bad_members(cleaned))
+    )
     return book.score_published(lake, Scorecard.from_session(spark), CLEANED_TABLES)
 
 

@@ -1,6 +1,7 @@
 -- uses: cleaned_loans, cleaned_repayments, bad_members
 SELECT member_id,
-    CASE WHEN last_payment_amount < greatest(monthly_installment, monthly_installment * 0.5) THEN 100
+    CASE WHEN last_payment_amount < greatest(monthly_installment, monthly_installment * 0.5)
+        THEN 100
         WHEN last_payment_amount = monthly_installment THEN 500
         WHEN 2 * last_payment_amount <= 3 * monthly_installment THEN 650
         ELSE 800 END AS last_payment_pts,

@@ -14,7 +14,8 @@ ranked AS (
     WINDOW whole AS (PARTITION BY variant), upward AS (PARTITION BY variant ORDER BY score)
 )
 SELECT variant, count(*) FILTER (outcome = 0) AS paid, count(*) FILTER (outcome = 1) AS charged_off,
-    (sum(mean_rank) FILTER (outcome = 0) - paid * (paid + 1) / 2) / nullif(paid * charged_off, 0) AS auc,
+    (sum(mean_rank) FILTER (outcome = 0) - paid * (paid + 1) / 2) / nullif(paid * charged_off, 0)
+        AS auc,
     max(abs(gap)) AS ks
 FROM (VALUES ('full'), ('at_issue')) AS variants(variant)
 LEFT JOIN ranked USING (variant)

@@ -4,5 +4,6 @@ SELECT proposed.scorecard, coalesce(standard.loan_final_grade, 'none') AS from_g
     avg(proposed.loan_score - standard.loan_score) AS mean_score_change
 FROM rated_book AS standard
 JOIN rated_book AS proposed USING (fact_no)
-WHERE standard.scorecard IS NULL AND proposed.scorecard IS NOT NULL AND standard.has_delinquency_history
+WHERE standard.scorecard IS NULL AND proposed.scorecard IS NOT NULL
+    AND standard.has_delinquency_history
 GROUP BY ALL

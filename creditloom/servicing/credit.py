@@ -1,7 +1,5 @@
 """Borrowers' credit records, as they are now and as they were known at earlier times."""
 
-from itertools import takewhile
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,16 +53,23 @@ class CreditTable:
         batch takes the same number and replaces the log entry.
         """
         number = self._table.next_number()
-        seen = self._applied.read(self._logged_since_load(number)).select("report_id")
-        unseen = reports.distinct().join(seen, "report_id", "left_anti")
+        unseen = self._without_applied(reports, number)
         news = _merged(_as_records(self._applied.write(unseen, number)))
         stored = self._table.read().join(news, "member_id", "left_semi")
         self._table.upsert(_merged(stored.unionByName(news)))
 
-    def _logged_since_load(self, number: int) -> list[int]:
-        """The unbroken run of log entries before a write. A load has no entry and so ends it."""
-        logged = set(self._applied.numbers())
-        return list(takewhile(lambda earlier: earlier in logged, reversed(range(number))))
+    def _without_applied(self, reports: DataFrame, number: int) -> DataFrame:
+        """The different reports that no batch since the last load has brought."""
+        logged, first = set(self._applied.numbers()), number
+        # A load takes a number but leaves no log entry.
+        while first - 1 in logged:
+            first -= 1
+        if first == number:
+            return reports.distinct()
+        # Ids rise over time, so the batch's range of them passes over most of the log's files.
+        ids = reports.agg(F.min("report_id"), F.max("report_id")).first()
+        applied = self._applied.read(range(first, number)).where(F.col("report_id").between(*ids))
+        return reports.distinct().join(applied, "report_id", "left_anti")
 
 
 def _as_records(reports: DataFrame) -> DataFrame:

@@ -48,12 +48,11 @@ class RepaymentTable:
     """
 
     def __init__(self, lake: Lake) -> None:
-        path = lake.raw("current_repayments")
-        self._table = KeyedTable(lake.spark, path, _SCHEMA, ["loan_id"], skewed=True)
+        self._table = KeyedTable(lake.spark, lake.raw("current_repayments"), _SCHEMA, ["loan_id"])
 
     def read(self) -> DataFrame:
         """The repayments, each with the ``update_id`` that it came from, if any."""
-        rows = self._table.read()
+        rows = self._table.read(skewed=True)
         return rows.where(~F.col("is_deleted").eqNullSafe(True)).drop("updated_at", "is_deleted")
 
     def load(self, raw_repayments: DataFrame) -> None:

@@ -1,4 +1,5 @@
-SELECT update_id, loan_id, updated_at, owners.member_id, report_id, reported_at, delinq_2yrs, pub_rec,
+SELECT update_id, loan_id, updated_at, owners.member_id, report_id, reported_at, delinq_2yrs,
+    pub_rec,
     inq_last_6mths
 FROM repayment_updates
 LEFT JOIN (SELECT loan_id, min(member_id) AS member_id FROM raw_loans GROUP BY ALL) AS owners

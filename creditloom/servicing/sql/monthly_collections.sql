@@ -7,7 +7,8 @@ WITH month_ends AS (
 ),
 rises AS (
     SELECT month_start,
-        m.total_rec_prncp - coalesce(lag(m.total_rec_prncp) OVER w, o.total_rec_prncp, 0) AS principal,
+        m.total_rec_prncp - coalesce(lag(m.total_rec_prncp) OVER w, o.total_rec_prncp, 0)
+            AS principal,
         m.total_rec_int - coalesce(lag(m.total_rec_int) OVER w, o.total_rec_int, 0) AS interest,
         m.total_rec_late_fee - coalesce(lag(m.total_rec_late_fee) OVER w, o.total_rec_late_fee, 0)
             AS late_fees

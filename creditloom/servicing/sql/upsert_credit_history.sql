@@ -12,7 +12,8 @@ filed AS (
     GROUP BY member_id
 )
 SELECT member_id, coalesce(r.delinq_2yrs, f.delinq_2yrs) AS delinq_2yrs,
-    coalesce(r.delinq_amnt, f.delinq_amnt) AS delinq_amnt, coalesce(r.pub_rec, f.pub_rec) AS pub_rec,
+    coalesce(r.delinq_amnt, f.delinq_amnt) AS delinq_amnt,
+    coalesce(r.pub_rec, f.pub_rec) AS pub_rec,
     coalesce(r.pub_rec_bankruptcies, f.pub_rec_bankruptcies) AS pub_rec_bankruptcies,
     coalesce(r.inq_last_6mths, f.inq_last_6mths) AS inq_last_6mths,
     coalesce(r.mths_since_last_delinq, f.mths_since_last_delinq) AS mths_since_last_delinq,

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Quotes inside a field are doubled and backslashes are ordinary, unlike in Spark's default dialect.
-_CSV_DIALECT = {"escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_CSV_DIALECT = {"escape": '"'}
+# Only a field with nothing in it is null. Quoted empty text stays empty: keys tell them apart.
+_CSV_READING = {**_CSV_DIALECT, "nullValue": "\0"}
+_TIME_IN_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # A CSV file whose fields may hold line breaks is read by one task, so parts are kept short.
 _ROWS_PER_CSV_FILE = 1_000_000
@@ -34,12 +37,13 @@ def write_csv(
     one task.
     """
     if len(rows.columns) == 1:
-        # A lone null would be a blank line, which is no record. Quoted empty text reads as null.
+        # A lone null would be a blank line, which is no record, so it is written as empty text.
         rows = rows.fillna("")
     writer = _replacing(rows.repartition(1) if single_file else rows)
     writer.options(
         **_CSV_DIALECT,
         header=header,
+        timestampFormat=_TIME_IN_MICROSECONDS,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=0 if single_file else _ROWS_PER_CSV_FILE,
@@ -59,9 +63,9 @@ def read_csv(
     Without a schema, names come from the header and types from an extra pass over the data.
     Turn ``multiline`` off for large files with one record per line, so that Spark can split them.
     """
-    reader = spark.read.options(
-        **_CSV_DIALECT, header=header, multiLine=multiline, mode="PERMISSIVE"
-    )
+    is_one_column = schema is not None and len(schema) == 1
+    options = _CSV_DIALECT if is_one_column else _CSV_READING
+    reader = spark.read.options(**options, header=header, multiLine=multiline, mode="PERMISSIVE")
     if multiline and not header:
         # Spark would take the first line break for the line ending, though it may be in a field.
         reader = reader.option("lineSep", "\n")
@@ -74,9 +78,7 @@ def read_csv_by_name(
     """Read the schema's columns from CSV by their header names; unreadable fields become null.
 
     Other columns are passed over. A file whose header differs from the first one's is an error.
-    Quoted empty text stays empty instead of becoming null, since keys hash the two differently.
     """
-    texts = spark.read.options(
-        **_CSV_DIALECT, header=True, multiLine=multiline, enforceSchema=False, nullValue="\0"
-    ).csv(path)
+    reader = spark.read.options(**_CSV_READING, header=True, multiLine=multiline)
+    texts = reader.csv(path, enforceSchema=False)
     return texts.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))

@@ -70,8 +70,6 @@ class KeyedTable:
     An upsert writes only its own rows, so its cost follows the batch and not the table. After
     ``compact_after`` upserts the table is written whole again. Folders numbered below the newest
     full copy are no longer read; expiring them is left to the storage.
-
-    Set ``skewed`` if one key, or the null key, can hold a large share of the rows.
     """
 
     def __init__(
@@ -80,13 +78,10 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        *,
-        skewed: bool = False,
         compact_after: int = 16,
     ) -> None:
         self.path = path
         self._keys = list(keys)
-        self._hot = None if skewed else NO_HOT_KEYS
         self._compact_after = compact_after
         self._full = BatchLog(spark, f"{path}/full", schema)
         flagged = StructType([*schema, StructField(_REMOVED, BooleanType())])
@@ -96,8 +91,11 @@ class KeyedTable:
         """How many writes were committed, which is also the number that the next one gets."""
         return max(self._full.next_number(), self._changes.next_number())
 
-    def read(self) -> DataFrame:
-        """The rows as of the last committed write. Later writes don't change the DataFrame."""
+    def read(self, *, skewed: bool = False) -> DataFrame:
+        """The rows as of the last committed write. Later writes don't change the DataFrame.
+
+        Set ``skewed`` if one key, or the null key, can hold a large share of the rows needed.
+        """
         full, upserts = self._live_batches()
         if not upserts:
             return self._full.read(full)
@@ -106,7 +104,7 @@ class KeyedTable:
         rows = self._full.read_numbered(full).unionByName(written)
         newest = changes.groupBy(*self._keys).agg(F.max(_BATCH_NO).alias("_newest"))
         return (
-            salted_join(rows, newest, self._keys, "left", hot=self._hot)
+            salted_join(rows, newest, self._keys, "left", hot=None if skewed else NO_HOT_KEYS)
             .where(F.col(_BATCH_NO) == F.coalesce("_newest", _BATCH_NO))
             .select(*self._full.schema.names)
         )
@@ -128,7 +126,7 @@ class KeyedTable:
         number = max(full + upserts) + 1
         self._changes.write(changes, number)
         if len(upserts) + 1 >= self._compact_after:
-            self._full.write(self.read(), number)
+            self._full.write(self.read(skewed=True), number)
 
     def _live_batches(self) -> tuple[list[int], list[int]]:
         """The number of the newest full copy, if there is one, and those of the upserts since."""

@@ -1,4 +1,4 @@
-"""The input tables: one Parquet file or folder named ``<table>.parquet`` for each."""
+"""The input tables: one file or folder for each, named ``<table>.parquet`` or ``<table>.csv``."""
 
 from collections.abc import Callable
 from functools import cache
@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.schemas import INPUT_TABLES
+from creditloom.sources import markers
+from creditloom.sources.files import read_csv
 
 Entities = Callable[[str], DataFrame]
 """A source of the uncleaned 'customers', 'loans', 'repayments' and 'defaulters', read on demand."""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table under its declared schema.
+
+    CSV is read by position, with a header and one record per line, so that Spark can split it.
+    """
+    schema, path = INPUT_TABLES[name], f"{data_dir}/{name}"
+    if not markers.exists(spark, f"{path}.parquet") and markers.exists(spark, f"{path}.csv"):
+        return read_csv(spark, f"{path}.csv", schema, multiline=False)
+    return spark.read.schema(schema).parquet(f"{path}.parquet")
 
 
 def entity_tables(spark: SparkSession, data_dir: str) -> Entities:
@@ -26,11 +34,12 @@ def entity_tables(spark: SparkSession, data_dir: str) -> Entities:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """An input table as a stream of its files, under its declared schema."""
+    """An input table as a stream of its Parquet files, under its declared schema."""
     reader = spark.readStream.schema(INPUT_TABLES[name])
     # The file source takes a folder or a pattern. Braces make a pattern that fits a lone file too.
     pattern = f"{data_dir}/{{{name}}}.parquet"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default, a file that turns up with a time stamp over a week old would be passed over.
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(pattern)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -3,7 +3,9 @@
 A stream's checkpoint lies inside its table's folder, so neither is ever found without the other.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,21 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_changing_settings = threading.Lock()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, the settings hold wherever the session has not made its own choice."""
+    with _changing_settings:
+        unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unchosen:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unchosen:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -36,16 +53,9 @@ class LiveTable:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take a batch at an interval like '1 minute', or else only what has arrived by now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = self.spark.conf
-        unchosen = [key for key in _STATE_ON_DISK if settings.get(key, None) is None]
-        for key in unchosen:
-            settings.set(key, _STATE_ON_DISK[key])
-        try:
+        # A stream copies the session's settings when it starts.
+        with _defaults(self.spark, _STATE_ON_DISK):
             return self.writer.trigger(**trigger).start()
-        finally:
-            # The stream has copied the session's settings by now.
-            for key in unchosen:
-                settings.unset(key)
 
     def run(self, every: str | None = None) -> DataFrame:
         """Start the stream, wait until it ends, and return the stored table."""

@@ -2,7 +2,8 @@
 SELECT update_id, nullif(trim(loan_id, ' '), '') AS loan_id,
     total_rec_prncp AS total_principal_received, total_rec_int AS total_interest_received,
     total_rec_late_fee AS total_late_fee_received,
-    if(total_pymnt = 0 AND total_rec_prncp <> 0, total_rec_prncp + total_rec_int + total_rec_late_fee,
+    if(total_pymnt = 0 AND total_rec_prncp <> 0,
+        total_rec_prncp + total_rec_int + total_rec_late_fee,
         total_pymnt)::DECIMAL(18, 2) AS total_payment_received,
     last_pymnt_amnt AS last_payment_amount,
     if(TRY_CAST(last_pymnt_d AS DOUBLE) = 0, NULL, nullif(trim(last_pymnt_d, ' '), ''))

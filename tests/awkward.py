@@ -8,9 +8,17 @@ import csv
 import io
 from random import Random
 
+from creditloom.operators.skew import SAMPLE_SETTING
 from creditloom.schemas import CREDIT_COLUMNS, ENTITIES, INPUT_TABLES, LOAN_EXTRACT
 from tests.building import day
 
+# Settings under which small tables take the paths of large ones: hot keys are found, joins shuffle.
+AS_IF_LARGE = {
+    SAMPLE_SETTING: "1.0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _NAN, _INFINITY = float("nan"), float("inf")
 _STATUSES = [
     "Fully Paid",

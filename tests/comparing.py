@@ -46,19 +46,14 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
-    """The result has the expected column names, types and rows."""
-    actual = result.toArrow()
+def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
+    """The result has the column names, types and rows that the named SQL definition gives."""
+    actual, expected = result.toArrow(), defined_result(name, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
-def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result is what the named SQL definition gives."""
-    assert_same_table(result, defined_result(name, data_dir))
-
-
 def _sort_key(row: tuple) -> tuple:
     """Exact values come first, so that rounding in a double can't change the order."""
     exact = [(value is None, value) for value in row if not isinstance(value, float)]

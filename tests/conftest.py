@@ -6,10 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from creditloom.operators.skew import SAMPLE_SETTING
 from creditloom.session import build_session
 from creditloom.sources.lake import Lake
-from tests.awkward import awkward_tables
+from tests.awkward import AS_IF_LARGE, awkward_tables
 from tests.building import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -55,14 +54,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: hot keys are found, and joins shuffle."""
-    configure(
-        {
-            SAMPLE_SETTING: "1.0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

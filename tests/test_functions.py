@@ -98,6 +98,21 @@ def test_member_key_hashes_the_profile_as_given_and_skips_nulls(spark):
     assert [key for (key,) in keys] == [hashlib.sha256(p.encode()).hexdigest() for p in profiles]
 
 
+def test_both_splitters_read_a_line_that_breaks_off_anywhere_as_python_does(spark):
+    whole = '1,"a, ""b"" ,",,"""",x y,"","\\","""c"""'
+    lines = [whole[:length] for length in range(1, len(whole) + 1)]
+    names, line = list("abcdefgh"), F.col("line")
+    results = spark.createDataFrame([(each,) for each in lines], "line string").select(
+        csv_text.all_fields(line), csv_text.named_fields(line, names)
+    )
+    for cut, (as_array, as_struct) in zip(lines, results.collect(), strict=True):
+        (fields,) = csv.reader([cut])
+        missing = [None] * (len(names) - len(fields))
+        assert as_array == fields, cut
+        assert list(as_struct[:-1]) == [field or None for field in fields] + missing, cut
+        assert (as_struct.misfit is not None) == bool(missing), cut
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_both_splitters_undo_what_a_csv_writer_does(spark, quoting):
     pieces = ["", " a ", '"', '""x', "b,c", "d\\", '\\"', "#", 'long, "long" ' * 2000]

@@ -1,5 +1,6 @@
 """The general operators against plain Spark or plain Python, and how evenly they divide work."""
 
+from decimal import Decimal
 from random import Random
 
 import pytest
@@ -102,7 +103,12 @@ def test_most_frequent_first_delivers_rows_ordered_without_gaps(spark):
 
 @pytest.mark.parametrize(
     ("values", "mean", "median"),
-    [([1, 2, 10], 4, 2), ([1, 2, 5, 10], 4, 3.5), ([-1, 0, 0, 0], -1, 0), ([], None, None)],
+    [
+        ([1, 2, 10], 4, 2),
+        ([1, 2, 5, 10], 4, Decimal("3.5")),
+        ([-1, 0, 0, 0], -1, 0),
+        ([], None, None),
+    ],
 )
 def test_gaps_are_filled_with_the_floor_mean_or_the_median(spark, values, mean, median):
     known = [(value,) for value in values]

@@ -10,6 +10,7 @@ from creditloom.schemas import COUNTER, INT, MONEY, TEXT, schema_of
 from creditloom.sources import catalog, files, scratch
 from creditloom.sources.incremental import KeyedTable
 from creditloom.sources.lake import Lake
+from creditloom.sources.tables import read_table
 from tests.building import local_path
 from tests.comparing import assert_same_rows
 
@@ -56,6 +57,13 @@ def test_csv_is_read_by_name_among_other_columns(spark, tmp_path):
     assert_same_rows(files.read_csv_by_name(spark, str(tmp_path), PAIRS), [("a", 1), ("b", None)])
 
 
+@pytest.mark.parametrize("name", ["loan_extract", "raw_customers", "repayment_updates"])
+def test_an_input_table_reads_the_same_from_csv(spark, sample_dir, tmp_path, name):
+    rows = read_table(spark, sample_dir, name)
+    files.write_csv(rows, str(tmp_path / f"{name}.csv"))
+    assert_same_rows(read_table(spark, str(tmp_path), name), rows)
+
+
 def test_a_table_keeps_its_rows_if_their_replacement_fails(spark, lake):
     for size in (1, 2, 3):
         catalog.replace_table(lake, "numbers", spark.range(size))
