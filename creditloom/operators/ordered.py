@@ -7,6 +7,7 @@ before it. Keys of ordinary size are not cut and cost no more than under a plain
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.operators.skew import layout_sample, piece_count
+from creditloom.operators.skew import layout_sample, lot_sql, piece_count
 from creditloom.sources.scratch import cached, checkpointed
 
 _SLICE = "_slice"
@@ -129,10 +130,20 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
 
 
 def numbered_from_largest(rows: DataFrame, measure: str, tie_break: str, name: str) -> DataFrame:
-    """The rows by descending ``measure``, then ascending ``tie_break``, numbered from 1."""
-    # The row id lets a cut pass between rows that tie. Once stored, it can't change on a retry.
-    helpers = {"_negated": -F.col(measure), "_row": F.monotonically_increasing_id()}
-    stored = checkpointed(rows.withColumns({"_all": F.lit(0), **helpers}))
-    window = SlicedWindow.fit(stored, ["_all"], ["_negated", tie_break, "_row"])
-    counted = window.with_earlier(stored, ahead=total_of(F.lit(1)))
-    return counted.select(*rows.columns, (F.col("ahead") + 1).alias(name)).orderBy(name)
+    """The rows by descending ``measure``, then ascending ``tie_break``, numbered from 1.
+
+    They are sorted across all tasks and stored. Each then adds the size of the partitions before
+    its own to its place in that one, so they stay in order without a second sort.
+    """
+    # Sorting by the lot as well lets a partition end between rows that tie.
+    scattered = rows.withColumn("_lot", F.expr(lot_sql(rows.columns)))
+    place = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ordered = checkpointed(scattered.orderBy(F.desc(measure), tie_break, "_lot").withColumns(place))
+    partitions = ordered.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()
+    shifts, ahead = [], 0
+    for part, first_id, size in sorted(partitions):
+        # An empty partition has no row here, but needs its position in the list.
+        shifts += [ahead + 1 - first_id] * (part + 1 - len(shifts))
+        ahead += size
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_part")
+    return ordered.select(*rows.columns, (F.col("_id") + shift).alias(name))

@@ -8,12 +8,15 @@ import math
 from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HotKeys = Mapping[int, int]
 """For the hash of each hot key, the number of pieces into which its rows are cut."""
 
+HotValues = Mapping[int, object]
+"""For the hash of each hot key of a single column, the key itself."""
+
 NO_HOT_KEYS: HotKeys = MappingProxyType({})
 
 SAMPLE_SETTING = "spark.creditloom.skew.sampleFraction"
@@ -42,8 +45,28 @@ def piece_count(spark: SparkSession) -> int:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that would fill more than a quarter of an average shuffle partition."""
-    hashes = layout_sample(rows.select(*keys)).select(F.xxhash64(*keys).alias("key"))
-    counts = hashes.rollup("key").count().where(F.col("count") > _MIN_SAMPLED_ROWS)
+    return _pieces_needed(rows.select(*keys), F.xxhash64(*keys))
+
+
+def find_hot_values(rows: DataFrame, key: str) -> HotValues:
+    """The hot keys of one column. Each was seen on several rows, so it is certain to repeat."""
+    return dict(_pieces_needed(rows.select(key), F.struct(F.xxhash64(key), key)).keys())
+
+
+def hot_values_among(rows: DataFrame, key: str, hot: HotKeys) -> HotValues:
+    """Those of the hot keys that occur in the rows."""
+    return dict(rows.where(is_hot(hot, [key])).select(F.xxhash64(key), key).distinct().collect())
+
+
+def is_hot(hot: HotKeys, keys: Sequence[str]) -> Column:
+    """Whether the row's key is one of the hot ones."""
+    return F.xxhash64(*keys).isin(*hot)
+
+
+def _pieces_needed(rows: DataFrame, group: Column) -> dict:
+    """For each group that is larger than one piece in a sample of the rows, how many it fills."""
+    groups = layout_sample(rows).select(group.alias("group"))
+    counts = groups.rollup("group").count().where(F.col("count") > _MIN_SAMPLED_ROWS)
     largest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
     piece = largest.pop(None, 0) / piece_count(rows.sparkSession)
     return {key: math.ceil(count / piece) for key, count in largest.items() if count > piece}
@@ -57,14 +80,19 @@ def pieces_sql(hot: HotKeys, keys: Sequence[str]) -> str:
     return f"coalesce(try_element_at(map({entries}), xxhash64({', '.join(keys)})), 1L)"
 
 
-def own_piece_sql(hot: HotKeys, keys: Sequence[str], spread_by: Sequence[str]) -> str:
-    """SQL for the piece of its key that the row belongs to.
+def lot_sql(spread_by: Sequence[str]) -> str:
+    """SQL for a number that scatters the rows of a key.
 
     It follows from the row's input partition and its ``spread_by`` columns. That separates
     identical rows too, and unlike a random number it is the same when a task is retried.
     """
-    pieces, origin = pieces_sql(hot, keys), ", ".join(["spark_partition_id()", *spread_by])
-    return f"if({pieces} = 1, 0L, pmod(xxhash64({origin}), {pieces}))"
+    return f"xxhash64({', '.join(['spark_partition_id()', *spread_by])})"
+
+
+def own_piece_sql(hot: HotKeys, keys: Sequence[str], lot: str) -> str:
+    """SQL for the piece of its key that the row belongs to, given SQL for its ``lot``."""
+    pieces = pieces_sql(hot, keys)
+    return f"if({pieces} = 1, 0L, pmod({lot}, {pieces}))"
 
 
 def every_piece_sql(hot: HotKeys, keys: Sequence[str]) -> str:
@@ -125,11 +153,31 @@ def _salted(
     if any(cut.schema[key].dataType != repeated.schema[key].dataType for key in keys):
         raise TypeError(f"The keys {list(keys)} have different types on the two sides")
     return (
-        cut.withColumn(salt, F.expr(own_piece_sql(hot, keys, spread_by))),
+        cut.withColumn(salt, F.expr(own_piece_sql(hot, keys, lot_sql(spread_by)))),
         repeated.withColumn(salt, F.expr(every_piece_sql(hot, keys))),
     )
 
 
+def divide_by_list(
+    rows: DataFrame, listed: DataFrame, key: str, partitions: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is not on a list of any size, and those whose key is.
+
+    The former come out hashed into ``partitions``, as a bucketed table needs them. Rows of hot keys
+    are not shuffled at all: they meet their own entries of the list where they lie.
+    """
+    in_crowd = is_hot(find_hot_keys(rows, [key]), [key])
+    ordinary, crowded, entries = rows.where(~in_crowd), rows.where(in_crowd), listed.select(key)
+    # This leaves at most one entry for each hot key.
+    hot_entries = F.broadcast(entries.where(in_crowd).distinct())
+
+    def joined(others: DataFrame, how: str) -> DataFrame:
+        both = others.join(entries, key, how).union(crowded.join(hot_entries, key, how))
+        return both.select(*rows.columns)
+
+    return joined(ordinary.repartition(partitions, key), "left_anti"), joined(ordinary, "left_semi")
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its ``times`` column says, without that column.
 

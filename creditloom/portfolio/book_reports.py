@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.cleaning.datasets import clean
+from creditloom.cleaning.datasets import BOOK_DATASETS, clean
 from creditloom.cleaning.loans import clean_loans
 from creditloom.cleaning.repayments import clean_repayments
 from creditloom.functions.dates import month_of_text, months_from
@@ -16,14 +16,6 @@ from creditloom.quality.hot_keys import BookSkew
 from creditloom.schemas import MONEY_TOTAL
 from creditloom.sources.tables import Entities
 
-_CUBE_INPUTS = {
-    "loans": ["loan_id", "member_id", "loan_purpose", "funded_amount", "interest_rate"],
-    "repayments": ["loan_id", "total_payment_received"],
-    "customers": ["member_id", "address_state", "grade"],
-    "delinquencies": ["member_id"],
-    "record_details": ["member_id"],
-}
-
 
 def repayment_summary(raw_loans: DataFrame, raw_repayments: DataFrame, as_of: date) -> DataFrame:
     """For each cleaned loan and repayment of it: principal outstanding, share paid and arrears."""
@@ -66,9 +58,7 @@ def cube(raw: Entities) -> DataFrame:
     A member has one state and one grade, so borrowers add up across those two and only purposes can
     count one twice. Members are therefore shuffled for two groupings instead of all eight.
     """
-    cleaned = clean(raw, _CUBE_INPUTS)
-    narrowed = {name: cleaned[name].select(*kept) for name, kept in _CUBE_INPUTS.items()}
-    loans = consolidate(narrowed, BookSkew.of(raw("loans"), raw("repayments")))
+    loans = consolidate(clean(raw, BOOK_DATASETS), BookSkew.of(raw("loans"), raw("repayments")))
     member = ["member_id", "address_state", "grade"]
     by_purpose = [*member, "loan_purpose"]
     per_member = loans.groupingSets([by_purpose, member], *by_purpose).agg(

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from creditloom.cleaning.datasets import BOOK_DATASETS, MEMBER_DATASETS, Datasets
 from creditloom.cleaning.repayments import clean_repayments
-from creditloom.operators.skew import every_piece_sql, own_piece_sql, pieces_sql
+from creditloom.operators.skew import every_piece_sql, lot_sql, own_piece_sql, pieces_sql
 from creditloom.publishing.tables import CLEANED_TABLES, read_published_datasets
 from creditloom.quality.hot_keys import BookSkew
+from creditloom.schemas import CLEANED
 from creditloom.servicing.repayments import deciding_updates, updated_repayments
 from creditloom.sources.catalog import define_view, qualified, replace_table
 from creditloom.sources.lake import Lake
@@ -23,78 +24,87 @@ from creditloom.sources.lake import Lake
 VIEW = "consolidated_loans"
 SNAPSHOT = "loan_snapshot"
 
-# A member's rows are merged by one aggregation, which leaves out the members that repeat.
+# A member's rows are merged by one aggregation, which leaves out the members that repeat. Each
+# column has an aggregate of its own, so a query reads only those that it asks for.
 _CONSOLIDATED = Template("""
-WITH member_rows AS (
-    SELECT member_id, struct($customers) AS customer, NULL AS delinquency, NULL AS details
-    FROM {customers}
-    UNION ALL
-    SELECT member_id, NULL, struct($delinquencies), NULL FROM {delinquencies}
-    UNION ALL
-    SELECT member_id, NULL, NULL, struct($record_details) FROM {record_details}
-),
-sound_members AS (
-    SELECT member_id, max(customer) AS customer, max(delinquency) AS delinquency,
-        max(details) AS details
-    FROM member_rows AS each
+WITH sound_members AS (
+    SELECT member_id, $member_values
+    FROM ($member_rows)
     GROUP BY member_id
-    HAVING greatest(count(each.customer), count(each.delinquency), count(each.details)) = 1
-)
-SELECT loan_id, member_id, $loans, $repayments, customer.*, delinquency.*, details.*
-FROM (SELECT *, $own_piece AS piece FROM $loans_with_repayments)
-LEFT JOIN (SELECT *, $every_piece AS piece FROM sound_members) USING (member_id, piece)
+    HAVING greatest($row_counts) = 1
+),
+cut_loans AS (SELECT *, $member_piece AS piece, $loan_piece AS grid_row FROM {loans}),
+cut_repayments AS (SELECT *, $repayment_piece AS grid_column FROM {repayments})
+SELECT loan_id, member_id, $values
+FROM ($loans_with_repayments)
+LEFT JOIN (SELECT *, $every_member_piece AS piece FROM sound_members) USING (member_id, piece)
 """)
 
-_WHOLE_JOIN = "{loans} LEFT JOIN {repayments} USING (loan_id)"
+_WHOLE_JOIN = "SELECT * FROM cut_loans LEFT JOIN cut_repayments USING (loan_id)"
 
-# A loan meets every piece of its hot repayments. It stands alone only if no piece has a row for it.
+# A hot id's loans are cut into the rows of a grid and its repayments into the columns, so that each
+# pair meets in one cell. A loan stands alone only if no column has a repayment for it.
 _JOIN_IN_PIECES = Template("""
-(SELECT *, $own_row AS grid_row, $every_column AS grid_column FROM {loans})
-LEFT JOIN (SELECT *, $every_row AS grid_row, $own_column AS grid_column, true AS paid
-    FROM {repayments}) USING (loan_id, grid_row, grid_column)
+SELECT *
+FROM (SELECT *, $every_column AS grid_column FROM cut_loans)
+LEFT JOIN (SELECT *, $every_row AS grid_row, true AS paid FROM cut_repayments)
+    USING (loan_id, grid_row, grid_column)
 WHERE paid OR (grid_column = 0 AND array_contains(
     (SELECT collect_set(loan_id) FROM {repayments} WHERE $columns > 1), loan_id) IS NOT TRUE)
 """)
 
+# Unlike the number of a partition, a row's place in its file lets filters pass down to the scan.
+_LOT_OF_STORED_ROW = "xxhash64(_metadata.file_name, _metadata.row_index)"
 _NOT_VALUES = ("loan_id", "member_id", "ingest_date")
+_VALUES = {
+    name: [column for column in CLEANED[name].names if column not in _NOT_VALUES]
+    for name in BOOK_DATASETS
+}
+_MEMBER_VALUES = [column for name in MEMBER_DATASETS for column in _VALUES[name]]
+
+
+def _member_rows(name: str) -> str:
+    """SQL for a member dataset's rows, padded with nulls to the columns of all three."""
+    padded = (each if each in _VALUES[name] else f"NULL AS {each}" for each in _MEMBER_VALUES)
+    return f"SELECT '{name}' AS dataset, member_id, {', '.join(padded)} FROM {{{name}}}"
 
 
-def _definition(cleaned: Datasets, skew: BookSkew) -> str:
-    """The query for the columns that the datasets have, with a placeholder for each dataset."""
-    values = {
-        name: [column for column in cleaned[name].columns if column not in _NOT_VALUES]
-        for name in BOOK_DATASETS
-    }
+def _definition(skew: BookSkew, loan_lot: str, repayment_lot: str) -> str:
+    """The query, with a placeholder for each dataset. The lots are SQL that scatters hot rows."""
     by_loan, by_member, loans_with_repayments = ["loan_id"], ["member_id"], _WHOLE_JOIN
     if skew.ids_in_loans or skew.ids_in_repayments:
         loans_with_repayments = _JOIN_IN_PIECES.substitute(
-            own_row=own_piece_sql(skew.ids_in_loans, by_loan, values["loans"]),
             every_row=every_piece_sql(skew.ids_in_loans, by_loan),
-            own_column=own_piece_sql(skew.ids_in_repayments, by_loan, values["repayments"]),
             every_column=every_piece_sql(skew.ids_in_repayments, by_loan),
             columns=pieces_sql(skew.ids_in_repayments, by_loan),
         )
     return _CONSOLIDATED.substitute(
-        {name: ", ".join(columns) for name, columns in values.items()},
+        member_rows="\nUNION ALL ".join(map(_member_rows, MEMBER_DATASETS)),
+        member_values=", ".join(f"max({column}) AS {column}" for column in _MEMBER_VALUES),
+        row_counts=", ".join(f"count_if(dataset = '{name}')" for name in MEMBER_DATASETS),
+        member_piece=own_piece_sql(skew.members_in_loans, by_member, loan_lot),
+        loan_piece=own_piece_sql(skew.ids_in_loans, by_loan, loan_lot),
+        repayment_piece=own_piece_sql(skew.ids_in_repayments, by_loan, repayment_lot),
+        values=", ".join(column for columns in _VALUES.values() for column in columns),
         loans_with_repayments=loans_with_repayments,
-        own_piece=own_piece_sql(skew.members_in_loans, by_member, by_loan),
-        every_piece=every_piece_sql(skew.members_in_loans, by_member),
+        every_member_piece=every_piece_sql(skew.members_in_loans, by_member),
     )
 
 
 def consolidate(cleaned: Datasets, skew: BookSkew) -> DataFrame:
     """Each loan once per repayment row, or once without one, with its borrower's columns.
 
-    Those columns are null for a member who repeats in any member dataset. Narrow the datasets
-    beforehand if only some of their columns are needed.
+    Those columns are null for a member who repeats in any member dataset.
     """
-    return cleaned["loans"].sparkSession.sql(_definition(cleaned, skew), **cleaned)
+    lots = lot_sql(["loan_id", "member_id"]), lot_sql(["total_payment_received"])
+    return cleaned["loans"].sparkSession.sql(_definition(skew, *lots), **cleaned)
 
 
 def define_consolidated_view(lake: Lake) -> DataFrame:
     """Put ``consolidate`` over the published tables into the catalog, and return that view."""
-    published = read_published_datasets(lake)
-    query = _definition(published, BookSkew.of(published["loans"], published["repayments"]))
+    published = read_published_datasets(lake, ["loans", "repayments"])
+    skew = BookSkew.of(published["loans"], published["repayments"])
+    query = _definition(skew, _LOT_OF_STORED_ROW, _LOT_OF_STORED_ROW)
     tables = {name: qualified(lake, table) for name, table in CLEANED_TABLES.items()}
     return define_view(lake, VIEW, query.format(**tables))
 

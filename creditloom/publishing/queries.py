@@ -31,7 +31,6 @@ SELECT address_state, loan_purpose, sum(loans) AS loans, count(*) AS borrowers,
     CAST(sum(funded) AS DECIMAL(28, 2)) AS funded_total,
     double(sum(rates)) / sum(loans) AS mean_interest_rate
 FROM loans_per_borrower JOIN sound_members USING (member_id)
-WHERE in_customers
 GROUP BY address_state, loan_purpose
 """
 
@@ -104,7 +103,7 @@ def sql_over_published_tables(
     lake = lake or Lake.scratch(spark)
     published = _publish(lake, data_dir, ["loans", *MEMBER_DATASETS])
     views = {
-        "sound_members": sound_members(published),
+        "sound_members": sound_members(published, among="customers"),
         "loans_per_borrower": _LOANS_PER_BORROWER.format(loans=qualified(lake, "loans")),
     }
     return ask(spark, question, views)

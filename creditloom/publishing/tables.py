@@ -9,15 +9,16 @@ from creditloom.cleaning.datasets import BOOK_DATASETS, DATASETS, MEMBER_DATASET
 from creditloom.concurrency import for_each_together, run_together
 from creditloom.operators.columns import stack
 from creditloom.operators.groups import duplicate_keys, value_counts
-from creditloom.operators.skew import find_hot_keys, salted_join
+from creditloom.operators.skew import divide_by_list
 from creditloom.schemas import CLEANED
 from creditloom.sources import markers
-from creditloom.sources.catalog import publish_table, read_published
+from creditloom.sources.catalog import Buckets, publish_table, read_published, write_bucketed
 from creditloom.sources.files import write_parquet
 from creditloom.sources.lake import Lake
 
 CLEANED_TABLES = {name: DATASETS[name].table for name in BOOK_DATASETS}
-SCORING_TABLES = CLEANED_TABLES | {name: f"{CLEANED_TABLES[name]}_new" for name in MEMBER_DATASETS}
+KEPT_TABLES = {name: f"{CLEANED_TABLES[name]}_new" for name in MEMBER_DATASETS}
+SCORING_TABLES = CLEANED_TABLES | KEPT_TABLES
 
 
 class RepeatedMemberError(ValueError):
@@ -33,8 +34,8 @@ def publish_cleaned(lake: Lake, names: Iterable[str] = BOOK_DATASETS) -> None:
 def publish_stored(lake: Lake) -> None:
     """Register all of the lake's finished datasets, with and without the repeated members."""
     folders = {CLEANED_TABLES[name]: (name, lake.cleaned(name)) for name in BOOK_DATASETS}
-    for name in MEMBER_DATASETS:
-        folders[SCORING_TABLES[name]] = (name, quarantine_folders(lake, name)["kept"])
+    for name, table in KEPT_TABLES.items():
+        folders[table] = (name, quarantine_folders(lake, name)["kept"])
     for table, (name, folder) in folders.items():
         if markers.is_complete(lake.spark, folder):
             publish_table(lake, table, folder, CLEANED[name])
@@ -71,26 +72,27 @@ def quarantine_folders(lake: Lake, name: str) -> dict[str, str]:
 def quarantine_members(lake: Lake, cleaned: Datasets, listed: DataFrame) -> DataFrame:
     """Move all rows of the listed members to the bad zone, and publish the rest for scoring.
 
-    Returns the stored rows' counts by ``dataset``, ``member_id`` and ``disposition``.
+    The kept tables have one row per member, so they can be bucketed by member evenly. Checking them
+    for repeats and joining them with each other then needs no shuffle. Returns the stored rows'
+    counts by ``dataset``, ``member_id`` and ``disposition``.
     """
+    buckets = Buckets.like_shuffles(lake.spark, "member_id")
 
     def divide(name: str) -> DataFrame:
-        rows, folders = cleaned[name], quarantine_folders(lake, name)
-        hot = find_hot_keys(rows, ["member_id"])
-
-        def store(how: str, folder: str) -> DataFrame:
-            part = salted_join(rows, listed, ["member_id"], how, hot=hot, spread_by=rows.columns)
-            return write_parquet(part, folder)
-
+        folders = quarantine_folders(lake, name)
+        unlisted, on_list = divide_by_list(cleaned[name], listed, buckets.key, buckets.count)
         kept, rejected = run_together(
             lake.spark,
-            lambda: store("left_anti", folders["kept"]),
-            lambda: store("left_semi", folders["rejected"]),
+            lambda: write_bucketed(lake, unlisted, folders["kept"], buckets),
+            lambda: write_parquet(on_list, folders["rejected"]),
         )
         if repeated := duplicate_keys(kept.where(F.isnotnull("member_id")), "member_id").first():
             raise RepeatedMemberError(f"{repeated.member_id} repeats in {name} but is not listed")
-        publish_table(lake, SCORING_TABLES[name], folders["kept"], rows.schema)
-        return stack({"kept": kept, "rejected": rejected}, "disposition")
-
-    divided = stack(for_each_together(lake.spark, divide, MEMBER_DATASETS), "dataset")
-    return value_counts(divided, ["dataset", "member_id", "disposition"], "row_count")
+        publish_table(lake, KEPT_TABLES[name], folders["kept"], kept.schema)
+        counts = {
+            disposition: value_counts(rows, ["member_id"], "row_count")
+            for disposition, rows in (("kept", kept), ("rejected", rejected))
+        }
+        return stack(counts, "disposition").select("member_id", "disposition", "row_count")
+
+    return stack(for_each_together(lake.spark, divide, MEMBER_DATASETS), "dataset")

@@ -28,27 +28,26 @@ def bad_members(cleaned: Datasets) -> DataFrame:
     return rename_columns(repeated, _COUNT_NAMES)
 
 
-def sound_members(cleaned: Datasets) -> DataFrame:
-    """All other members, each as one row with the columns of all member datasets.
+def sound_members(cleaned: Datasets, among: str = "record_details") -> DataFrame:
+    """The members of one dataset who are not bad, each with the columns of all member datasets.
 
-    A flag named ``in_<dataset>`` tells whether the member has a row there. One aggregation does the
-    work of three joins, and shrinks a hot member to one row per task before the shuffle.
+    A flag named ``in_<dataset>`` tells whether the member has a row there. Each dataset is first
+    reduced to one row per member, which shrinks a hot member before the shuffle and leaves the
+    joins nothing to shuffle. Tables that are bucketed by member are not shuffled at all.
     """
-    rows = stack({name: cleaned[name].drop("ingest_date") for name in MEMBER_DATASETS}, "dataset")
-    values = [name for name in rows.columns if name not in ("dataset", "member_id")]
-    return (
-        rows.groupBy("member_id")
-        .agg(
-            *(F.count_if(F.col("dataset") == name).alias(name) for name in MEMBER_DATASETS),
-            *(F.max(name).alias(name) for name in values),
-        )
-        .where(F.greatest(*MEMBER_DATASETS) == 1)
-        .select(
-            "member_id",
-            *values,
-            *((F.col(name) == 1).alias(f"in_{name}") for name in MEMBER_DATASETS),
-        )
-    )
+
+    def per_member(name: str) -> DataFrame:
+        values = cleaned[name].drop("member_id", "ingest_date").columns
+        only_values = (F.max(value).alias(value) for value in values)
+        return cleaned[name].groupBy("member_id").agg(F.count("*").alias(name), *only_values)
+
+    members = per_member(among)
+    for name in MEMBER_DATASETS:
+        if name != among:
+            members = members.join(per_member(name), "member_id", "left")
+    flags = {f"in_{name}": F.isnotnull(name) for name in MEMBER_DATASETS}
+    sound = members.where(F.greatest(*MEMBER_DATASETS) == 1)
+    return sound.withColumns(flags).drop(*MEMBER_DATASETS)
 
 
 def store_bad_list(lake: Lake, members: DataFrame) -> None:

@@ -7,6 +7,7 @@ doubles, at times fractional or negative, and become integers in cleaning.
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -20,6 +21,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
+DATE = DateType()
 TIME = TimestampType()
 COUNTER = DoubleType()
 MONEY = DecimalType(18, 2)

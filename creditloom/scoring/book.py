@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,15 @@ from pyspark.sql.types import DecimalType
 
 from creditloom.cleaning.datasets import BOOK_DATASETS, MEMBER_DATASETS, Datasets, clean
 from creditloom.cleaning.defaulters import COUNTERS
-from creditloom.operators.skew import NO_HOT_KEYS, salted_join, two_way_salted_join
+from creditloom.concurrency import run_together
+from creditloom.operators.skew import (
+    NO_HOT_KEYS,
+    HotValues,
+    find_hot_values,
+    hot_values_among,
+    salted_join,
+    two_way_salted_join,
+)
 from creditloom.publishing.tables import SCORING_TABLES
 from creditloom.quality.exclusions import exclude_members
 from creditloom.quality.hot_keys import BookSkew
@@ -46,7 +54,12 @@ _PAYMENT_FACTS = (
 
 @dataclass(frozen=True)
 class Book:
-    """Cleaned loans and repayments, the ``excluded`` members, and one row for each other member."""
+    """Cleaned loans and repayments, the ``excluded`` members, and one row for each other member.
+
+    Hot members who are sure to go unscored, like a placeholder, are dropped as the rows are read.
+    That keeps them out of every shuffle, and usually leaves joins by member that need no salt and
+    so share one partitioning.
+    """
 
     loans: DataFrame
     repayments: DataFrame
@@ -58,16 +71,23 @@ class Book:
     def from_raw(cls, raw: Entities) -> Book:
         """The book cleaned on the fly, with the members that repeat excluded."""
         cleaned = clean(raw, BOOK_DATASETS)
-        skew = BookSkew.of(raw("loans"), raw("repayments"))
+        skew, repeaters = run_together(
+            cleaned["loans"].sparkSession,
+            lambda: BookSkew.of(raw("loans"), raw("repayments")),
+            lambda: find_hot_values(cleaned["record_details"], "member_id"),
+        )
+        cleaned, skew = _without(repeaters, cleaned, skew)
         excluded, members = bad_members(cleaned), sound_members(cleaned)
         return cls(cleaned["loans"], cleaned["repayments"], excluded, members, skew)
 
     @classmethod
     def from_cleaned(cls, cleaned: Datasets, excluded: DataFrame) -> Book:
         """The book under a given exclusion list. A member that repeats is never scored."""
-        loans, repayments = cleaned["loans"], cleaned["repayments"]
+        skew = BookSkew.of(cleaned["loans"], cleaned["repayments"])
+        listed = hot_values_among(excluded, "member_id", skew.members_in_loans)
+        cleaned, skew = _without(listed, cleaned, skew)
         members = exclude_members(sound_members(cleaned), excluded, hot=NO_HOT_KEYS)
-        return cls(loans, repayments, excluded, members, BookSkew.of(loans, repayments))
+        return cls(cleaned["loans"], cleaned["repayments"], excluded, members, skew)
 
     def repaid_loans(self, *more_columns: str) -> DataFrame:
         """Each pair of a loan and a repayment with its id: both keys, and the payment facts."""
@@ -86,6 +106,15 @@ class Book:
         return salted_join(loans, per_member, ["member_id"], hot=hot, spread_by=["loan_id"])
 
 
+def _without(members: HotValues, cleaned: Datasets, skew: BookSkew) -> tuple[Datasets, BookSkew]:
+    """The datasets less the rows of the members, and the skew that remains. Null is no member."""
+    members = {key: member for key, member in members.items() if member is not None}
+    stays = F.isnull("member_id") | ~F.col("member_id").isin(*members.values())
+    thinned = {name: cleaned[name].where(stays) for name in ("loans", *MEMBER_DATASETS)}
+    still_hot = {key: pieces for key, pieces in skew.members_in_loans.items() if key not in members}
+    return {**cleaned, **thinned}, replace(skew, members_in_loans=still_hot)
+
+
 def payment_history_points(book: Book, card: Scorecard = STANDARD) -> DataFrame:
     """The two payment points of every repaid loan whose member is not excluded."""
     points = scores.payment_points(card)

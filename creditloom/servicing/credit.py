@@ -1,5 +1,7 @@
 """Borrowers' credit records, as they are now and as they were known at earlier times."""
 
+from itertools import takewhile
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from creditloom.operators.ordered import SlicedWindow, greatest_of
 from creditloom.operators.skew import find_hot_keys, salted_join
 from creditloom.schemas import CREDIT_COLUMNS, CREDIT_UPDATES, LONG, TEXT, TIME, schema_of
 from creditloom.servicing.feed import REPORT_ORDER
-from creditloom.sources.incremental import BatchLog, KeyedTable
+from creditloom.sources.incremental import COMPACT_AFTER, ChangingTable
 from creditloom.sources.lake import Lake
 from creditloom.sources.scratch import staged
 
@@ -26,50 +28,48 @@ _RECORD = schema_of(
 _ATTACHED = ("report_id", "reported_at", "delinq_2yrs", "pub_rec", "inq_last_6mths")
 
 
-class CreditTable:
+class CreditTable(ChangingTable):
     """One stored record per member, in which each field follows the latest report that has it.
 
-    Reports may come in any batches, in any order and any number of times.
+    Reports may come in any batches, in any order and any number of times. The batches since the
+    last load tell which reports are redeliveries, so they must be kept after a compaction too.
     """
 
-    def __init__(self, lake: Lake) -> None:
+    def __init__(self, lake: Lake, compact_after: int = COMPACT_AFTER) -> None:
         path = lake.raw("current_credit")
-        self._table = KeyedTable(lake.spark, path, _RECORD, ["member_id"])
-        self._applied = BatchLog(lake.spark, f"{path}/applied_reports", CREDIT_UPDATES)
+        super().__init__(lake.spark, path, _RECORD, CREDIT_UPDATES, compact_after)
 
     def read(self) -> DataFrame:
         """The records, each with its number of ``reports`` and ``last_reported_at``."""
-        return self._table.read().withColumns({name: F.col(name).value for name in CREDIT_COLUMNS})
+        return super().read().withColumns({name: F.col(name).value for name in CREDIT_COLUMNS})
 
     def load(self, raw_defaulters: DataFrame) -> None:
         """Start again from the defaulter file, taking the greatest value where a member repeats."""
+        greatest = raw_defaulters.groupBy("member_id").agg(
+            *(F.max(nan_to_null(F.col(name))).alias(name) for name in CREDIT_COLUMNS)
+        )
         blank = {name: F.lit(None).cast(CREDIT_UPDATES[name].dataType) for name in REPORT_ORDER}
-        self._table.overwrite(_merged(_as_records(raw_defaulters.withColumns(blank))))
+        self.overwrite(_as_records(greatest.withColumns(blank)))
 
     def apply(self, reports: DataFrame) -> None:
-        """Merge the reports that were not applied before into their members' records.
-
-        They are logged under the number of the table's next write. If that write fails, the next
-        batch takes the same number and replaces the log entry.
-        """
-        number = self._table.next_number()
-        unseen = self._without_applied(reports, number)
-        news = _merged(_as_records(self._applied.write(unseen, number)))
-        stored = self._table.read().join(news, "member_id", "left_semi")
-        self._table.upsert(_merged(stored.unionByName(news)))
-
-    def _without_applied(self, reports: DataFrame, number: int) -> DataFrame:
-        """The different reports that no batch since the last load has brought."""
-        logged, first = set(self._applied.numbers()), number
-        # A load takes a number but leaves no log entry.
-        while first - 1 in logged:
-            first -= 1
-        if first == number:
-            return reports.distinct()
-        # Ids rise over time, so the batch's range of them passes over most of the log's files.
-        ids = reports.agg(F.min("report_id"), F.max("report_id")).first()
-        applied = self._applied.read(range(first, number)).where(F.col("report_id").between(*ids))
-        return reports.distinct().join(applied, "report_id", "left_anti")
+        """Store the different reports that no batch since the last load has brought."""
+        self._append(self._changes.unseen(reports, "report_id", self._batches_since_load()))
+
+    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(_as_records(changes))
+            .groupBy("member_id")
+            .agg(
+                *(F.max(name).alias(name) for name in CREDIT_COLUMNS),
+                F.sum("reports").alias("reports"),
+                F.max("last_reported_at").alias("last_reported_at"),
+            )
+        )
+
+    def _batches_since_load(self) -> list[int]:
+        """A load takes a number but stores no batch under it, which ends the run of numbers."""
+        is_stored = set(self._changes.numbers()).__contains__
+        return list(takewhile(is_stored, reversed(range(self.next_number()))))
 
 
 def _as_records(reports: DataFrame) -> DataFrame:
@@ -85,14 +85,6 @@ def _as_records(reports: DataFrame) -> DataFrame:
     )
 
 
-def _merged(records: DataFrame) -> DataFrame:
-    return records.groupBy("member_id").agg(
-        *(F.max(name).alias(name) for name in CREDIT_COLUMNS),
-        F.sum("reports").alias("reports"),
-        F.max("last_reported_at").alias("last_reported_at"),
-    )
-
-
 def reports_as_of_updates(
     updates: DataFrame, raw_loans: DataFrame, reports: DataFrame
 ) -> DataFrame:

@@ -22,6 +22,7 @@ def upsert_repayments(
     table.load(read_table(spark, data_dir, "raw_repayments"))
     for batch in arrival_batches(_updates(spark, data_dir), batches):
         table.apply(batch)
+    table.compact()
     return table.read()
 
 
@@ -33,6 +34,7 @@ def upsert_credit_history(
     table.load(read_table(spark, data_dir, "raw_defaulters"))
     for batch in arrival_batches(read_table(spark, data_dir, "credit_updates"), batches):
         table.apply(batch)
+    table.compact()
     return table.read()
 
 

@@ -11,7 +11,7 @@ from creditloom.operators.groups import latest_per_key
 from creditloom.operators.skew import HotKeys, salted_join
 from creditloom.schemas import RAW_REPAYMENTS, REPAYMENT_UPDATES
 from creditloom.servicing.feed import UPDATE_ORDER
-from creditloom.sources.incremental import KeyedTable
+from creditloom.sources.incremental import COMPACT_AFTER, ChangingTable
 from creditloom.sources.lake import Lake
 
 _BOOKKEEPING = [REPAYMENT_UPDATES[name] for name in (*UPDATE_ORDER, "is_deleted")]
@@ -41,32 +41,34 @@ def updated_loans(raw: DataFrame, deciding: DataFrame, hot: HotKeys) -> DataFram
     )
 
 
-class RepaymentTable:
+class RepaymentTable(ChangingTable):
     """Stored raw repayments that take updates in batches, in any order and any number of times.
 
     A deleted loan stays behind as a hidden row, so that an older update can't bring it back.
     """
 
-    def __init__(self, lake: Lake) -> None:
-        self._table = KeyedTable(lake.spark, lake.raw("current_repayments"), _SCHEMA, ["loan_id"])
+    def __init__(self, lake: Lake, compact_after: int = COMPACT_AFTER) -> None:
+        path = lake.raw("current_repayments")
+        super().__init__(lake.spark, path, _SCHEMA, _SCHEMA, compact_after)
 
     def read(self) -> DataFrame:
         """The repayments, each with the ``update_id`` that it came from, if any."""
-        rows = self._table.read(skewed=True)
+        rows = super().read()
         return rows.where(~F.col("is_deleted").eqNullSafe(True)).drop("updated_at", "is_deleted")
 
     def load(self, raw_repayments: DataFrame) -> None:
         """Start again from a full set of repayments."""
         blank = {field.name: F.lit(None).cast(field.dataType) for field in _BOOKKEEPING}
-        self._table.overwrite(raw_repayments.withColumns(blank))
+        self.overwrite(raw_repayments.withColumns(blank))
 
     def apply(self, updates: DataFrame) -> None:
-        """Store the batch's updates that are newer than what the table knows of their loans."""
-        version = F.struct(*UPDATE_ORDER)
-        applied = self._table.read().where(F.isnotnull("update_id"))
-        known = applied.select("loan_id", version.alias("known_version"))
-        self._table.upsert(
-            deciding_updates(updates.select(*_SCHEMA.names))
-            .join(known, "loan_id", "left")
-            .where(F.isnull("known_version") | (version > F.col("known_version")))
+        """Store each loan's latest update of the batch. It counts unless a newer one is known."""
+        self._append(deciding_updates(updates.select(*_SCHEMA.names)))
+
+    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        as_loaded = F.isnull("update_id")
+        untouched = salted_join(
+            stored.where(as_loaded), changes.select("loan_id"), ["loan_id"], "left_anti"
         )
+        versions = stored.where(~as_loaded).unionByName(changes.select(*_SCHEMA.names))
+        return untouched.unionByName(deciding_updates(versions))

@@ -9,6 +9,12 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # ICU's case tables hold up all tasks of an executor for seconds when text is first lower-cased.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # A run has several hundred generated classes, and its stages and batches use many of them
+    # again. Isolation would have every stream and every executor session compile its own copies.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

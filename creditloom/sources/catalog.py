@@ -4,15 +4,37 @@ Tables are external: the catalog points at a folder and never owns it. They last
 session's catalog does, which with a metastore is beyond the session.
 """
 
+from __future__ import annotations
+
 import json
+import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creditloom.sources.files import write_parquet
+from creditloom.sources import markers
+from creditloom.sources.files import replacing, write_parquet
 from creditloom.sources.lake import Lake
 
+# An empty file in a bucketed folder names its layout, so that any catalog can register it.
+_BUCKET_MARKER = "_BUCKETS"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A layout in which rows are divided among ``count`` buckets by the hash of a ``key``."""
+
+    key: str
+    count: int
+
+    @classmethod
+    def like_shuffles(cls, spark: SparkSession, key: str) -> Buckets:
+        """As many buckets as the session has shuffle partitions, as far as Spark allows."""
+        limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+        return cls(key, min(int(spark.conf.get(limit)) for limit in limits))
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -40,25 +62,65 @@ def describe(lake: Lake, table: str) -> dict | None:
     return json.loads(lake.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
 
 
+def _create_database(lake: Lake) -> None:
+    home = _string_literal(lake.path("catalog"))
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(lake.database)} LOCATION {home}")
+
+
 def publish_table(lake: Lake, table: str, folder: str, schema: StructType) -> None:
     """Make a Parquet folder the content of a table, creating the database if it is missing.
 
-    A table that already has these columns is pointed at the folder, so it never disappears for its
-    readers. A managed table of the same name belongs to someone else and is left alone.
+    A table that already has these columns and buckets is pointed at the folder, so it never
+    disappears for its readers. A managed table of the same name belongs to someone else and is left
+    alone.
     """
     spark, name = lake.spark, qualified(lake, table)
-    home, location = _string_literal(lake.path("catalog")), _string_literal(folder)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(lake.database)} LOCATION {home}")
+    location, buckets = _string_literal(folder), _buckets_in(spark, folder)
+    _create_database(lake)
     if entry := describe(lake, table):
         if entry["type"] != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
-        if spark.table(name).schema.simpleString() == schema.simpleString():
+        same_columns = spark.table(name).schema.simpleString() == schema.simpleString()
+        if same_columns and _buckets_of(entry) == buckets:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             spark.catalog.refreshTable(name)
             return
         spark.sql(f"DROP TABLE {name}")
-    columns = schema.toNullable().toDDL()
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+    columns, layout = schema.toNullable().toDDL(), ""
+    if buckets:
+        layout = f"CLUSTERED BY ({_identifier(buckets.key)}) INTO {buckets.count} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}")
+
+
+def write_bucketed(lake: Lake, rows: DataFrame, folder: str, buckets: Buckets) -> DataFrame:
+    """Store the rows as Parquet in buckets, and return them as stored.
+
+    Grouping or joining them by the key then needs no shuffle. Partition the rows like the buckets
+    beforehand, or every task writes a file for every bucket.
+    """
+    spark = lake.spark
+    # Spark writes buckets only for a table. This one is external, so its files outlive it.
+    name = qualified(lake, f"unpublished_{uuid.uuid4().hex}")
+    _create_database(lake)
+    replacing(rows).bucketBy(buckets.count, buckets.key).saveAsTable(name, "parquet", path=folder)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    markers.touch(spark, f"{folder}/{_BUCKET_MARKER}-{buckets.key}-{buckets.count}")
+    return stored
+
+
+def _buckets_in(spark: SparkSession, folder: str) -> Buckets | None:
+    """How ``write_bucketed`` has laid out the folder, if it wrote it."""
+    found = markers.find(spark, f"{folder}/{_BUCKET_MARKER}-*")
+    if not found:
+        return None
+    _, key, count = found[0].rsplit("-", 2)
+    return Buckets(key, int(count))
+
+
+def _buckets_of(entry: dict) -> Buckets | None:
+    columns = entry.get("bucket_columns")
+    return Buckets(columns[0], entry["num_buckets"]) if columns else None
 
 
 def replace_table(lake: Lake, table: str, rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ _TIME_IN_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _ROWS_PER_CSV_FILE = 1_000_000
 
 
-def _replacing(rows: DataFrame) -> DataFrameWriter:
+def replacing(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the success marker by which reruns tell finished folders."""
     marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
     return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **{marker: True})
@@ -24,7 +24,7 @@ def _replacing(rows: DataFrame) -> DataFrameWriter:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as Parquet and return them as stored."""
-    _replacing(rows).parquet(path, partitionBy=list(partition_by) or None)
+    replacing(rows).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -39,7 +39,7 @@ def write_csv(
     if len(rows.columns) == 1:
         # A lone null would be a blank line, which is no record, so it is written as empty text.
         rows = rows.fillna("")
-    writer = _replacing(rows.repartition(1) if single_file else rows)
+    writer = replacing(rows.repartition(1) if single_file else rows)
     writer.options(
         **_CSV_DIALECT,
         header=header,

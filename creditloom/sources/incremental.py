@@ -5,6 +5,7 @@ batch that stops midway is therefore invisible, and running it again writes the
 """
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from creditloom.sources import markers
 from creditloom.sources.files import write_parquet
 from creditloom.sources.tables import no_rows
 
+COMPACT_AFTER = 16
 _BATCH_NO = "batch_no"
 _REMOVED = "is_removed"
 
@@ -35,6 +37,10 @@ class BatchLog:
         found = markers.find(self.spark, f"{self.path}/{_BATCH_NO}=*/{markers.SUCCESS}")
         return sorted(int(re.search(r"=(\d+)/[^/]+$", marker)[1]) for marker in found)
 
+    def numbers_before(self, number: int) -> list[int]:
+        """The numbers of the committed batches that precede the given one."""
+        return [earlier for earlier in self.numbers() if earlier < number]
+
     def next_number(self) -> int:
         """The number that follows the last committed batch."""
         return max(self.numbers(), default=-1) + 1
@@ -50,7 +56,7 @@ class BatchLog:
 
     def read_before(self, number: int) -> DataFrame:
         """The rows of the committed batches that precede the given one."""
-        return self.read([earlier for earlier in self.numbers() if earlier < number])
+        return self.read(self.numbers_before(number))
 
     def read_numbered(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch_no``."""
@@ -60,15 +66,29 @@ class BatchLog:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, numbers))
 
+    def unseen(self, rows: DataFrame, id_column: str, numbers: Sequence[int]) -> DataFrame:
+        """One of each set of equal rows, unless its id is in one of the given batches.
+
+        Ids rise over time, so the rows' range of them passes over most of the stored files. Few
+        rows are looked up in the others where these lie, without shuffling them.
+        """
+        different = rows.distinct()
+        if not numbers:
+            return different
+        lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
+        in_range = self.read(numbers).where(F.col(id_column).between(lowest, highest))
+        repeats = in_range.join(rows.select(id_column).distinct(), id_column, "left_semi")
+        return different.join(repeats, id_column, "left_anti")
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_BATCH_NO}={number}"
 
 
-class KeyedTable:
-    """A table whose rows are replaced by key. Rows with a null key are never replaced.
+class ChangingTable(ABC):
+    """A full copy of a table and the batches of changes since, which are merged as it is read.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. After
-    ``compact_after`` upserts the table is written whole again. Folders numbered below the newest
+    Storing a batch doesn't read the table, so its cost follows the batch alone. After
+    ``compact_after`` batches the table is written whole again. Folders numbered below the newest
     full copy are no longer read; expiring them is left to the storage.
     """
 
@@ -77,58 +97,90 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        keys: Sequence[str],
-        compact_after: int = 16,
+        change_schema: StructType,
+        compact_after: int = COMPACT_AFTER,
     ) -> None:
         self.path = path
-        self._keys = list(keys)
         self._compact_after = compact_after
         self._full = BatchLog(spark, f"{path}/full", schema)
-        flagged = StructType([*schema, StructField(_REMOVED, BooleanType())])
-        self._changes = BatchLog(spark, f"{path}/changes", flagged)
+        self._changes = BatchLog(spark, f"{path}/changes", change_schema)
+
+    @abstractmethod
+    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The table's rows after the changes, each of which comes with its ``batch_no``."""
 
     def next_number(self) -> int:
         """How many writes were committed, which is also the number that the next one gets."""
         return max(self._full.next_number(), self._changes.next_number())
 
-    def read(self, *, skewed: bool = False) -> DataFrame:
-        """The rows as of the last committed write. Later writes don't change the DataFrame.
-
-        Set ``skewed`` if one key, or the null key, can hold a large share of the rows needed.
-        """
-        full, upserts = self._live_batches()
-        if not upserts:
-            return self._full.read(full)
-        changes = self._changes.read_numbered(upserts)
-        written = changes.where(~F.col(_REMOVED)).drop(_REMOVED)
-        rows = self._full.read_numbered(full).unionByName(written)
-        newest = changes.groupBy(*self._keys).agg(F.max(_BATCH_NO).alias("_newest"))
-        return (
-            salted_join(rows, newest, self._keys, "left", hot=None if skewed else NO_HOT_KEYS)
-            .where(F.col(_BATCH_NO) == F.coalesce("_newest", _BATCH_NO))
-            .select(*self._full.schema.names)
-        )
+    def read(self) -> DataFrame:
+        """The rows as of the last committed write. Later writes don't change the DataFrame."""
+        return self._current(*self._live_batches())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
         self._full.write(rows, self.next_number())
 
+    def compact(self) -> None:
+        """Write the table whole, so that reading it is a plain scan until the next batch."""
+        full, changes = self._live_batches()
+        if changes:
+            self._full.write(self._current(full, changes), changes[-1])
+
+    def _append(self, changes: DataFrame) -> None:
+        self._changes.write(changes, self.next_number())
+        if len(self._live_batches()[1]) >= self._compact_after:
+            self.compact()
+
+    def _current(self, full: list[int], changes: list[int]) -> DataFrame:
+        stored = self._full.read(full)
+        if not changes:
+            return stored
+        return self._merge(stored, self._changes.read_numbered(changes)).select(*stored.columns)
+
+    def _live_batches(self) -> tuple[list[int], list[int]]:
+        """The number of the newest full copy, if there is one, and those of the changes since."""
+        full = self._full.numbers()[-1:]
+        newest = max(full, default=-1)
+        return full, [number for number in self._changes.numbers() if number > newest]
+
+
+class KeyedTable(ChangingTable):
+    """A table whose rows are replaced by key. Rows with a null key are never replaced.
+
+    Set ``skewed`` if one key, or the null key, can hold a large share of the rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        *,
+        skewed: bool = False,
+        compact_after: int = COMPACT_AFTER,
+    ) -> None:
+        flagged = StructType([*schema, StructField(_REMOVED, BooleanType())])
+        super().__init__(spark, path, schema, flagged, compact_after)
+        self._keys, self._skewed = list(keys), skewed
+
     def upsert(self, rows: DataFrame, is_removal: Column | None = None) -> None:
         """Replace all stored rows that share a key with the given ones.
 
         A row for which ``is_removal`` holds replaces them likewise, but is not kept itself.
         """
         changes = rows.withColumn(_REMOVED, F.lit(False) if is_removal is None else is_removal)
-        full, upserts = self._live_batches()
-        if not full:
-            self._full.write(changes.where(~F.col(_REMOVED)), 0)
-            return
-        number = max(full + upserts) + 1
-        self._changes.write(changes, number)
-        if len(upserts) + 1 >= self._compact_after:
-            self._full.write(self.read(skewed=True), number)
-
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        """The number of the newest full copy, if there is one, and those of the upserts since."""
-        full = self._full.numbers()[-1:]
-        return full, [number for number in self._changes.numbers() if number > full[0]]
+        if self.next_number() == 0:
+            self.overwrite(changes.where(~F.col(_REMOVED)))
+        else:
+            self._append(changes)
+
+    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        written = changes.where(~F.col(_REMOVED))
+        rows = stored.unionByName(written, allowMissingColumns=True)
+        newest = changes.groupBy(*self._keys).agg(F.max(_BATCH_NO).alias("_newest"))
+        hot = None if self._skewed else NO_HOT_KEYS
+        return salted_join(rows, newest, self._keys, "left", hot=hot).where(
+            F.isnull("_newest") | (F.col(_BATCH_NO) == F.col("_newest"))
+        )

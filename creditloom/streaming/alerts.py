@@ -17,8 +17,9 @@ from creditloom.servicing.feed import UPDATE_ORDER, reported_status
 from creditloom.servicing.history import with_previous_status
 from creditloom.sources.incremental import BatchLog, KeyedTable
 from creditloom.sources.lake import Lake
-from creditloom.sources.scratch import cached
-from creditloom.streaming.live_table import LiveTable, once_each, upserted_by
+from creditloom.sources.scratch import staged
+from creditloom.streaming.live_table import LiveTable, upserted_by
+from creditloom.streaming.redeliveries import Feed
 
 _ALERTS = schema_of(update_id=LONG, loan_id=TEXT, updated_at=TIME, from_status=TEXT, to_status=TEXT)
 
@@ -28,23 +29,24 @@ def delinquency_alerts(lake: Lake, updates: DataFrame) -> LiveTable:
     reported = updates.select(
         "loan_id", *UPDATE_ORDER, "received_at", reported_status().alias("status")
     ).where(F.isnotnull("loan_id") & F.col("status").isin(*BEST_TO_WORST))
-    statuses = once_each(reported, "update_id")
+    feed = Feed.of(reported, "update_id")
     alerts = KeyedTable(lake.spark, lake.processed("delinquency_alerts"), _ALERTS, ["update_id"])
-    log = BatchLog(lake.spark, f"{alerts.path}/statuses", statuses.schema)
+    log = BatchLog(lake.spark, f"{alerts.path}/statuses", feed.stream.schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        arrived = log.write(batch, number)
-        with cached(_affected_stretches(arrived, log.read_before(number))) as stretches:
-            alerts.upsert(_verdicts(stretches), is_removal=~F.col("worsens"))
+        arrived = log.write(feed.news(batch, "update_id", log, number), number)
+        stretches = arrived.withColumn("role", F.lit("new"))
+        if earlier := log.numbers_before(number):
+            stretches = stretches.unionByName(staged(_affected(arrived, log.read(earlier))))
+        alerts.upsert(_verdicts(stretches), is_removal=~F.col("worsens"))
 
-    return upserted_by(statuses, alerts, store)
+    return upserted_by(feed.stream, alerts, store)
 
 
-def _affected_stretches(arrived: DataFrame, logged: DataFrame) -> DataFrame:
-    """Each loan's updates from its earliest new one on, and the one update before that.
+def _affected(arrived: DataFrame, logged: DataFrame) -> DataFrame:
+    """Each loan's logged updates after its earliest new one, and the one update before that.
 
-    ``role`` is 'new', 'revisited' for a logged update whose predecessor may have changed, or
-    'context' for the one before.
+    ``role`` is 'revisited' for the former, whose predecessors may have changed, else 'context'.
     """
     position = F.struct(*UPDATE_ORDER)
     earliest = arrived.groupBy("loan_id").agg(F.min(position).alias("earliest_new"))
@@ -54,8 +56,8 @@ def _affected_stretches(arrived: DataFrame, logged: DataFrame) -> DataFrame:
         *logged.columns, F.when(position > F.col("earliest_new"), F.col("update_id")).alias("group")
     )
     role = F.when(F.isnull("group"), "context").otherwise("revisited")
-    old = latest_per_key(grouped, ["loan_id", "group"], UPDATE_ORDER).withColumn("role", role)
-    return arrived.withColumn("role", F.lit("new")).unionByName(old.drop("group"))
+    latest = latest_per_key(grouped, ["loan_id", "group"], UPDATE_ORDER)
+    return latest.withColumn("role", role).drop("group")
 
 
 def _verdicts(stretches: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from creditloom.schemas import LONG, TEXT, TIME, schema_of
 from creditloom.sources.incremental import BatchLog
 from creditloom.sources.lake import Lake
 from creditloom.sources.scratch import cached, staged
-from creditloom.streaming.live_table import LiveTable, logged_by, once_each
+from creditloom.streaming.live_table import LiveTable, logged_by
+from creditloom.streaming.redeliveries import Feed
 
 _OVERDUE = schema_of(loan_id=TEXT, period=LONG, update_id=LONG, loan_status=TEXT, updated_at=TIME)
 _WARNINGS = schema_of(loan_id=TEXT, period=LONG, report_id=LONG, member_id=TEXT, reported_at=TIME)
@@ -47,27 +48,36 @@ def late_after_warning(
     Only members with a single loan take part, since only for them a report points at one loan.
     """
     spark, links = lake.spark, staged(_sole_loans(raw_loans))
+    feed = Feed.of(_events(updates, reports), "update_id", "report_id")
     matches = BatchLog(spark, lake.processed("late_after_warning"), _MATCHES)
     overdue_log = BatchLog(spark, f"{matches.path}/_overdue", _OVERDUE)
     warning_log = BatchLog(spark, f"{matches.path}/_warnings", _WARNINGS)
 
+    def log_overdue(batch: DataFrame, number: int) -> DataFrame:
+        news = feed.news(batch.where(F.isnotnull("update_id")), "update_id", overdue_log, number)
+        return overdue_log.write(news, number)
+
+    def log_warnings(batch: DataFrame, number: int) -> DataFrame:
+        warnings = batch.where(F.isnotnull("report_id")).drop("loan_id")
+        news = feed.news(warnings, "report_id", warning_log, number)
+        hot = find_hot_keys(warnings, ["member_id"])
+        linked = salted_join(news, links, ["member_id"], hot=hot, spread_by=["report_id"])
+        return warning_log.write(linked, number)
+
     def store(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            in_reach = F.col("period").between(*batch.agg(F.min("period"), F.max("period")).first())
-            warnings = batch.where(F.isnotnull("report_id")).drop("loan_id")
-            linked = salted_join(warnings, links, ["member_id"], spread_by=["report_id"])
+        with cached(_under_periods(batch, within)) as events:
+            first, last = events.agg(F.min("period"), F.max("period")).first()
             new_overdue, new_warnings = run_together(
-                spark,
-                lambda: overdue_log.write(batch.where(F.isnotnull("update_id")), number),
-                lambda: warning_log.write(linked, number),
+                spark, lambda: log_overdue(events, number), lambda: log_warnings(events, number)
             )
+        in_reach = F.col("period").between(first, last)
         old_overdue = overdue_log.read_before(number).where(in_reach)
         all_warnings = warning_log.read_before(number + 1).where(in_reach)
         pairs = _pairs(new_overdue, all_warnings).unionByName(_pairs(old_overdue, new_warnings))
         delay = micros_from("reported_at", "updated_at")
         matches.write(pairs.where(delay.between(0, micros(within))), number)
 
-    return logged_by(_events(updates, reports, within), matches, store)
+    return logged_by(feed.stream, matches, store)
 
 
 def _sole_loans(raw_loans: DataFrame) -> DataFrame:
@@ -79,20 +89,22 @@ def _sole_loans(raw_loans: DataFrame) -> DataFrame:
     )
 
 
-def _events(updates: DataFrame, reports: DataFrame, within: timedelta) -> DataFrame:
-    """Overdue updates and warnings as one stream, under each ``period`` in which they can match.
-
-    Periods are as long as a warning lasts, so it reaches its own period and the next.
-    """
+def _events(updates: DataFrame, reports: DataFrame) -> DataFrame:
+    """Overdue updates and warnings as one stream."""
     overdue = updates.where(~F.col("is_deleted") & status_mentions("late")).select(
         "update_id", "loan_id", "loan_status", "updated_at", "received_at"
     )
     warnings = reports.where(nan_to_null(F.col("delinq_2yrs")) >= 1).select(
         "report_id", "member_id", "reported_at", "received_at"
     )
-    events = once_each(
-        overdue.unionByName(warnings, allowMissingColumns=True), "update_id", "report_id"
-    )
+    return overdue.unionByName(warnings, allowMissingColumns=True)
+
+
+def _under_periods(events: DataFrame, within: timedelta) -> DataFrame:
+    """Each event under every ``period`` in which it can match.
+
+    Periods are as long as a warning lasts, so it reaches its own period and the next.
+    """
     own = period_number(F.coalesce("updated_at", "reported_at"), within)
     last = own + F.isnotnull("report_id").cast("int")
     return events.withColumn("period", F.explode(F.sequence(own, last)))

@@ -15,9 +15,7 @@ from creditloom.sources.incremental import BatchLog, KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-DISORDER_SETTING = "spark.creditloom.streaming.arrivalDisorder"
-
-# State has one entry per loan, member or update, which is too much for the executors' heaps.
+# State has one entry per loan or member, which is too much for the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,31 +65,10 @@ class LiveTable:
         return self.read()
 
 
-def once_each(feed: DataFrame, *ids: str) -> DataFrame:
-    """The feed without its redeliveries, and without ``received_at``.
-
-    Every id is remembered for good, which is right in any order of arrival. Where rows reach the
-    stream in order of ``received_at``, give or take a span like '2 days', name that span in the
-    ``spark.creditloom.streaming.arrivalDisorder`` setting and ids are forgotten after it. A
-    redelivery keeps its first ``received_at``, so one that comes later still is dropped as well.
-    """
-    if disorder := feed.sparkSession.conf.get(DISORDER_SETTING, None):
-        timed = feed.withWatermark("received_at", disorder)
-        return timed.dropDuplicates([*ids, "received_at"]).drop("received_at")
-    return feed.drop("received_at").dropDuplicates(list(ids))
-
-
 def _writer(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{folder}/_checkpoint")
 
 
-def appended_to(rows: DataFrame, folder: str) -> LiveTable:
-    """The stream's rows, appended to a Parquet folder by Spark's own file sink."""
-    spark = rows.sparkSession
-    writer = _writer(rows, folder).format("parquet").option("path", folder)
-    return LiveTable(spark, writer, lambda: spark.read.schema(rows.schema).parquet(folder))
-
-
 def logged_by(rows: DataFrame, log: BatchLog, handle: BatchHandler) -> LiveTable:
     """A log that ``handle`` writes under each batch's number, so that a replay replaces it."""
     return LiveTable(rows.sparkSession, _writer(rows, log.path).foreachBatch(handle), log.read)

@@ -1,0 +1,43 @@
+"""Telling a feed's first deliveries from the exact copies that it sends again.
+
+By default a batch is checked against the ids that earlier batches have stored. That is right in any
+order of arrival and keeps no state that grows for ever. Copies are also merged before the shuffle,
+so a flood of one report doesn't land in one task, as it would with a streaming ``dropDuplicates``.
+
+Very frequent batches are cheaper with the ids in the stream's state. Where rows arrive in order of
+``received_at``, give or take a span like '2 days', name that span in the setting below and a
+watermark forgets older ids. A redelivery keeps its first ``received_at``, so one that comes later
+still is dropped as well.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from creditloom.sources.incremental import BatchLog
+
+DISORDER_SETTING = "spark.creditloom.streaming.arrivalDisorder"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A ``stream`` to run, and the way to take the first deliveries out of its batches."""
+
+    stream: DataFrame
+    ids_in_state: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, *ids: str) -> Feed:
+        """The feed of the streamed rows, which the ``ids`` identify. It drops ``received_at``."""
+        disorder = rows.sparkSession.conf.get(DISORDER_SETTING, None)
+        if disorder:
+            rows = rows.withWatermark("received_at", disorder).dropDuplicates([*ids, "received_at"])
+        return cls(rows.drop("received_at"), ids_in_state=bool(disorder))
+
+    def news(self, batch: DataFrame, id_column: str, log: BatchLog, number: int) -> DataFrame:
+        """The first deliveries in the batch of that number, given a log of the earlier ones."""
+        if self.ids_in_state:
+            return batch
+        return log.unseen(batch, id_column, log.numbers_before(number))

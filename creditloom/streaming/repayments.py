@@ -9,7 +9,7 @@ from creditloom.cleaning.repayments import clean_repayments
 from creditloom.functions.dates import micros, micros_from, utc_date
 from creditloom.functions.numbers import money_total
 from creditloom.operators.skew import find_hot_keys, two_way_salted_join
-from creditloom.schemas import INT, LONG, PAYMENT_COLUMNS, TEXT, TIME, schema_of
+from creditloom.schemas import DATE, INT, LONG, MONEY_TOTAL, PAYMENT_COLUMNS, TEXT, TIME, schema_of
 from creditloom.scoring.scorecard import STANDARD, Scorecard
 from creditloom.scoring.scores import payment_points
 from creditloom.servicing.feed import reported_status
@@ -17,17 +17,18 @@ from creditloom.servicing.repayments import deciding_updates
 from creditloom.sources.incremental import BatchLog, KeyedTable
 from creditloom.sources.lake import Lake
 from creditloom.sources.scratch import cached, staged
-from creditloom.streaming.live_table import (
-    LiveTable,
-    appended_to,
-    logged_by,
-    mirrored_in,
-    once_each,
-    upserted_by,
-)
+from creditloom.streaming.live_table import LiveTable, logged_by, upserted_by
+from creditloom.streaming.redeliveries import Feed
 
 LOAN_TERMS = ("loan_id", "member_id", "monthly_installment", "funded_amount")
 _STATE_COLUMNS = ("loan_id", "update_id", "loan_status", *PAYMENT_COLUMNS, "updated_at")
+_DAILY_COUNTS = schema_of(
+    update_day=DATE,
+    status=TEXT,
+    timely_updates=LONG,
+    late_updates=LONG,
+    timely_payments=MONEY_TOTAL,
+)
 _POINTS = schema_of(
     update_id=LONG,
     loan_id=TEXT,
@@ -44,7 +45,13 @@ def _cleaned(updates: DataFrame) -> DataFrame:
 
 def cleaned_updates(lake: Lake, updates: DataFrame) -> LiveTable:
     """Each update that is no deletion and survives the cleaning of repayments, once."""
-    return appended_to(once_each(_cleaned(updates), "update_id"), lake.cleaned("repayment_updates"))
+    feed = Feed.of(_cleaned(updates), "update_id")
+    log = BatchLog(lake.spark, lake.cleaned("repayment_updates"), feed.stream.schema)
+
+    def store(batch: DataFrame, number: int) -> None:
+        log.write(feed.news(batch, "update_id", log, number), number)
+
+    return logged_by(feed.stream, log, store)
 
 
 def latest_loan_states(lake: Lake, updates: DataFrame) -> LiveTable:
@@ -73,17 +80,27 @@ def daily_status_counts(
         F.coalesce(reported_status(), F.lit("missing")).alias("status"),
         (micros_from("updated_at", "received_at") <= micros(late_after)).alias("timely"),
     )
-    timely = F.col("timely")
-    counts = (
-        once_each(facts, "update_id")
-        .groupBy("update_day", "status")
-        .agg(
+    feed, keys, timely = Feed.of(facts, "update_id"), ["update_day", "status"], F.col("timely")
+    counts = KeyedTable(lake.spark, lake.processed("daily_status_counts"), _DAILY_COUNTS, keys)
+    log = BatchLog(lake.spark, f"{counts.path}/counted", feed.stream.schema)
+
+    def store(batch: DataFrame, number: int) -> None:
+        arrived = log.write(feed.news(batch, "update_id", log, number), number)
+        added = arrived.groupBy(*keys).agg(
             F.count_if(timely).alias("timely_updates"),
             F.count_if(~timely).alias("late_updates"),
-            money_total(F.when(timely, F.col("last_pymnt_amnt"))).alias("timely_payments"),
+            F.sum(F.when(timely, F.col("last_pymnt_amnt"))).alias("timely_payments"),
         )
-    )
-    return mirrored_in(counts, lake.processed("daily_status_counts"), "update_day", "status")
+        old_and_added = counts.read().join(added, keys, "left_semi").unionByName(added)
+        counts.upsert(
+            old_and_added.groupBy(*keys).agg(
+                F.sum("timely_updates").alias("timely_updates"),
+                F.sum("late_updates").alias("late_updates"),
+                money_total("timely_payments").alias("timely_payments"),
+            )
+        )
+
+    return upserted_by(feed.stream, counts, store)
 
 
 def update_payment_points(
@@ -96,14 +113,6 @@ def update_payment_points(
     terms = staged(loans.select(*LOAN_TERMS))
     hot_terms = find_hot_keys(terms, ["loan_id"])
     points = payment_points(card)
-    log = BatchLog(lake.spark, lake.processed("update_payment_points"), _POINTS)
-
-    def store(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            hot_updates = find_hot_keys(batch, ["loan_id"])
-            pairs = two_way_salted_join(terms, batch, ["loan_id"], hot_terms, hot_updates)
-            log.write(pairs.withColumns(points), number)
-
     payments = _cleaned(updates).select(
         "update_id",
         "loan_id",
@@ -112,4 +121,13 @@ def update_payment_points(
         "last_payment_amount",
         "total_payment_received",
     )
-    return logged_by(once_each(payments, "update_id"), log, store)
+    feed = Feed.of(payments, "update_id")
+    log = BatchLog(lake.spark, lake.processed("update_payment_points"), _POINTS)
+
+    def store(batch: DataFrame, number: int) -> None:
+        with cached(feed.news(batch, "update_id", log, number)) as arrived:
+            hot_updates = find_hot_keys(arrived, ["loan_id"])
+            pairs = two_way_salted_join(terms, arrived, ["loan_id"], hot_terms, hot_updates)
+            log.write(pairs.withColumns(points), number)
+
+    return logged_by(feed.stream, log, store)

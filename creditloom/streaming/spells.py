@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.dates import micros, micros_from, period_number
 from creditloom.schemas import LONG, TEXT, TIME, schema_of
-from creditloom.sources.incremental import KeyedTable
+from creditloom.sources.incremental import BatchLog, KeyedTable
 from creditloom.sources.lake import Lake
-from creditloom.sources.scratch import cached
-from creditloom.streaming.live_table import LiveTable, once_each, upserted_by
+from creditloom.streaming.live_table import LiveTable, upserted_by
+from creditloom.streaming.redeliveries import Feed
 
 _SPELLS = schema_of(loan_id=TEXT, first_update_at=TIME, last_update_at=TIME, updates=LONG)
 
@@ -23,15 +23,18 @@ def reporting_spells(
     Spark's session windows emit a session only once a watermark has closed it for good. Here each
     batch is merged with its loans' stored spells instead, so a late update can still unite two.
     """
+    reports = updates.select("loan_id", "update_id", "updated_at", "received_at")
+    feed = Feed.of(reports.dropna(), "update_id")
     spells = KeyedTable(lake.spark, lake.processed("reporting_spells"), _SPELLS, ["loan_id"])
+    log = BatchLog(lake.spark, f"{spells.path}/counted", feed.stream.schema)
 
-    def store(batch: DataFrame, _: int) -> None:
-        with cached(_fragments(batch, longest_gap)) as fragments:
-            stored = spells.read().join(fragments, "loan_id", "left_semi")
-            spells.upsert(_united(stored.unionByName(fragments), longest_gap))
+    def store(batch: DataFrame, number: int) -> None:
+        arrived = log.write(feed.news(batch, "update_id", log, number), number)
+        fragments = _fragments(arrived, longest_gap)
+        stored = spells.read().join(fragments, "loan_id", "left_semi")
+        spells.upsert(_united(stored.unionByName(fragments), longest_gap))
 
-    reports = updates.select("loan_id", "update_id", "updated_at", "received_at")
-    return upserted_by(once_each(reports.dropna(), "update_id"), spells, store)
+    return upserted_by(feed.stream, spells, store)
 
 
 def _fragments(updates: DataFrame, longest_gap: timedelta) -> DataFrame:

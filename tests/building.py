@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from creditloom.schemas import ENTITIES, INPUT_TABLES
@@ -99,6 +100,12 @@ def entities(spark: SparkSession, *rows: Mapping, **overrides: Iterable[Mapping]
     return tables.__getitem__
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, but any attempt to write them fails once it has begun."""
+    place = F.col(rows.columns[0]).cast("string")
+    return rows.where(F.raise_error(F.concat(F.lit("stopped at "), place)).isNull())
+
+
 def add_file(folder: Path | str, name: str, rows: Iterable[Mapping] | pa.Table) -> None:
     """Add one Parquet file to an input table."""
     home = Path(folder, f"{name}.parquet")

@@ -5,17 +5,29 @@ import re
 import pytest
 
 from creditloom.jobs import all_jobs
+from creditloom.publishing import tables
+from creditloom.quality.repeated_members import sound_members
+from creditloom.sources.catalog import read_published
+from creditloom.sources.lake import Lake
+from tests.building import local_path, write_tables
+from tests.comparing import assert_as_defined, assert_same_rows, rows_of, run_sql
 
 JOBS = all_jobs()
+SALTED_BY_MEMBER = r"hashpartitioning\(member_id#\d+, _?piece"
 
 
 @pytest.fixture
-def plan_of(spark, small_dir, capsys):
-    def explain(name):
-        JOBS[name](spark, small_dir).explain("formatted")
+def explain(capsys):
+    def formatted(rows):
+        rows.explain("formatted")
         return capsys.readouterr().out
 
-    return explain
+    return formatted
+
+
+@pytest.fixture
+def plan_of(spark, small_dir, explain):
+    return lambda name: explain(JOBS[name](spark, small_dir))
 
 
 @pytest.mark.parametrize("name", ["score_each_loan", "score_reason_codes", "implied_interest_rate"])
@@ -33,10 +45,51 @@ def test_each_task_keeps_only_its_own_top_exposures_before_the_shuffle(plan_of):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(
-    "name", ["score_with_scorecards", "portfolio_cube", "exclude_listed_members"]
-)
+@pytest.mark.parametrize("name", ["portfolio_cube", "exclude_listed_members"])
 def test_joins_of_the_book_are_salted_and_force_no_broadcast(plan_of, name):
     plan = plan_of(name)
-    assert re.search(r"hashpartitioning\(member_id#\d+, _?piece", plan)
+    assert re.search(SALTED_BY_MEMBER, plan)
     assert not re.search("Broadcast|Cartesian", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_scoring_drops_a_hot_member_who_repeats_at_every_scan(plan_of, small_dir):
+    ((placeholder,),) = rows_of(run_sql("SELECT mode(member_id) FROM raw_loans", small_dir))
+    plan = plan_of("score_with_scorecards")
+    assert len(re.findall(f"Condition : .*{placeholder}", plan)) == 5
+    assert not re.search(f"{SALTED_BY_MEMBER}|Broadcast|Cartesian", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_scoring_salts_a_member_who_is_hot_in_the_loans_alone(spark, tmp_path, explain):
+    once = dict.fromkeys(["raw_customers", "raw_defaulters", "raw_repayments"], [{}])
+    data_dir = write_tables(tmp_path, raw_loans=[{"loan_id": str(n)} for n in range(99)], **once)
+    scores = JOBS["score_payment_weighted"](spark, data_dir)
+    plan = explain(scores)
+    assert re.search(SALTED_BY_MEMBER, plan)
+    assert not re.search("Broadcast|Cartesian", plan)
+    assert_as_defined(scores, "score_payment_weighted", data_dir)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_question_to_the_salted_view_reads_only_its_rows_and_columns(spark, small_dir, explain):
+    view = JOBS["consolidated_loan_view"](spark, small_dir)
+    plan = explain(view.where("loan_id = '7'").select("address_state", "last_payment_date"))
+    assert re.search(SALTED_BY_MEMBER, plan)
+    assert plan.count("EqualTo(loan_id,7)") == 2
+    assert "ReadSchema: struct<member_id:string,address_state:string>" in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_kept_tables_join_without_a_shuffle_in_any_catalog(spark, lake, awkward_dir, explain):
+    JOBS["quarantine_repeated_members"](spark, awkward_dir, lake)
+    files = local_path(tables.quarantine_folders(lake, "customers")["kept"]).glob("*.parquet")
+    assert len(list(files)) == 8
+
+    elsewhere = Lake(spark, lake.root, f"{lake.database}_again")
+    tables.publish_stored(elsewhere)
+    kept = {name: read_published(elsewhere, table) for name, table in tables.KEPT_TABLES.items()}
+    members = sound_members(kept).where("member_id IS NOT NULL")
+    assert "Exchange" not in explain(members)
+    whole = sound_members(tables.read_published_datasets(elsewhere, kept))
+    assert_same_rows(members, whole.where("member_id IS NOT NULL"))

@@ -2,39 +2,56 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from creditloom.servicing import outlook, queries
 from creditloom.servicing.credit import CreditTable, reports_as_of_updates
 from creditloom.servicing.repayments import RepaymentTable
-from creditloom.sources.incremental import KeyedTable
 from creditloom.sources.tables import read_table
-from tests.building import day, report, table, update
+from tests.building import day, failing, report, table, update
 from tests.comparing import assert_as_defined, assert_same_rows, defined_result, rows_of
 
 
-def test_repayments_end_the_same_after_reversed_and_repeated_batches(spark, lake, awkward_dir):
+@pytest.mark.parametrize("compact_after", [2, 16])
+def test_repayments_end_the_same_after_reversed_and_repeated_batches(
+    spark, lake, awkward_dir, compact_after
+):
     updates = read_table(spark, awkward_dir, "repayment_updates")
     is_new = updates.updated_at > day(100)
     RepaymentTable(lake).load(read_table(spark, awkward_dir, "raw_repayments"))
     for batch in (updates.where(is_new), updates.where(is_new), updates.where(~is_new)):
-        RepaymentTable(lake).apply(batch)
+        RepaymentTable(lake, compact_after).apply(batch)
     assert_as_defined(RepaymentTable(lake).read(), "upsert_repayments", awkward_dir)
 
 
+@pytest.mark.parametrize("compact_after", [1, 16])
 def test_credit_records_survive_a_reload_a_stop_and_overlapping_batches(
+    spark, lake, awkward_dir, compact_after
+):
+    reports = read_table(spark, awkward_dir, "credit_updates")
+    records = CreditTable(lake, compact_after)
+    records.apply(reports)
+    records.load(read_table(spark, awkward_dir, "raw_defaulters"))
+    with pytest.raises(SparkRuntimeException):
+        records.apply(failing(reports))
+    records.apply(reports.where(reports.reported_at > day(60)))
+    records.apply(reports.where(reports.reported_at < day(120)))
+    assert_as_defined(records.read(), "upsert_credit_history", awkward_dir)
+
+
+def test_a_batch_can_be_applied_again_after_its_compaction_stopped(
     spark, lake, awkward_dir, monkeypatch
 ):
     def stop(*_):
         raise InterruptedError
 
-    reports, records = read_table(spark, awkward_dir, "credit_updates"), CreditTable(lake)
-    records.apply(reports)
+    reports = read_table(spark, awkward_dir, "credit_updates")
+    records = CreditTable(lake, compact_after=1)
     records.load(read_table(spark, awkward_dir, "raw_defaulters"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "upsert", stop)
+        patch.setattr(CreditTable, "compact", stop)
         records.apply(reports)
-    records.apply(reports.where(reports.reported_at > day(60)))
-    records.apply(reports.where(reports.reported_at < day(120)))
+    records.apply(reports)
     assert_as_defined(records.read(), "upsert_credit_history", awkward_dir)
 
 

@@ -11,17 +11,12 @@ from creditloom.sources import catalog, files, scratch
 from creditloom.sources.incremental import KeyedTable
 from creditloom.sources.lake import Lake
 from creditloom.sources.tables import read_table
-from tests.building import local_path
+from tests.building import failing, local_path
 from tests.comparing import assert_same_rows
 
 PAIRS = schema_of(key=TEXT, value=INT)
 
 
-def failing(rows):
-    """The rows, but any attempt to write them fails once it has begun."""
-    return rows.where(F.raise_error(F.concat(F.lit("stopped at "), rows.columns[0])).isNull())
-
-
 @pytest.mark.parametrize("header", [True, False])
 def test_csv_keeps_awkward_text(spark, tmp_path, header):
     texts = ['a "b", c', "end\\", " x ", "#1", "Zoë", "two\nlines", "cr\r\nlf", "lone\rcr", None]

@@ -5,7 +5,7 @@ import pytest
 from creditloom.jobs import jobs_of
 from creditloom.sources.tables import stream_table
 from creditloom.streaming import queries, spells
-from creditloom.streaming.live_table import DISORDER_SETTING
+from creditloom.streaming.redeliveries import DISORDER_SETTING
 from tests.building import add_file, day, dealt, local_path, read_tables, update, write_tables
 from tests.comparing import assert_same_rows, defined_result
 
@@ -77,3 +77,11 @@ def test_with_bounded_disorder_old_ids_are_forgotten_yet_nothing_doubles(
         add_file(tmp_path, "repayment_updates", batch)
         counts = queries.stream_daily_status_counts(spark, str(tmp_path), lake)
     assert_same_rows(counts.select("timely_updates", "late_updates"), [(1, 1), (1, 0)])
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_payment_points", "stream_late_after_credit_warning", "stream_reporting_spells"]
+)
+def test_ids_in_the_state_give_the_same_rows(spark, awkward_dir, configure, name):
+    configure({DISORDER_SETTING: "2 days"})
+    assert_same_rows(STREAMS[name](spark, awkward_dir), defined_result(name, awkward_dir))
