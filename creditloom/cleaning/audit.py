@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from creditloom.cleaning import customers, defaulters, loans, repayments
 from creditloom.cleaning.datasets import DATASETS, read_cleaned, read_csv_copy
 from creditloom.concurrency import for_each_together
-from creditloom.functions.conditions import all_present, first_match
-from creditloom.functions.numbers import count_total, ratio
+from creditloom.functions.conditions import all_present, any_of, first_match
+from creditloom.functions.numbers import count_total, ratio, usable_counter
 from creditloom.functions.text import digits_to_int, spells_zero
 from creditloom.operators.columns import one_row_each, stack, tidy_text
 from creditloom.operators.groups import value_counts
@@ -60,6 +60,47 @@ def _count_steps(rows: DataFrame, steps: Mapping[str, tuple[Column, Column]]) ->
     return rows.agg(F.array(*counted).alias("steps")).select(F.inline("steps"))
 
 
+def repair_counts(raw: Entities) -> DataFrame:
+    """For each repair: the rows that cleaning keeps, and in how many it changes or loses a value.
+
+    A share that jumps from one load to the next points at a fault in the source.
+    """
+    counters = [usable_counter(name) for name in defaulters.COUNTERS]
+    paid = all_present(repayments.REQUIRED) & repayments.has_payments()
+    counts = {
+        "customers": _count_repairs(
+            customers.surviving_customers(raw("customers")),
+            length_filled=digits_to_int("emp_length").isNull(),
+            state_replaced=F.length("address_state") > customers.STATE_CODE_LENGTH,
+        ),
+        "loans": _count_repairs(
+            loans.tidy_loans(raw("loans")).where(all_present(loans.REQUIRED)),
+            term_lost=loans.term_years("term").isNull(),
+            purpose_replaced=~F.col("purpose").isin(*loans.PURPOSES, loans.UNKNOWN_PURPOSE),
+        ),
+        "repayments": _count_repairs(
+            repayments.tidy_repayments(raw("repayments").where(paid)),
+            total_repaired=repayments.total_is_missing(),
+            date_cleared=spells_zero(F.col("last_pymnt_d")) | spells_zero(F.col("next_pymnt_d")),
+        ),
+        "defaulters": _count_repairs(
+            raw("defaulters"),
+            counter_filled=any_of(counter.isNull() for counter in counters),
+            counter_truncated=any_of(counter % 1 != 0 for counter in counters),
+        ),
+    }
+    share = ratio(F.col("rows_changed"), F.col("rows_kept"))
+    return stack(counts, "dataset").withColumn("changed_share", share)
+
+
+def _count_repairs(rows: DataFrame, **repairs: Column) -> DataFrame:
+    """One row per repair, from the condition under which it changes a row."""
+    changed = (F.count_if(condition).alias(name) for name, condition in repairs.items())
+    counted = rows.agg(F.count("*").alias("rows_kept"), *changed)
+    each = counted.unpivot("rows_kept", list(repairs), "repair", "rows_changed")
+    return each.select("repair", "rows_kept", "rows_changed")
+
+
 def _customer_copies(raw: DataFrame) -> DataFrame:
     return value_counts(tidy_text(raw), raw.columns, "copies")
 

@@ -1,5 +1,7 @@
 """Cleaning jobs over a folder of input tables. Without a lake, they write to a scratch one."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.cleaning import audit, customers, datasets, defaulters, loans, repayments
@@ -10,33 +12,41 @@ from creditloom.sources.tables import entity_tables, read_table
 
 
 def _clean_entity(
-    spark: SparkSession, data_dir: str, lake: Lake | None, entity: str
+    spark: SparkSession, data_dir: str, lake: Lake | None, load_time: datetime | None, entity: str
 ) -> datasets.Datasets:
-    raw = entity_tables(spark, data_dir)
-    return datasets.clean_and_store(lake or Lake.scratch(spark), raw, datasets.made_from(entity))
+    raw, names = entity_tables(spark, data_dir), datasets.made_from(entity)
+    return datasets.clean_and_store(lake or Lake.scratch(spark), raw, names, load_time)
 
 
-def clean_customers(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def clean_customers(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_time: datetime | None = None
+) -> DataFrame:
     """Store the customers without copies or missing incomes, with lengths and states repaired."""
-    return _clean_entity(spark, data_dir, lake, "customers")["customers"]
+    return _clean_entity(spark, data_dir, lake, load_time, "customers")["customers"]
 
 
-def clean_loans(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def clean_loans(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_time: datetime | None = None
+) -> DataFrame:
     """Store the complete loans, with terms in years and purposes held to the known codes."""
-    return _clean_entity(spark, data_dir, lake, "loans")["loans"]
+    return _clean_entity(spark, data_dir, lake, load_time, "loans")["loans"]
 
 
-def clean_repayments(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def clean_repayments(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_time: datetime | None = None
+) -> DataFrame:
     """Store the complete repayments with something paid, totals repaired and zero dates cleared."""
-    return _clean_entity(spark, data_dir, lake, "repayments")["repayments"]
+    return _clean_entity(spark, data_dir, lake, load_time, "repayments")["repayments"]
 
 
-def clean_defaulters(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def clean_defaulters(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, load_time: datetime | None = None
+) -> DataFrame:
     """Store the credit histories as delinquencies, flagged members and record details.
 
     Returns the rows of all three, told apart by ``dataset``.
     """
-    return stack(_clean_entity(spark, data_dir, lake, "defaulters"), "dataset")
+    return stack(_clean_entity(spark, data_dir, lake, load_time, "defaulters"), "dataset")
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -57,6 +67,11 @@ def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.row_counts(entity_tables(spark, data_dir))
 
 
+def cleaning_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many of the rows that it keeps cleaning fills, replaces or clears a value."""
+    return audit.repair_counts(entity_tables(spark, data_dir))
+
+
 def loan_purpose_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned loans per purpose, most frequent first."""
     return audit.purpose_counts(loans.clean_loans(read_table(spark, data_dir, "raw_loans")))

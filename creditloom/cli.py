@@ -1,6 +1,5 @@
 """The command line. Each command is one step that a scheduler can start."""
 
-import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -30,23 +29,25 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list_jobs(_: Namespace) -> None:
-    """List the named jobs."""
+    """List the named jobs with their purposes and options."""
     for subject in jobs.SUBJECTS:
         print(subject)
         for name, job in jobs.jobs_of(subject).items():
-            print(f"  {name:<34}{inspect.getdoc(job).splitlines()[0]}")
+            options = "".join(f" [{option}]" for option in jobs.options_of(job))
+            print(f"  {name:<34}{jobs.purpose_of(job)}{options}")
 
 
 def _run_job(args: Namespace) -> None:
     """Run a named job over a folder of input tables."""
     job = jobs.all_jobs()[args.name]
-    accepted = inspect.signature(job).parameters
-    if args.every and "every" not in accepted:
-        raise SystemExit(f"{args.name} is no stream, so --every doesn't apply")
-    if args.root and "lake" not in accepted:
-        raise SystemExit(f"{args.name} stores nothing under --root; use --output")
-    given = {"lake": args.root and _lake(args), "every": args.every}
-    options = {name: value for name, value in given.items() if value}
+    try:
+        options = jobs.typed_options(job, dict(args.set))
+    except ValueError as error:
+        raise SystemExit(str(error)) from None
+    if args.root:
+        if not jobs.takes_lake(job):
+            raise SystemExit(f"{args.name} stores nothing under --root; use --output")
+        options["lake"] = _lake(args)
     _deliver(job(_session(args), args.data, **options), args)
 
 
@@ -85,6 +86,8 @@ def _apply_feed(args: Namespace) -> None:
     lake = _lake(args)
     table = RepaymentTable(lake) if args.feed == "repayment_updates" else CreditTable(lake)
     table.apply(read_table(lake.spark, args.data, args.feed))
+    if args.compact:
+        table.compact()
 
 
 def _refresh_snapshot(args: Namespace) -> None:
@@ -150,7 +153,7 @@ def _parser() -> ArgumentParser:
     job = command("job", _run_job, needs_root=False)
     job.add_argument("name", choices=jobs.all_jobs(), metavar="NAME", help="see the jobs command")
     job.add_argument("--data", required=True, help=data_help)
-    job.add_argument("--every", help="keep a stream running, at an interval like '1 minute'")
+    job.add_argument("--set", help="an option of the job, like year=2022", **assignments)
 
     run = command("run", _run_stages)
     source = run.add_mutually_exclusive_group(required=True)
@@ -169,6 +172,7 @@ def _parser() -> ArgumentParser:
     feed = command("apply-feed", _apply_feed)
     feed.add_argument("feed", choices=["repayment_updates", "credit_updates"])
     feed.add_argument("--data", required=True, help="folder with the batch as FEED.parquet")
+    feed.add_argument("--compact", action="store_true", help="then write the table whole")
 
     snapshot = command("refresh-snapshot", _refresh_snapshot)
     snapshot.add_argument("day", type=date.fromisoformat)

@@ -1,20 +1,31 @@
 """The stored extract, into which later deliveries are merged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.concurrency import run_together
-from creditloom.intake.deliveries import load_deliveries
+from creditloom.intake.deliveries import load_deliveries, parse_records
 from creditloom.operators.groups import latest_per_key
+from creditloom.operators.skew import salted_join
 from creditloom.schemas import LOAN_EXTRACT, TEXT, schema_of
 from creditloom.sources.files import write_parquet
 from creditloom.sources.incremental import KeyedTable
 from creditloom.sources.lake import Lake
+from creditloom.sources.scratch import staged
 
 _SCHEMA = StructType([*LOAN_EXTRACT, *schema_of(merge_action=TEXT, source_file=TEXT)])
 
 
+def _is_usable() -> Column:
+    return F.isnull("problem") & F.isnotnull("id")
+
+
+def _winners(records: DataFrame) -> DataFrame:
+    """The last sound record that was delivered for each id."""
+    return latest_per_key(records.where(_is_usable()), ["id"], ["file_name", "line_no"])
+
+
 class StoredExtract:
     """The extract's rows, each with how it got there: ``merge_action`` and ``source_file``."""
 
@@ -38,15 +49,13 @@ class StoredExtract:
         doesn't undo what a later one has already stated.
         """
         records = load_deliveries(self._lake, lines).drop("line")
-        usable = F.isnull("problem") & F.isnotnull("id")
         run_together(
             self._lake.spark,
-            lambda: write_parquet(records.where(~usable), self._lake.bad("unmerged_records")),
-            lambda: self._table.upsert(self._changes(records.where(usable))),
+            lambda: write_parquet(records.where(~_is_usable()), self._lake.bad("unmerged_records")),
+            lambda: self._table.upsert(self._changes(_winners(records))),
         )
 
-    def _changes(self, records: DataFrame) -> DataFrame:
-        winners = latest_per_key(records, ["id"], ["file_name", "line_no"])
+    def _changes(self, winners: DataFrame) -> DataFrame:
         stored = self.read().groupBy("id").agg(
             F.max(F.coalesce("source_file", F.lit(""))).alias("stored_from")
         )
@@ -57,3 +66,25 @@ class StoredExtract:
             .withColumn("merge_action", F.when(is_new, "inserted").otherwise("replaced"))
             .withColumnRenamed("file_name", "source_file")
         )
+
+
+def restated_columns(extract: DataFrame, lines: DataFrame) -> DataFrame:
+    """What merging the lines would do to the stored rows that they restate, column by column.
+
+    Of the ``restated_rows``, a value is ``changed`` to another, ``filled`` where it was null, or
+    ``cleared`` to null. Payments are expected to change; amounts, terms and profiles are not.
+    """
+    names = [name for name in LOAN_EXTRACT.names if name != "id"]
+    # Once stored, the winners have a known size, and if they are few the extract is not shuffled.
+    winners = staged(_winners(parse_records(lines).drop("line")))
+    pairs = salted_join(
+        extract, winners.select("id", F.struct(*names).alias("new")), ["id"], spread_by=names
+    )
+    effects = (
+        f"""struct('{name}' AS column_name, count(*) AS restated_rows,
+            count_if({name} <> new.{name}) AS changed,
+            count_if({name} IS NULL AND new.{name} IS NOT NULL) AS filled,
+            count_if({name} IS NOT NULL AND new.{name} IS NULL) AS cleared)"""
+        for name in names
+    )
+    return pairs.selectExpr(f"array({', '.join(effects)}) AS effects").select(F.inline("effects"))

@@ -2,21 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.intake import deliveries, split
-from creditloom.intake.merge import StoredExtract
+from creditloom.intake import deliveries, merge, split
 from creditloom.operators.columns import stack
 from creditloom.schemas import ENTITIES
 from creditloom.sources.lake import Lake
 from creditloom.sources.tables import read_table
 
 
-def split_loan_extract(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def split_loan_extract(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, single_file: bool = False
+) -> DataFrame:
     """Key the extract's borrowers and split it into four CSV folders in the raw zone.
 
     Returns the rows of all four as the files hold them, told apart by ``entity``.
     """
     lake = lake or Lake.scratch(spark)
-    split.store_entities(lake, read_table(spark, data_dir, "loan_extract"))
+    split.store_entities(lake, read_table(spark, data_dir, "loan_extract"), single_file=single_file)
     rows = stack({name: split.read_entity(lake, name) for name in ENTITIES}, "entity")
     return rows.select(*dict.fromkeys(["entity", "member_id", "loan_id", *rows.columns]))
 
@@ -44,9 +45,15 @@ def reconcile_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reconcile(read_table(spark, data_dir, "extract_lines"))
 
 
+def restated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the merge: how often the deliveries would change, fill or clear each column."""
+    extract = read_table(spark, data_dir, "loan_extract")
+    return merge.restated_columns(extract, read_table(spark, data_dir, "extract_lines"))
+
+
 def merge_extract_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the extract and merge the delivered files into it: restated loans and new ones."""
-    stored = StoredExtract(lake or Lake.scratch(spark))
+    stored = merge.StoredExtract(lake or Lake.scratch(spark))
     stored.load(read_table(spark, data_dir, "loan_extract"))
     stored.merge(read_table(spark, data_dir, "extract_lines"))
     return stored.read()

@@ -1,8 +1,10 @@
 """The named jobs: the public functions of each subject package's ``queries`` module."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from importlib import import_module
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +24,9 @@ SUBJECTS = (
 Job = Callable[..., DataFrame]
 """A function of a session and a folder of input tables. Any further parameters have defaults."""
 
+_NOT_OPTIONS = ("spark", "data_dir", "lake")
+_TRUTH_VALUES = {"true": True, "false": False}
+
 
 def jobs_of(subject: str) -> dict[str, Job]:
     """The jobs of one subject package by name."""
@@ -36,3 +41,39 @@ def jobs_of(subject: str) -> dict[str, Job]:
 def all_jobs() -> dict[str, Job]:
     """All jobs by name."""
     return {name: job for subject in SUBJECTS for name, job in jobs_of(subject).items()}
+
+
+def purpose_of(job: Job) -> str:
+    """What the job does, in one line."""
+    return inspect.getdoc(job).splitlines()[0]
+
+
+def takes_lake(job: Job) -> bool:
+    """Whether the job stores anything, and so can be given a lake."""
+    return "lake" in inspect.signature(job).parameters
+
+
+def options_of(job: Job) -> dict[str, type]:
+    """The types of the job's own parameters, by name."""
+    parameters = inspect.signature(job).parameters.items()
+    return {name: each.annotation for name, each in parameters if name not in _NOT_OPTIONS}
+
+
+def typed_options(job: Job, texts: Mapping[str, str]) -> dict[str, object]:
+    """Options that were given as text, in the types that the job declares."""
+    known = options_of(job)
+    if unknown := sorted(set(texts) - set(known)):
+        choice = ", ".join(known) or "none"
+        raise ValueError(f"{job.__name__} has no option {unknown[0]}; its options are: {choice}")
+    return {name: _typed(text, known[name]) for name, text in texts.items()}
+
+
+def _typed(text: str, declared: type) -> object:
+    kind = (get_args(declared) or [declared])[0]
+    if get_origin(declared) is Sequence:
+        return [_typed(part, kind) for part in text.split(",")]
+    if kind is bool:
+        if text not in _TRUTH_VALUES:
+            raise ValueError(f"Expected true or false, not {text!r}")
+        return _TRUTH_VALUES[text]
+    return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)

@@ -36,6 +36,13 @@ def learn_charge_off_risk(
     return risk.with_charge_off_chance(newer, model).select("id", "charged_off", "probability")
 
 
+def charge_off_calibration(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, since: int = FIRST_HELD_OUT_YEAR
+) -> DataFrame:
+    """Whether newer loans are charged off as often as the learned model predicts, band by band."""
+    return risk.calibration(learn_charge_off_risk(spark, data_dir, lake, since))
+
+
 def learn_loss_share(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, since: int = FIRST_HELD_OUT_YEAR
 ) -> DataFrame:

@@ -68,6 +68,19 @@ def with_charge_off_chance(loans: DataFrame, model: LogisticRegressionModel) ->
     return predicted.select(*loans.columns, vector_to_array("probability")[1].alias("probability"))
 
 
+def calibration(predicted: DataFrame, bands: int = 20) -> DataFrame:
+    """Per band of ``probability``: its loans, their mean predicted chance, and the observed rate.
+
+    Ranking loans well is not enough for pricing or provisions; the two must also agree.
+    """
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)) / bands
+    return predicted.groupBy(band.alias("from_probability")).agg(
+        F.count("*").alias("loans"),
+        F.avg("probability").alias("predicted_rate"),
+        F.avg("charged_off").alias("observed_rate"),
+    )
+
+
 def fit_loss_model(charged_off: DataFrame) -> LinearRegressionModel:
     """A ridge regression of ``loss_share`` on what was known at issue."""
     examples = checkpointed(_examples(charged_off, "loss_share"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.columns import one_row_each
-from creditloom.operators.skew import salted_join
+from creditloom.operators.skew import HotKeys, find_hot_keys, with_group_totals
 from creditloom.sources.scratch import checkpointed
 
 
@@ -21,7 +21,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     descending = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     links = checkpointed(descending.where(F.col("node") != F.col("other")).distinct())
     while not _is_forest_of_stars(links):
-        links = checkpointed(_small_star(checkpointed(_large_star(links))))
+        # A large-star step gives no node more lesser neighbours, so one sample serves both steps.
+        hot = find_hot_keys(_both_ways(links), ["node"])
+        links = checkpointed(_small_star(_large_star(links, hot), hot))
     return links.withColumnRenamed("other", "root")
 
 
@@ -31,21 +33,20 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(one_row_each(forth, back))
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    least = links.groupBy("node").agg(F.min("other").alias("least"))
-    return salted_join(links, least, ["node"], spread_by=["other"])
+def _with_least_neighbour(links: DataFrame, hot: HotKeys) -> DataFrame:
+    return with_group_totals(links, ["node"], hot, least=F.min("other"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Attach each node's greater neighbours to the least of the node and its neighbours."""
-    greater = _with_least_neighbour(_both_ways(links)).where(F.col("other") > F.col("node"))
+    greater = _with_least_neighbour(_both_ways(links), hot).where(F.col("other") > F.col("node"))
     return greater.select(F.col("other").alias("node"), F.least("node", "least").alias("other"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    attached = _with_least_neighbour(links)
+    attached = _with_least_neighbour(links, hot)
     return attached.select(moved.alias("node"), F.col("least").alias("other")).distinct()
 
 

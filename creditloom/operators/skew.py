@@ -1,4 +1,4 @@
-"""Joins and row expansion that spread a hot key over many tasks.
+"""Joins, group totals and row expansion that spread a hot key over many tasks.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Lookups
 against an aggregate, the usual kind here, don't qualify, so they are salted explicitly.
@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HotKeys = Mapping[int, int]
@@ -178,6 +178,26 @@ def divide_by_list(
     return joined(ordinary.repartition(partitions, key), "left_anti"), joined(ordinary, "left_semi")
 
 
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], hot: HotKeys, **aggregates: Column
+) -> DataFrame:
+    """Add aggregates over all rows with the same key, as a window partitioned by it would.
+
+    Only ordinary keys go through that window. Rows of hot keys stay where they are and look up
+    their totals, at the price of reading ``rows`` more than once.
+    """
+    group, in_crowd = Window.partitionBy(*keys), is_hot(hot, keys)
+    ordinary = rows.where(~in_crowd).withColumns(
+        {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+    )
+    if not hot:
+        return ordinary
+    crowded = rows.where(in_crowd).withColumn("_group", F.struct(*keys))
+    # There is one row of totals for each hot key.
+    totals = crowded.groupBy("_group").agg(*(each.alias(name) for name, each in aggregates.items()))
+    return ordinary.unionByName(crowded.join(F.broadcast(totals), "_group").drop("_group"))
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its ``times`` column says, without that column.
 

@@ -1,5 +1,7 @@
 """Reports on the loans of the wide extract."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from creditloom.functions.dates import month_of_text, months_from
 from creditloom.functions.keys import member_key
 from creditloom.functions.numbers import at_least, money_total, ratio
 from creditloom.functions.statuses import CHARGED_OFF, charge_off_outcome, status_mentions
+from creditloom.functions.text import tidy
 from creditloom.schemas import MONEY_TOTAL
 
 
@@ -72,6 +75,40 @@ def vintage_loss_curves(extract: DataFrame) -> DataFrame:
     ).where(F.isnotnull("months_on_book"))
 
 
+def charge_off_incidence(extract: DataFrame, as_of: date) -> DataFrame:
+    """Per lender grade and loan age in months, the chance of a charge-off up to that age.
+
+    This is the Aalen-Johansen estimate. Running loans count for the months they have lasted so far,
+    where a plain rate would take them for safe, and loans that are paid off can't fail any more. An
+    ended loan's age is that at its last payment.
+    """
+    outcome, issued = charge_off_outcome(), F.col("issue_month")
+    ended = F.when(outcome.isNull(), F.lit(as_of)).otherwise(month_of_text(F.col("last_pymnt_d")))
+    age = F.greatest(months_from(issued, ended), F.lit(0))
+    ages = (
+        extract.withColumn("issue_month", month_of_text(F.col("issue_d")))
+        .where(issued.isNotNull())
+        .groupBy(tidy("grade").alias("grade"), age.alias("months_on_book"))
+        .agg(
+            F.count("*").alias("loans"),
+            F.count_if(outcome == 1).alias("charged_off"),
+            F.count_if(outcome == 0).alias("paid_off"),
+        )
+    )
+    # The windows run over one row per month, however many loans a grade has.
+    by_age = Window.partitionBy("grade").orderBy("months_on_book")
+    at_risk = F.sum("loans").over(Window.partitionBy("grade").orderBy(F.desc("months_on_book")))
+    staying = 1 - (F.col("charged_off") + F.col("paid_off")) / F.col("at_risk")
+    lasted = F.product(staying).over(by_age.rowsBetween(Window.unboundedPreceding, -1))
+    failing_now = F.coalesce(lasted, F.lit(1.0)) * F.col("charged_off") / F.col("at_risk")
+    return (
+        ages.withColumn("at_risk", at_risk)
+        .withColumn("failing_now", failing_now)
+        .withColumn("incidence", F.sum("failing_now").over(by_age))
+        .select("grade", "months_on_book", "at_risk", "charged_off", "paid_off", "incidence")
+    )
+
+
 def top_exposures(extract: DataFrame, per_state: int = 10) -> DataFrame:
     """In each state, the borrowers with the most principal outstanding on loans that still run."""
     owed = F.col("funded_amnt") - F.col("total_rec_prncp")

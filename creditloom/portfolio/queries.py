@@ -42,6 +42,13 @@ def vintage_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_reports.vintage_loss_curves(_extract(spark, data_dir))
 
 
+def charge_off_incidence_by_grade(
+    spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Each grade's chance of a charge-off by loan age, allowing for loans that still run."""
+    return extract_reports.charge_off_incidence(_extract(spark, data_dir), as_of)
+
+
 def top_exposures_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten borrowers with the most principal outstanding in each state."""
     return extract_reports.top_exposures(_extract(spark, data_dir))

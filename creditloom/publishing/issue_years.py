@@ -38,6 +38,9 @@ def rebuild_year(
 
     Spark swaps the folder in when the write commits, so a failed rebuild keeps the year as it was.
     """
+    if year != UNREADABLE_YEAR:
+        # Unlike the exact test below, this one lets Parquet pass over the other years' row groups.
+        raw_loans = raw_loans.where(F.col("issue_d").contains(f"-{year}"))
     load_time, in_year = as_utc(load_time), F.col("issue_year") == year
     rows, folder = _load(raw_loans, load_no, load_time).where(in_year), lake.cleaned(_DATASET)
     writer = rows.write.option("partitionOverwriteMode", "dynamic")

@@ -12,7 +12,7 @@ from creditloom.functions.text import folded
 from creditloom.operators.columns import one_row_each
 from creditloom.operators.components import component_roots
 from creditloom.operators.groups import value_counts
-from creditloom.operators.skew import salted_join
+from creditloom.operators.skew import find_hot_keys, salted_join, with_group_totals
 from creditloom.sources.scratch import staged
 
 # Each link needs agreement on the zip code, on one more text and on one amount.
@@ -60,9 +60,6 @@ def _links(rows: DataFrame) -> DataFrame:
         )
     )
     traits = rows.select("member_id", "zip_code", each_trait).dropna().where(F.col("amount") > 0)
-    shared = (
-        traits.groupBy(*_TRAIT)
-        .agg(F.min("member_id").alias("least"), F.max("member_id").alias("greatest"))
-        .where(F.col("least") != F.col("greatest"))
-    )
-    return salted_join(traits, shared, _TRAIT, spread_by=["member_id"]).select("member_id", "least")
+    hot = find_hot_keys(traits, _TRAIT)
+    linked = with_group_totals(traits, _TRAIT, hot, least=F.min("member_id"))
+    return linked.select("member_id", "least")

@@ -89,6 +89,12 @@ class Book:
         members = exclude_members(sound_members(cleaned), excluded, hot=NO_HOT_KEYS)
         return cls(cleaned["loans"], cleaned["repayments"], excluded, members, skew)
 
+    def excluding(self, listed: DataFrame) -> Book:
+        """The book with the members of a further list excluded. Null entries are ignored."""
+        excluded = self.excluded.select("member_id").union(listed.select("member_id"))
+        members = exclude_members(self.members, listed, hot=NO_HOT_KEYS)
+        return replace(self, excluded=excluded, members=members)
+
     def repaid_loans(self, *more_columns: str) -> DataFrame:
         """Each pair of a loan and a repayment with its id: both keys, and the payment facts."""
         wanted = {"loan_id", "member_id", *_PAYMENT_FACTS, *more_columns}

@@ -69,6 +69,12 @@ def score_including_clean_borrowers(spark: SparkSession, data_dir: str) -> DataF
     return variants.scores_with_clean_borrowers(_book(spark, data_dir), card)
 
 
+def score_unlisted_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book's scores, also leaving out everyone on a hand-kept exclusion list."""
+    unlisted = _book(spark, data_dir).excluding(read_table(spark, data_dir, "exclusion_lists"))
+    return book.loan_scores(unlisted, Scorecard.from_session(spark))
+
+
 def score_with_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book's scores under every row of the ``scorecards`` table."""
     scorecards = read_table(spark, data_dir, "scorecards")

@@ -1,5 +1,6 @@
 """Conventions of the two feeds."""
 
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from creditloom.functions.text import folded
 # A loan's updates follow each other in this order, whenever they arrive.
 UPDATE_ORDER = ("updated_at", "update_id")
 REPORT_ORDER = ("reported_at", "report_id")
+# A report that arrives more than this long after its own time counts as late.
+LATE_AFTER = timedelta(days=7)
 
 
 def reported_status() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.statuses import CHARGED_OFF, FULLY_PAID
 from creditloom.operators.columns import one_row_each
 from creditloom.operators.groups import value_counts
-from creditloom.operators.skew import HotKeys, find_hot_keys, salted_join
+from creditloom.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_totals
 from creditloom.sources.scratch import checkpointed
 
 _HORIZON_MONTHS = 12
@@ -76,9 +76,9 @@ def _solve_by_steps(pairs: DataFrame) -> DataFrame:
 
 def _chance_within(pairs: DataFrame, max_moves: int | None) -> DataFrame:
     """Per status, the ``chance`` of a charge-off within so many moves, or within any number."""
-    leaving = pairs.groupBy("from_status").agg(F.sum("loans").alias("leaving"))
+    hot_origins = find_hot_keys(pairs, ["from_status"])
     steps = checkpointed(
-        salted_join(pairs, leaving, ["from_status"], spread_by=["to_status"]).select(
+        with_group_totals(pairs, ["from_status"], hot_origins, leaving=F.sum("loans")).select(
             "from_status",
             F.col("to_status").alias("status"),
             (F.col("loans") / F.col("leaving")).alias("share"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.servicing import credit, history, outlook
+from creditloom.servicing import checks, credit, history, outlook
 from creditloom.servicing.feed import arrival_batches
 from creditloom.servicing.repayments import RepaymentTable
 from creditloom.sources.catalog import replace_table
@@ -67,3 +67,13 @@ def monthly_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifetime_charge_off_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a loan in each status is charged off, within a year and ever."""
     return outlook.charge_off_chances(history.status_moves(_updates(spark, data_dir)))
+
+
+def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reports each feed brought in each month, and how many came late or twice."""
+    return checks.delivery_audit({name: read_table(spark, data_dir, name) for name in checks.FEEDS})
+
+
+def falling_repayment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The servicing updates in which a loan's total received falls, for the sender to explain."""
+    return checks.falling_totals(_updates(spark, data_dir))

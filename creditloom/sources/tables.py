@@ -11,6 +11,9 @@ from creditloom.schemas import INPUT_TABLES
 from creditloom.sources import markers
 from creditloom.sources.files import read_csv
 
+BATCH_SETTING = "spark.creditloom.streaming.filesPerBatch"
+_DEFAULT_FILES_PER_BATCH = "1000"
+
 Entities = Callable[[str], DataFrame]
 """A source of the uncleaned 'customers', 'loans', 'repayments' and 'defaulters', read on demand."""
 
@@ -31,10 +34,9 @@ def entity_tables(spark: SparkSession, data_dir: str) -> Entities:
     return cache(lambda entity: read_table(spark, data_dir, f"raw_{entity}"))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its Parquet files, under its declared schema."""
+    files_per_batch = spark.conf.get(BATCH_SETTING, _DEFAULT_FILES_PER_BATCH)
     reader = spark.readStream.schema(INPUT_TABLES[name])
     # The file source takes a folder or a pattern. Braces make a pattern that fits a lone file too.
     pattern = f"{data_dir}/{{{name}}}.parquet"

@@ -12,7 +12,7 @@ from creditloom.operators.skew import find_hot_keys, two_way_salted_join
 from creditloom.schemas import DATE, INT, LONG, MONEY_TOTAL, PAYMENT_COLUMNS, TEXT, TIME, schema_of
 from creditloom.scoring.scorecard import STANDARD, Scorecard
 from creditloom.scoring.scores import payment_points
-from creditloom.servicing.feed import reported_status
+from creditloom.servicing.feed import LATE_AFTER, reported_status
 from creditloom.servicing.repayments import deciding_updates
 from creditloom.sources.incremental import BatchLog, KeyedTable
 from creditloom.sources.lake import Lake
@@ -66,7 +66,7 @@ def latest_loan_states(lake: Lake, updates: DataFrame) -> LiveTable:
 
 
 def daily_status_counts(
-    lake: Lake, updates: DataFrame, late_after: timedelta = timedelta(days=7)
+    lake: Lake, updates: DataFrame, late_after: timedelta = LATE_AFTER
 ) -> LiveTable:
     """Per UTC day and status, the updates that came in time with their payments, and the late ones.
 

@@ -15,7 +15,7 @@ from creditloom.learning.features import risk_features
 from creditloom.schemas import PAYMENT_COLUMNS
 from creditloom.sources.tables import read_table
 from tests.building import table, write_tables
-from tests.comparing import defined_result, rows_of
+from tests.comparing import assert_same_rows, defined_result, rows_of
 
 PREDICTIONS = {
     queries.learn_charge_off_risk: "probability BETWEEN 0 AND 1",
@@ -48,6 +48,16 @@ def test_charge_off_risk_ranks_newer_loans_well(spark, lake, sample_dir, dated_l
     assert chances[0] == chances[1] < chances[2]
 
 
+def test_calibration_sets_predicted_against_observed_rates(spark, sample_dir):
+    loans = [(0.0, 0), (0.04, 1), (0.05, 0), (0.96, 1), (1.0, 1)]
+    bands = risk.calibration(spark.createDataFrame(loans, "probability double, charged_off int"))
+    assert_same_rows(bands, [(0.0, 2, 0.02, 0.5), (0.05, 1, 0.05, 0.0), (0.95, 2, 0.98, 1.0)])
+
+    held_out = queries.charge_off_calibration(spark, sample_dir).where("loans >= 50")
+    safest, *_, riskiest = sorted(held_out.collect())
+    assert safest.observed_rate < riskiest.observed_rate
+
+
 def test_loss_shares_beat_the_training_mean(spark, sample_dir, dated_loans):
     older = dated_loans[0].astype({"funded_amnt": float, "total_rec_prncp": float})
     lost = older[older.status.str.contains("charged off") & (older.funded_amnt > 0)]

@@ -68,6 +68,30 @@ def test_two_way_join_handles_keys_hot_on_either_side_or_both(spark):
     assert_same_rows(skew.two_way_salted_join(left, right, ["key"], *hot), left.join(right, "key"))
 
 
+def test_hot_keys_are_named_by_value_and_found_in_other_rows(skewed, lookup):
+    values = skew.find_hot_values(skewed, "key")
+    assert set(values.values()) == {0, None}
+    hot = skew.find_hot_keys(skewed, ["key"])
+    assert set(values) == set(hot)
+    assert list(skew.hot_values_among(lookup, "key", hot).values()) == [0]
+
+
+@pytest.mark.parametrize("listed_keys", ["true", "key > 0", "false"])
+def test_a_list_divides_rows_evenly_whether_or_not_it_has_the_hot_key(skewed, lookup, listed_keys):
+    listed = lookup.where(listed_keys)
+    unlisted, on_list = skew.divide_by_list(skewed, listed, "key", partitions=8)
+    assert_same_rows(unlisted, skewed.join(listed, "key", "left_anti").select(*skewed.columns))
+    assert_same_rows(on_list, skewed.join(listed, "key", "left_semi").select(*skewed.columns))
+    assert largest_share(unlisted.union(on_list)) < 0.3
+
+
+def test_group_totals_equal_a_plain_window_but_spread_the_hot_key(skewed):
+    hot = skew.find_hot_keys(skewed, ["key"])
+    totalled = skew.with_group_totals(skewed, ["key"], hot, total=F.sum("id"))
+    assert_same_rows(totalled, skewed.select("*", F.sum("id").over(Window.partitionBy("key"))))
+    assert largest_share(totalled.where("total >= 0")) < 0.3
+
+
 def test_repeat_rows_spreads_a_large_count(spark):
     counts = [("none", 0), ("one", 1), ("many", 500_001)]
     repeated = skew.repeat_rows(spark.createDataFrame(counts, "name string, times long"), "times")

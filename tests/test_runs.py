@@ -1,12 +1,13 @@
 """Whole runs: stopping, resuming, running again, and the command line."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from creditloom import cli
+from creditloom import cli, jobs
 from creditloom.cleaning.datasets import read_cleaned
 from creditloom.intake.merge import StoredExtract
 from creditloom.plans.runs import ScoringRun
@@ -109,3 +110,32 @@ def test_the_commands_that_keep_a_lake_current(spark, lake, small_dir, tmp_path,
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["jobs"])
     assert "loan_scores                       Clean and publish" in capsys.readouterr().out
+
+
+def test_job_options_take_the_types_that_the_job_declares():
+    def typed(name, **texts):
+        return jobs.typed_options(jobs.all_jobs()[name], texts)
+
+    assert typed("split_loan_extract", single_file="false") == {"single_file": False}
+    assert typed("clean_loans", load_time=LOAD_TIME.isoformat()) == {"load_time": LOAD_TIME}
+    assert typed("stream_extract_scores", every="1 minute") == {"every": "1 minute"}
+    assert typed("refresh_loan_snapshot", days="2024-01-01,2024-01-02") == {
+        "days": [date(2024, 1, 1), date(2024, 1, 2)]
+    }
+    with pytest.raises(ValueError, match="true or false"):
+        typed("split_loan_extract", single_file="no")
+
+
+def test_an_option_reaches_its_job_and_an_unknown_one_stops_it(lake, small_dir, command):
+    reload = ["job", "reload_issue_year", "--data", small_dir, "--set"]
+    with pytest.raises(SystemExit, match="its options are: year"):
+        command(*reload, "yaer=2019")
+    command(*reload, "year=2019")
+    rebuilt = issue_years.read_years(lake).where("load_no = 2")
+    assert set(rows_of(rebuilt.select("issue_year"))) == {(2019,)}
+
+
+def test_the_readme_lists_every_job_with_its_purpose():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    for name, job in jobs.all_jobs().items():
+        assert f"| `{name}` | {jobs.purpose_of(job)} |" in readme

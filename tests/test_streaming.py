@@ -3,7 +3,7 @@
 import pytest
 
 from creditloom.jobs import jobs_of
-from creditloom.sources.tables import stream_table
+from creditloom.sources.tables import BATCH_SETTING, stream_table
 from creditloom.streaming import queries, spells
 from creditloom.streaming.redeliveries import DISORDER_SETTING
 from tests.building import add_file, day, dealt, local_path, read_tables, update, write_tables
@@ -68,6 +68,16 @@ def test_a_running_stream_unites_two_spells_when_the_gap_is_filled(spark, lake,
     assert_same_rows(live.read(), [("1", day(0), day(90), 3)])
 
 
+def test_a_flood_of_copies_counts_once_across_batches(spark, lake, tmp_path, configure):
+    configure({BATCH_SETTING: "1"})
+    for number in (1, 3, 5):
+        add_file(tmp_path, "repayment_updates", [update(number, 1), *[update(2, 1)] * 2000])
+    cleaned = queries.stream_clean_repayments(spark, str(tmp_path), lake)
+    assert_same_rows(cleaned.select("update_id"), [(1,), (2,), (3,), (5,)])
+    as_plain_parquet = spark.read.parquet(lake.cleaned("repayment_updates"))
+    assert_same_rows(as_plain_parquet.select("batch_no"), [(0,), (0,), (1,), (2,)])
+
+
 def test_with_bounded_disorder_old_ids_are_forgotten_yet_nothing_doubles(
     spark, lake, tmp_path, configure
 ):
