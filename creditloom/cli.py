@@ -1,5 +1,6 @@
 """The command line. Each command is one step that a scheduler can start."""
 
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -25,6 +26,8 @@ from creditloom.sources.tables import entity_tables, read_table
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     args.command(args)
 
 

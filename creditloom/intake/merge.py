@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.concurrency import run_together
+from creditloom.functions.numbers import count_total
 from creditloom.intake.deliveries import load_deliveries, parse_records
-from creditloom.operators.groups import latest_per_key
+from creditloom.operators.groups import latest_per_key, value_counts, with_every_group
 from creditloom.operators.skew import salted_join
 from creditloom.schemas import LOAN_EXTRACT, TEXT, schema_of
 from creditloom.sources.files import write_parquet
@@ -15,6 +16,7 @@ from creditloom.sources.lake import Lake
 from creditloom.sources.scratch import staged
 
 _SCHEMA = StructType([*LOAN_EXTRACT, *schema_of(merge_action=TEXT, source_file=TEXT)])
+_EFFECT_SIGNS = {"changed": "~", "filled": "+", "cleared": "-"}
 
 
 def _is_usable() -> Column:
@@ -77,14 +79,30 @@ def restated_columns(extract: DataFrame, lines: DataFrame) -> DataFrame:
     names = [name for name in LOAN_EXTRACT.names if name != "id"]
     # Once stored, the winners have a known size, and if they are few the extract is not shuffled.
     winners = staged(_winners(parse_records(lines).drop("line")))
-    pairs = salted_join(
-        extract, winners.select("id", F.struct(*names).alias("new")), ["id"], spread_by=names
+    restated = winners.select("id", F.struct(*names).alias("new"))
+    pairs = salted_join(extract, restated, ["id"], spread_by=["total_pymnt"])
+    # Few different patterns of effects occur, so counting them first shrinks the rows early.
+    pattern = F.concat(*map(_effect_on, names)).alias("pattern")
+    by_column = F.map_from_arrays(F.lit(names), F.split("pattern", ""))
+    effects = value_counts(pairs, [pattern]).select(
+        "total", F.explode(by_column).alias("column_name", "effect")
     )
-    effects = (
-        f"""struct('{name}' AS column_name, count(*) AS restated_rows,
-            count_if({name} <> new.{name}) AS changed,
-            count_if({name} IS NULL AND new.{name} IS NOT NULL) AS filled,
-            count_if({name} IS NOT NULL AND new.{name} IS NULL) AS cleared)"""
-        for name in names
+    counts = (
+        count_total(F.when(F.col("effect") == sign, F.col("total"))).alias(effect)
+        for effect, sign in _EFFECT_SIGNS.items()
+    )
+    return (
+        with_every_group(effects, "column_name", names)
+        .groupBy("column_name")
+        .agg(count_total("total").alias("restated_rows"), *counts)
+    )
+
+
+def _effect_on(name: str) -> Column:
+    old, new = F.col(name), F.col(f"new.{name}")
+    return (
+        F.when(old.eqNullSafe(new), "=")
+        .when(old.isNull(), _EFFECT_SIGNS["filled"])
+        .when(new.isNull(), _EFFECT_SIGNS["cleared"])
+        .otherwise(_EFFECT_SIGNS["changed"])
     )
-    return pairs.selectExpr(f"array({', '.join(effects)}) AS effects").select(F.inline("effects"))

@@ -163,19 +163,17 @@ def divide_by_list(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is not on a list of any size, and those whose key is.
 
-    The former come out hashed into ``partitions``, as a bucketed table needs them. Rows of hot keys
-    are not shuffled at all: they meet their own entries of the list where they lie.
+    The former come out hashed into ``partitions``, as a bucketed table needs them. Hot keys are
+    looked up in the list beforehand, so their rows need a filter only and are not shuffled at all.
     """
-    in_crowd = is_hot(find_hot_keys(rows, [key]), [key])
-    ordinary, crowded, entries = rows.where(~in_crowd), rows.where(in_crowd), listed.select(key)
-    # This leaves at most one entry for each hot key.
-    hot_entries = F.broadcast(entries.where(in_crowd).distinct())
-
-    def joined(others: DataFrame, how: str) -> DataFrame:
-        both = others.join(entries, key, how).union(crowded.join(hot_entries, key, how))
-        return both.select(*rows.columns)
-
-    return joined(ordinary.repartition(partitions, key), "left_anti"), joined(ordinary, "left_semi")
+    hot = find_hot_keys(rows, [key])
+    ordinary, crowded = rows.where(~is_hot(hot, [key])), rows.where(is_hot(hot, [key]))
+    is_listed = F.col(key).isin(*hot_values_among(listed, key, hot).values()).eqNullSafe(True)
+    unlisted = ordinary.repartition(partitions, key).join(listed, key, "left_anti")
+    return (
+        crowded.where(~is_listed).unionByName(unlisted),
+        crowded.where(is_listed).unionByName(ordinary.join(listed, key, "left_semi")),
+    )
 
 
 def with_group_totals(

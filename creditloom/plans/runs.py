@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -21,6 +23,8 @@ from creditloom.sources import markers
 from creditloom.sources.lake import Lake
 from creditloom.sources.tables import Entities
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ScoringRun:
@@ -98,5 +102,9 @@ class ScoringRun:
         )
 
     def _run(self, stage: Stage, journal: Journal) -> None:
+        _log.info("Run %d: starting %s", journal.run_no, stage.name)
+        started = time.monotonic()
         stage.run(self.lake, journal.load_time)
         journal.record_finished(stage.name)
+        seconds = time.monotonic() - started
+        _log.info("Run %d: finished %s in %.1f s", journal.run_no, stage.name, seconds)

@@ -91,9 +91,10 @@ def one_customer_each(customers: DataFrame) -> DataFrame:
     for name in values:
         if name != limit:
             preference += [F.isnull(name), name]
+    # Dropping null members last lets these rows share a shuffle with the mean that cleaning takes.
     return (
-        customers.where(F.isnotnull("member_id"))
-        .groupBy("member_id")
-        .agg(F.min(F.struct(*preference)).alias("best"), F.count("*").alias("source_rows"))
+        customers.groupBy("member_id")
+        .agg(F.min(F.struct(*preference)).alias("best"), F.count("member_id").alias("source_rows"))
+        .where(F.col("source_rows") > 0)
         .select("member_id", *(f"best.{name}" for name in values), "source_rows")
     )

@@ -62,6 +62,7 @@ def percentile_ranks(extract: DataFrame, card: Scorecard = STANDARD) -> DataFram
         (at_most / every).alias("percentile"),
         (F.call_function("div", 10 * (every - at_most), every) + 1).cast("int").alias("decile"),
     )
+    # There is one rank for each score that the rules can give, however many loans there are.
     return loans.join(F.broadcast(ranks), "loan_score").select("loan_id", *ranks.columns)
 
 

@@ -11,7 +11,6 @@ from creditloom.functions.dates import month_of_text, months_from
 from creditloom.functions.numbers import add_up
 from creditloom.functions.statuses import FULLY_PAID, status_mentions
 from creditloom.functions.text import matches
-from creditloom.operators.columns import with_columns_once
 from creditloom.schemas import SCORE
 from creditloom.scoring import rules, scores
 from creditloom.scoring.book import Book
@@ -44,10 +43,14 @@ def scores_with_further_factors(
     so the same cut-offs apply. Members who were never delinquent are scored too.
     """
     members = book.members.where("in_customers AND in_record_details")
-    facts = book.join_by_member(
-        book.repaid_loans("loan_status", "last_payment_date"), members
-    ).withColumns({"delinq_2yrs": F.zeroifnull("delinq_2yrs"), "credit_score": _credit_score()})
-    further = _further_points(as_of, card)
+    measures = {
+        "delinq_2yrs": F.zeroifnull("delinq_2yrs"),
+        "credit_score": _credit_score(),
+        "idle_months": _idle_months(as_of),
+    }
+    loans = book.repaid_loans("loan_status", "last_payment_date")
+    facts = book.join_by_member(loans, members).withColumns(measures)
+    further = _further_points(card)
     best = scores.best_points(card) | dict.fromkeys(further, card.excellent_pts)
 
     def component(names: tuple[str, ...], weight: Decimal) -> Column:
@@ -56,7 +59,7 @@ def scores_with_further_factors(
 
     components = map(component, _COMPONENTS.values(), scores.component_weights(card).values())
     return (
-        with_columns_once(facts, scores.all_points(card) | further)
+        facts.withColumns(scores.all_points(card) | further)
         .withColumns(dict(zip(_COMPONENTS, components)))
         .select("loan_id", "member_id", "credit_score", *further, *_COMPONENTS)
         .withColumn("loan_score", add_up(map(F.col, _COMPONENTS)).cast(SCORE))
@@ -72,12 +75,15 @@ def _credit_score() -> Column:
     return F.when(is_valid, F.round(_BEST_CREDIT_SCORE - steps_down * step).cast("int"))
 
 
-def _further_points(as_of: date, card: Scorecard) -> dict[str, Column]:
-    levels = rules.levels_from_best(card)
+def _idle_months(as_of: date) -> Column:
+    """The months since the last payment. A loan that is paid off needs no recent one."""
     idle = months_from(month_of_text(F.col("last_payment_date")), F.lit(as_of))
-    # A loan that is paid off needs no recent payment.
-    idle = F.when(status_mentions(FULLY_PAID), 0).otherwise(idle)
-    credit_score = F.col("credit_score")
+    return F.when(status_mentions(FULLY_PAID), 0).otherwise(idle)
+
+
+def _further_points(card: Scorecard) -> dict[str, Column]:
+    levels = rules.levels_from_best(card)
+    idle, credit_score = F.col("idle_months"), F.col("credit_score")
     return {
         "payment_date_pts": first_match(
             zip((idle <= months for months in _MONTHS_SINCE_PAYMENT), levels), card.unacceptable_pts

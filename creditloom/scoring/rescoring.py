@@ -6,15 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.cleaning.loans import clean_loans, tidy_loans
+from creditloom.cleaning.loans import clean_loans
 from creditloom.cleaning.repayments import clean_repayments
+from creditloom.concurrency import run_together
 from creditloom.functions.text import tidy
-from creditloom.operators.columns import as_utc, stack
+from creditloom.operators.columns import as_utc, stack, tidy_text
 from creditloom.operators.skew import salted_join
+from creditloom.quality.hot_keys import BookSkew
 from creditloom.scoring.book import MEMBER_FACTS, SCORES_SCHEMA, Book, loan_scores
 from creditloom.scoring.rules import final_grade
 from creditloom.scoring.scorecard import STANDARD, Scorecard
 from creditloom.servicing.repayments import deciding_updates, updated_loans, updated_repayments
+from creditloom.sources.files import write_parquet
 from creditloom.sources.incremental import KeyedTable
 from creditloom.sources.lake import Lake
 from creditloom.sources.scratch import checkpointed, staged
@@ -22,16 +25,17 @@ from creditloom.sources.tables import Entities
 
 
 class CurrentScores:
-    """The scores of a raw book, in a table that is replaced member by member."""
+    """The scores of a raw book, in a table that is replaced member by member.
+
+    The feed says nothing about members. Those who can be scored are therefore stored beside the
+    scores, with their raw loans, and rescoring reads neither customers nor credit histories.
+    """
 
     def __init__(self, lake: Lake, raw: Entities, card: Scorecard = STANDARD) -> None:
-        self._raw, self._card = raw, card
+        self._spark, self._raw, self._card = lake.spark, raw, card
         folder = lake.processed("current_scores")
         self._table = KeyedTable(lake.spark, folder, SCORES_SCHEMA, ["member_id"])
-        book = Book.from_raw(raw)
-        # The feed says nothing about members, so they are worked out once for all scorings.
-        members = book.members.where("in_delinquencies").select(*MEMBER_FACTS)
-        self._book = replace(book, members=staged(members))
+        self._members_folder, self._loans_folder = f"{folder}/members", f"{folder}/loans"
 
     def read(self) -> DataFrame:
         """The scores as they are stored now. Later changes don't alter the DataFrame."""
@@ -39,43 +43,50 @@ class CurrentScores:
 
     def score_all(self) -> None:
         """Store the scores of the book as it was before any update."""
-        self._table.overwrite(loan_scores(self._book, self._card))
+        book = Book.from_raw(self._raw)
+        scorable = book.members.where("in_customers AND in_delinquencies").select(*MEMBER_FACTS)
+        members = write_parquet(scorable, self._members_folder)
+        every_loan = tidy_text(self._raw("loans"), ["member_id"])
+        theirs = salted_join(every_loan, members, ["member_id"], "left_semi", spread_by=["loan_id"])
+        loans = clean_loans(write_parquet(theirs, self._loans_folder))
+        self._table.overwrite(loan_scores(replace(book, loans=loans, members=members), self._card))
 
     def rescore(self, updates: DataFrame, received_since: datetime | None = None) -> None:
         """Score again the members whose loans have updates. ``updates`` is the whole feed so far.
 
         With ``received_since``, only loans whose state has changed since then count.
         """
-        deciding = checkpointed(deciding_updates(updates))
+        members, loans = map(self._spark.read.parquet, (self._members_folder, self._loans_folder))
+        repayments = self._raw("repayments")
+        deciding, skew = run_together(
+            self._spark,
+            lambda: staged(deciding_updates(updates)),
+            lambda: BookSkew.of(loans, repayments),
+        )
         news = deciding
         if received_since is not None:
             news = deciding.where(F.col("received_at") >= as_utc(received_since))
-        affected = checkpointed(self._members_of(news))
-        skew = self._book.skew
-        their_loans = salted_join(
-            self._raw("loans").withColumn("member_id", tidy("member_id")),
-            affected,
-            ["member_id"],
-            "left_semi",
-            hot=skew.members_in_loans,
-            spread_by=["loan_id"],
-        )
-        loans = updated_loans(their_loans, deciding, skew.ids_in_loans)
-        repayments = updated_repayments(self._raw("repayments"), deciding, skew.ids_in_repayments)
-        book = replace(
-            self._book, loans=staged(clean_loans(loans)), repayments=clean_repayments(repayments)
+        their_loans = _loans_of_updated_members(loans, news, skew)
+        affected = checkpointed(updated_loans(their_loans, deciding, skew.ids_in_loans))
+        book = Book(
+            clean_loans(affected),
+            clean_repayments(updated_repayments(repayments, deciding, skew.ids_in_repayments)),
+            excluded=members.limit(0),
+            members=members,
+            skew=skew,
         )
         # An affected member may have no score any more, and must lose the stored ones all the same.
-        changes = stack({"score": loan_scores(book, self._card), "removal": affected}, "kind")
-        self._table.upsert(changes, is_removal=F.col("kind") == "removal")
+        changes = {"score": loan_scores(book, self._card), "removal": affected.select("member_id")}
+        self._table.upsert(stack(changes, "kind"), is_removal=F.col("kind") == "removal")
+
 
-    def _members_of(self, updates: DataFrame) -> DataFrame:
-        """The members of the updated loans. Ids are tidied, as they are when scoring joins them."""
-        ids = updates.select(tidy("loan_id").alias("loan_id"))
-        loans = tidy_loans(self._raw("loans")).select("loan_id", "member_id")
-        hot = self._book.skew.ids_in_loans
-        updated = salted_join(loans, ids, ["loan_id"], "left_semi", hot=hot)
-        return updated.select("member_id").distinct()
+def _loans_of_updated_members(loans: DataFrame, updates: DataFrame, skew: BookSkew) -> DataFrame:
+    """All loans of the members who have an updated one. Ids are tidied, as they are in scoring."""
+    ids = updates.select(tidy("loan_id").alias("loan_id"))
+    keys = loans.select(tidy("loan_id").alias("loan_id"), "member_id")
+    updated = salted_join(keys, ids, ["loan_id"], "left_semi", hot=skew.ids_in_loans)
+    members, hot = updated.select("member_id").distinct(), skew.members_in_loans
+    return salted_join(loans, members, ["member_id"], "left_semi", hot=hot, spread_by=["loan_id"])
 
 
 def score_changes(old: DataFrame, new: DataFrame, card: Scorecard = STANDARD) -> DataFrame:

@@ -17,6 +17,8 @@ _DEFAULTS = {
     # again. Isolation would have every stream and every executor session compile its own copies.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles a longer method, so such a stage is faster without generated code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

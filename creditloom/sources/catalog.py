@@ -7,6 +7,7 @@ session's catalog does, which with a metastore is beyond the session.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from creditloom.sources import markers
 from creditloom.sources.files import replacing, write_parquet
 from creditloom.sources.lake import Lake
 
+_log = logging.getLogger(__name__)
+
 # An empty file in a bucketed folder names its layout, so that any catalog can register it.
 _BUCKET_MARKER = "_BUCKETS"
 
@@ -76,6 +79,7 @@ def publish_table(lake: Lake, table: str, folder: str, schema: StructType) -> No
     """
     spark, name = lake.spark, qualified(lake, table)
     location, buckets = _string_literal(folder), _buckets_in(spark, folder)
+    _log.info("Publishing %s from %s", name, folder)
     _create_database(lake)
     if entry := describe(lake, table):
         if entry["type"] != "EXTERNAL":
@@ -106,6 +110,7 @@ def write_bucketed(lake: Lake, rows: DataFrame, folder: str, buckets: Buckets) -
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     markers.touch(spark, f"{folder}/{_BUCKET_MARKER}-{buckets.key}-{buckets.count}")
+    _log.info("Stored Parquet in %s, as %d buckets", folder, buckets.count)
     return stored
 
 

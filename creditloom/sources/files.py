@@ -1,11 +1,14 @@
 """CSV and Parquet folders. A write replaces the folder's earlier content."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_log = logging.getLogger(__name__)
+
 # Quotes inside a field are doubled and backslashes are ordinary, unlike in Spark's default dialect.
 _CSV_DIALECT = {"escape": '"'}
 # Only a field with nothing in it is null. Quoted empty text stays empty: keys tell them apart.
@@ -25,6 +28,7 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as Parquet and return them as stored."""
     replacing(rows).parquet(path, partitionBy=list(partition_by) or None)
+    _log.info("Stored Parquet in %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -48,6 +52,7 @@ def write_csv(
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=0 if single_file else _ROWS_PER_CSV_FILE,
     ).csv(path)
+    _log.info("Stored CSV in %s", path)
 
 
 def read_csv(
