@@ -22,6 +22,7 @@ NO_HOT_KEYS: HotKeys = MappingProxyType({})
 SAMPLE_SETTING = "spark.creditloom.skew.sampleFraction"
 _DEFAULT_SAMPLE = "0.01"
 _MIN_SAMPLED_ROWS = 20
+# Any further key holds under a thousandth of the rows, and is joined whole.
 _MAX_HOT_KEYS = 1000
 _PIECES_PER_PARTITION = 4
 _COPIES_PER_CHUNK = 10_000
@@ -58,6 +59,16 @@ def hot_values_among(rows: DataFrame, key: str, hot: HotKeys) -> HotValues:
     return dict(rows.where(is_hot(hot, [key])).select(F.xxhash64(key), key).distinct().collect())
 
 
+def hot_keys_after_join(rows: DataFrame, key: str, joined_on: str, hot: HotKeys) -> HotKeys:
+    """The values of ``key`` that turn hot in a join with a table whose ``joined_on`` is ``hot``."""
+    if not hot:
+        return NO_HOT_KEYS
+    multiplied = rows.where(F.isnotnull(joined_on) & is_hot(hot, [joined_on]))
+    pieces = F.max(F.expr(pieces_sql(hot, [joined_on]))).alias("pieces")
+    per_key = multiplied.groupBy(F.xxhash64(key)).agg(pieces)
+    return dict(per_key.orderBy(F.desc("pieces")).take(_MAX_HOT_KEYS))
+
+
 def is_hot(hot: HotKeys, keys: Sequence[str]) -> Column:
     """Whether the row's key is one of the hot ones."""
     return F.xxhash64(*keys).isin(*hot)
@@ -86,7 +97,8 @@ def lot_sql(spread_by: Sequence[str]) -> str:
     It follows from the row's input partition and its ``spread_by`` columns. That separates
     identical rows too, and unlike a random number it is the same when a task is retried.
     """
-    return f"xxhash64({', '.join(['spark_partition_id()', *spread_by])})"
+    scattered = f"hash({', '.join(spread_by)})" if spread_by else "0"
+    return f"bigint({scattered}) + spark_partition_id()"
 
 
 def own_piece_sql(hot: HotKeys, keys: Sequence[str], lot: str) -> str:

@@ -33,20 +33,22 @@ WITH sound_members AS (
     GROUP BY member_id
     HAVING greatest($row_counts) = 1
 ),
-cut_loans AS (SELECT *, $member_piece AS piece, $loan_piece AS grid_row FROM {loans}),
+cut_loans AS (SELECT *, $member_piece AS own_piece, $loan_piece AS grid_row FROM {loans}),
 cut_repayments AS (SELECT *, $repayment_piece AS grid_column FROM {repayments})
 SELECT loan_id, member_id, $values
-FROM ($loans_with_repayments)
+FROM (
+    SELECT *, (own_piece + coalesce(grid_column, 0)) % $member_pieces AS piece
+    FROM $loans_with_repayments
+)
 LEFT JOIN (SELECT *, $every_member_piece AS piece FROM sound_members) USING (member_id, piece)
 """)
 
-_WHOLE_JOIN = "SELECT * FROM cut_loans LEFT JOIN cut_repayments USING (loan_id)"
+_WHOLE_JOIN = "cut_loans LEFT JOIN cut_repayments USING (loan_id)"
 
 # A hot id's loans are cut into the rows of a grid and its repayments into the columns, so that each
 # pair meets in one cell. A loan stands alone only if no column has a repayment for it.
 _JOIN_IN_PIECES = Template("""
-SELECT *
-FROM (SELECT *, $every_column AS grid_column FROM cut_loans)
+(SELECT *, $every_column AS grid_column FROM cut_loans)
 LEFT JOIN (SELECT *, $every_row AS grid_row, true AS paid FROM cut_repayments)
     USING (loan_id, grid_row, grid_column)
 WHERE paid OR (grid_column = 0 AND array_contains(
@@ -82,12 +84,13 @@ def _definition(skew: BookSkew, loan_lot: str, repayment_lot: str) -> str:
         member_rows="\nUNION ALL ".join(map(_member_rows, MEMBER_DATASETS)),
         member_values=", ".join(f"max({column}) AS {column}" for column in _MEMBER_VALUES),
         row_counts=", ".join(f"count_if(dataset = '{name}')" for name in MEMBER_DATASETS),
-        member_piece=own_piece_sql(skew.members_in_loans, by_member, loan_lot),
+        member_piece=own_piece_sql(skew.members_in_pairs, by_member, loan_lot),
+        member_pieces=pieces_sql(skew.members_in_pairs, by_member),
         loan_piece=own_piece_sql(skew.ids_in_loans, by_loan, loan_lot),
         repayment_piece=own_piece_sql(skew.ids_in_repayments, by_loan, repayment_lot),
         values=", ".join(column for columns in _VALUES.values() for column in columns),
         loans_with_repayments=loans_with_repayments,
-        every_member_piece=every_piece_sql(skew.members_in_loans, by_member),
+        every_member_piece=every_piece_sql(skew.members_in_pairs, by_member),
     )
 
 
@@ -119,7 +122,8 @@ def refresh_snapshot(
     """
     cleaned = read_published_datasets(lake, ["loans", *MEMBER_DATASETS])
     skew = BookSkew.of(cleaned["loans"], raw_repayments)
-    known = updates.where(F.col("received_at") < datetime.combine(as_of, time(), timezone.utc))
+    day_start = datetime.combine(as_of, time(), timezone.utc)
+    known = updates.where(F.col("received_at") < day_start).drop("received_at", "loan_status")
     cleaned["repayments"] = clean_repayments(
         updated_repayments(raw_repayments, deciding_updates(known), skew.ids_in_repayments)
     )

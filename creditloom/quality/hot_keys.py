@@ -2,29 +2,55 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+from collections import Counter
+from collections.abc import Container
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from creditloom.concurrency import run_together
-from creditloom.functions.text import tidy
-from creditloom.operators.skew import HotKeys, find_hot_keys
+from creditloom.operators.columns import tidy_text
+from creditloom.operators.skew import HotKeys, find_hot_keys, hot_keys_after_join
 
 
 @dataclass(frozen=True)
 class BookSkew:
-    """The hot keys of the joins between loans, repayments and members."""
+    """The hot keys of the joins between loans, repayments and members.
+
+    Repayments name no member. Their hot members are those whose loans have hot ids there.
+    """
 
     members_in_loans: HotKeys
+    members_in_repayments: HotKeys
     ids_in_loans: HotKeys
     ids_in_repayments: HotKeys
 
     @classmethod
     def of(cls, loans: DataFrame, repayments: DataFrame) -> BookSkew:
         """Sample the key columns. Raw rows serve as well as cleaned ones, and cost less to read."""
-        keyed = ((loans, "member_id"), (loans, "loan_id"), (repayments, "loan_id"))
-        samples = (
-            partial(find_hot_keys, rows.select(tidy(key).alias(key)), [key]) for rows, key in keyed
+        owners = tidy_text(loans.select("loan_id", "member_id"))
+        members, loan_ids, repaid_ids = run_together(
+            loans.sparkSession,
+            lambda: find_hot_keys(owners, ["member_id"]),
+            lambda: find_hot_keys(owners, ["loan_id"]),
+            lambda: find_hot_keys(tidy_text(repayments.select("loan_id")), ["loan_id"]),
+        )
+        repaying_members = hot_keys_after_join(owners, "member_id", "loan_id", repaid_ids)
+        return cls(members, repaying_members, loan_ids, repaid_ids)
+
+    @property
+    def members_in_pairs(self) -> HotKeys:
+        """The hot members once loans and repayments are joined."""
+        return Counter(self.members_in_loans) | Counter(self.members_in_repayments)
+
+    def without_members(self, hashes: Container[int]) -> BookSkew:
+        """The skew that remains when the rows of some members are dropped."""
+
+        def remaining(hot: HotKeys) -> HotKeys:
+            return {key: pieces for key, pieces in hot.items() if key not in hashes}
+
+        return replace(
+            self,
+            members_in_loans=remaining(self.members_in_loans),
+            members_in_repayments=remaining(self.members_in_repayments),
         )
-        return cls(*run_together(loans.sparkSession, *samples))

@@ -84,7 +84,7 @@ class Book:
     def from_cleaned(cls, cleaned: Datasets, excluded: DataFrame) -> Book:
         """The book under a given exclusion list. A member that repeats is never scored."""
         skew = BookSkew.of(cleaned["loans"], cleaned["repayments"])
-        listed = hot_values_among(excluded, "member_id", skew.members_in_loans)
+        listed = hot_values_among(excluded, "member_id", skew.members_in_pairs)
         cleaned, skew = _without(listed, cleaned, skew)
         members = exclude_members(sound_members(cleaned), excluded, hot=NO_HOT_KEYS)
         return cls(cleaned["loans"], cleaned["repayments"], excluded, members, skew)
@@ -106,10 +106,10 @@ class Book:
             loans, repayments, ["loan_id"], self.skew.ids_in_loans, self.skew.ids_in_repayments
         )
 
-    def join_by_member(self, loans: DataFrame, per_member: DataFrame) -> DataFrame:
-        """Inner-join rows that come from the loans, in which a member may be hot."""
-        hot = self.skew.members_in_loans
-        return salted_join(loans, per_member, ["member_id"], hot=hot, spread_by=["loan_id"])
+    def join_by_member(self, repaid: DataFrame, per_member: DataFrame) -> DataFrame:
+        """Inner-join ``repaid_loans``, in which a member may be hot, with one row per member."""
+        hot = self.skew.members_in_pairs
+        return salted_join(repaid, per_member, ["member_id"], hot=hot, spread_by=["loan_id"])
 
 
 def _without(members: HotValues, cleaned: Datasets, skew: BookSkew) -> tuple[Datasets, BookSkew]:
@@ -117,15 +117,14 @@ def _without(members: HotValues, cleaned: Datasets, skew: BookSkew) -> tuple[Dat
     members = {key: member for key, member in members.items() if member is not None}
     stays = F.isnull("member_id") | ~F.col("member_id").isin(*members.values())
     thinned = {name: cleaned[name].where(stays) for name in ("loans", *MEMBER_DATASETS)}
-    still_hot = {key: pieces for key, pieces in skew.members_in_loans.items() if key not in members}
-    return {**cleaned, **thinned}, replace(skew, members_in_loans=still_hot)
+    return {**cleaned, **thinned}, skew.without_members(members)
 
 
 def payment_history_points(book: Book, card: Scorecard = STANDARD) -> DataFrame:
     """The two payment points of every repaid loan whose member is not excluded."""
     points = scores.payment_points(card)
     rated = book.repaid_loans().withColumns(points).select("loan_id", "member_id", *points)
-    return exclude_members(rated, book.excluded, hot=book.skew.members_in_loans).drop("loan_id")
+    return exclude_members(rated, book.excluded, hot=book.skew.members_in_pairs).drop("loan_id")
 
 
 def default_history_points(book: Book, card: Scorecard = STANDARD) -> DataFrame:
@@ -154,7 +153,8 @@ def scoring_facts(book: Book, *, clean_borrowers: bool = False) -> DataFrame:
     repaid = book.repaid_loans().withColumnRenamed("funded_amount", "amount_to_repay")
     histories = book.join_by_member(repaid, members).drop("loan_id")
     loans = book.loans.select("loan_id", "member_id", "loan_status", "funded_amount")
-    return book.join_by_member(loans, histories).drop("loan_id")
+    hot = book.skew.members_in_loans, book.skew.members_in_repayments
+    return two_way_salted_join(loans, histories, ["member_id"], *hot).drop("loan_id")
 
 
 def score_facts(

@@ -25,7 +25,8 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
 
 def updated_repayments(raw: DataFrame, deciding: DataFrame, hot: HotKeys) -> DataFrame:
     """The raw repayments, with all rows of an updated loan replaced by its update, or deleted."""
-    untouched = salted_join(raw, deciding.select("loan_id"), ["loan_id"], "left_anti", hot=hot)
+    ids = deciding.select("loan_id")
+    untouched = salted_join(raw, ids, ["loan_id"], "left_anti", hot=hot, spread_by=["total_pymnt"])
     return untouched.unionByName(deciding.where(~F.col("is_deleted")).select(*RAW_REPAYMENTS.names))
 
 
@@ -35,7 +36,7 @@ def updated_loans(raw: DataFrame, deciding: DataFrame, hot: HotKeys) -> DataFram
         "loan_id", F.col("loan_status").alias("new_status")
     )
     return (
-        salted_join(raw, statuses, ["loan_id"], "left", hot=hot)
+        salted_join(raw, statuses, ["loan_id"], "left", hot=hot, spread_by=["member_id"])
         .withColumn("loan_status", F.coalesce("new_status", "loan_status"))
         .drop("new_status")
     )
@@ -66,9 +67,9 @@ class RepaymentTable(ChangingTable):
         self._append(deciding_updates(updates.select(*_SCHEMA.names)))
 
     def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        as_loaded = F.isnull("update_id")
+        as_loaded, ids = F.isnull("update_id"), changes.select("loan_id")
         untouched = salted_join(
-            stored.where(as_loaded), changes.select("loan_id"), ["loan_id"], "left_anti"
+            stored.where(as_loaded), ids, ["loan_id"], "left_anti", spread_by=["total_pymnt"]
         )
         versions = stored.where(~as_loaded).unionByName(changes.select(*_SCHEMA.names))
         return untouched.unionByName(deciding_updates(versions))

@@ -181,6 +181,5 @@ class KeyedTable(ChangingTable):
         rows = stored.unionByName(written, allowMissingColumns=True)
         newest = changes.groupBy(*self._keys).agg(F.max(_BATCH_NO).alias("_newest"))
         hot = None if self._skewed else NO_HOT_KEYS
-        return salted_join(rows, newest, self._keys, "left", hot=hot).where(
-            F.isnull("_newest") | (F.col(_BATCH_NO) == F.col("_newest"))
-        )
+        dated = salted_join(rows, newest, self._keys, "left", hot=hot, spread_by=stored.columns)
+        return dated.where(F.isnull("_newest") | (F.col(_BATCH_NO) == F.col("_newest")))

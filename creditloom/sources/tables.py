@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.schemas import INPUT_TABLES
 from creditloom.sources import markers
-from creditloom.sources.files import read_csv
+from creditloom.sources.files import read_csv, read_csv_by_name
 
 BATCH_SETTING = "spark.creditloom.streaming.filesPerBatch"
 _DEFAULT_FILES_PER_BATCH = "1000"
@@ -21,11 +21,13 @@ Entities = Callable[[str], DataFrame]
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema.
 
-    CSV is read by position, with a header and one record per line, so that Spark can split it.
+    CSV has a header and one record per line, so that Spark can split it. It is read by position,
+    except for the extract, which comes with many more columns than are needed.
     """
     schema, path = INPUT_TABLES[name], f"{data_dir}/{name}"
     if not markers.exists(spark, f"{path}.parquet") and markers.exists(spark, f"{path}.csv"):
-        return read_csv(spark, f"{path}.csv", schema, multiline=False)
+        read = read_csv_by_name if name == "loan_extract" else read_csv
+        return read(spark, f"{path}.csv", schema, multiline=False)
     return spark.read.schema(schema).parquet(f"{path}.parquet")
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom import definitions
 from creditloom.schemas import INPUT_TABLES
@@ -54,6 +55,12 @@ def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that is in the fullest partition."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values come first, so that rounding in a double can't change the order."""
     exact = [(value is None, value) for value in row if not isinstance(value, float)]

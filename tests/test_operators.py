@@ -14,7 +14,7 @@ from creditloom.operators.components import component_roots
 from creditloom.operators.groups import most_frequent_first
 from creditloom.operators.imputation import fill_with_floor_mean, fill_with_medians
 from creditloom.operators.ordered import SlicedWindow, greatest_of, total_of
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, largest_share, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -31,12 +31,6 @@ def lookup(spark):
     return spark.range(1500).selectExpr("id % 1000 AS key", "id AS value")
 
 
-def largest_share(rows):
-    """The share of the rows that is in the fullest partition."""
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(skewed, lookup, how):
     salted = skew.salted_join(skewed, lookup, ["key"], how, spread_by=["id"])

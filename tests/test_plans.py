@@ -10,7 +10,7 @@ from creditloom.quality.repeated_members import sound_members
 from creditloom.sources.catalog import read_published
 from creditloom.sources.lake import Lake
 from tests.building import local_path, write_tables
-from tests.comparing import assert_as_defined, assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_as_defined, assert_same_rows, largest_share, rows_of, run_sql
 
 JOBS = all_jobs()
 SALTED_BY_MEMBER = r"hashpartitioning\(member_id#\d+, _?piece"
@@ -71,6 +71,22 @@ def test_scoring_salts_a_member_who_is_hot_in_the_loans_alone(spark, tmp_path, e
     assert_as_defined(scores, "score_payment_weighted", data_dir)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name", ["payment_history_points", "score_payment_weighted", "consolidated_loan_view"]
+)
+def test_a_member_who_is_hot_only_through_one_loans_repayments_is_spread(
+    spark, tmp_path, configure, name
+):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    once = dict.fromkeys(["raw_customers", "raw_defaulters", "raw_loans"], [{}])
+    repayments = [{"total_pymnt": total} for total in range(1, 3000)]
+    data_dir = write_tables(tmp_path, raw_repayments=repayments, **once)
+    result = JOBS[name](spark, data_dir)
+    assert_as_defined(result, name, data_dir)
+    assert largest_share(result) < 0.3
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_question_to_the_salted_view_reads_only_its_rows_and_columns(spark, small_dir, explain):
     view = JOBS["consolidated_loan_view"](spark, small_dir)

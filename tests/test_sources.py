@@ -59,6 +59,13 @@ def test_an_input_table_reads_the_same_from_csv(spark, sample_dir, tmp_path, nam
     assert_same_rows(read_table(spark, str(tmp_path), name), rows)
 
 
+def test_a_csv_extract_may_have_further_columns_in_any_order(spark, small_dir, tmp_path):
+    extract = read_table(spark, small_dir, "loan_extract")
+    wider = extract.select(F.lit("x").alias("unused"), *reversed(extract.columns))
+    files.write_csv(wider, str(tmp_path / "loan_extract.csv"))
+    assert_same_rows(read_table(spark, str(tmp_path), "loan_extract"), extract)
+
+
 def test_a_table_keeps_its_rows_if_their_replacement_fails(spark, lake):
     for size in (1, 2, 3):
         catalog.replace_table(lake, "numbers", spark.range(size))
