@@ -33,11 +33,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _list_jobs(_: Namespace) -> None:
     """List the named jobs with their purposes and options."""
+    lines = []
     for subject in jobs.SUBJECTS:
-        print(subject)
+        lines.append(subject)
         for name, job in jobs.jobs_of(subject).items():
             options = "".join(f" [{option}]" for option in jobs.options_of(job))
-            print(f"  {name:<34}{jobs.purpose_of(job)}{options}")
+            lines.append(f"  {name:<34}{jobs.purpose_of(job)}{options}")
+    print("\n".join(lines))
 
 
 def _run_job(args: Namespace) -> None:
@@ -81,7 +83,10 @@ def _run_stages(args: Namespace) -> None:
 def _merge_deliveries(args: Namespace) -> None:
     """Merge delivered CSV files into the lake's stored extract."""
     lake = _lake(args)
-    StoredExtract(lake).merge(read_lines(lake.spark, args.files))
+    stored = StoredExtract(lake)
+    stored.merge(read_lines(lake.spark, args.files))
+    if args.compact:
+        stored.compact()
 
 
 def _apply_feed(args: Namespace) -> None:
@@ -175,7 +180,6 @@ def _parser() -> ArgumentParser:
     feed = command("apply-feed", _apply_feed)
     feed.add_argument("feed", choices=["repayment_updates", "credit_updates"])
     feed.add_argument("--data", required=True, help="folder with the batch as FEED.parquet")
-    feed.add_argument("--compact", action="store_true", help="then write the table whole")
 
     snapshot = command("refresh-snapshot", _refresh_snapshot)
     snapshot.add_argument("day", type=date.fromisoformat)
@@ -190,6 +194,8 @@ def _parser() -> ArgumentParser:
     sql.add_argument("question")
     sql.add_argument("--view", help="name the result of a query", **assignments)
 
+    for changing in (merge, feed):
+        changing.add_argument("--compact", action="store_true", help="then write the table whole")
     for with_result in (job, sql):
         with_result.add_argument("--output", help="a new folder for the result, as Parquet")
         with_result.add_argument("--show", type=int, default=20, help="else print this many rows")

@@ -28,21 +28,17 @@ def _winners(records: DataFrame) -> DataFrame:
     return latest_per_key(records.where(_is_usable()), ["id"], ["file_name", "line_no"])
 
 
-class StoredExtract:
+class StoredExtract(KeyedTable):
     """The extract's rows, each with how it got there: ``merge_action`` and ``source_file``."""
 
     def __init__(self, lake: Lake) -> None:
+        super().__init__(lake.spark, lake.raw("extract"), _SCHEMA, ["id"], skewed=True)
         self._lake = lake
-        self._table = KeyedTable(lake.spark, lake.raw("extract"), _SCHEMA, ["id"], skewed=True)
-
-    def read(self) -> DataFrame:
-        """The rows as of the last finished merge."""
-        return self._table.read()
 
     def load(self, extract: DataFrame) -> None:
         """Start again from a full extract, whose rows count as 'kept'."""
         origin = {"merge_action": F.lit("kept"), "source_file": F.lit(None).cast(TEXT)}
-        self._table.overwrite(extract.withColumns(origin))
+        self.overwrite(extract.withColumns(origin))
 
     def merge(self, lines: DataFrame) -> None:
         """Let the last sound record of each id replace all stored rows with that id, or add it.
@@ -54,10 +50,11 @@ class StoredExtract:
         run_together(
             self._lake.spark,
             lambda: write_parquet(records.where(~_is_usable()), self._lake.bad("unmerged_records")),
-            lambda: self._table.upsert(self._changes(_winners(records))),
+            lambda: self.upsert(self._to_store(_winners(records))),
         )
 
-    def _changes(self, winners: DataFrame) -> DataFrame:
+    def _to_store(self, winners: DataFrame) -> DataFrame:
+        """The winners that no later file has overtaken, each with its ``merge_action``."""
         stored = self.read().groupBy("id").agg(
             F.max(F.coalesce("source_file", F.lit(""))).alias("stored_from")
         )

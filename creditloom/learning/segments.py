@@ -26,7 +26,8 @@ def segmented_loans(extract: DataFrame, segments: int = 6, seed: int = 42) -> Da
         return loans.withColumn("segment", F.lit(1))
     scaled = ((each - mean) / (spread or 1) for each, (mean, spread) in zip(measures, scales))
     points = loans.select("*", as_vector(scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=_SETTLED).fit(points)
+    # Left to choose its solver, Spark would make one more pass over the points to decide.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=_SETTLED, solver="row").fit(points)
     incomes = [centre[0] for centre in model.clusterCenters()]
     by_income = F.lit(sorted(range(len(incomes)), key=incomes.__getitem__))
     segment = F.array_position(by_income, F.col("prediction")).cast("int")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.columns import one_row_each
-from creditloom.operators.skew import HotKeys, find_hot_keys, with_group_totals
+from creditloom.operators.hot_keys import HotKeys, find_hot_keys
+from creditloom.operators.skew import with_group_totals
 from creditloom.sources.scratch import checkpointed
 
 

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.operators.skew import layout_sample, lot_sql, piece_count
+from creditloom.operators.hot_keys import layout_sample, piece_count
+from creditloom.operators.skew import lot_sql
 from creditloom.sources.scratch import cached, checkpointed
 
 _SLICE = "_slice"

@@ -4,93 +4,23 @@ Adaptive execution splits a skewed join only when both sides come straight from
 against an aggregate, the usual kind here, don't qualify, so they are salted explicitly.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from types import MappingProxyType
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HotKeys = Mapping[int, int]
-"""For the hash of each hot key, the number of pieces into which its rows are cut."""
+from creditloom.operators.hot_keys import (
+    HotKeys,
+    find_hot_keys,
+    hot_values_among,
+    is_hot,
+    pieces_sql,
+    shuffle_partitions,
+)
 
-HotValues = Mapping[int, object]
-"""For the hash of each hot key of a single column, the key itself."""
-
-NO_HOT_KEYS: HotKeys = MappingProxyType({})
-
-SAMPLE_SETTING = "spark.creditloom.skew.sampleFraction"
-_DEFAULT_SAMPLE = "0.01"
-_MIN_SAMPLED_ROWS = 20
-# Any further key holds under a thousandth of the rows, and is joined whole.
-_MAX_HOT_KEYS = 1000
-_PIECES_PER_PARTITION = 4
 _COPIES_PER_CHUNK = 10_000
 
 
-def layout_sample(rows: DataFrame) -> DataFrame:
-    """A sample from which to decide how work is divided. No result depends on what is drawn."""
-    fraction = float(rows.sparkSession.conf.get(SAMPLE_SETTING, _DEFAULT_SAMPLE))
-    return rows.sample(fraction=fraction, seed=1)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def piece_count(spark: SparkSession) -> int:
-    """Into how many pieces to cut a whole table: several per partition, so that loads even out."""
-    return shuffle_partitions(spark) * _PIECES_PER_PARTITION
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that would fill more than a quarter of an average shuffle partition."""
-    return _pieces_needed(rows.select(*keys), F.xxhash64(*keys))
-
-
-def find_hot_values(rows: DataFrame, key: str) -> HotValues:
-    """The hot keys of one column. Each was seen on several rows, so it is certain to repeat."""
-    return dict(_pieces_needed(rows.select(key), F.struct(F.xxhash64(key), key)).keys())
-
-
-def hot_values_among(rows: DataFrame, key: str, hot: HotKeys) -> HotValues:
-    """Those of the hot keys that occur in the rows."""
-    return dict(rows.where(is_hot(hot, [key])).select(F.xxhash64(key), key).distinct().collect())
-
-
-def hot_keys_after_join(rows: DataFrame, key: str, joined_on: str, hot: HotKeys) -> HotKeys:
-    """The values of ``key`` that turn hot in a join with a table whose ``joined_on`` is ``hot``."""
-    if not hot:
-        return NO_HOT_KEYS
-    multiplied = rows.where(F.isnotnull(joined_on) & is_hot(hot, [joined_on]))
-    pieces = F.max(F.expr(pieces_sql(hot, [joined_on]))).alias("pieces")
-    per_key = multiplied.groupBy(F.xxhash64(key)).agg(pieces)
-    return dict(per_key.orderBy(F.desc("pieces")).take(_MAX_HOT_KEYS))
-
-
-def is_hot(hot: HotKeys, keys: Sequence[str]) -> Column:
-    """Whether the row's key is one of the hot ones."""
-    return F.xxhash64(*keys).isin(*hot)
-
-
-def _pieces_needed(rows: DataFrame, group: Column) -> dict:
-    """For each group that is larger than one piece in a sample of the rows, how many it fills."""
-    groups = layout_sample(rows).select(group.alias("group"))
-    counts = groups.rollup("group").count().where(F.col("count") > _MIN_SAMPLED_ROWS)
-    largest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    piece = largest.pop(None, 0) / piece_count(rows.sparkSession)
-    return {key: math.ceil(count / piece) for key, count in largest.items() if count > piece}
-
-
-def pieces_sql(hot: HotKeys, keys: Sequence[str]) -> str:
-    """SQL for the number of pieces of the row's key, which is 1 unless the key is hot."""
-    if not hot:
-        return "1L"
-    entries = ", ".join(f"{key}L, {pieces}L" for key, pieces in hot.items())
-    return f"coalesce(try_element_at(map({entries}), xxhash64({', '.join(keys)})), 1L)"
-
-
 def lot_sql(spread_by: Sequence[str]) -> str:
     """SQL for a number that scatters the rows of a key.
 

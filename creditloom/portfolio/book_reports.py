@@ -12,7 +12,7 @@ from creditloom.functions.dates import month_of_text, months_from
 from creditloom.functions.numbers import at_least, at_most, ratio
 from creditloom.operators.skew import salted_join, two_way_salted_join
 from creditloom.publishing.consolidated import consolidate
-from creditloom.quality.hot_keys import BookSkew
+from creditloom.quality.book_skew import BookSkew
 from creditloom.schemas import MONEY_TOTAL
 from creditloom.sources.tables import Entities
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.dates import year_of_text
 from creditloom.functions.keys import member_key
 from creditloom.functions.text import folded
-from creditloom.operators.skew import shuffle_partitions
+from creditloom.operators.hot_keys import shuffle_partitions
 from creditloom.sources.files import write_parquet
 from creditloom.sources.lake import Lake
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from creditloom.cleaning.datasets import BOOK_DATASETS, MEMBER_DATASETS, Datasets
 from creditloom.cleaning.repayments import clean_repayments
-from creditloom.operators.skew import every_piece_sql, lot_sql, own_piece_sql, pieces_sql
+from creditloom.operators.hot_keys import pieces_sql
+from creditloom.operators.skew import every_piece_sql, lot_sql, own_piece_sql
 from creditloom.publishing.tables import CLEANED_TABLES, read_published_datasets
-from creditloom.quality.hot_keys import BookSkew
+from creditloom.quality.book_skew import BookSkew
 from creditloom.schemas import CLEANED
 from creditloom.servicing.repayments import deciding_updates, updated_repayments
 from creditloom.sources.catalog import define_view, qualified, replace_table

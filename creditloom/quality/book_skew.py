@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.concurrency import run_together
 from creditloom.operators.columns import tidy_text
-from creditloom.operators.skew import HotKeys, find_hot_keys, hot_keys_after_join
+from creditloom.operators.hot_keys import HotKeys, find_hot_keys, hot_keys_after_join
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import count_total
 from creditloom.operators.groups import value_counts
-from creditloom.operators.skew import HotKeys, salted_join
+from creditloom.operators.hot_keys import HotKeys
+from creditloom.operators.skew import salted_join
 
 
 def exclude_members(

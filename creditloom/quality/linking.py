@@ -12,7 +12,8 @@ from creditloom.functions.text import folded
 from creditloom.operators.columns import one_row_each
 from creditloom.operators.components import component_roots
 from creditloom.operators.groups import value_counts
-from creditloom.operators.skew import find_hot_keys, salted_join, with_group_totals
+from creditloom.operators.hot_keys import find_hot_keys
+from creditloom.operators.skew import salted_join, with_group_totals
 from creditloom.sources.scratch import staged
 
 # Each link needs agreement on the zip code, on one more text and on one amount.

@@ -12,17 +12,11 @@ from pyspark.sql.types import DecimalType
 from creditloom.cleaning.datasets import BOOK_DATASETS, MEMBER_DATASETS, Datasets, clean
 from creditloom.cleaning.defaulters import COUNTERS
 from creditloom.concurrency import run_together
-from creditloom.operators.skew import (
-    NO_HOT_KEYS,
-    HotValues,
-    find_hot_values,
-    hot_values_among,
-    salted_join,
-    two_way_salted_join,
-)
+from creditloom.operators.hot_keys import NO_HOT_KEYS, HotValues, find_hot_values, hot_values_among
+from creditloom.operators.skew import salted_join, two_way_salted_join
 from creditloom.publishing.tables import SCORING_TABLES
+from creditloom.quality.book_skew import BookSkew
 from creditloom.quality.exclusions import exclude_members
-from creditloom.quality.hot_keys import BookSkew
 from creditloom.quality.repeated_members import bad_members, read_bad_list, sound_members
 from creditloom.schemas import SCORE, TEXT, schema_of
 from creditloom.scoring import scores

@@ -8,7 +8,8 @@ from creditloom.cleaning.datasets import MEMBER_DATASETS, clean
 from creditloom.cleaning.repayments import clean_repayments
 from creditloom.functions.conditions import all_present, first_match
 from creditloom.operators.groups import rows_per_key, value_counts
-from creditloom.operators.skew import find_hot_keys, salted_join
+from creditloom.operators.hot_keys import find_hot_keys
+from creditloom.operators.skew import salted_join
 from creditloom.sources.tables import Entities
 
 

@@ -12,7 +12,7 @@ from creditloom.concurrency import run_together
 from creditloom.functions.text import tidy
 from creditloom.operators.columns import as_utc, stack, tidy_text
 from creditloom.operators.skew import salted_join
-from creditloom.quality.hot_keys import BookSkew
+from creditloom.quality.book_skew import BookSkew
 from creditloom.scoring.book import MEMBER_FACTS, SCORES_SCHEMA, Book, loan_scores
 from creditloom.scoring.rules import final_grade
 from creditloom.scoring.scorecard import STANDARD, Scorecard

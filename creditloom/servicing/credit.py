@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import nan_to_null
+from creditloom.operators.hot_keys import find_hot_keys
 from creditloom.operators.ordered import SlicedWindow, greatest_of
-from creditloom.operators.skew import find_hot_keys, salted_join
+from creditloom.operators.skew import salted_join
 from creditloom.schemas import CREDIT_COLUMNS, CREDIT_UPDATES, LONG, TEXT, TIME, schema_of
 from creditloom.servicing.feed import REPORT_ORDER
 from creditloom.sources.incremental import COMPACT_AFTER, ChangingTable

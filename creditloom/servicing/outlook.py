@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from creditloom.functions.statuses import CHARGED_OFF, FULLY_PAID
 from creditloom.operators.columns import one_row_each
 from creditloom.operators.groups import value_counts
-from creditloom.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_totals
+from creditloom.operators.hot_keys import HotKeys, find_hot_keys
+from creditloom.operators.skew import salted_join, with_group_totals
 from creditloom.sources.scratch import checkpointed
 
 _HORIZON_MONTHS = 12

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.operators.groups import latest_per_key
-from creditloom.operators.skew import HotKeys, salted_join
+from creditloom.operators.hot_keys import HotKeys
+from creditloom.operators.skew import salted_join
 from creditloom.schemas import RAW_REPAYMENTS, REPAYMENT_UPDATES
 from creditloom.servicing.feed import UPDATE_ORDER
 from creditloom.sources.incremental import COMPACT_AFTER, ChangingTable

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from creditloom.operators.skew import NO_HOT_KEYS, salted_join
+from creditloom.operators.hot_keys import NO_HOT_KEYS
+from creditloom.operators.skew import salted_join
 from creditloom.schemas import LONG
 from creditloom.sources import markers
 from creditloom.sources.files import write_parquet

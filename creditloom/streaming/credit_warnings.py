@@ -14,7 +14,8 @@ from creditloom.concurrency import run_together
 from creditloom.functions.dates import micros, micros_from, period_number
 from creditloom.functions.numbers import nan_to_null
 from creditloom.functions.statuses import status_mentions
-from creditloom.operators.skew import find_hot_keys, salted_join, two_way_salted_join
+from creditloom.operators.hot_keys import find_hot_keys
+from creditloom.operators.skew import salted_join, two_way_salted_join
 from creditloom.schemas import LONG, TEXT, TIME, schema_of
 from creditloom.sources.incremental import BatchLog
 from creditloom.sources.lake import Lake

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from creditloom.cleaning.repayments import clean_repayments
 from creditloom.functions.dates import micros, micros_from, utc_date
 from creditloom.functions.numbers import money_total
-from creditloom.operators.skew import find_hot_keys, two_way_salted_join
+from creditloom.operators.hot_keys import find_hot_keys
+from creditloom.operators.skew import two_way_salted_join
 from creditloom.schemas import DATE, INT, LONG, MONEY_TOTAL, PAYMENT_COLUMNS, TEXT, TIME, schema_of
 from creditloom.scoring.scorecard import STANDARD, Scorecard
 from creditloom.scoring.scores import payment_points

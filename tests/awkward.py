@@ -8,7 +8,7 @@ import csv
 import io
 from random import Random
 
-from creditloom.operators.skew import SAMPLE_SETTING
+from creditloom.operators.hot_keys import SAMPLE_SETTING
 from creditloom.schemas import CREDIT_COLUMNS, ENTITIES, INPUT_TABLES, LOAN_EXTRACT
 from tests.building import day
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from creditloom.concurrency import run_together
-from creditloom.operators import skew
+from creditloom.operators import hot_keys, skew
 from creditloom.operators.columns import rename_columns
 from creditloom.operators.components import component_roots
 from creditloom.operators.groups import most_frequent_first
@@ -44,7 +44,7 @@ def test_salted_join_spreads_the_hot_key(skewed, lookup):
 
 
 def test_only_the_hot_keys_are_cut(skewed):
-    assert sorted(skew.find_hot_keys(skewed, ["key"]).values()) == [4, 17]
+    assert sorted(hot_keys.find_hot_keys(skewed, ["key"]).values()) == [4, 17]
 
 
 def test_salted_join_refuses_what_it_would_get_wrong(skewed, lookup):
@@ -57,17 +57,17 @@ def test_salted_join_refuses_what_it_would_get_wrong(skewed, lookup):
 def test_two_way_join_handles_keys_hot_on_either_side_or_both(spark):
     left = spark.range(300).selectExpr("least(id % 100, id % 3 * 100) AS key", "id AS a")
     right = spark.range(300).selectExpr("if(id % 3 = 2, id, id % 3) AS key", "id AS b")
-    hot = [skew.find_hot_keys(side, ["key"]) for side in (left, right)]
+    hot = [hot_keys.find_hot_keys(side, ["key"]) for side in (left, right)]
     assert [len(keys) for keys in hot] == [1, 2]
     assert_same_rows(skew.two_way_salted_join(left, right, ["key"], *hot), left.join(right, "key"))
 
 
 def test_hot_keys_are_named_by_value_and_found_in_other_rows(skewed, lookup):
-    values = skew.find_hot_values(skewed, "key")
+    values = hot_keys.find_hot_values(skewed, "key")
     assert set(values.values()) == {0, None}
-    hot = skew.find_hot_keys(skewed, ["key"])
+    hot = hot_keys.find_hot_keys(skewed, ["key"])
     assert set(values) == set(hot)
-    assert list(skew.hot_values_among(lookup, "key", hot).values()) == [0]
+    assert list(hot_keys.hot_values_among(lookup, "key", hot).values()) == [0]
 
 
 @pytest.mark.parametrize("listed_keys", ["true", "key > 0", "false"])
@@ -80,7 +80,7 @@ def test_a_list_divides_rows_evenly_whether_or_not_it_has_the_hot_key(skewed, lo
 
 
 def test_group_totals_equal_a_plain_window_but_spread_the_hot_key(skewed):
-    hot = skew.find_hot_keys(skewed, ["key"])
+    hot = hot_keys.find_hot_keys(skewed, ["key"])
     totalled = skew.with_group_totals(skewed, ["key"], hot, total=F.sum("id"))
     assert_same_rows(totalled, skewed.select("*", F.sum("id").over(Window.partitionBy("key"))))
     assert largest_share(totalled.where("total >= 0")) < 0.3
@@ -95,7 +95,7 @@ def test_repeat_rows_spreads_a_large_count(spark):
 
 @pytest.mark.parametrize("sample_fraction", ["1.0", "0.05", "0.0"])
 def test_sliced_window_equals_a_plain_one_whatever_the_sample(skewed, configure, sample_fraction):
-    configure({skew.SAMPLE_SETTING: sample_fraction})
+    configure({hot_keys.SAMPLE_SETTING: sample_fraction})
     place = F.struct("time", "id")
     sliced = SlicedWindow.fit(skewed, ["key"], ["time", "id"]).with_earlier(
         skewed, total=total_of(F.col("id")), previous=greatest_of(place)

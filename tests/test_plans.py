@@ -38,6 +38,7 @@ def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(plan_of, name):
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "EqualTo(total_pymnt,0.00)" in plan_of("inconsistent_payments")
     assert "struct<funded_amnt:decimal(18,2),issue_d:string>" in plan_of("monthly_originations")
+    assert not re.search(r"\b(title|next_pymnt_d|pub_rec)\b", plan_of("portfolio_cube"))
 
 
 def test_each_task_keeps_only_its_own_top_exposures_before_the_shuffle(plan_of):

@@ -99,6 +99,7 @@ def test_the_commands_that_keep_a_lake_current(spark, lake, small_dir, tmp_path,
     assert set(rows_of(issue_years.read_years(lake).select("issue_year", "load_no"))) == {(2023, 7)}
 
     command("apply-feed", "repayment_updates", *data)
+    command("apply-feed", "repayment_updates", *data, "--compact")
     live_loans = defined_result("stream_latest_loan_state", small_dir)
     assert RepaymentTable(lake).read().count() == len(live_loans)
 

@@ -156,7 +156,8 @@ def test_stored_scores_follow_the_feed(spark, lake):
     current.rescore(table(spark, "repayment_updates", *feed[:2]))
     current.rescore(table(spark, "repayment_updates", *feed), received_since=day(5))
     assert_same_rows(current.read().select("member_id", "loan_score"), expected)
-    current.rescore(table(spark, "repayment_updates", *feed))
+    only_repayments = {"repayments": table(spark, "raw_repayments", *loans[:3])}.__getitem__
+    CurrentScores(lake, only_repayments).rescore(table(spark, "repayment_updates", *feed))
     assert_same_rows(current.read().select("member_id", "loan_score"), expected)
 
 

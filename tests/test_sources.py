@@ -75,6 +75,23 @@ def test_a_table_keeps_its_rows_if_their_replacement_fails(spark, lake):
     assert catalog.replace_table(lake, "numbers", spark.range(4).toDF("n")).columns == ["n"]
 
 
+def test_a_table_follows_the_buckets_of_its_folder(spark, lake):
+    folder, rows = lake.processed("numbers"), spark.range(100)
+
+    def lookups():
+        catalog.publish_table(lake, "numbers", folder, rows.schema)
+        return catalog.read_published(lake, "numbers").where("id IN (7, 42)")
+
+    for count in (3, 16):
+        catalog.write_bucketed(lake, rows, folder, catalog.Buckets("id", count))
+        assert_same_rows(lookups(), [(7,), (42,)])
+        assert catalog.describe(lake, "numbers")["num_buckets"] == count
+    files.write_parquet(rows, folder)
+    assert_same_rows(lookups(), [(7,), (42,)])
+    tables = spark.catalog.listTables(lake.database)
+    assert [table.name for table in tables if not table.isTemporary] == ["numbers"]
+
+
 def test_a_managed_table_is_never_replaced(spark, lake):
     catalog.replace_table(lake, "ours", spark.range(1))
     spark.range(5).write.saveAsTable(catalog.qualified(lake, "theirs"))
