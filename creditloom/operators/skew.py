@@ -62,7 +62,7 @@ def salted_join(
     if hot is None:
         hot = find_hot_keys(rows, keys)
     if hot:
-        cut, repeated = _salted(rows, lookup, keys, hot, spread_by, "_piece")
+        cut, repeated = salted(rows, lookup, keys, hot, spread_by, "_piece")
         joined = cut.join(repeated, [*keys, "_piece"], how).drop("_piece")
     else:
         joined = rows.join(lookup, list(keys), how)
@@ -75,15 +75,15 @@ def two_way_salted_join(
     """An inner join with hot keys on either side. A key hot on both is cut into a grid."""
     left_columns, right_columns, salts = left.columns, right.columns, []
     if hot_left:
-        left, right = _salted(left, right, keys, hot_left, left_columns, "_left_piece")
+        left, right = salted(left, right, keys, hot_left, left_columns, "_left_piece")
         salts.append("_left_piece")
     if hot_right:
-        right, left = _salted(right, left, keys, hot_right, right_columns, "_right_piece")
+        right, left = salted(right, left, keys, hot_right, right_columns, "_right_piece")
         salts.append("_right_piece")
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
-def _salted(
+def salted(
     cut: DataFrame,
     repeated: DataFrame,
     keys: Sequence[str],

@@ -5,32 +5,33 @@ from pyspark.sql import SparkSession
 SUCCESS = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds the path, and the path as that file system takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path made absolute, with the scheme of its file system."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it. Having no content, it is never half there."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     file_system.createNewFile(hadoop_path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, hadoop_path = _locate(spark, pattern)
+    file_system, hadoop_path = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 

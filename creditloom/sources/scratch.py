@@ -5,14 +5,19 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.sources import markers
 from creditloom.sources.files import write_parquet
 
+Stage = Callable[[DataFrame], DataFrame]
+"""A function that stores rows in the shared folder and returns them as stored."""
+
 _SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing_folder = threading.Lock()
 
 
@@ -54,6 +59,30 @@ def staged(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, new_folder(rows.sparkSession))
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A function like ``staged`` for large tables that nothing reads once the block has ended.
+
+    The folders that it made are removed then. Inside the block Spark also frees each action's
+    shuffle files as soon as it ends, so a chain of steps needs the disk of its largest step only.
+    """
+    made = []
+
+    def stage(rows: DataFrame) -> DataFrame:
+        made.append(folder := new_folder(spark))
+        return write_parquet(rows, folder)
+
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield stage
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for folder in made:
+            file_system, path = markers.locate(spark, folder)
+            file_system.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows, kept on the executors for the actions inside the block. Their lineage stays."""
