@@ -1,12 +1,13 @@
 """Running array code inside Spark tasks, on portions whose size does not depend on the input's."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from creditloom.llm.arrays import runs, slices
 from creditloom.operators.hot_keys import shuffle_partitions
@@ -25,6 +26,11 @@ def utf8(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
 
+def digest(data: Column | str) -> Column:
+    """128 bits of SHA-256, which stand for the data in joins and groups."""
+    return F.substring(F.unhex(F.sha2(data, 256)), 1, 16)
+
+
 def decoded(text: bytes) -> str:
     """The text as a string, with U+FFFD for what is not UTF-8."""
     return text.decode(errors="replace")
@@ -41,7 +47,7 @@ def in_portions(batches: Batches, budget: int = PORTION_BYTES) -> Batches:
 
 
 def of_each_text(
-    prepare: Callable[[], TextFunction], result_type: str, budget: int = PORTION_BYTES
+    prepare: Callable[[], TextFunction], result_type: DataType | str, budget: int = PORTION_BYTES
 ) -> Column:
     """A column computed from ``text``, in portions, by a function that each task prepares once."""
 
@@ -57,33 +63,38 @@ def of_each_text(
 
 def map_groups(
     rows: DataFrame,
-    key: str,
+    keys: Sequence[str],
     compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """Apply ``compute`` to batches of whole groups, which are sorted by the integer ``key``.
+    """Apply ``compute`` to batches of whole groups, which are sorted by their integer ``keys``.
 
     Many small groups share a call. The caller must have bounded the size of a group.
     """
 
+    def results(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        computed = list(compute(pa.concat_batches(parts))) if parts else []
+        return [pa.concat_batches(computed)] if computed else []
+
     def apply(batches: Batches) -> Batches:
-        unfinished = []
+        unfinished, unfinished_key = [], None
         for batch in batches:
-            if last_start := int(runs(batch[key].to_numpy())[0][-1]):
-                yield from compute(pa.concat_batches([*unfinished, batch[:last_start]]))
-                unfinished = []
-            unfinished.append(batch[last_start:])
-        if unfinished:
-            yield from compute(pa.concat_batches(unfinished))
+            last_key = batch.select(keys)[-1:].to_pylist()
+            if last_key != unfinished_key:
+                last_start = int(group_bounds(batch, keys)[0][-1])
+                yield from results([*unfinished, batch[:last_start]] if last_start else unfinished)
+                unfinished, unfinished_key, batch = [], last_key, batch[last_start:]
+            unfinished.append(batch)
+        yield from results(unfinished)
 
     # These rows cost far more than their bytes suggest, so Spark must not merge their partitions.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), key)
-    return spread.sortWithinPartitions(key).mapInArrow(apply, schema)
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return spread.sortWithinPartitions(*keys).mapInArrow(apply, schema)
 
 
-def each_group(batch: pa.RecordBatch, key: str) -> Batches:
-    """The groups of a batch that is sorted by the integer ``key``."""
-    return (batch.slice(start, size) for start, size in zip(*runs(batch[key].to_numpy())))
+def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the groups in a batch that is sorted by the integer ``keys``."""
+    return runs(*(batch[key].to_numpy() for key in keys))
 
 
 def sum_over_tasks(
