@@ -157,10 +157,17 @@ def pack_documents(
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row for each packed piece, with the CRC-32 of its ids as they stand in its sequence."""
+def placed_pieces(sequences: DataFrame) -> DataFrame:
+    """One row for each piece, with its ``ids`` as they stand in its sequence, and their CRC-32."""
     first, size = (F.col(name).cast("int") * TOKEN_ID.itemsize for name in ("offset", "length"))
-    checksum = F.crc32(F.substring("input_ids", first + 1, size)).alias("ids_crc32")
+    ids = F.substring("input_ids", first + 1, size)
     return sequences.select("sequence_id", "input_ids", F.inline("pieces")).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        F.crc32(ids).alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        ids.alias("ids"),
     )

@@ -5,8 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm import convnet
-from creditloom.llm.convnet import ByteConvNet
+from creditloom.llm.convnet import CHUNK_BYTES, ByteConvNet, chunk_starts, train
 from creditloom.llm.tasks import of_each_text
 
 PASS_MARK = 0.3
@@ -34,7 +33,7 @@ def learn_quality(
     drawn = drawn.orderBy(lottery).limit(max_examples)
 
     def spread_chunks(texts: list[bytes]) -> pa.Array:
-        view, starts, counts = convnet.chunk_starts(texts)
+        view, starts, counts = chunk_starts(texts)
         chosen = (
             own[np.linspace(0, len(own) - 1, min(len(own), chunks_per_example)).astype(int)]
             for own in np.split(starts, np.cumsum(counts)[:-1])
@@ -48,9 +47,8 @@ def learn_quality(
         .orderBy(lottery, "chunks")
         .take(max_examples)
     )
-    shape = (-1, convnet.CHUNK_BYTES)
-    examples = [np.frombuffer(row.chunks, np.uint8).reshape(shape) for row in sample]
-    return convnet.train(examples, np.array([row.y for row in sample]), steps, seed)
+    examples = [np.frombuffer(row.chunks, np.uint8).reshape(-1, CHUNK_BYTES) for row in sample]
+    return train(examples, np.array([row.y for row in sample]), steps, seed)
 
 
 def quality_score(network: ByteConvNet) -> Column:

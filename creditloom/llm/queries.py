@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm import language, packing, quality
+from creditloom.llm import language, packing, quality, suffix_dedup
+from creditloom.llm.decontamination import find_leaks
+from creditloom.llm.embedding_dedup import near_duplicate_vectors
+from creditloom.llm.jaccard_join import near_duplicate_groups
+from creditloom.llm.phrase_dedup import remove_repeated_phrases
 from creditloom.llm.tables import in_fold, read
 from creditloom.llm.token_counts import count_tokens
 from creditloom.llm.vocabularies import read_vocabulary
@@ -17,6 +21,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document into which a benchmark item has leaked, with that item and the evidence."""
+    return find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned from the labels of all but a held-out fifth."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(0, 5)
@@ -33,9 +42,31 @@ def token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.98, its group, and whether it stands for that."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer: str = packing.TOKENIZER
 ) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, and list where each piece went."""
-    docs = read(spark, data_dir, "documents")
-    return packing.piece_manifest(packing.pack_documents(docs, read_vocabulary(tokenizer)))
+    docs, vocabulary = read(spark, data_dir, "documents"), read_vocabulary(tokenizer)
+    return packing.placed_pieces(packing.pack_documents(docs, vocabulary)).drop("ids")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing all repeated strings of 400 bytes takes from each document, and leaves."""
+    marked = suffix_dedup.with_repeated_spans(read(spark, data_dir, "documents"))
+    return suffix_dedup.removal_report(marked)
+
+
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing all repeated windows of 35 words takes from each document, and leaves."""
+    cleaned = remove_repeated_phrases(read(spark, data_dir, "documents"))
+    return cleaned.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of those that share three quarters of their five-word shingles."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"))
