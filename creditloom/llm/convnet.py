@@ -1,8 +1,9 @@
 """A small convolutional network over bytes, with its training by Adam.
 
 A text is cut into overlapping chunks. In each, bytes are embedded, filters slide over them, and
-each filter's greatest response goes into a hidden layer. The mean of that layer over all chunks
-gives the text one probability. Whatever a filter can see lies whole inside some chunk.
+max-pooling keeps each filter's greatest response and its lead over the next, which is nil where
+text repeats itself. These go into a hidden layer, whose mean over all chunks gives the text one
+probability. Whatever a filter can see lies whole inside some chunk.
 """
 
 from collections.abc import Sequence
@@ -18,11 +19,13 @@ FILTER_BYTES = 6
 
 _STRIDE = CHUNK_BYTES - FILTER_BYTES
 _EMBEDDING, _FILTERS, _HIDDEN = 8, 48, 32
+# Leads are much smaller than responses, and unscaled they would be learned too slowly.
+_LEAD_SCALE = 8
 # This byte is in no UTF-8 text, so it can fill up one that is shorter than a chunk.
 _PADDING = b"\xff"
-_CHUNKS_AT_ONCE = 64
+_CHUNKS_AT_ONCE = 256
 _TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 48, 6
-_LEARNING_RATE = 0.02
+_LEARNING_RATE, _WEIGHT_DECAY = 0.03, 0.1
 
 
 def chunk_starts(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,8 +54,7 @@ class ByteConvNet(NamedTuple):
         votes = np.empty(len(starts))
         for first in range(0, len(starts), _CHUNKS_AT_ONCE):
             part = slice(first, first + _CHUNKS_AT_ONCE)
-            pooled = (self.windows(view[starts[part]]) @ self.filters).max(axis=0)
-            votes[part] = self.activations(pooled) @ self.output
+            votes[part] = self.activations(self.pooled(view[starts[part]])) @ self.output
         return _sigmoid(np.bincount(owners_of(counts), votes) / counts + self.output_bias)
 
     def windows(self, chunks: np.ndarray) -> np.ndarray:
@@ -61,29 +63,43 @@ class ByteConvNet(NamedTuple):
         windows = sliding_window_view(embedded, FILTER_BYTES * _EMBEDDING, axis=1)
         return windows[:, ::_EMBEDDING].swapaxes(0, 1)
 
+    def pooled(self, chunks: np.ndarray) -> np.ndarray:
+        """For each chunk, every filter's greatest response, and then every such response's lead."""
+        first, second = np.full((2, len(chunks), _FILTERS), -np.inf, self.filters.dtype)
+        for window in self.windows(chunks):
+            response = window @ self.filters
+            np.maximum(second, np.minimum(first, response), out=second)
+            np.maximum(first, response, out=first)
+        return _features(first, second)
+
     def activations(self, pooled: np.ndarray) -> np.ndarray:
-        """The hidden layer of each chunk, given its filters' greatest responses."""
-        return np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
+        """The hidden layer of each chunk."""
+        return np.tanh(pooled @ self.hidden + self.hidden_bias)
 
     def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The mean log loss's gradient by each weight, for equally many chunks of each text."""
         n_texts, per_text, _ = chunks.shape
         chunks = chunks.reshape(-1, CHUNK_BYTES)
         windows, chunk = self.windows(chunks), np.arange(len(chunks))[:, None]
-        responses = windows @ self.filters
-        pooled = responses.max(axis=0)
-        peaks = (responses == pooled).argmax(axis=0)
+        responses, peaks, heights = (windows @ self.filters).transpose(1, 2, 0).copy(), [], []
+        for _ in range(2):
+            peaks.append(responses.argmax(axis=2))
+            heights.append(responses[chunk, np.arange(_FILTERS), peaks[-1]])
+            responses[chunk, np.arange(_FILTERS), peaks[-1]] = -np.inf
+        pooled = _features(*heights)
         active = self.activations(pooled)
         means = active.reshape(n_texts, per_text, -1).mean(axis=1)
 
         by_logit = (_sigmoid(means @ self.output + self.output_bias) - labels) / n_texts
-        by_hidden = np.outer(np.repeat(by_logit / per_text, per_text), self.output) * (active > 0)
-        by_pooled = by_hidden @ self.hidden.T
-        by_filters = np.einsum("cfw,cf->wf", windows[peaks, chunk], by_pooled)
-        by_embedding = np.zeros_like(self.embedding)
+        by_hidden = np.outer(np.repeat(by_logit / per_text, per_text), self.output)
+        by_hidden *= 1 - active**2
+        by_greatest, by_lead = np.hsplit(by_hidden @ self.hidden.T, 2)
+        by_height = np.array([by_greatest + _LEAD_SCALE * by_lead, -_LEAD_SCALE * by_lead])
+        peaks, by_embedding = np.array(peaks), np.zeros_like(self.embedding)
+        by_filters = np.einsum("kcfw,kcf->wf", windows[peaks, chunk], by_height)
         for place, taps in enumerate(self.filters.reshape(FILTER_BYTES, _EMBEDDING, _FILTERS)):
             cells = chunks[chunk, peaks + place].astype(np.int64) * _FILTERS + np.arange(_FILTERS)
-            by_byte = np.bincount(cells.ravel(), by_pooled.ravel(), 256 * _FILTERS)
+            by_byte = np.bincount(cells.ravel(), by_height.ravel(), 256 * _FILTERS)
             by_embedding += by_byte.reshape(256, _FILTERS) @ taps.T
         by_layer = [pooled.T @ by_hidden, by_hidden.sum(axis=0)]
         return [by_embedding, by_filters, *by_layer, by_logit @ means, by_logit.sum(keepdims=True)]
@@ -92,11 +108,11 @@ class ByteConvNet(NamedTuple):
 def untrained(random: np.random.Generator) -> ByteConvNet:
     """A network with random filters that gives every text the probability one half."""
     taps = FILTER_BYTES * _EMBEDDING
-    hidden = random.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN))
+    hidden = random.normal(0, (2 * _FILTERS) ** -0.5, (2 * _FILTERS, _HIDDEN))
     weights = (
         random.normal(0, 0.5, (256, _EMBEDDING)),
         random.normal(0, taps**-0.5, (taps, _FILTERS)),
-        # Greatest responses are all positive. Uncentred, many units would never be active.
+        # Pooled values are all positive. Uncentred, many units would never be active.
         hidden - hidden.mean(axis=0),
         np.zeros(_HIDDEN),
         np.zeros(_HIDDEN),
@@ -123,9 +139,14 @@ def train(examples: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed:
         for weights, gradient, (mean, square) in zip(network, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+            direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+            weights -= rate * (direction + _WEIGHT_DECAY * weights)
     return network
 
 
+def _features(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.hstack([first, _LEAD_SCALE * (first - second)])
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
