@@ -12,6 +12,14 @@ TILE = ("low_block", "high_block")
 _MAX_BROADCAST_ROWS = 200_000
 
 
+def join_to_texts(texts: DataFrame, findings: DataFrame, key: str, how: str) -> DataFrame:
+    """Join a narrow table that has up to one row for each text.
+
+    It grows with the corpus and so is never broadcast. A hash join spares sorting the texts.
+    """
+    return salted_join(texts, findings.hint("shuffle_hash"), [key], how)
+
+
 def join_exceptions(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join a stored table of a few numbers for each oversized group.
 

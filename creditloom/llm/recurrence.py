@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import merge_spans, offsets_of, ranges, runs, slices
 from creditloom.llm.hashing import minimisers, split_words, window_hashes
-from creditloom.llm.joins import join_exceptions
+from creditloom.llm.joins import join_exceptions, join_to_texts
 from creditloom.llm.tasks import Batches, digest, group_bounds, in_portions, map_groups
 from creditloom.operators.skew import salted_join
 from creditloom.sources.scratch import Stage
@@ -191,7 +191,7 @@ def _stretches_with_shared_cores(texts: DataFrame, windows: Windows, stage: Stag
     wanted = stage(shared.groupBy("route").agg(F.collect_set("core").alias("cores")))
     schema = "source binary, copies long, offset long, core long, n_windows long, text binary"
     return (
-        salted_join(routed, wanted, ["route"])
+        join_to_texts(routed, wanted, "route", "inner")
         .withColumn("source", digest("text"))
         .mapInArrow(cut_out, schema)
         .withColumn("stretch", digest("text"))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import offsets_of, owners_of, ranges, runs
 from creditloom.llm.deep_shallow import sort_suffixes
+from creditloom.llm.joins import join_to_texts
 from creditloom.llm.recurrence import Spans, Windows, confirmed_repeats, maximal_spans
 from creditloom.llm.tasks import digest, utf8
-from creditloom.operators.skew import salted_join
 from creditloom.sources.scratch import staged, working_tables
 
 
@@ -38,7 +38,7 @@ def with_repeated_spans(
     rows = docs.select(F.struct("*").alias("row"), digest(utf8()).alias("source"))
     columns = (F.col("row")[name].alias(name) for name in docs.drop("repeats").columns)
     repeats = F.coalesce("repeats", F.array()).alias("repeats")
-    return salted_join(rows, spans, ["source"], "left").select(*columns, repeats)
+    return join_to_texts(rows, spans, "source", "left").select(*columns, repeats)
 
 
 def repeated_suffixes(
