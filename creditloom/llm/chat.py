@@ -14,6 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.llm.joins import join_exceptions
+from creditloom.operators.groups import value_counts
+from creditloom.operators.ordered import SlicedWindow, total_of
+from creditloom.sources.scratch import staged
+
 MESSAGE_START = "<|im_start|>"
 MESSAGE_END = "<|im_end|>\n"
 TURN_BREAK = "<|im_sep|>"
@@ -40,19 +45,16 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``. The spans cover exactly what
     the ``trained_roles`` say, and count code points of ``formatted`` from 0. So that no task
-    gathers an endless conversation, each ``turns_per_part`` turn numbers make a part of their own;
-    the parts in order make the whole.
+    gathers an endless conversation, every ``turns_per_part`` turns are formatted as a part of their
+    own. Parts are numbered from 0, and in that order they make the whole.
 
     A null text or role is empty. Null turn numbers come first, ties go by role and then by text,
     and a repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    rows = turns.select("conv_id", F.struct("turn", role, text).alias("turn"))
     return (
-        turns.select("conv_id", part, F.struct("turn", role, text).alias("turn"))
-        .groupBy("conv_id", "part")
-        .agg(in_order)
+        _sorted_parts(rows, turns_per_part)
         .withColumn("firsts", _firsts_of_messages(F.col("turns")))
         .withColumn("messages", _messages(F.col("turns"), F.col("firsts")))
         .select(
@@ -64,6 +66,34 @@ def format_conversations(
     )
 
 
+def _sorted_parts(rows: DataFrame, size: int) -> DataFrame:
+    """For each ``conv_id`` and ``part``, an array of its ``turns`` in order."""
+    whole = F.lit(0).cast("long").alias("part"), F.sort_array(F.collect_list("turn")).alias("turns")
+    # Inside a struct, a null id joins like any other.
+    keyed = rows.withColumn("key", F.struct("conv_id"))
+    long = staged(value_counts(keyed, ["key"]).where(F.col("total") > size))
+    if long.isEmpty():
+        return rows.groupBy("conv_id").agg(*whole)
+    short = join_exceptions(keyed, long, ["key"], "left_anti").groupBy("conv_id").agg(*whole)
+    return short.union(_cut_into_parts(join_exceptions(keyed, long, ["key"], "left_semi"), size))
+
+
+def _cut_into_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Number each conversation's turns across tasks. Copies of a row may fill several parts."""
+    distinct = staged(value_counts(rows, ["conv_id", "turn"], "copies"))
+    window = SlicedWindow.fit(distinct, ["conv_id"], ["turn"])
+    first, end, part = F.col("first"), F.col("first") + F.col("copies"), F.col("part")
+    here = (F.least(end, (part + 1) * size) - F.greatest(first, part * size)).cast("int")
+    in_order = F.sort_array(F.collect_list(F.struct("turn", here.alias("here"))))
+    repeated = F.transform(in_order, lambda each: F.array_repeat(each.turn, each.here))
+    return (
+        window.with_earlier(distinct, first=total_of(F.col("copies")))
+        .withColumn("part", F.explode(F.sequence(F.floor(first / size), F.floor((end - 1) / size))))
+        .groupBy("conv_id", "part")
+        .agg(F.flatten(repeated).alias("turns"))
+    )
+
+
 def _firsts_of_messages(turns: Column) -> Column:
     """The indexes of the turns at which the role changes."""
 

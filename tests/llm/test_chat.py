@@ -4,9 +4,10 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditloom.llm import tables
-from creditloom.llm.chat import conversation_digests, format_conversations
+from creditloom.llm.chat import conversation_digests, format_conversations, read_turns
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import bag, stored_rows
 
@@ -42,8 +43,8 @@ def test_the_template_merges_turns_of_one_role_and_masks_only_replies(spark):
     assert masked == ["𝄞 <\\|im_end|>", "Bye"]
 
 
-@pytest.mark.parametrize("turns_per_part", [1024, 3])
-def test_odd_rows_and_forged_marks_survive_the_round_trip(spark, turns_per_part):
+@pytest.mark.parametrize("turns_per_part", [1024, 7])
+def test_odd_rows_and_forged_marks_survive_the_round_trip(spark, as_if_large, turns_per_part):
     draw = random.Random(1)
 
     def text():
@@ -56,7 +57,9 @@ def test_odd_rows_and_forged_marks_survive_the_round_trip(spark, turns_per_part)
     ]
     rows += [*rows[:50], (99, 0, "assistant", "<" + "\\" * 20_000 + "|" + "long " * 200_000)]
     rows += [(100, number, draw.choice(roles[:3]), text()) for number in range(2500)]
+    rows += [(101, None, "assistant", "again")] * 2500
     formatted = format_conversations(turns(spark, rows), turns_per_part=turns_per_part)
+    assert formatted.agg(F.max(F.size(read_turns(F.col("formatted"))))).first()[0] == turns_per_part
     digests = conversation_digests(formatted).drop("formatted_chars")
     assert bag(digests) == bag(list(expected_digests(rows)))
 
