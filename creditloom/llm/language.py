@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import offsets_of, owners_of
+from creditloom.llm.arrays import offsets_of, owners_of, slices
 from creditloom.llm.hashing import scramble, window_hashes
 from creditloom.llm.tasks import decoded, in_portions, of_each_text, sum_over_tasks, utf8
 
@@ -40,8 +40,21 @@ class Encoder:
         """For each group, the sum of its texts' profiles.
 
         An n-gram's weight in a profile grows by one whenever its count doubles, so that repetition
-        cannot drown the rest. All sums are whole numbers, and so don't depend on their order.
+        cannot drown the rest. A very long text is counted in sections, whose profiles add up. All
+        sums are whole numbers, and so don't depend on their order.
         """
+        sections = [
+            (text[start : start + _PORTION_BYTES], group)
+            for text, group in zip(map(decoded, texts), groups)
+            for start in range(0, len(text), _PORTION_BYTES)
+        ]
+        bundles = np.zeros((n_groups, self.dimensions))
+        for part in slices([len(text) for text, _ in sections], _PORTION_BYTES):
+            some, their_groups = zip(*sections[part])
+            bundles += self._bundle(some, np.array(their_groups), n_groups)
+        return bundles
+
+    def _bundle(self, texts: Sequence[str], groups: np.ndarray, n_groups: int) -> np.ndarray:
         letters, owners = self._letters(texts)
         n_windows = max(len(letters) - self.order + 1, 0)
         starts = np.flatnonzero(owners[:n_windows] == owners[self.order - 1 :])
@@ -60,12 +73,12 @@ class Encoder:
             cells = groups[holders[block]] * len(vectors) + grams[block] - first
             table = np.bincount(cells, weights[block], n_groups * len(vectors))
             bundles += table.reshape(n_groups, -1).astype(np.float32) @ vectors
-        return bundles.astype(np.float64)
+        return bundles
 
-    def _letters(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _letters(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The code points of the texts that have letters, and for each the number of its text."""
         margin = max(self.order - 2, 1)
-        padded = [" " * margin + decoded(text).lower() + " " for text in texts]
+        padded = [" " * margin + text.lower() + " " for text in texts]
         points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
         is_letter = np.bincount(points).astype(bool)
         alphabet = np.flatnonzero(is_letter)

@@ -38,7 +38,7 @@ def test_odd_rows_and_a_tie(spark):
     taught = [("la", prose(1, 300)), ("el", prose(2, 300, GREEK)), ("twin", prose(2, 300, GREEK))]
     profiles = learn_languages(examples(spark, [*taught, (None, "x"), ("no", None), ("no", "12")]))
     assert profiles.languages == ["el", "la", "twin"]
-    rows = odd_rows() + [(1, prose(3, 9, GREEK).upper()), (2, "1 " * 50_000 + prose(4, 9, GREEK))]
+    rows = odd_rows() + [(1, prose(3, 9, GREEK).upper()), (2, "1 " * 400_000 + prose(4, 9, GREEK))]
     result = with_language(documents(spark, rows), profiles).select("doc_id", "lang_pred", "score")
     predicted = {doc_id: rest for doc_id, *rest in result.collect()}
     assert result.count() == len(rows) and all(0 <= score <= 1 for _, score in predicted.values())
