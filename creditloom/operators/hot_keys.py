@@ -1,7 +1,8 @@
 """Finding the keys that hold too many rows for one task, from a sample of the key columns."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,17 +17,19 @@ HotValues = Mapping[int, object]
 NO_HOT_KEYS: HotKeys = MappingProxyType({})
 
 SAMPLE_SETTING = "spark.creditloom.skew.sampleFraction"
+MIN_SAMPLED_ROWS = 20
 _DEFAULT_SAMPLE = "0.01"
-_MIN_SAMPLED_ROWS = 20
-# Any further key holds under a thousandth of the rows, and is joined whole.
-_MAX_HOT_KEYS = 1000
 _PIECES_PER_PARTITION = 4
 
 
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of the rows from which to decide how work is divided."""
+    return float(spark.conf.get(SAMPLE_SETTING, _DEFAULT_SAMPLE))
+
+
 def layout_sample(rows: DataFrame) -> DataFrame:
     """A sample from which to decide how work is divided. No result depends on what is drawn."""
-    fraction = float(rows.sparkSession.conf.get(SAMPLE_SETTING, _DEFAULT_SAMPLE))
-    return rows.sample(fraction=fraction, seed=1)
+    return rows.sample(fraction=sample_fraction(rows.sparkSession), seed=1)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -61,26 +64,36 @@ def hot_keys_after_join(rows: DataFrame, key: str, joined_on: str, hot: HotKeys)
     multiplied = rows.where(F.isnotnull(joined_on) & is_hot(hot, [joined_on]))
     pieces = F.max(F.expr(pieces_sql(hot, [joined_on]))).alias("pieces")
     per_key = multiplied.groupBy(F.xxhash64(key)).agg(pieces)
-    return dict(per_key.orderBy(F.desc("pieces")).take(_MAX_HOT_KEYS))
+    return dict(per_key.orderBy(F.desc("pieces")).take(piece_count(rows.sparkSession)))
 
 
 def is_hot(hot: HotKeys, keys: Sequence[str]) -> Column:
     """Whether the row's key is one of the hot ones."""
-    return F.xxhash64(*keys).isin(*hot)
+    return F.expr(_among_sql(hot, keys)) if hot else F.lit(False)
 
 
 def pieces_sql(hot: HotKeys, keys: Sequence[str]) -> str:
-    """SQL for the number of pieces of the row's key, which is 1 unless the key is hot."""
+    """SQL for the number of pieces of the row's key, which is 1 unless the key is hot.
+
+    An ordinary key costs one lookup in a hash set, however many hot ones there are.
+    """
     if not hot:
         return "1L"
-    entries = ", ".join(f"{key}L, {pieces}L" for key, pieces in hot.items())
-    return f"coalesce(try_element_at(map({entries}), xxhash64({', '.join(keys)})), 1L)"
+    by_size = groupby(sorted(hot, key=hot.get, reverse=True), hot.get)
+    cases = " ".join(f"WHEN {_among_sql(same, keys)} THEN {pieces}L" for pieces, same in by_size)
+    return f"if({_among_sql(hot, keys)}, CASE {cases} ELSE 1L END, 1L)"
+
+
+def _among_sql(hashes: Iterable[int], keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{each}L' for each in hashes)})"
 
 
 def _pieces_needed(rows: DataFrame, group: Column) -> dict:
     """For each group that is larger than one piece in a sample of the rows, how many it fills."""
     groups = layout_sample(rows).select(group.alias("group"))
-    counts = groups.rollup("group").count().where(F.col("count") > _MIN_SAMPLED_ROWS)
-    largest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    piece = largest.pop(None, 0) / piece_count(rows.sparkSession)
+    counts = groups.rollup("group").count().where(F.col("count") > MIN_SAMPLED_ROWS)
+    # Fewer groups than there are pieces can be larger than one, so this takes them all.
+    pieces = piece_count(rows.sparkSession)
+    largest = dict(counts.orderBy(F.desc("count")).take(pieces + 1))
+    piece = largest.pop(None, 0) / pieces
     return {key: math.ceil(count / piece) for key, count in largest.items() if count > piece}

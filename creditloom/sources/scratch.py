@@ -72,12 +72,13 @@ def working_tables(spark: SparkSession) -> Iterator[Stage]:
         made.append(folder := new_folder(spark))
         return write_parquet(rows, folder)
 
-    before = spark.conf.get(_RELEASE_SHUFFLES)
+    was_releasing = spark.conf.get(_RELEASE_SHUFFLES) == "true"
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield stage
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        if not was_releasing:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
         for folder in made:
             file_system, path = markers.locate(spark, folder)
             file_system.delete(path, True)

@@ -153,3 +153,14 @@ def test_all_actions_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_every_one_of_very_many_hot_keys_is_split_by_a_set_lookup(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "600"})
+    rows = spark.range(1200 * 30, numPartitions=1).selectExpr("id % 1200 AS key")
+    hot = hot_keys.find_hot_keys(rows, ["key"])
+    assert len(hot) == 1200
+    keys = spark.range(1300).toDF("key")
+    pieces = keys.selectExpr(f"{hot_keys.pieces_sql(hot, ['key'])} AS pieces")
+    assert rows_of(pieces) == [(2,)] * 1200 + [(1,)] * 100
+    assert "INSET" in pieces._jdf.queryExecution().optimizedPlan().toString()
