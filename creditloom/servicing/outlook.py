@@ -1,109 +1,112 @@
 """The chance of a charge-off, with the monthly status moves read as an absorbing Markov chain.
 
-Spark reduces the feed to one count per pair of statuses. With statuses from a code list, that is a
-small matrix and is solved directly. If the column holds free text, the chain is stepped by joins.
+The chain stays a table of steps, however many statuses the feed has. Its limit is found exactly, by
+Gauss-Jordan elimination: each round replaces the steps into some statuses by steps to where those
+lead, until every step ends in a final status. No subtraction occurs, so a chain that leaks very
+slowly takes no longer than another and loses no precision.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.concurrency import run_together
 from creditloom.functions.statuses import CHARGED_OFF, FULLY_PAID
 from creditloom.operators.columns import one_row_each
 from creditloom.operators.groups import value_counts
 from creditloom.operators.hot_keys import HotKeys, find_hot_keys
 from creditloom.operators.skew import salted_join, with_group_totals
-from creditloom.sources.scratch import checkpointed
+from creditloom.sources.scratch import staged, working_tables
 
 _HORIZON_MONTHS = 12
-_NEGLIGIBLE = 1e-12
 
 
-def charge_off_chances(moves: DataFrame, max_direct_pairs: int = 1000) -> DataFrame:
+def charge_off_chances(moves: DataFrame) -> DataFrame:
     """Per status: its observed ``moves``, and the chance of a charge-off within a year and ever.
 
     A loan stays charged off or fully paid whatever moves were seen, and also stays in a status from
     which none were seen.
     """
-    pairs = checkpointed(value_counts(moves, ["from_status", "to_status"], "loans"))
+    counted = value_counts(moves, ["from_status", "to_status"])
+    pairs = staged(counted.toDF("origin", "status", "weight"))
     both_ends = one_row_each(
-        {"status": F.col("from_status"), "moves": F.col("loans")},
-        {"status": F.col("to_status"), "moves": 0},
+        {"status": F.col("origin"), "moves": F.col("weight")},
+        {"status": F.col("status"), "moves": 0},
     )
     statuses = pairs.select(both_ends).groupBy("status").agg(F.sum("moves").alias("moves"))
-    possible = pairs.where(~F.col("from_status").isin(CHARGED_OFF, FULLY_PAID))
-    solve = _solve_directly if possible.count() <= max_direct_pairs else _solve_by_steps
+    possible, hot = pairs.where(~F.col("origin").isin(CHARGED_OFF, FULLY_PAID)), _hubs(pairs)
     if_final = (F.col("status") == CHARGED_OFF).cast("double")
-    return statuses.join(solve(possible), "status", "left").withColumns(
-        {name: F.coalesce(name, if_final) for name in ("within_12_months", "lifetime")}
+    soon, ever = run_together(
+        moves.sparkSession, lambda: _within_horizon(possible, hot), lambda: _lifetime(possible, hot)
     )
+    chances = {name: F.coalesce(name, if_final) for name in ("within_12_months", "lifetime")}
+    return statuses.join(soon, "status", "left").join(ever, "status", "left").withColumns(chances)
 
 
-def _solve_directly(pairs: DataFrame) -> DataFrame:
-    """Both chances for the statuses that can lead to a charge-off, by linear algebra."""
-    counted = pairs.collect()
-    names = sorted({CHARGED_OFF, *(status for pair in counted for status in pair[:2])})
-    index = {name: position for position, name in enumerate(names)}
-    step = np.zeros((len(names), len(names)))
-    for origin, target, loans in counted:
-        step[index[origin], index[target]] = loans
-    step /= np.maximum(step.sum(axis=1, keepdims=True), 1)
-
-    at_once = step[:, index[CHARGED_OFF]]
-    at_risk = at_once > 0
-    while (wider := at_risk | (step @ at_risk > 0)).sum() > at_risk.sum():
-        at_risk = wider
-    # Every status at risk leaks toward a charge-off, so the system has exactly one solution.
-    step, at_once = step[np.ix_(at_risk, at_risk)], at_once[at_risk]
-    lifetime = np.linalg.solve(np.eye(len(step)) - step, at_once)
-    soon = np.zeros(len(step))
-    for _ in range(_HORIZON_MONTHS):
-        soon = at_once + step @ soon
-    status = pa.array(names).filter(at_risk)
-    return pairs.sparkSession.createDataFrame(
-        pa.table({"status": status, "within_12_months": soon, "lifetime": lifetime})
+def _both_ways(steps: DataFrame) -> DataFrame:
+    origin, target = F.col("origin"), F.col("status")
+    return steps.select(
+        one_row_each(
+            {"status": origin, "neighbour": target, "leaves": True},
+            {"status": target, "neighbour": origin, "leaves": False},
+        )
     )
 
 
-def _solve_by_steps(pairs: DataFrame) -> DataFrame:
-    """The same as ``_solve_directly``, for any number of statuses."""
-    soon = _chance_within(pairs, _HORIZON_MONTHS).withColumnRenamed("chance", "within_12_months")
-    # Staying put only delays the outcome, so without those moves the limit is reached far sooner.
-    changes = pairs.where(F.col("from_status") != F.col("to_status"))
-    ever = _chance_within(changes, None).withColumnRenamed("chance", "lifetime")
-    return soon.join(ever, "status", "full")
+def _hubs(steps: DataFrame) -> HotKeys:
+    return find_hot_keys(_both_ways(steps), ["status"])
 
 
-def _chance_within(pairs: DataFrame, max_moves: int | None) -> DataFrame:
-    """Per status, the ``chance`` of a charge-off within so many moves, or within any number."""
-    hot_origins = find_hot_keys(pairs, ["from_status"])
-    steps = checkpointed(
-        with_group_totals(pairs, ["from_status"], hot_origins, leaving=F.sum("loans")).select(
-            "from_status",
-            F.col("to_status").alias("status"),
-            (F.col("loans") / F.col("leaving")).alias("share"),
-        )
-    )
-    hot = find_hot_keys(steps, ["status"])
-    chances = steps.where(F.col("status") == CHARGED_OFF).select(
-        F.col("from_status").alias("status"),
-        F.col("share").alias("chance"),
-        F.col("share").alias("at_last_move"),
-    )
-    moves = 1
-    while moves != max_moves and not chances.where(F.col("at_last_move") > _NEGLIGIBLE).isEmpty():
-        chances, moves = checkpointed(_one_move_more(chances, steps, hot)), moves + 1
-    return chances.drop("at_last_move")
+def _as_shares(steps: DataFrame, hot: HotKeys) -> DataFrame:
+    """The steps with weights that add up to 1 for each origin."""
+    totalled = with_group_totals(steps, ["origin"], hot, leaving=F.sum("weight"))
+    share = (F.col("weight") / F.col("leaving")).alias("weight")
+    return totalled.select("origin", "status", share)
 
 
-def _one_move_more(chances: DataFrame, steps: DataFrame, hot: HotKeys) -> DataFrame:
-    gain = F.col("share") * F.col("at_last_move")
-    gains = salted_join(steps, chances, ["status"], hot=hot, spread_by=["from_status"]).select(
-        F.col("from_status").alias("status"), gain.alias("chance"), gain.alias("at_last_move")
+def _within_horizon(pairs: DataFrame, hot: HotKeys) -> DataFrame:
+    steps, chance = staged(_as_shares(pairs, hot)), "within_12_months"
+    chances = certain = pairs.sparkSession.range(1, numPartitions=1).select(
+        F.lit(CHARGED_OFF).alias("status"), F.lit(1.0).alias(chance)
     )
+    for _ in range(_HORIZON_MONTHS):
+        onward = salted_join(steps, chances, ["status"], hot=hot, spread_by=["origin"])
+        month_earlier = onward.groupBy("origin").agg(F.sum(F.col("weight") * F.col(chance)))
+        chances = certain.union(month_earlier)
+    return staged(chances)
+
+
+def _lifetime(pairs: DataFrame, hot: HotKeys) -> DataFrame:
+    # Staying put only delays the outcome, so such steps are left out.
+    is_change = (F.col("origin") != F.col("status")) & (F.col("weight") > 0)
+    with working_tables(pairs.sparkSession) as stage:
+        steps = stage(_as_shares(pairs.where(is_change), hot))
+        while not (chosen := stage(_next_to_bypass(steps, hot))).isEmpty():
+            steps = stage(_as_shares(_bypassing(steps, chosen, hot).where(is_change), hot))
+            hot = _hubs(steps)
+        lost = steps.where(F.col("status") == CHARGED_OFF)
+        return staged(lost.select("origin", "weight").toDF("status", "lifetime"))
+
+
+def _bypassing(steps: DataFrame, chosen: DataFrame, hot: HotKeys) -> DataFrame:
+    """The steps, with each into a chosen status replaced by steps to where that one leads."""
+    onward = salted_join(steps, chosen, ["origin"], "left_semi", hot=hot, spread_by=["status"])
+    onward = onward.toDF("status", "then", "share")
+    paths = salted_join(steps, onward, ["status"], "left", hot=hot, spread_by=["origin"])
+    weight = F.sum(F.col("weight") * F.coalesce("share", F.lit(1.0))).alias("weight")
+    return paths.groupBy("origin", F.coalesce("then", "status").alias("status")).agg(weight)
+
+
+def _next_to_bypass(steps: DataFrame, hot: HotKeys) -> DataFrame:
+    """As ``origin``, the statuses passed through that add fewer steps than any neighbour."""
+    ends = _both_ways(steps)
+    added = (F.count_if("leaves") * F.count_if(~F.col("leaves"))).alias("added")
+    passed = ends.groupBy("status").agg(added).where(F.col("added") > 0)
+    costs = passed.select("status", F.struct("added", F.xxhash64("status"), "status").alias("cost"))
+    nearby = salted_join(ends, costs, ["status"], hot=hot, spread_by=["neighbour"])
     return (
-        gains.unionByName(chances.withColumn("at_last_move", F.lit(0.0)))
+        costs.union(nearby.select("neighbour", "cost"))
         .groupBy("status")
-        .agg(F.sum("chance").alias("chance"), F.sum("at_last_move").alias("at_last_move"))
+        .agg(F.min("cost").status.alias("origin"))
+        .where(F.col("origin") == F.col("status"))
+        .select("origin")
     )

@@ -67,8 +67,7 @@ def test_an_update_gets_the_latest_report_that_had_arrived(spark):
     assert_same_rows(joined.select("update_id", "report_id"), expected)
 
 
-@pytest.mark.parametrize("max_direct_pairs", [1000, 0])
-def test_charge_off_chances_of_a_chain_solved_by_hand(spark, max_direct_pairs):
+def test_charge_off_chances_of_a_chain_solved_by_hand(spark):
     moves = [
         *[("current", target) for target in ("current", "current", "late", "fully paid")],
         ("late", "charged off"),
@@ -80,7 +79,7 @@ def test_charge_off_chances_of_a_chain_solved_by_hand(spark, max_direct_pairs):
     ]
     observed = spark.createDataFrame(moves, "from_status string, to_status string")
     assert_same_rows(
-        outlook.charge_off_chances(observed, max_direct_pairs),
+        outlook.charge_off_chances(observed),
         [
             ("current", 4, 0.25 * (1 - 0.5**11), 0.25),
             ("late", 2, 0.5, 0.5),
@@ -106,3 +105,24 @@ def test_charge_off_chances_are_powers_of_the_move_matrix(spark, request, tables
     chances = (np.linalg.matrix_power(step, months) @ is_lost for months in (12, 2**16))
     expected = zip(names, map(int, counts.sum(axis=1)), *chances)
     assert_same_rows(queries.lifetime_charge_off_chance(spark, data_dir), expected)
+
+
+def lifetime_chances(spark, weighted_moves):
+    pairs = spark.createDataFrame(weighted_moves, "from_status string, to_status string, loans int")
+    moves = pairs.selectExpr("*", "explode(sequence(1, loans))")
+    return outlook.charge_off_chances(moves).select("status", "lifetime")
+
+
+def test_a_chain_that_leaks_slowly_is_solved_exactly(spark):
+    circle = [("a", "b", 999), ("b", "c", 999), ("c", "a", 1000)]
+    chances = lifetime_chances(spark, [*circle, ("a", "charged off", 1), ("b", "fully paid", 1)])
+    from_a = 0.001 / (1 - 0.999**2)
+    final = [("charged off", 1.0), ("fully paid", 0.0)]
+    assert_same_rows(chances, [("a", from_a), ("b", 0.999 * from_a), ("c", from_a), *final])
+
+
+def test_a_random_walk_of_over_a_thousand_pairs_ends_as_the_gamblers_ruin(spark):
+    statuses = ["fully paid", *(f"step {number}" for number in range(1, 600)), "charged off"]
+    moves = [(statuses[at], statuses[at + step], 1) for at in range(1, 600) for step in (-1, 1)]
+    expected = [(status, at / 600) for at, status in enumerate(statuses)]
+    assert_same_rows(lifetime_chances(spark, moves), expected)
