@@ -1,8 +1,9 @@
-"""Learning a loan's purpose from the words of its title."""
+"""Learning a loan's purpose from the words of its title, by naive Bayes.
+
+The model is a table with one row for each word, however rare. It is joined to the titles and never
+gathered, so there is no limit to the vocabulary.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +11,12 @@ from creditloom.cleaning.loans import PURPOSES
 from creditloom.functions.text import restrict_to
 from creditloom.operators.columns import tidy_text
 from creditloom.operators.groups import value_counts
+from creditloom.operators.skew import salted_join
 from creditloom.sources.scratch import checkpointed
 
-_VOCABULARY_SIZE = 2**17
 _SMOOTHING = 0.1
+# Every title is given this word, whose row therefore holds each purpose's prior.
+_ANY_TITLE = ""
 
 
 def titled_loans(extract: DataFrame) -> DataFrame:
@@ -23,31 +26,44 @@ def titled_loans(extract: DataFrame) -> DataFrame:
     return tidied.where(F.isnotnull("title")).withColumn("known_purpose", known)
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
+def _each_word() -> Column:
+    words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.explode(F.array_union(words, F.lit([_ANY_TITLE]))).alias("word")
 
 
-def fit_purpose_model(titled: DataFrame) -> PipelineModel:
-    """Naive Bayes on the words of whole titles. Equal titles are merged and weighted first.
+def fit_purpose_model(titled: DataFrame) -> DataFrame:
+    """Each ``word`` of the titles, with a column for each purpose that holds its log-likelihood.
 
     Each purpose's own name counts as one more title, so that the model knows all of them.
     """
-    purposes = F.lit(list(PURPOSES))
-    names = titled.sparkSession.range(1, numPartitions=1).select(F.explode(purposes).alias("name"))
+    each_purpose = F.explode(F.lit(list(PURPOSES))).alias("name")
+    names = titled.sparkSession.range(1, numPartitions=1).select(each_purpose)
     known = titled.select("title", "known_purpose").dropna().union(names.select("name", "name"))
-    label = (F.array_position(purposes, F.col("known_purpose")) - 1).alias("label")
-    examples = value_counts(known, known.columns, "loans").select(_words(), label, "loans")
-    stages = [
-        CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-        ),
-        NaiveBayes(weightCol="loans", smoothing=_SMOOTHING),
-    ]
-    return Pipeline(stages=stages).fit(checkpointed(examples))
-
-
-def with_predicted_purpose(titled: DataFrame, model: PipelineModel) -> DataFrame:
+    words = value_counts(known, known.columns, "loans").select("*", _each_word())
+    loans = {name: F.when(F.col("known_purpose") == name, F.col("loans")) for name in PURPOSES}
+    counts = checkpointed(
+        words.groupBy("word").agg(*(F.zeroifnull(F.sum(loans[name])).alias(name) for name in loans))
+    )
+    is_prior = F.col("word") == _ANY_TITLE
+    smoothed = {name: F.col(name) + _SMOOTHING for name in PURPOSES}
+    totals = F.struct(*(F.sum(count).alias(name) for name, count in smoothed.items()))
+    likelihoods = (
+        F.log(F.when(is_prior, count).otherwise(count / F.col("totals")[name])).alias(name)
+        for name, count in smoothed.items()
+    )
+    with_totals = counts.withColumn("totals", counts.where(~is_prior).agg(totals).scalar())
+    return with_totals.select("word", *likelihoods)
+
+
+def with_predicted_purpose(titled: DataFrame, model: DataFrame) -> DataFrame:
     """The rows with a ``predicted_purpose``. A title of unseen words gets the commonest one."""
-    predicted = model.transform(titled.select("*", _words()))
-    purpose = F.get(F.lit(list(PURPOSES)), F.col("prediction").cast("int"))
-    return predicted.select(*titled.columns, purpose.alias("predicted_purpose"))
+    keyed = titled.withColumn("_title", F.unhex(F.sha2("title", 256)))
+    words = checkpointed(keyed.select("_title", "title").distinct().select("_title", _each_word()))
+    evidence = (F.struct(F.sum(name).alias("sum"), F.lit(name).alias("name")) for name in PURPOSES)
+    predicted = (
+        salted_join(words, model, ["word"], spread_by=["_title"])
+        .groupBy("_title")
+        .agg(F.greatest(*evidence)["name"].alias("predicted_purpose"))
+    )
+    joined = salted_join(keyed, predicted, ["_title"], "left", spread_by=titled.columns)
+    return joined.drop("_title")

@@ -12,6 +12,7 @@ from creditloom.learning import anomalies, purposes, risk, segments
 from creditloom.learning.factor_strength import factor_strength
 from creditloom.learning.features import FIRST_HELD_OUT_YEAR, split_by_issue_year
 from creditloom.scoring.scorecard import Scorecard
+from creditloom.sources.files import write_parquet
 from creditloom.sources.lake import Lake
 from creditloom.sources.tables import read_table
 
@@ -59,7 +60,7 @@ def learn_purpose_from_title(
     """The purpose that each newer loan's title suggests, also where its own code is unknown."""
     older, newer = split_by_issue_year(purposes.titled_loans(_extract(spark, data_dir)), since)
     lake = lake or Lake.scratch(spark)
-    model = _stored(purposes.fit_purpose_model(older), lake.model("purpose_from_title"))
+    model = write_parquet(purposes.fit_purpose_model(older), lake.model("purpose_from_title"))
     predicted = purposes.with_predicted_purpose(newer, model)
     return predicted.select("id", "title", "known_purpose", "predicted_purpose")
 

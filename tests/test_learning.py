@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 
@@ -94,11 +93,22 @@ def test_titles_halve_the_errors_of_the_commonest_purpose(spark, lake, sample_di
     errors = (known.known_purpose != known.predicted_purpose).sum()
     assert errors <= (known.known_purpose != commonest).sum() / 2
 
-    stored = PipelineModel.load(lake.model("purpose_from_title"))
+    stored = spark.read.parquet(lake.model("purpose_from_title"))
     titles = ["wedding", "WEDDING", "qq " * 3000 + "wedding", "qq zz xx", "!"]
     rows = spark.createDataFrame([(title,) for title in titles], "title string")
-    predicted = [row[-1] for row in purposes.with_predicted_purpose(rows, stored).collect()]
-    assert predicted == ["wedding"] * 3 + [commonest] * 2
+    predicted = dict(purposes.with_predicted_purpose(rows, stored).collect())
+    assert [predicted[title] for title in titles] == ["wedding"] * 3 + [commonest] * 2
+
+
+def test_the_rarest_of_very_many_words_still_counts(spark):
+    words = "array_join(transform(sequence(1, 1000), n -> concat(id % 140, 'w', n)), ' ') AS title"
+    purpose = "if(id % 140 < 80, 'car', 'house') AS known_purpose"
+    common = spark.range(280).selectExpr(words, purpose)
+    rare = spark.sql("VALUES ('chalet', 'house'), ('unheard', NULL) AS rare(title, known_purpose)")
+    model = purposes.fit_purpose_model(common.union(rare))
+    assert model.count() > 140_000
+    predicted = purposes.with_predicted_purpose(rare.select("title"), model)
+    assert dict(predicted.collect()) == {"chalet": "house", "unheard": "car"}
 
 
 def test_rule_weights_reach_the_optimum_that_newtons_method_finds(spark, sample_dir):
