@@ -14,7 +14,7 @@ from creditloom.sources.scratch import staged
 _COUNTRY = "USA"
 
 
-def read_extract_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
+def read_extract_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """The extract from CSV files with a header, whatever other columns they have.
 
     The text is parsed once and kept as Parquet, from which each entity reads only its own columns.

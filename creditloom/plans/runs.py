@@ -49,8 +49,9 @@ class ScoringRun:
         single_file: bool = False,
     ) -> ScoringRun:
         """Split the wide extract first. It is read only if that stage has to run."""
-        rest = cls.from_entities(lake, partial(read_entity, lake), card)
-        return cls(lake, [[SplitExtract(extract, single_file)], *rest.phases])
+        split, raw = SplitExtract(extract, single_file), partial(read_entity, lake)
+        cleaning = [CleanEntity(entity, raw, from_raw_zone=True) for entity in ENTITIES]
+        return cls(lake, [[split], cleaning, [SetBadMembersAside()], [ScoreLoans(card)]])
 
     @property
     def stages(self) -> list[Stage]:
@@ -58,7 +59,7 @@ class ScoringRun:
         return [stage for phase in self.phases for stage in phase]
 
     def only(self, names: Collection[str]) -> ScoringRun:
-        """The named stages alone, which then work from the stored output of earlier ones."""
+        """The named stages alone. They fail before writing if earlier output is unfinished."""
         if unknown := sorted(set(names) - {stage.name for stage in self.stages}):
             raise ValueError(f"No such stages: {', '.join(unknown)}")
         chosen = [[stage for stage in phase if stage.name in names] for phase in self.phases]
@@ -104,6 +105,7 @@ class ScoringRun:
     def _run(self, stage: Stage, journal: Journal) -> None:
         _log.info("Run %d: starting %s", journal.run_no, stage.name)
         started = time.monotonic()
+        markers.require_complete(self.lake.spark, stage.inputs(self.lake))
         stage.run(self.lake, journal.load_time)
         journal.record_finished(stage.name)
         seconds = time.monotonic() - started

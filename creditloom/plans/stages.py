@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,6 +16,7 @@ from creditloom.schemas import ENTITIES
 from creditloom.scoring.book import SCORES, read_scores, score_published
 from creditloom.scoring.scorecard import Scorecard
 from creditloom.sources.lake import Lake
+from creditloom.sources.scratch import cached
 from creditloom.sources.tables import Entities
 
 
@@ -23,6 +25,10 @@ class Stage(ABC):
 
     name: str
 
+    def inputs(self, lake: Lake) -> list[str]:
+        """The folders of earlier stages that the stage reads."""
+        return []
+
     @abstractmethod
     def run(self, lake: Lake, load_time: datetime) -> None:
         """Store the stage's output."""
@@ -60,13 +66,20 @@ class CleanEntity(Stage):
 
     entity: str
     raw: Entities
+    from_raw_zone: bool = False
 
     @property
     def name(self) -> str:
         return f"clean_{self.entity}"
 
+    def inputs(self, lake: Lake) -> list[str]:
+        return [lake.raw(self.entity)] if self.from_raw_zone else []
+
     def run(self, lake: Lake, load_time: datetime) -> None:
-        datasets.clean_and_store(lake, self.raw, datasets.made_from(self.entity), load_time)
+        names, rows = datasets.made_from(self.entity), self.raw(self.entity)
+        # Several datasets share one parsing of the CSV.
+        with cached(rows) if self.from_raw_zone and len(names) > 1 else nullcontext():
+            datasets.clean_and_store(lake, lambda _: rows, names, load_time)
 
     def folders(self, lake: Lake) -> list[str]:
         names = datasets.made_from(self.entity)
@@ -81,6 +94,9 @@ class SetBadMembersAside(Stage):
 
     name = "bad_members"
 
+    def inputs(self, lake: Lake) -> list[str]:
+        return [lake.cleaned(name) for name in datasets.MEMBER_DATASETS]
+
     def run(self, lake: Lake, load_time: datetime) -> None:
         cleaned = {name: datasets.read_cleaned(lake, name) for name in datasets.MEMBER_DATASETS}
         store_bad_list(lake, bad_members(cleaned))
@@ -101,6 +117,10 @@ class ScoreLoans(Stage):
     card: Scorecard
     name = "loan_scores"
 
+    def inputs(self, lake: Lake) -> list[str]:
+        kept = (tables.quarantine_folders(lake, name)["kept"] for name in datasets.MEMBER_DATASETS)
+        return [lake.cleaned("loans"), lake.cleaned("repayments"), lake.bad(BAD_LIST), *kept]
+
     def run(self, lake: Lake, load_time: datetime) -> None:
         tables.publish_stored(lake)
         score_published(lake, self.card)

@@ -172,6 +172,8 @@ CREDIT_UPDATES = schema_of(
 
 EXCLUSION_LISTS = schema_of(member_id=TEXT, list_name=TEXT)
 
+BUREAU_SCORES = schema_of(score_id=LONG, member_id=TEXT, credit_score=INT, scored_at=TIME)
+
 SCORECARDS = schema_of(
     scorecard=TEXT,
     unacceptable_pts=INT,
@@ -205,6 +207,7 @@ INPUT_TABLES = {
     "credit_updates": CREDIT_UPDATES,
     "exclusion_lists": EXCLUSION_LISTS,
     "scorecards": SCORECARDS,
+    "bureau_scores": BUREAU_SCORES,
 }
 
 CLEANED = {

@@ -1,10 +1,16 @@
 """Paths and empty marker files, on any file system that Spark can write to."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 SUCCESS = "_SUCCESS"
 
 
+class IncompleteInputError(FileNotFoundError):
+    """A folder that a job works from is missing, or the write that made it was never committed."""
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds the path, and the path as that file system takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -38,3 +44,9 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark write that made the folder was committed."""
     return exists(spark, f"{folder}/{SUCCESS}")
+
+
+def require_complete(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Raise unless all the folders were committed. Spark would read the others as empty."""
+    if unfinished := [folder for folder in folders if not is_complete(spark, folder)]:
+        raise IncompleteInputError(f"Missing or unfinished: {', '.join(unfinished)}")

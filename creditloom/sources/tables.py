@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 from creditloom.schemas import INPUT_TABLES
 from creditloom.sources import markers
 from creditloom.sources.files import read_csv, read_csv_by_name
+from creditloom.sources.scratch import staged
 
+MULTILINE_SETTING = "spark.creditloom.csv.multiline"
 BATCH_SETTING = "spark.creditloom.streaming.filesPerBatch"
 _DEFAULT_FILES_PER_BATCH = "1000"
 
@@ -21,23 +23,38 @@ Entities = Callable[[str], DataFrame]
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema.
 
-    CSV has a header and one record per line, so that Spark can split it. It is read by position,
-    except for the extract, which comes with many more columns than are needed.
+    CSV has a header, and is read by position except for the extract, which comes with many more
+    columns than are needed. It is parsed once, and kept as Parquet for the job's passes over it.
+    Quoted fields may hold line breaks, which makes each file one task. Where they hold none, turn
+    ``MULTILINE_SETTING`` off so that Spark can split large files.
     """
     schema, path = INPUT_TABLES[name], f"{data_dir}/{name}"
     if not markers.exists(spark, f"{path}.parquet") and markers.exists(spark, f"{path}.csv"):
         read = read_csv_by_name if name == "loan_extract" else read_csv
-        return read(spark, f"{path}.csv", schema, multiline=False)
+        multiline = spark.conf.get(MULTILINE_SETTING, "true").lower() != "false"
+        return staged(read(spark, f"{path}.csv", schema, multiline=multiline))
     return spark.read.schema(schema).parquet(f"{path}.parquet")
 
 
+def read_table_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table that a job can do without, or no rows if the folder lacks it."""
+    if any(markers.exists(spark, f"{data_dir}/{name}.{kind}") for kind in ("parquet", "csv")):
+        return read_table(spark, data_dir, name)
+    return no_rows(spark, INPUT_TABLES[name])
+
+
 def entity_tables(spark: SparkSession, data_dir: str) -> Entities:
     """The uncleaned entities, each from its ``raw_`` table, whose files are listed only once."""
     return cache(lambda entity: read_table(spark, data_dir, f"raw_{entity}"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its Parquet files, under its declared schema."""
+    """An input table as a stream of its Parquet files, under its declared schema.
+
+    The table must be there, if only as an empty folder. Spark would wait for it in silence.
+    """
+    if not markers.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"There is no Parquet table {data_dir}/{name}.parquet to stream")
     files_per_batch = spark.conf.get(BATCH_SETTING, _DEFAULT_FILES_PER_BATCH)
     reader = spark.readStream.schema(INPUT_TABLES[name])
     # The file source takes a folder or a pattern. Braces make a pattern that fits a lone file too.

@@ -10,18 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom import definitions
-from creditloom.schemas import INPUT_TABLES
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return pa.table(database.sql(statement))
 
 
