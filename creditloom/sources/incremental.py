@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from creditloom.operators.hot_keys import NO_HOT_KEYS
+from creditloom.operators.groups import latest_per_key
+from creditloom.operators.hot_keys import NO_HOT_KEYS, HotKeys, find_hot_keys
 from creditloom.operators.skew import salted_join
 from creditloom.schemas import LONG
 from creditloom.sources import markers
@@ -21,7 +22,8 @@ from creditloom.sources.files import write_parquet
 from creditloom.sources.tables import no_rows
 
 COMPACT_AFTER = 16
-_BATCH_NO = "batch_no"
+MERGE_EVERY = 8
+BATCH_NO = "batch_no"
 _REMOVED = "is_removed"
 
 
@@ -35,12 +37,12 @@ class BatchLog:
 
     def numbers(self) -> list[int]:
         """The numbers of the committed batches, ascending."""
-        found = markers.find(self.spark, f"{self.path}/{_BATCH_NO}=*/{markers.SUCCESS}")
+        found = markers.find(self.spark, f"{self.path}/{BATCH_NO}=*/{markers.SUCCESS}")
         return sorted(int(re.search(r"=(\d+)/[^/]+$", marker)[1]) for marker in found)
 
-    def numbers_before(self, number: int) -> list[int]:
-        """The numbers of the committed batches that precede the given one."""
-        return [earlier for earlier in self.numbers() if earlier < number]
+    def has(self, number: int) -> bool:
+        """Whether the batch of that number was committed."""
+        return markers.is_complete(self.spark, self._folder(number))
 
     def next_number(self) -> int:
         """The number that follows the last committed batch."""
@@ -53,36 +55,71 @@ class BatchLog:
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all committed ones."""
-        return self.read_numbered(self.numbers() if numbers is None else numbers).drop(_BATCH_NO)
-
-    def read_before(self, number: int) -> DataFrame:
-        """The rows of the committed batches that precede the given one."""
-        return self.read(self.numbers_before(number))
+        return self.read_numbered(self.numbers() if numbers is None else numbers).drop(BATCH_NO)
 
     def read_numbered(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch_no``."""
-        schema = StructType([*self.schema, StructField(_BATCH_NO, LONG)])
+        schema = StructType([*self.schema, StructField(BATCH_NO, LONG)])
         if not numbers:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, numbers))
 
-    def unseen(self, rows: DataFrame, id_column: str, numbers: Sequence[int]) -> DataFrame:
-        """One of each set of equal rows, unless its id is in one of the given batches.
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{BATCH_NO}={number}"
+
+
+class MergingLog(BatchLog):
+    """The log of a stream, whose batches are numbered from 0 without gaps and look back on it.
+
+    Every ``MERGE_EVERY`` batches are copied into one segment, as many segments into a larger one,
+    and so on. Which few of them make up the past follows from a batch's number, so looking back
+    lists no folders and opens few. The batches' own folders stay, for readers of the dataset.
+    """
+
+    def numbered_before(self, number: int) -> DataFrame:
+        """The rows of the batches that precede the given one, each with its ``batch_no``."""
+        spans, size = [], 1
+        while number:
+            while number % (size * MERGE_EVERY):
+                number -= size
+                spans.append(range(number, number + size))
+            size *= MERGE_EVERY
+        return self._read_spans(spans)
 
-        Ids rise over time, so the rows' range of them passes over most of the stored files. Few
-        rows are looked up in the others where these lie, without shuffling them.
+    def read_before(self, number: int) -> DataFrame:
+        """The rows of the batches that precede the given one."""
+        return self.numbered_before(number).drop(BATCH_NO)
+
+    def first_deliveries(self, rows: DataFrame, id_column: str, number: int) -> DataFrame:
+        """One of each set of equal rows of a batch, unless an earlier batch has logged its id.
+
+        That is right in any order of arrival, and needs no state in the stream. Ids rise over time,
+        so the rows' range of them passes over most of the stored files. Few rows are looked up in
+        the others where these lie, without shuffling them.
         """
         different = rows.distinct()
-        if not numbers:
+        if not number:
             return different
         lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
-        in_range = self.read(numbers).where(F.col(id_column).between(lowest, highest))
+        in_range = self.read_before(number).where(F.col(id_column).between(lowest, highest))
         repeats = in_range.join(rows.select(id_column).distinct(), id_column, "left_semi")
         return different.join(repeats, id_column, "left_anti")
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{_BATCH_NO}={number}"
+    def _read_spans(self, spans: Sequence[range]) -> DataFrame:
+        single = self.read_numbered([span.start for span in spans if len(span) == 1])
+        if segments := [self._segment(span) for span in spans if len(span) > 1]:
+            return single.union(self.spark.read.schema(single.schema).parquet(*segments))
+        return single
+
+    def _segment(self, span: range) -> str:
+        """The folder with the rows of these batches, which is written when first needed."""
+        folder = f"{self.path}/_merged/{span[0]}-{span[-1]}"
+        if not markers.is_complete(self.spark, folder):
+            size = len(span) // MERGE_EVERY
+            parts = [range(first, first + size) for first in span[::size]]
+            write_parquet(self._read_spans(parts), folder)
+        return folder
 
 
 class ChangingTable(ABC):
@@ -166,6 +203,10 @@ class KeyedTable(ChangingTable):
         super().__init__(spark, path, schema, flagged, compact_after)
         self._keys, self._skewed = list(keys), skewed
 
+    def hot_keys(self) -> HotKeys:
+        """The keys with a large share of the newest full copy, which is cheap to sample."""
+        return find_hot_keys(self._full.read(self._live_batches()[0]), self._keys)
+
     def upsert(self, rows: DataFrame, is_removal: Column | None = None) -> None:
         """Replace all stored rows that share a key with the given ones.
 
@@ -180,7 +221,34 @@ class KeyedTable(ChangingTable):
     def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         written = changes.where(~F.col(_REMOVED))
         rows = stored.unionByName(written, allowMissingColumns=True)
-        newest = changes.groupBy(*self._keys).agg(F.max(_BATCH_NO).alias("_newest"))
+        newest = changes.groupBy(*self._keys).agg(F.max(BATCH_NO).alias("_newest"))
         hot = None if self._skewed else NO_HOT_KEYS
         dated = salted_join(rows, newest, self._keys, "left", hot=hot, spread_by=stored.columns)
-        return dated.where(F.isnull("_newest") | (F.col(_BATCH_NO) == F.col("_newest")))
+        return dated.where(F.isnull("_newest") | (F.col(BATCH_NO) == F.col("_newest")))
+
+
+class LatestTable(ChangingTable):
+    """For each key, the row that is greatest in the ``order`` columns of all that were offered."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        order: Sequence[str],
+        compact_after: int = COMPACT_AFTER,
+    ) -> None:
+        super().__init__(spark, path, schema, schema, compact_after)
+        self._columns, self._keys, self._order = schema.names, keys, order
+
+    def offer(self, rows: DataFrame) -> None:
+        """Store each key's greatest row. Offering rows again or out of order does no harm."""
+        store = self._append if self.next_number() else self.overwrite
+        store(self._latest(rows))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows.select(*self._columns), self._keys, self._order)
+
+    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._latest(stored.unionByName(changes.drop(BATCH_NO)))

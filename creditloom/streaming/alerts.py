@@ -1,76 +1,103 @@
 """Alerts for loans whose status worsens.
 
-A late update can raise an alert in the past or void one, so a loan's whole history may be needed
-at any time. It is kept in a stored log rather than in the stream's state, where the history of one
-pooled account would have to fit into a single entry.
+An update that comes in order needs only its loan's last status, which is kept in a table. A late
+one can raise an alert in the past or void one, so all updates are also logged, each with the status
+before it. Of that log, a batch reads only what is younger than its oldest late update. It is kept
+in storage because in the stream's state, one pooled account's history would be a single entry.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from creditloom.functions.statuses import BEST_TO_WORST
+from creditloom.operators.columns import stack
 from creditloom.operators.groups import latest_per_key
 from creditloom.operators.ordered import SlicedWindow
 from creditloom.operators.skew import salted_join
 from creditloom.schemas import LONG, TEXT, TIME, schema_of
 from creditloom.servicing.feed import UPDATE_ORDER, reported_status
 from creditloom.servicing.history import with_previous_status
-from creditloom.sources.incremental import BatchLog, KeyedTable
+from creditloom.sources.incremental import BATCH_NO, KeyedTable, LatestTable, MergingLog
 from creditloom.sources.lake import Lake
-from creditloom.sources.scratch import staged
+from creditloom.sources.scratch import Stage, working_tables
 from creditloom.streaming.live_table import LiveTable, upserted_by
-from creditloom.streaming.redeliveries import Feed
 
 _ALERTS = schema_of(update_id=LONG, loan_id=TEXT, updated_at=TIME, from_status=TEXT, to_status=TEXT)
+_STATUSES = schema_of(loan_id=TEXT, updated_at=TIME, update_id=LONG, status=TEXT)
+_LOGGED = StructType([*_STATUSES, *schema_of(previous_status=TEXT, is_correction=BooleanType())])
 
 
 def delinquency_alerts(lake: Lake, updates: DataFrame) -> LiveTable:
     """One alert for each update whose status is worse than that of the loan's update before it."""
-    reported = updates.select(
-        "loan_id", *UPDATE_ORDER, "received_at", reported_status().alias("status")
-    ).where(F.isnotnull("loan_id") & F.col("status").isin(*BEST_TO_WORST))
-    feed = Feed.of(reported, "update_id")
-    alerts = KeyedTable(lake.spark, lake.processed("delinquency_alerts"), _ALERTS, ["update_id"])
-    log = BatchLog(lake.spark, f"{alerts.path}/statuses", feed.stream.schema)
+    spark, folder = lake.spark, lake.processed("delinquency_alerts")
+    reported = updates.select("loan_id", *UPDATE_ORDER, reported_status().alias("status")).where(
+        F.isnotnull("loan_id") & F.col("status").isin(*BEST_TO_WORST)
+    )
+    alerts = KeyedTable(spark, folder, _ALERTS, ["update_id"])
+    latest = LatestTable(spark, f"{folder}/latest", _STATUSES, ["loan_id"], UPDATE_ORDER)
+    log = MergingLog(spark, f"{folder}/statuses", _LOGGED)
+
+    def add_to_log(batch: DataFrame, number: int) -> None:
+        with working_tables(spark) as stage:
+            arrived = stage(log.first_deliveries(batch, "update_id", number))
+            rows = {"new": arrived}
+            if number:
+                rows |= _surroundings(arrived, latest.read(), log.numbered_before(number), stage)
+            log.write(_with_predecessors(stack(rows, "role")), number)
 
     def store(batch: DataFrame, number: int) -> None:
-        arrived = log.write(feed.news(batch, "update_id", log, number), number)
-        stretches = arrived.withColumn("role", F.lit("new"))
-        if earlier := log.numbers_before(number):
-            stretches = stretches.unionByName(staged(_affected(arrived, log.read(earlier))))
-        alerts.upsert(_verdicts(stretches), is_removal=~F.col("worsens"))
-
-    return upserted_by(feed.stream, alerts, store)
-
-
-def _affected(arrived: DataFrame, logged: DataFrame) -> DataFrame:
-    """Each loan's logged updates after its earliest new one, and the one update before that.
-
-    ``role`` is 'revisited' for the former, whose predecessors may have changed, else 'context'.
-    """
-    position = F.struct(*UPDATE_ORDER)
-    earliest = arrived.groupBy("loan_id").agg(F.min(position).alias("earliest_new"))
-    histories = salted_join(logged, earliest, ["loan_id"], spread_by=["update_id"])
-    # Later updates are each a group of their own. All earlier ones share the null group.
-    grouped = histories.select(
-        *logged.columns, F.when(position > F.col("earliest_new"), F.col("update_id")).alias("group")
-    )
-    role = F.when(F.isnull("group"), "context").otherwise("revisited")
-    latest = latest_per_key(grouped, ["loan_id", "group"], UPDATE_ORDER)
-    return latest.withColumn("role", role).drop("group")
+        # After a stop, the last statuses may already hold this batch. Its logged rows still stand.
+        if not log.has(number):
+            add_to_log(batch, number)
+        logged = log.read([number])
+        worsens = (_severity("to_status") > _severity("from_status")).eqNullSafe(True)
+        moves = logged.withColumnsRenamed({"previous_status": "from_status", "status": "to_status"})
+        latest.offer(logged)
+        alerts.upsert(moves.where(worsens | F.col("is_correction")), is_removal=~worsens)
+
+    return upserted_by(reported, alerts, store)
 
 
-def _verdicts(stretches: DataFrame) -> DataFrame:
-    """The new alerts, and every revisited update with whether it ``worsens`` the status now."""
+def _severity(status: str) -> Column:
+    return F.array_position(F.lit(list(BEST_TO_WORST)), F.col(status))
+
+
+def _surroundings(
+    arrived: DataFrame, latest: DataFrame, logged: DataFrame, stage: Stage
+) -> dict[str, DataFrame]:
+    """Each loan's status just 'before' its earliest new update, and its 'later' logged updates."""
+    is_later = F.struct(*UPDATE_ORDER) > F.col("earliest")
+    earliest = arrived.groupBy("loan_id").agg(F.min(F.struct(*UPDATE_ORDER)).alias("earliest"))
+    known = stage(latest.join(earliest, "loan_id", "left_semi").join(earliest, "loan_id"))
+    before = known.where(~is_later).drop("earliest")
+    late = known.where(is_later).select("loan_id", "earliest")
+    oldest = late.agg(F.unix_micros(F.min("earliest.updated_at"))).first()[0]
+    if oldest is None:
+        return {"before": before}
+
+    recent = logged.where(F.col("updated_at") >= F.timestamp_micros(F.lit(oldest)))
+    versions = salted_join(recent, late, ["loan_id"], spread_by=["update_id"]).where(is_later)
+    later = stage(latest_per_key(versions, ["update_id"], [BATCH_NO]))
+    # The first of the later updates knows the status before it, which is dated ahead of all.
+    recalled = later.groupBy("loan_id").agg(
+        F.timestamp_micros(F.lit(oldest - 1)).alias("updated_at"),
+        F.min("update_id").alias("update_id"),
+        F.min_by("previous_status", F.struct(*UPDATE_ORDER)).alias("status"),
+    )
+    return {
+        "before": before.unionByName(recalled),
+        "later": later.select(*_STATUSES.names, F.col("previous_status").alias("as_logged")),
+    }
 
-    def severity(status: str) -> Column:
-        return F.array_position(F.lit(list(BEST_TO_WORST)), F.col(status))
 
-    window = SlicedWindow.fit(stretches, ["loan_id"], UPDATE_ORDER)
-    role = F.col("role")
+def _with_predecessors(rows: DataFrame) -> DataFrame:
+    """The new updates with the status before them, and the later ones for which it changed."""
+    window, role = SlicedWindow.fit(rows, ["loan_id"], UPDATE_ORDER), F.col("role")
+    as_logged = F.col("as_logged") if "as_logged" in rows.columns else F.lit(None)
+    has_changed = ~F.equal_null("previous_status", as_logged)
     return (
-        with_previous_status(stretches, window)
-        .withColumn("worsens", (severity("status") > severity("previous_status")).eqNullSafe(True))
-        .where((role == "revisited") | ((role == "new") & F.col("worsens")))
-        .withColumnsRenamed({"previous_status": "from_status", "status": "to_status"})
+        with_previous_status(rows, window)
+        .withColumn("is_correction", (role == "later") & has_changed)
+        .where((role == "new") | F.col("is_correction"))
     )

@@ -17,11 +17,10 @@ from creditloom.functions.statuses import status_mentions
 from creditloom.operators.hot_keys import find_hot_keys
 from creditloom.operators.skew import salted_join, two_way_salted_join
 from creditloom.schemas import LONG, TEXT, TIME, schema_of
-from creditloom.sources.incremental import BatchLog
+from creditloom.sources.incremental import BatchLog, MergingLog
 from creditloom.sources.lake import Lake
 from creditloom.sources.scratch import cached, staged
 from creditloom.streaming.live_table import LiveTable, logged_by
-from creditloom.streaming.redeliveries import Feed
 
 _OVERDUE = schema_of(loan_id=TEXT, period=LONG, update_id=LONG, loan_status=TEXT, updated_at=TIME)
 _WARNINGS = schema_of(loan_id=TEXT, period=LONG, report_id=LONG, member_id=TEXT, reported_at=TIME)
@@ -49,18 +48,17 @@ def late_after_warning(
     Only members with a single loan take part, since only for them a report points at one loan.
     """
     spark, links = lake.spark, staged(_sole_loans(raw_loans))
-    feed = Feed.of(_events(updates, reports), "update_id", "report_id")
     matches = BatchLog(spark, lake.processed("late_after_warning"), _MATCHES)
-    overdue_log = BatchLog(spark, f"{matches.path}/_overdue", _OVERDUE)
-    warning_log = BatchLog(spark, f"{matches.path}/_warnings", _WARNINGS)
+    overdue_log = MergingLog(spark, f"{matches.path}/_overdue", _OVERDUE)
+    warning_log = MergingLog(spark, f"{matches.path}/_warnings", _WARNINGS)
 
     def log_overdue(batch: DataFrame, number: int) -> DataFrame:
-        news = feed.news(batch.where(F.isnotnull("update_id")), "update_id", overdue_log, number)
-        return overdue_log.write(news, number)
+        overdue = batch.where(F.isnotnull("update_id"))
+        return overdue_log.write(overdue_log.first_deliveries(overdue, "update_id", number), number)
 
     def log_warnings(batch: DataFrame, number: int) -> DataFrame:
         warnings = batch.where(F.isnotnull("report_id")).drop("loan_id")
-        news = feed.news(warnings, "report_id", warning_log, number)
+        news = warning_log.first_deliveries(warnings, "report_id", number)
         hot = find_hot_keys(warnings, ["member_id"])
         linked = salted_join(news, links, ["member_id"], hot=hot, spread_by=["report_id"])
         return warning_log.write(linked, number)
@@ -78,7 +76,7 @@ def late_after_warning(
         delay = micros_from("reported_at", "updated_at")
         matches.write(pairs.where(delay.between(0, micros(within))), number)
 
-    return logged_by(feed.stream, matches, store)
+    return logged_by(_events(updates, reports), matches, store)
 
 
 def _sole_loans(raw_loans: DataFrame) -> DataFrame:
@@ -93,10 +91,10 @@ def _sole_loans(raw_loans: DataFrame) -> DataFrame:
 def _events(updates: DataFrame, reports: DataFrame) -> DataFrame:
     """Overdue updates and warnings as one stream."""
     overdue = updates.where(~F.col("is_deleted") & status_mentions("late")).select(
-        "update_id", "loan_id", "loan_status", "updated_at", "received_at"
+        "update_id", "loan_id", "loan_status", "updated_at"
     )
     warnings = reports.where(nan_to_null(F.col("delinq_2yrs")) >= 1).select(
-        "report_id", "member_id", "reported_at", "received_at"
+        "report_id", "member_id", "reported_at"
     )
     return overdue.unionByName(warnings, allowMissingColumns=True)
 

@@ -15,11 +15,10 @@ from creditloom.scoring.scorecard import STANDARD, Scorecard
 from creditloom.scoring.scores import payment_points
 from creditloom.servicing.feed import LATE_AFTER, reported_status
 from creditloom.servicing.repayments import deciding_updates
-from creditloom.sources.incremental import BatchLog, KeyedTable
+from creditloom.sources.incremental import KeyedTable, MergingLog
 from creditloom.sources.lake import Lake
 from creditloom.sources.scratch import cached, staged
 from creditloom.streaming.live_table import LiveTable, logged_by, upserted_by
-from creditloom.streaming.redeliveries import Feed
 
 LOAN_TERMS = ("loan_id", "member_id", "monthly_installment", "funded_amount")
 _STATE_COLUMNS = ("loan_id", "update_id", "loan_status", *PAYMENT_COLUMNS, "updated_at")
@@ -46,13 +45,13 @@ def _cleaned(updates: DataFrame) -> DataFrame:
 
 def cleaned_updates(lake: Lake, updates: DataFrame) -> LiveTable:
     """Each update that is no deletion and survives the cleaning of repayments, once."""
-    feed = Feed.of(_cleaned(updates), "update_id")
-    log = BatchLog(lake.spark, lake.cleaned("repayment_updates"), feed.stream.schema)
+    cleaned = _cleaned(updates).drop("received_at")
+    log = MergingLog(lake.spark, lake.cleaned("repayment_updates"), cleaned.schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        log.write(feed.news(batch, "update_id", log, number), number)
+        log.write(log.first_deliveries(batch, "update_id", number), number)
 
-    return logged_by(feed.stream, log, store)
+    return logged_by(cleaned, log, store)
 
 
 def latest_loan_states(lake: Lake, updates: DataFrame) -> LiveTable:
@@ -75,18 +74,17 @@ def daily_status_counts(
     """
     facts = updates.where(~F.col("is_deleted")).select(
         "update_id",
-        "received_at",
         "last_pymnt_amnt",
         utc_date("updated_at").alias("update_day"),
         F.coalesce(reported_status(), F.lit("missing")).alias("status"),
         (micros_from("updated_at", "received_at") <= micros(late_after)).alias("timely"),
     )
-    feed, keys, timely = Feed.of(facts, "update_id"), ["update_day", "status"], F.col("timely")
+    keys, timely = ["update_day", "status"], F.col("timely")
     counts = KeyedTable(lake.spark, lake.processed("daily_status_counts"), _DAILY_COUNTS, keys)
-    log = BatchLog(lake.spark, f"{counts.path}/counted", feed.stream.schema)
+    log = MergingLog(lake.spark, f"{counts.path}/counted", facts.schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        arrived = log.write(feed.news(batch, "update_id", log, number), number)
+        arrived = log.write(log.first_deliveries(batch, "update_id", number), number)
         added = arrived.groupBy(*keys).agg(
             F.count_if(timely).alias("timely_updates"),
             F.count_if(~timely).alias("late_updates"),
@@ -101,7 +99,7 @@ def daily_status_counts(
             )
         )
 
-    return upserted_by(feed.stream, counts, store)
+    return upserted_by(facts, counts, store)
 
 
 def update_payment_points(
@@ -115,20 +113,14 @@ def update_payment_points(
     hot_terms = find_hot_keys(terms, ["loan_id"])
     points = payment_points(card)
     payments = _cleaned(updates).select(
-        "update_id",
-        "loan_id",
-        "updated_at",
-        "received_at",
-        "last_payment_amount",
-        "total_payment_received",
+        "update_id", "loan_id", "updated_at", "last_payment_amount", "total_payment_received"
     )
-    feed = Feed.of(payments, "update_id")
-    log = BatchLog(lake.spark, lake.processed("update_payment_points"), _POINTS)
+    log = MergingLog(lake.spark, lake.processed("update_payment_points"), _POINTS)
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(feed.news(batch, "update_id", log, number)) as arrived:
+        with cached(log.first_deliveries(batch, "update_id", number)) as arrived:
             hot_updates = find_hot_keys(arrived, ["loan_id"])
             pairs = two_way_salted_join(terms, arrived, ["loan_id"], hot_terms, hot_updates)
             log.write(pairs.withColumns(points), number)
 
-    return logged_by(feed.stream, log, store)
+    return logged_by(payments, log, store)

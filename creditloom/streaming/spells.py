@@ -2,17 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import micros, micros_from, period_number
+from creditloom.operators.columns import stack
 from creditloom.schemas import LONG, TEXT, TIME, schema_of
-from creditloom.sources.incremental import BatchLog, KeyedTable
+from creditloom.sources.incremental import KeyedTable, MergingLog
 from creditloom.sources.lake import Lake
 from creditloom.streaming.live_table import LiveTable, upserted_by
-from creditloom.streaming.redeliveries import Feed
 
 _SPELLS = schema_of(loan_id=TEXT, first_update_at=TIME, last_update_at=TIME, updates=LONG)
+_KEY = ("loan_id", "first_update_at")
 
 
 def reporting_spells(
@@ -21,20 +22,30 @@ def reporting_spells(
     """One row per run of a loan's updates with no longer gap between them than ``longest_gap``.
 
     Spark's session windows emit a session only once a watermark has closed it for good. Here each
-    batch is merged with its loans' stored spells instead, so a late update can still unite two.
+    batch is merged with the stored spells within its reach instead, so a late update can still
+    unite two. Spells that ended longer ago are not read.
     """
-    reports = updates.select("loan_id", "update_id", "updated_at", "received_at")
-    feed = Feed.of(reports.dropna(), "update_id")
-    spells = KeyedTable(lake.spark, lake.processed("reporting_spells"), _SPELLS, ["loan_id"])
-    log = BatchLog(lake.spark, f"{spells.path}/counted", feed.stream.schema)
+    reports = updates.select("loan_id", "update_id", "updated_at").dropna()
+    spells = KeyedTable(lake.spark, lake.processed("reporting_spells"), _SPELLS, _KEY)
+    log = MergingLog(lake.spark, f"{spells.path}/counted", reports.schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        arrived = log.write(feed.news(batch, "update_id", log, number), number)
+        arrived = log.write(log.first_deliveries(batch, "update_id", number), number)
         fragments = _fragments(arrived, longest_gap)
-        stored = spells.read().join(fragments, "loan_id", "left_semi")
-        spells.upsert(_united(stored.unionByName(fragments), longest_gap))
+        near = spells.read().where(_is_in_reach(arrived, longest_gap))
+        stored = near.join(fragments, "loan_id", "left_semi")
+        changes = {"old": stored, "new": _united(stored.unionByName(fragments), longest_gap)}
+        spells.upsert(stack(changes, "kind"), is_removal=F.col("kind") == "old")
 
-    return upserted_by(feed.stream, spells, store)
+    return upserted_by(reports, spells, store)
+
+
+def _is_in_reach(updates: DataFrame, longest_gap: timedelta) -> Column:
+    """Whether a spell comes within the gap of the span of time that the updates cover."""
+    time, gap = F.unix_micros("updated_at"), micros(longest_gap)
+    bounds = updates.agg(F.min(time) - gap, F.max(time) + gap).first()
+    first, last = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
+    return (F.col("last_update_at") >= first) & (F.col("first_update_at") <= last)
 
 
 def _fragments(updates: DataFrame, longest_gap: timedelta) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from creditloom.schemas import COUNTER, INT, MONEY, TEXT, schema_of
-from creditloom.sources import catalog, files, scratch
+from creditloom.sources import catalog, files, incremental, scratch
 from creditloom.sources.incremental import KeyedTable
 from creditloom.sources.lake import Lake
 from creditloom.sources.tables import read_table
@@ -149,3 +149,21 @@ def test_keyed_table_ignores_an_upsert_that_stopped(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1)])
     table.upsert(change)
     assert_same_rows(table.read(), [("a", 2)])
+
+
+def test_a_log_looks_back_through_segments_of_every_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGE_EVERY", 2)
+    log = incremental.MergingLog(spark, str(tmp_path), spark.range(0).schema)
+    for number in range(11):
+        log.write(spark.range(number, number + 1, numPartitions=1), number)
+    past = log.numbered_before(11)
+    assert_same_rows(past, [(number, number) for number in range(11)])
+    assert {file.split("/")[-2] for file in past.inputFiles()} == {"0-7", "8-9", "batch_no=10"}
+
+
+def test_working_tables_are_gone_after_their_block_and_nothing_else_is(spark):
+    with scratch.working_tables(spark) as stage:
+        working = stage(spark.range(5))
+        kept = scratch.staged(working)
+    assert not any(local_path(file).exists() for file in working.inputFiles())
+    assert kept.count() == 5

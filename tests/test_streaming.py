@@ -5,9 +5,9 @@ import pytest
 from creditloom.jobs import jobs_of
 from creditloom.sources.tables import BATCH_SETTING, stream_table
 from creditloom.streaming import queries, spells
-from creditloom.streaming.redeliveries import DISORDER_SETTING
 from tests.building import add_file, day, dealt, local_path, read_tables, update, write_tables
 from tests.comparing import assert_same_rows, defined_result
+from tests.measuring import rows_read_by
 
 STREAMS = jobs_of("streaming")
 STREAMED_TABLES = ("loan_extract", "extract_lines", "repayment_updates", "credit_updates")
@@ -78,20 +78,40 @@ def test_a_flood_of_copies_counts_once_across_batches(spark, lake, tmp_path, con
     assert_same_rows(as_plain_parquet.select("batch_no"), [(0,), (0,), (1,), (2,)])
 
 
-def test_with_bounded_disorder_old_ids_are_forgotten_yet_nothing_doubles(
-    spark, lake, tmp_path, configure
-):
-    configure({DISORDER_SETTING: "2 days"})
-    very_late = update(3, 0, received_at=day(59))
-    for batch in ([update(1, 0), update(2, 60)], [update(1, 0), update(2, 60), very_late]):
+def test_a_first_delivery_counts_however_late_it_comes(spark, lake, tmp_path):
+    for batch in ([update(1, 0), update(2, 400)], [update(1, 0), update(3, 0)]):
         add_file(tmp_path, "repayment_updates", batch)
-        counts = queries.stream_daily_status_counts(spark, str(tmp_path), lake)
-    assert_same_rows(counts.select("timely_updates", "late_updates"), [(1, 1), (1, 0)])
-
-
-@pytest.mark.parametrize(
-    "name", ["stream_payment_points", "stream_late_after_credit_warning", "stream_reporting_spells"]
-)
-def test_ids_in_the_state_give_the_same_rows(spark, awkward_dir, configure, name):
-    configure({DISORDER_SETTING: "2 days"})
-    assert_same_rows(STREAMS[name](spark, awkward_dir), defined_result(name, awkward_dir))
+        cleaned = queries.stream_clean_repayments(spark, str(tmp_path), lake)
+    assert_same_rows(cleaned.select("update_id"), [(1,), (2,), (3,)])
+
+
+def test_a_stream_over_a_table_that_is_missing_or_no_parquet_fails(spark, lake, tmp_path):
+    (tmp_path / "repayment_updates.csv").write_text("update_id\n1\n")
+    for folder in (tmp_path, tmp_path / "nowhere"):
+        with pytest.raises(FileNotFoundError, match="repayment_updates.parquet"):
+            queries.stream_clean_repayments(spark, str(folder), lake)
+
+
+@pytest.mark.parametrize("name", ["stream_delinquency_alerts", "stream_reporting_spells"])
+def test_a_batch_reads_no_more_after_a_long_history(spark, lake, tmp_path, configure, name):
+    configure({BATCH_SETTING: "1", "spark.sql.shuffle.partitions": "2"})
+
+    def take(*batches):
+        for batch in batches:
+            status = ("Current", "Default")[batch % 2]
+            updates = (
+                update(100 * batch + loan, 10 * batch, loan_id=str(loan), loan_status=status)
+                for loan in range(100)
+            )
+            add_file(tmp_path, "repayment_updates", updates)
+        STREAMS[name](spark, str(tmp_path), lake)
+
+    take(0, 1)
+    early = rows_read_by(spark, lambda: take(2))
+    take(*range(3, 18))
+    assert 0 < rows_read_by(spark, lambda: take(18)) <= 1.2 * early
+    assert len(list(local_path(lake.root).rglob("_merged/*/_SUCCESS"))) == 2
+
+    add_file(tmp_path, "repayment_updates", [update(9999, 25, loan_status="Charged Off")])
+    result = STREAMS[name](spark, str(tmp_path), lake)
+    assert_same_rows(result, defined_result(name, str(tmp_path)))
