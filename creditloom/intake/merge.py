@@ -6,16 +6,16 @@ from pyspark.sql.types import StructType
 
 from creditloom.concurrency import run_together
 from creditloom.functions.numbers import count_total
-from creditloom.intake.deliveries import load_deliveries, parse_records
+from creditloom.intake.deliveries import PLACE, load_deliveries, parse_records
 from creditloom.operators.groups import latest_per_key, value_counts, with_every_group
 from creditloom.operators.skew import salted_join
 from creditloom.schemas import LOAN_EXTRACT, TEXT, schema_of
-from creditloom.sources.files import write_parquet
 from creditloom.sources.incremental import KeyedTable
 from creditloom.sources.lake import Lake
 from creditloom.sources.scratch import staged
 
 _SCHEMA = StructType([*LOAN_EXTRACT, *schema_of(merge_action=TEXT, source_file=TEXT)])
+_UNMERGED = StructType([*PLACE, *LOAN_EXTRACT, *schema_of(problem=TEXT)])
 _EFFECT_SIGNS = {"changed": "~", "filled": "+", "cleared": "-"}
 
 
@@ -29,11 +29,15 @@ def _winners(records: DataFrame) -> DataFrame:
 
 
 class StoredExtract(KeyedTable):
-    """The extract's rows, each with how it got there: ``merge_action`` and ``source_file``."""
+    """The extract's rows, each with how it got there: ``merge_action`` and ``source_file``.
+
+    ``unmerged`` keeps the delivered records that were damaged or had no id, each of them once.
+    """
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake.spark, lake.raw("extract"), _SCHEMA, ["id"], skewed=True)
         self._lake = lake
+        self.unmerged = KeyedTable(lake.spark, lake.bad("unmerged_records"), _UNMERGED, PLACE.names)
 
     def load(self, extract: DataFrame) -> None:
         """Start again from a full extract, whose rows count as 'kept'."""
@@ -49,18 +53,21 @@ class StoredExtract(KeyedTable):
         records = load_deliveries(self._lake, lines).drop("line")
         run_together(
             self._lake.spark,
-            lambda: write_parquet(records.where(~_is_usable()), self._lake.bad("unmerged_records")),
-            lambda: self.upsert(self._to_store(_winners(records))),
+            lambda: self.unmerged.upsert(records.where(~_is_usable())),
+            lambda: self.upsert(self._to_store(records)),
         )
 
-    def _to_store(self, winners: DataFrame) -> DataFrame:
+    def _to_store(self, records: DataFrame) -> DataFrame:
         """The winners that no later file has overtaken, each with its ``merge_action``."""
-        stored = self.read().groupBy("id").agg(
+        delivered = records.where(_is_usable()).select("id").distinct()
+        restated = salted_join(self.read(), delivered, ["id"], "left_semi", hot=self.hot_keys())
+        stored = restated.groupBy("id").agg(
             F.max(F.coalesce("source_file", F.lit(""))).alias("stored_from")
         )
         is_new = F.isnull("stored_from")
         return (
-            winners.join(stored, "id", "left")
+            _winners(records)
+            .join(stored, "id", "left")
             .where(is_new | (F.col("file_name") >= F.col("stored_from")))
             .withColumn("merge_action", F.when(is_new, "inserted").otherwise("replaced"))
             .withColumnRenamed("file_name", "source_file")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from creditloom.cleaning.queries import clean_customers
 from creditloom.intake import deliveries, queries, split
 from creditloom.intake.merge import StoredExtract
 from creditloom.schemas import ENTITIES, LOAN_EXTRACT
@@ -50,7 +51,7 @@ def test_lines_are_numbered_in_files_that_several_tasks_read(spark, tmp_path, co
     for name, lines in contents.items():
         (tmp_path / name).write_text("\n".join(lines))
     expected = [
-        (name, line_no, line)
+        (f"{name} (file:{tmp_path / name})", line_no, line)
         for name, lines in contents.items()
         for line_no, line in enumerate(lines, start=1)
     ]
@@ -64,7 +65,7 @@ def test_damaged_lines_are_kept_as_rows_and_quarantined_as_text(spark, lake):
     stored = deliveries.load_deliveries(lake, lines).select("id", "loan_amnt", "problem")
     assert_same_rows(stored, [("a", 1, None), ("b", None, "bad_number"), ("c", 2, "field_count")])
     assert_same_rows(
-        spark.read.parquet(lake.bad("damaged_lines")),
+        deliveries.quarantined_lines(lake).read(),
         [("f", 3, "bad_number", damaged[0]), ("f", 4, "field_count", damaged[1])],
     )
 
@@ -80,5 +81,29 @@ def test_merging_can_be_repeated_and_an_older_file_undoes_nothing(spark, lake):
         stored.read().select("id", "loan_amnt", "source_file"),
         [("a", 2, "2.csv"), ("b", 3, "2.csv"), ("c", 5, "1.csv"), (None, 1000, None)],
     )
-    set_aside = spark.read.parquet(lake.bad("unmerged_records")).select("id", "problem")
+    set_aside = stored.unmerged.read().select("id", "problem")
     assert_same_rows(set_aside, [(None, None), ("short", "field_count")])
+
+
+def test_what_was_set_aside_outlasts_later_merges_and_never_doubles(spark, lake):
+    stored, damaged = StoredExtract(lake), delivery(spark, "1.csv", record("", 1), "short")
+    for lines in (damaged, delivery(spark, "2.csv", record("a", 1)), damaged, damaged.limit(0)):
+        stored.merge(lines)
+    assert_same_rows(stored.unmerged.read().select("line_no"), [(2,), (3,)])
+    assert_same_rows(deliveries.quarantined_lines(lake).read().select("line"), [("short",)])
+
+
+def test_files_of_one_name_in_two_folders_stay_apart(spark, tmp_path):
+    for folder in ("first", "second"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "x.csv").write_text(f"header\n{record(folder, 1)}")
+    records = deliveries.parse_records(deliveries.read_lines(spark, f"{tmp_path}/*/x.csv"))
+    assert_same_rows(records.select("line_no", "id"), [(2, "first"), (2, "second")])
+
+
+def test_a_line_break_in_a_csv_table_makes_no_further_rows(spark, lake, tmp_path):
+    extract = table(spark, "loan_extract", {"emp_title": "Head\nbaker", "title": "A\ncar"})
+    write_csv(extract, str(tmp_path / "loan_extract.csv"))
+    assert queries.split_loan_extract(spark, str(tmp_path), lake).count() == len(ENTITIES)
+    (tmp_path / "raw_customers.csv").symlink_to(local_path(lake.raw("customers")))
+    assert_same_rows(clean_customers(spark, str(tmp_path)).select("emp_title"), [("Head\nbaker",)])

@@ -18,8 +18,9 @@ from creditloom.scoring.scorecard import SETTING_PREFIX
 from creditloom.servicing.repayments import RepaymentTable
 from creditloom.sources.catalog import read_published
 from creditloom.sources.files import write_csv
+from creditloom.sources.markers import IncompleteInputError
 from creditloom.sources.tables import entity_tables, read_table
-from tests.building import entities, file_states
+from tests.building import entities, failing, file_states
 from tests.comparing import assert_as_defined, defined_result, rows_of
 
 LOAD_TIME = datetime(2024, 2, 3, 4, 5, 6, 7, tzinfo=timezone.utc)
@@ -105,7 +106,8 @@ def test_the_commands_that_keep_a_lake_current(spark, lake, small_dir, tmp_path,
 
     (tmp_path / "late.csv").write_text("header\n7" + "," * (len(LOAN_EXTRACT) - 1))
     command("merge-deliveries", str(tmp_path / "late.csv"))
-    assert rows_of(StoredExtract(lake).read().select("id", "source_file")) == [("7", "late.csv")]
+    merged = StoredExtract(lake).read().select("id", "source_file")
+    assert rows_of(merged) == [("7", f"late.csv (file:{tmp_path}/late.csv)")]
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -140,3 +142,17 @@ def test_the_readme_lists_every_job_with_its_purpose():
     readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
     for name, job in jobs.all_jobs().items():
         assert f"| `{name}` | {jobs.purpose_of(job)} |" in readme
+
+
+def test_a_stage_alone_refuses_unfinished_input_and_keeps_the_scores(spark, lake, small_dir):
+    raw = entity_tables(spark, small_dir)
+    run = ScoringRun.from_entities(lake, raw)
+    with pytest.raises(IncompleteInputError, match="customers"):
+        run.only(["bad_members"]).start()
+    run.start()
+    stopping = ScoringRun.from_entities(lake, lambda name: failing(raw(name)))
+    with pytest.raises(SparkRuntimeException):
+        stopping.only(["clean_repayments"]).start()
+    with pytest.raises(IncompleteInputError, match="repayments"):
+        run.only(["loan_scores"]).start()
+    assert_as_defined(read_scores(lake), "loan_scores", small_dir)
