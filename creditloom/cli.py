@@ -1,7 +1,7 @@
 """The command line. Each command is one step that a scheduler can start."""
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -12,7 +12,7 @@ from creditloom.intake.deliveries import read_lines
 from creditloom.intake.merge import StoredExtract
 from creditloom.intake.split import read_extract_csv
 from creditloom.plans.runs import ScoringRun
-from creditloom.publishing import consolidated, issue_years, tables
+from creditloom.publishing import consolidated, issue_years, reopening, tables
 from creditloom.schemas import LOAN_EXTRACT
 from creditloom.scoring.scorecard import Scorecard
 from creditloom.servicing.credit import CreditTable
@@ -117,7 +117,7 @@ def _rebuild_year(args: Namespace) -> None:
 def _ask(args: Namespace) -> None:
     """Ask a question in SQL of the lake's published tables."""
     lake = _lake(args)
-    tables.publish_stored(lake)
+    reopening.reopen(lake)
     _deliver(ask(lake.spark, args.question, dict(args.view)), args)
 
 
@@ -171,7 +171,12 @@ def _parser() -> ArgumentParser:
     start.add_argument("--load-time", type=datetime.fromisoformat, help="by default, now")
     start.add_argument("--resume", action="store_true", help="finish the last run")
     run.add_argument("--stages", nargs="+", help="run only these stages")
-    run.add_argument("--multiline", action="store_true", help="CSV fields may hold line breaks")
+    run.add_argument(
+        "--multiline",
+        action=BooleanOptionalAction,
+        default=True,
+        help="CSV fields may hold line breaks; without them, large files can be split",
+    )
     run.add_argument("--single-file", action="store_true", help="write one CSV file per entity")
 
     merge = command("merge-deliveries", _merge_deliveries)

@@ -1,11 +1,14 @@
 """Every cleaned loan with its repayments, its borrower and the borrower's credit history.
 
 The definition is SQL text so that the catalog can keep it as a view. Reports that have the datasets
-as DataFrames run the same text over them. Hot keys are joined in pieces as in ``operators.skew``.
-They decide only how the work is divided, so the view stays right when its tables change.
+as DataFrames run the same text over them. Hot keys are joined in pieces as in ``operators.skew``. A
+report is told which they are. The view outlives its tables' content, so every query of it finds
+them anew in a sample of the key columns.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timezone
+from functools import partial
 from string import Template
 
 from pyspark.sql import DataFrame
@@ -13,12 +16,14 @@ from pyspark.sql import functions as F
 
 from creditloom.cleaning.datasets import BOOK_DATASETS, MEMBER_DATASETS, Datasets
 from creditloom.cleaning.repayments import clean_repayments
-from creditloom.operators.hot_keys import pieces_sql
-from creditloom.operators.skew import every_piece_sql, lot_sql, own_piece_sql
+from creditloom.concurrency import run_together
+from creditloom.operators.hot_keys import MIN_SAMPLED_ROWS, piece_count, pieces_sql, sample_fraction
+from creditloom.operators.skew import lot_sql
 from creditloom.publishing.tables import CLEANED_TABLES, read_published_datasets
 from creditloom.quality.book_skew import BookSkew
 from creditloom.schemas import CLEANED
-from creditloom.servicing.repayments import deciding_updates, updated_repayments
+from creditloom.servicing.repayments import DecidingUpdates, updated_repayments
+from creditloom.sources import markers
 from creditloom.sources.catalog import define_view, qualified, replace_table
 from creditloom.sources.lake import Lake
 
@@ -27,37 +32,69 @@ SNAPSHOT = "loan_snapshot"
 
 # A member's rows are merged by one aggregation, which leaves out the members that repeat. Each
 # column has an aggregate of its own, so a query reads only those that it asks for.
+#
+# A hot id's loans are cut into the rows of a grid and its repayments into the columns, so that each
+# pair meets in one cell. A loan stands alone only if no column has a repayment for it.
 _CONSOLIDATED = Template("""
-WITH sound_members AS (
+WITH $hot_keys sound_members AS (
     SELECT member_id, $member_values
     FROM ($member_rows)
     GROUP BY member_id
     HAVING greatest($row_counts) = 1
 ),
-cut_loans AS (SELECT *, $member_piece AS own_piece, $loan_piece AS grid_row FROM {loans}),
-cut_repayments AS (SELECT *, $repayment_piece AS grid_column FROM {repayments})
+cut_loans AS (
+    SELECT *, pmod(lot, grid_rows) AS grid_row,
+        explode(sequence(0L, grid_columns - 1)) AS grid_column
+    FROM ($loans)
+),
+cut_repayments AS (
+    SELECT loan_id, $repayment_values, true AS paid,
+        explode(sequence(0L, grid_rows - 1)) AS grid_row, pmod(lot, grid_columns) AS grid_column
+    FROM ($repayments)
+),
+cut_members AS (
+    SELECT * EXCEPT (pieces), explode(sequence(0L, pieces - 1)) AS piece FROM ($members)
+)
 SELECT loan_id, member_id, $values
 FROM (
-    SELECT *, (own_piece + coalesce(grid_column, 0)) % $member_pieces AS piece
-    FROM $loans_with_repayments
+    SELECT *, (pmod(lot, pieces) + grid_column) % pieces AS piece
+    FROM cut_loans LEFT JOIN cut_repayments USING (loan_id, grid_row, grid_column)
+    WHERE paid OR (grid_column = 0 AND NOT $has_hot_repayments)
 )
-LEFT JOIN (SELECT *, $every_member_piece AS piece FROM sound_members) USING (member_id, piece)
+LEFT JOIN cut_members USING (member_id, piece)
 """)
 
-_WHOLE_JOIN = "cut_loans LEFT JOIN cut_repayments USING (loan_id)"
-
-# A hot id's loans are cut into the rows of a grid and its repayments into the columns, so that each
-# pair meets in one cell. A loan stands alone only if no column has a repayment for it.
-_JOIN_IN_PIECES = Template("""
-(SELECT *, $every_column AS grid_column FROM cut_loans)
-LEFT JOIN (SELECT *, $every_row AS grid_row, true AS paid FROM cut_repayments)
-    USING (loan_id, grid_row, grid_column)
-WHERE paid OR (grid_column = 0 AND array_contains(
-    (SELECT collect_set(loan_id) FROM {repayments} WHERE $columns > 1), loan_id) IS NOT TRUE)
+# Each of these tables has fewer rows than a whole table has pieces, so it is safe to broadcast.
+_FREQUENT_KEYS = Template("""
+SELECT xxhash64($key) AS hot_key, ceil(count(*) * $piece_count / max(sampled)) AS count
+FROM (SELECT $key, (SELECT count(*) FROM $sample) AS sampled FROM $sample)
+GROUP BY $key
+HAVING count(*) > $least_rows AND count(*) * $piece_count > max(sampled)
+""")
+_HOT_KEYS = Template("""
+loan_sample AS (SELECT * FROM {loans} WHERE $is_sampled),
+repayment_sample AS (SELECT * FROM {repayments} WHERE $is_sampled),
+hot_grid_rows AS ($ids_in_loans),
+hot_grid_columns AS ($ids_in_repayments),
+hot_pieces AS (
+    SELECT hot_key, max(count) AS count
+    FROM (
+        $members_in_loans
+        UNION ALL
+        SELECT /*+ BROADCAST(hot) */ xxhash64(member_id), count
+        FROM {loans} JOIN hot_grid_columns AS hot ON xxhash64(loan_id) = hot_key
+        WHERE loan_id IS NOT NULL
+    )
+    GROUP BY hot_key
+    ORDER BY count DESC, hot_key
+    LIMIT $piece_count
+),
 """)
 
-# Unlike the number of a partition, a row's place in its file lets filters pass down to the scan.
+# Unlike the number of a partition, a row's place in its file lets filters pass down to the scan,
+# and draws the same sample for both sides of a join.
 _LOT_OF_STORED_ROW = "xxhash64(_metadata.file_name, _metadata.row_index)"
+_CUT_BY = {"grid_rows": "loan_id", "grid_columns": "loan_id", "pieces": "member_id"}
 _NOT_VALUES = ("loan_id", "member_id", "ingest_date")
 _VALUES = {
     name: [column for column in CLEANED[name].names if column not in _NOT_VALUES]
@@ -72,26 +109,31 @@ def _member_rows(name: str) -> str:
     return f"SELECT '{name}' AS dataset, member_id, {', '.join(padded)} FROM {{{name}}}"
 
 
-def _definition(skew: BookSkew, loan_lot: str, repayment_lot: str) -> str:
-    """The query, with a placeholder for each dataset. The lots are SQL that scatters hot rows."""
-    by_loan, by_member, loans_with_repayments = ["loan_id"], ["member_id"], _WHOLE_JOIN
-    if skew.ids_in_loans or skew.ids_in_repayments:
-        loans_with_repayments = _JOIN_IN_PIECES.substitute(
-            every_row=every_piece_sql(skew.ids_in_loans, by_loan),
-            every_column=every_piece_sql(skew.ids_in_repayments, by_loan),
-            columns=pieces_sql(skew.ids_in_repayments, by_loan),
-        )
+def _definition(
+    with_counts: Callable[..., str],
+    lots: Sequence[str],
+    has_hot_repayments: str,
+    hot_keys: str = "",
+) -> str:
+    """The query, with a placeholder for each dataset.
+
+    ``with_counts`` gives SQL for a table with the named numbers of pieces, and the ``lots`` are SQL
+    that scatters the rows of loans and of repayments.
+    """
+    loans, repayments = (
+        f"(SELECT *, {lot} AS lot FROM {{{name}}})" for name, lot in zip(BOOK_DATASETS, lots)
+    )
     return _CONSOLIDATED.substitute(
+        hot_keys=hot_keys,
         member_rows="\nUNION ALL ".join(map(_member_rows, MEMBER_DATASETS)),
         member_values=", ".join(f"max({column}) AS {column}" for column in _MEMBER_VALUES),
         row_counts=", ".join(f"count_if(dataset = '{name}')" for name in MEMBER_DATASETS),
-        member_piece=own_piece_sql(skew.members_in_pairs, by_member, loan_lot),
-        member_pieces=pieces_sql(skew.members_in_pairs, by_member),
-        loan_piece=own_piece_sql(skew.ids_in_loans, by_loan, loan_lot),
-        repayment_piece=own_piece_sql(skew.ids_in_repayments, by_loan, repayment_lot),
+        loans=with_counts(loans, *_CUT_BY),
+        repayments=with_counts(repayments, "grid_rows", "grid_columns"),
+        members=with_counts("sound_members", "pieces"),
+        repayment_values=", ".join(_VALUES["repayments"]),
         values=", ".join(column for columns in _VALUES.values() for column in columns),
-        loans_with_repayments=loans_with_repayments,
-        every_member_piece=every_piece_sql(skew.members_in_pairs, by_member),
+        has_hot_repayments=has_hot_repayments,
     )
 
 
@@ -100,33 +142,63 @@ def consolidate(cleaned: Datasets, skew: BookSkew) -> DataFrame:
 
     Those columns are null for a member who repeats in any member dataset.
     """
+    hot = dict(zip(_CUT_BY, (skew.ids_in_loans, skew.ids_in_repayments, skew.members_in_pairs)))
+    counts = {name: pieces_sql(hot[name], [key]) for name, key in _CUT_BY.items()}
+
+    def with_counts(table: str, *names: str) -> str:
+        return f"SELECT *, {', '.join(f'{counts[name]} AS {name}' for name in names)} FROM {table}"
+
+    hot_ids = f"SELECT collect_set(loan_id) FROM {{repayments}} WHERE {counts['grid_columns']} > 1"
+    is_among = f"(array_contains(({hot_ids}), loan_id) IS TRUE)" if hot["grid_columns"] else "false"
     lots = lot_sql(["loan_id", "member_id"]), lot_sql(["total_payment_received"])
-    return cleaned["loans"].sparkSession.sql(_definition(skew, *lots), **cleaned)
+    return cleaned["loans"].sparkSession.sql(_definition(with_counts, lots, is_among), **cleaned)
 
 
 def define_consolidated_view(lake: Lake) -> DataFrame:
     """Put ``consolidate`` over the published tables into the catalog, and return that view."""
-    published = read_published_datasets(lake, ["loans", "repayments"])
-    skew = BookSkew.of(published["loans"], published["repayments"])
-    query = _definition(skew, _LOT_OF_STORED_ROW, _LOT_OF_STORED_ROW)
+    sizes = {"piece_count": piece_count(lake.spark), "least_rows": MIN_SAMPLED_ROWS}
+    frequent = partial(_FREQUENT_KEYS.substitute, sizes)
+    hot_keys = _HOT_KEYS.substitute(
+        sizes,
+        is_sampled=f"({_LOT_OF_STORED_ROW} >>> 32) < {round(sample_fraction(lake.spark) * 2**32)}",
+        ids_in_loans=frequent(key="loan_id", sample="loan_sample"),
+        ids_in_repayments=frequent(key="loan_id", sample="repayment_sample"),
+        members_in_loans=frequent(key="member_id", sample="loan_sample"),
+    )
+    is_among = "(grid_columns > 1 AND loan_id IS NOT NULL)"
+    query = _definition(_with_sampled_counts, [_LOT_OF_STORED_ROW] * 2, is_among, hot_keys)
     tables = {name: qualified(lake, table) for name, table in CLEANED_TABLES.items()}
     return define_view(lake, VIEW, query.format(**tables))
 
 
+def _with_sampled_counts(table: str, *names: str) -> str:
+    small = ", ".join(f"hot_{name}" for name in names)
+    counts = ", ".join(f"coalesce(hot_{name}.count, 1L) AS {name}" for name in names)
+    joins = " ".join(
+        f"LEFT JOIN hot_{name} ON xxhash64({_CUT_BY[name]}) = hot_{name}.hot_key" for name in names
+    )
+    return f"SELECT /*+ BROADCAST({small}) */ own.*, {counts} FROM {table} AS own {joins}"
+
+
 def refresh_snapshot(
     lake: Lake, raw_repayments: DataFrame, updates: DataFrame, as_of: date
 ) -> DataFrame:
     """Replace the snapshot table by the consolidated loans as known at the start of a UTC day.
 
-    Repayments are brought up to date with the updates received before then. Everything else comes
-    from the published tables.
+    Repayments are brought up to date with the updates received before then, of which only those
+    since the last refresh are read. Everything else comes from the published tables.
     """
-    cleaned = read_published_datasets(lake, ["loans", *MEMBER_DATASETS])
-    skew = BookSkew.of(cleaned["loans"], raw_repayments)
+    names = ["loans", *MEMBER_DATASETS]
+    markers.require_complete(lake.spark, map(lake.cleaned, names))
+    cleaned = read_published_datasets(lake, names)
     day_start = datetime.combine(as_of, time(), timezone.utc)
-    known = updates.where(F.col("received_at") < day_start).drop("received_at", "loan_status")
+    skew, deciding = run_together(
+        lake.spark,
+        lambda: BookSkew.of(cleaned["loans"], raw_repayments),
+        lambda: DecidingUpdates(lake).catch_up(updates, day_start),
+    )
     cleaned["repayments"] = clean_repayments(
-        updated_repayments(raw_repayments, deciding_updates(known), skew.ids_in_repayments)
+        updated_repayments(raw_repayments, deciding, skew.ids_in_repayments)
     )
     snapshot = consolidate(cleaned, skew).withColumn("as_of", F.lit(as_of))
     return replace_table(lake, SNAPSHOT, snapshot)

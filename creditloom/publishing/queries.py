@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.cleaning.datasets import BOOK_DATASETS, MEMBER_DATASETS, Datasets, clean_and_store
+from creditloom.concurrency import run_together
 from creditloom.functions.numbers import money_total
-from creditloom.publishing import consolidated, issue_years, tables
+from creditloom.publishing import consolidated, issue_years, reopening, tables
 from creditloom.quality.repeated_members import (
     bad_members,
     read_bad_list,
     sound_members,
     store_bad_list,
 )
+from creditloom.servicing.queries import loan_status_history
 from creditloom.sources.catalog import ask, qualified, read_published
 from creditloom.sources.lake import Lake
 from creditloom.sources.tables import entity_tables, read_table
 
+_DAYS = (date(2024, 8, 31), date(2024, 9, 1))
+
 # Summing each borrower's loans first leaves the join at most one row per member and purpose.
 _LOANS_PER_BORROWER = """
 SELECT member_id, loan_purpose, count(*) AS loans, sum(funded_amount) AS funded,
@@ -77,16 +81,38 @@ def refresh_loan_snapshot(
     spark: SparkSession,
     data_dir: str,
     lake: Lake | None = None,
-    days: Sequence[date] = (date(2024, 8, 31), date(2024, 9, 1)),
+    days: Sequence[date] = _DAYS,
 ) -> DataFrame:
     """Publish the book, then refresh the table of consolidated loans for each day in turn."""
     lake = lake or Lake.scratch(spark)
     _publish(lake, data_dir, ["loans", *MEMBER_DATASETS])
-    repayments = read_table(spark, data_dir, "raw_repayments")
-    updates = read_table(spark, data_dir, "repayment_updates")
+    _refresh(lake, data_dir, days)
+    return read_published(lake, consolidated.SNAPSHOT)
+
+
+def _refresh(lake: Lake, data_dir: str, days: Sequence[date]) -> None:
+    repayments = read_table(lake.spark, data_dir, "raw_repayments")
+    updates = read_table(lake.spark, data_dir, "repayment_updates")
     for day in days:
         consolidated.refresh_snapshot(lake, repayments, updates, day)
-    return read_published(lake, consolidated.SNAPSHOT)
+
+
+def reopen_stored_tables(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, days: Sequence[date] = _DAYS
+) -> DataFrame:
+    """Store all tables, open them from the root alone in a new database, and take stock there."""
+    lake = lake or Lake.scratch(spark)
+    published = _publish(lake, data_dir)
+    store_bad_list(lake, bad_members(published))
+    run_together(
+        spark,
+        lambda: tables.quarantine_members(lake, published, read_bad_list(lake)),
+        lambda: consolidated.define_consolidated_view(lake),
+        lambda: _refresh(lake, data_dir, days),
+        lambda: loan_status_history(spark, data_dir, lake),
+    )
+    later = Lake(spark, lake.root, f"{lake.database}_reopened")
+    return reopening.inventory(later, reopening.reopen(later))
 
 
 def sql_over_published_tables(

@@ -31,14 +31,17 @@ def publish_cleaned(lake: Lake, names: Iterable[str] = BOOK_DATASETS) -> None:
         publish_table(lake, CLEANED_TABLES[name], lake.cleaned(name), CLEANED[name])
 
 
-def publish_stored(lake: Lake) -> None:
-    """Register all of the lake's finished datasets, with and without the repeated members."""
+def publish_stored(lake: Lake) -> list[str]:
+    """Register the lake's finished datasets, with and without the repeated members; name them."""
     folders = {CLEANED_TABLES[name]: (name, lake.cleaned(name)) for name in BOOK_DATASETS}
     for name, table in KEPT_TABLES.items():
         folders[table] = (name, quarantine_folders(lake, name)["kept"])
+    published = []
     for table, (name, folder) in folders.items():
         if markers.is_complete(lake.spark, folder):
             publish_table(lake, table, folder, CLEANED[name])
+            published.append(table)
+    return published
 
 
 def read_published_datasets(

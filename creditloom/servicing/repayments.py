@@ -3,16 +3,19 @@
 Every update carries a loan's whole new state, so only the latest one matters.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.operators.columns import as_utc
 from creditloom.operators.groups import latest_per_key
 from creditloom.operators.hot_keys import HotKeys
 from creditloom.operators.skew import salted_join
 from creditloom.schemas import RAW_REPAYMENTS, REPAYMENT_UPDATES
 from creditloom.servicing.feed import UPDATE_ORDER
-from creditloom.sources.incremental import COMPACT_AFTER, ChangingTable
+from creditloom.sources.incremental import COMPACT_AFTER, ChangingTable, LatestTable
 from creditloom.sources.lake import Lake
 
 _BOOKKEEPING = [REPAYMENT_UPDATES[name] for name in (*UPDATE_ORDER, "is_deleted")]
@@ -43,6 +46,38 @@ def updated_loans(raw: DataFrame, deciding: DataFrame, hot: HotKeys) -> DataFram
     )
 
 
+class DecidingUpdates(LatestTable):
+    """Each loan's latest update so far, stored so that daily jobs reduce only the day's arrivals.
+
+    This takes the feed to grow in order of ``received_at``. Only redeliveries may come out of it.
+    """
+
+    def __init__(self, lake: Lake) -> None:
+        path = lake.processed("deciding_updates")
+        super().__init__(lake.spark, path, REPAYMENT_UPDATES, ["loan_id"], UPDATE_ORDER)
+
+    def catch_up(self, updates: DataFrame, before: datetime | None = None) -> DataFrame:
+        """The ``deciding_updates`` among all received ``before`` a time, by default among all.
+
+        Of the feed, only what came since the last stored update is read. For a time that the store
+        has already passed, the loans that it knows too much about are reduced from the feed again.
+        """
+        received = F.col("received_at")
+        is_known = F.lit(True) if before is None else received < as_utc(before)
+        newest, all_known = self._unmerged().agg(F.max(received), F.every(is_known)).toArrow()
+        if all_known[0].as_py() is False:
+            ahead = self.read().where(~is_known).select("loan_id")
+            theirs = salted_join(updates.where(is_known), ahead, ["loan_id"], "left_semi")
+            return self.read().where(is_known).unionByName(self._latest(theirs))
+        is_new = F.lit(True) if newest.null_count else received >= newest[0].as_py()
+        self.offer(updates.where(is_known & is_new & F.isnotnull("loan_id")))
+        return self.read()
+
+    def _unmerged(self) -> DataFrame:
+        full, changes = self._live_batches()
+        return self._full.read(full).union(self._changes.read(changes))
+
+
 class RepaymentTable(ChangingTable):
     """Stored raw repayments that take updates in batches, in any order and any number of times.
 

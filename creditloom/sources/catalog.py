@@ -23,6 +23,7 @@ _log = logging.getLogger(__name__)
 
 # An empty file in a bucketed folder names its layout, so that any catalog can register it.
 _BUCKET_MARKER = "_BUCKETS"
+_VERSION_MARKER = "_VERSION"
 
 
 @dataclass(frozen=True)
@@ -132,16 +133,35 @@ def replace_table(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
     """Store the rows as a table in the processed zone, and return that table.
 
     Two folders take turns. The table moves to the new one only when that is complete, so a write
-    that stops midway leaves the previous content in service.
+    that stops midway leaves the previous content in service. Which one is in service is recorded
+    beside them, and so is known to any later session.
     """
-    entry = describe(lake, table)
-    side = "b" if entry and entry["location"].endswith("/a") else "a"
-    folder = lake.processed(f"{table}/{side}")
-    write_parquet(rows, folder)
-    publish_table(lake, table, folder, rows.schema)
+    version = _version_in_service(lake, table) + 1
+    write_parquet(rows, _side(lake, table, version))
+    markers.touch(lake.spark, lake.processed(f"{table}/{_VERSION_MARKER}-{version}"))
+    publish_table(lake, table, _side(lake, table, version), rows.schema)
     return read_published(lake, table)
 
 
+def publish_replaced(lake: Lake) -> list[str]:
+    """Register each table that ``replace_table`` has stored, as last completed; name them."""
+    found = markers.find(lake.spark, lake.processed(f"*/{_VERSION_MARKER}-0"))
+    tables = [marker.split("/")[-2] for marker in found]
+    for table in tables:
+        folder = _side(lake, table, _version_in_service(lake, table))
+        publish_table(lake, table, folder, lake.spark.read.parquet(folder).schema)
+    return tables
+
+
+def _version_in_service(lake: Lake, table: str) -> int:
+    found = markers.find(lake.spark, lake.processed(f"{table}/{_VERSION_MARKER}-*"))
+    return max((int(marker.rsplit("-", 1)[1]) for marker in found), default=-1)
+
+
+def _side(lake: Lake, table: str, version: int) -> str:
+    return lake.processed(f"{table}/{'ab'[version % 2]}")
+
+
 def define_view(lake: Lake, view: str, query: str) -> DataFrame:
     """Create or replace a catalog view from the text of its query, and return the view."""
     lake.spark.sql(f"CREATE OR REPLACE VIEW {qualified(lake, view)} AS {query}")

@@ -1,14 +1,21 @@
 """Catalog tables, the view, and the store by issue year."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from creditloom.cleaning.datasets import BOOK_DATASETS, MEMBER_DATASETS, clean_and_store
-from creditloom.publishing import consolidated, issue_years, queries, tables
+from creditloom.publishing import consolidated, issue_years, queries, reopening, tables
 from creditloom.quality.repeated_members import bad_members
 from creditloom.schemas import CLEANED
-from creditloom.sources.catalog import read_published
-from tests.building import entities, file_states, table
-from tests.comparing import assert_same_rows, rows_of
+from creditloom.servicing.repayments import DecidingUpdates
+from creditloom.sources.catalog import read_published, replace_table
+from creditloom.sources.tables import read_table
+from tests.building import add_file, day, entities, failing, file_states, table, update
+from tests.comparing import assert_as_defined, assert_same_rows, largest_share, rows_of
+from tests.measuring import rows_read_by
 
 
 def test_publishing_again_doubles_no_rows(spark, lake, small_dir):
@@ -80,3 +87,55 @@ def test_rebuilding_a_year_touches_no_other_and_can_empty_it(spark, lake):
     issue_years.rebuild_year(lake, loans("Apr-2019"), 2023, load_no=3)
     assert_same_rows(stored(), others)
     assert untouched and other_years() == untouched
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("repeated", ["loans", "repayments"])
+def test_a_view_of_empty_tables_spreads_a_key_that_turns_hot(spark, lake, configure, repeated):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    clean_and_store(lake, entities(spark), BOOK_DATASETS, csv_copy=False)
+    tables.publish_cleaned(lake)
+    consolidated.define_consolidated_view(lake)
+    grown = entities(spark, {}, **{repeated: [{}] * 3000})
+    clean_and_store(lake, grown, BOOK_DATASETS, csv_copy=False)
+    view = read_published(lake, consolidated.VIEW)
+    assert view.where("address_state = 'MI' AND total_payment_received = 600").count() == 3000
+    assert largest_share(view) < 0.3
+
+
+def test_a_later_day_reads_only_its_own_part_of_the_feed(spark, lake, tmp_path):
+    add_file(tmp_path, "repayment_updates", [update(number, 0) for number in range(5000)])
+    add_file(tmp_path, "repayment_updates", [update(5000, 0.5)])
+    add_file(tmp_path, "repayment_updates", [update(5001, 1.5), update(5002, 1.5, loan_id="2")])
+    stored, feed = DecidingUpdates(lake), read_table(spark, str(tmp_path), "repayment_updates")
+    assert rows_read_by(spark, lambda: stored.catch_up(feed, day(1))) > 5000
+    assert rows_read_by(spark, lambda: stored.catch_up(feed, day(2))) < 10
+    assert_same_rows(stored.read().select("update_id"), [(5001,), (5002,)])
+    assert_same_rows(stored.catch_up(feed, day(1)).select("update_id"), [(5000,)])
+
+
+def test_a_failed_replacement_under_a_new_catalog_keeps_the_last_complete_table(spark, lake):
+    replace_table(lake, "numbers", spark.range(3))
+    second, third = (replace(lake, database=f"{lake.database}_{number}") for number in (2, 3))
+    for name in ("numbers", "never_finished"):
+        with pytest.raises(SparkRuntimeException):
+            replace_table(second, name, failing(spark.range(9)))
+    assert reopening.reopen(third) == ["numbers"]
+    assert read_published(third, "numbers").count() == 3
+
+
+def test_a_new_catalog_gets_all_tables_and_the_view_without_a_write(spark, lake, small_dir):
+    inventory = queries.reopen_stored_tables(spark, small_dir, lake)
+    report = {row[0]: row[1:] for row in rows_of(inventory)}
+    assert len(report) == 11
+    assert report["loan_snapshot"][-1] == date(2024, 9, 1)
+    assert [name for name, (kind, *_) in report.items() if kind == "view"] == [consolidated.VIEW]
+
+    files, later = file_states(lake.root), replace(lake, database=f"{lake.database}_later")
+    assert reopening.reopen(later) == reopening.reopen(later)
+    assert file_states(lake.root) == files
+    assert_as_defined(read_published(later, consolidated.VIEW), "consolidated_loan_view", small_dir)
+    for name, (_, row_count, *_) in report.items():
+        rows = rows_of(read_published(lake, name))
+        assert len(rows) == row_count
+        assert_same_rows(read_published(later, name), rows)
