@@ -30,7 +30,8 @@ def surviving_customers(raw: DataFrame) -> DataFrame:
     return rename_columns(tidy_text(raw.where(has_income())).distinct(), _NEW_NAMES)
 
 
-def _parsed_customers(raw: DataFrame) -> DataFrame:
+def parsed_customers(raw: DataFrame) -> DataFrame:
+    """``clean_customers`` before gaps are filled, so an unknown employment length is null."""
     return surviving_customers(raw).withColumns(
         {
             "emp_length": digits_to_int("emp_length"),
@@ -44,13 +45,13 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
     A missing length becomes the floor of the mean over these rows.
     """
-    return fill_with_floor_mean(_parsed_customers(raw), "emp_length")
+    return fill_with_floor_mean(parsed_customers(raw), "emp_length")
 
 
 def median_filled(raw: DataFrame) -> DataFrame:
     """The surviving rows' employment lengths and credit limits, gaps filled with the median."""
     measures = checkpointed(
-        _parsed_customers(raw).select(
+        parsed_customers(raw).select(
             "member_id",
             "emp_length",
             "total_high_credit_limit",

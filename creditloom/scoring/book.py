@@ -62,9 +62,9 @@ class Book:
     skew: BookSkew
 
     @classmethod
-    def from_raw(cls, raw: Entities) -> Book:
-        """The book cleaned on the fly, with the members that repeat excluded."""
-        cleaned = clean(raw, BOOK_DATASETS)
+    def from_raw(cls, raw: Entities, **cleaned_otherwise: DataFrame) -> Book:
+        """The book cleaned on the fly, but for any given datasets. Members that repeat are out."""
+        cleaned = clean(raw, BOOK_DATASETS) | cleaned_otherwise
         skew, repeaters = run_together(
             cleaned["loans"].sparkSession,
             lambda: BookSkew.of(raw("loans"), raw("repayments")),
@@ -89,22 +89,24 @@ class Book:
         members = exclude_members(self.members, listed, hot=NO_HOT_KEYS)
         return replace(self, excluded=excluded, members=members)
 
-    def repaid_loans(self, *more_columns: str) -> DataFrame:
-        """Each pair of a loan and a repayment with its id: both keys, and the payment facts."""
-        wanted = {"loan_id", "member_id", *_PAYMENT_FACTS, *more_columns}
+    def repaid_loans(self, *more_columns: str, of: DataFrame | None = None) -> DataFrame:
+        """Each pair of a loan and a repayment with its id: both keys, and the payment facts.
+
+        With ``of``, which has one row per member, only those members' loans meet the repayments,
+        and they bring the member's columns along.
+        """
+        wanted, skew = {"loan_id", "member_id", *_PAYMENT_FACTS, *more_columns}, self.skew
         loans, repayments = (
             rows.select(*(name for name in rows.columns if name in wanted))
             for rows in (self.loans, self.repayments)
         )
+        if of is not None:
+            hot = skew.members_in_loans
+            loans = salted_join(loans, of, ["member_id"], hot=hot, spread_by=["loan_id"])
         return two_way_salted_join(
-            loans, repayments, ["loan_id"], self.skew.ids_in_loans, self.skew.ids_in_repayments
+            loans, repayments, ["loan_id"], skew.ids_in_loans, skew.ids_in_repayments
         )
 
-    def join_by_member(self, repaid: DataFrame, per_member: DataFrame) -> DataFrame:
-        """Inner-join ``repaid_loans``, in which a member may be hot, with one row per member."""
-        hot = self.skew.members_in_pairs
-        return salted_join(repaid, per_member, ["member_id"], hot=hot, spread_by=["loan_id"])
-
 
 def _without(members: HotValues, cleaned: Datasets, skew: BookSkew) -> tuple[Datasets, BookSkew]:
     """The datasets less the rows of the members, and the skew that remains. Null is no member."""
@@ -125,8 +127,7 @@ def default_history_points(book: Book, card: Scorecard = STANDARD) -> DataFrame:
     """The payment and default-history points, for members with a delinquency on record."""
     histories = book.members.where(F.col("in_delinquencies") & F.col("in_record_details"))
     points = scores.payment_points(card) | scores.default_points(card)
-    facts = book.join_by_member(book.repaid_loans(), histories)
-    return facts.withColumns(points).select("member_id", *points)
+    return book.repaid_loans(of=histories).withColumns(points).select("member_id", *points)
 
 
 def scoring_facts(book: Book, *, clean_borrowers: bool = False) -> DataFrame:
@@ -144,8 +145,8 @@ def scoring_facts(book: Book, *, clean_borrowers: bool = False) -> DataFrame:
         members = members.withColumn("delinq_2yrs", count)
     else:
         members = members.where("in_delinquencies")
-    repaid = book.repaid_loans().withColumnRenamed("funded_amount", "amount_to_repay")
-    histories = book.join_by_member(repaid, members).drop("loan_id")
+    repaid = book.repaid_loans(of=members).drop("loan_id")
+    histories = repaid.withColumnRenamed("funded_amount", "amount_to_repay")
     loans = book.loans.select("loan_id", "member_id", "loan_status", "funded_amount")
     hot = book.skew.members_in_loans, book.skew.members_in_repayments
     return two_way_salted_join(loans, histories, ["member_id"], *hot).drop("loan_id")

@@ -6,15 +6,18 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.cleaning.customers import parsed_customers
 from creditloom.functions.conditions import first_match
-from creditloom.functions.dates import month_of_text, months_from
+from creditloom.functions.dates import month_of_text, months_from, utc_date
 from creditloom.functions.numbers import add_up
 from creditloom.functions.statuses import FULLY_PAID, status_mentions
 from creditloom.functions.text import matches
+from creditloom.operators.groups import latest_per_key
 from creditloom.schemas import SCORE
 from creditloom.scoring import rules, scores
 from creditloom.scoring.book import Book
 from creditloom.scoring.scorecard import PAYMENT_WEIGHTED, STANDARD, Scorecard
+from creditloom.sources.tables import Entities
 
 # In the order of the scorecard's three weights.
 _COMPONENTS = {
@@ -33,23 +36,28 @@ _SUB_GRADES = [f"{letter}{step}" for letter in "ABCDEFG" for step in range(1, 6)
 
 
 def scores_with_further_factors(
-    book: Book, as_of: date, card: Scorecard = PAYMENT_WEIGHTED
+    raw: Entities, bureau_scores: DataFrame, as_of: date, card: Scorecard = PAYMENT_WEIGHTED
 ) -> DataFrame:
     """Each repaid loan's score with three more rules: payment date, credit score and employment.
 
-    The data holds no bureau score, so ``credit_score`` spreads the lender's 35 sub-grades evenly
-    over the usual scale, and its points stand in for those of the grade. Each component earns the
-    share of its weight that it reaches of its best points. That keeps the standard score's range,
-    so the same cut-offs apply. Members who were never delinquent are scored too.
+    The credit score is the member's latest valid ``bureau_score`` up to the day ``as_of``. Without
+    one it is the ``sub_grade_score``, which spreads the lender's 35 sub-grades evenly over the same
+    scale. Its points stand in for those of the grade. Employment is rated as stated, so an unknown
+    length earns the least.
+
+    Each component earns the share of its weight that it reaches of its best points. That keeps the
+    standard score's range, so the same cut-offs apply. Members who were never delinquent are scored
+    too.
     """
+    book = Book.from_raw(raw, customers=parsed_customers(raw("customers")))
     members = book.members.where("in_customers AND in_record_details")
+    members = members.join(_latest_valid(bureau_scores, as_of), "member_id", "left")
     measures = {
         "delinq_2yrs": F.zeroifnull("delinq_2yrs"),
-        "credit_score": _credit_score(),
+        "sub_grade_score": _sub_grade_score(),
         "idle_months": _idle_months(as_of),
     }
-    loans = book.repaid_loans("loan_status", "last_payment_date")
-    facts = book.join_by_member(loans, members).withColumns(measures)
+    facts = book.repaid_loans("loan_status", "last_payment_date", of=members).withColumns(measures)
     further = _further_points(card)
     best = scores.best_points(card) | dict.fromkeys(further, card.excellent_pts)
 
@@ -61,13 +69,20 @@ def scores_with_further_factors(
     return (
         facts.withColumns(scores.all_points(card) | further)
         .withColumns(dict(zip(_COMPONENTS, components)))
-        .select("loan_id", "member_id", "credit_score", *further, *_COMPONENTS)
+        .select("loan_id", "member_id", "bureau_score", "sub_grade_score", *further, *_COMPONENTS)
         .withColumn("loan_score", add_up(map(F.col, _COMPONENTS)).cast(SCORE))
         .withColumn("loan_final_grade", rules.final_grade(F.col("loan_score"), card))
     )
 
 
-def _credit_score() -> Column:
+def _latest_valid(bureau_scores: DataFrame, as_of: date) -> DataFrame:
+    is_valid = F.col("credit_score").between(_WORST_CREDIT_SCORE, _BEST_CREDIT_SCORE)
+    known = bureau_scores.where(is_valid & (utc_date("scored_at") <= as_of))
+    latest = latest_per_key(known, ["member_id"], ["scored_at", "score_id"])
+    return latest.select("member_id", F.col("credit_score").alias("bureau_score"))
+
+
+def _sub_grade_score() -> Column:
     sub_grade = F.col("sub_grade")
     steps_down = F.array_position(F.lit(_SUB_GRADES), sub_grade) - 1
     step = (_BEST_CREDIT_SCORE - _WORST_CREDIT_SCORE) / (len(_SUB_GRADES) - 1)
@@ -83,7 +98,7 @@ def _idle_months(as_of: date) -> Column:
 
 def _further_points(card: Scorecard) -> dict[str, Column]:
     levels = rules.levels_from_best(card)
-    idle, credit_score = F.col("idle_months"), F.col("credit_score")
+    idle, credit_score = F.col("idle_months"), F.coalesce("bureau_score", "sub_grade_score")
     return {
         "payment_date_pts": first_match(
             zip((idle <= months for months in _MONTHS_SINCE_PAYMENT), levels), card.unacceptable_pts

@@ -17,9 +17,9 @@ from creditloom.scoring import analysis, book, coverage, outcomes, variants
 from creditloom.scoring.extract import LOAN_SCORE_COLUMNS, scored_extract
 from creditloom.scoring.further_factors import scores_with_further_factors
 from creditloom.scoring.rescoring import CurrentScores, score_changes
-from creditloom.scoring.scorecard import PAYMENT_WEIGHTED, Scorecard
+from creditloom.scoring.scorecard import Scorecard
 from creditloom.sources.lake import Lake
-from creditloom.sources.tables import entity_tables, read_table
+from creditloom.sources.tables import entity_tables, read_table, read_table_if_present
 
 
 def _book(spark: SparkSession, data_dir: str) -> book.Book:
@@ -60,7 +60,8 @@ def financial_health_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_payment_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book's scores with payment history at 50%, financial health 30%, default history 20%."""
-    return book.loan_scores(_book(spark, data_dir), PAYMENT_WEIGHTED)
+    card = Scorecard.from_session(spark).payment_weighted()
+    return book.loan_scores(_book(spark, data_dir), card)
 
 
 def score_including_clean_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,9 @@ def score_with_described_factors(
     spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
     """Payment-weighted scores that also rate last payment date, credit score and employment."""
-    return scores_with_further_factors(_book(spark, data_dir), as_of)
+    raw, card = entity_tables(spark, data_dir), Scorecard.from_session(spark).payment_weighted()
+    bureau = read_table_if_present(spark, data_dir, "bureau_scores")
+    return scores_with_further_factors(raw, bureau, as_of, card)
 
 
 def unscored_loan_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ from creditloom.cleaning.repayments import clean_repayments
 from creditloom.concurrency import run_together
 from creditloom.functions.text import tidy
 from creditloom.operators.columns import as_utc, stack, tidy_text
+from creditloom.operators.hot_keys import NO_HOT_KEYS, HotKeys, shuffle_partitions
 from creditloom.operators.skew import salted_join
 from creditloom.quality.book_skew import BookSkew
 from creditloom.scoring.book import MEMBER_FACTS, SCORES_SCHEMA, Book, loan_scores
 from creditloom.scoring.rules import final_grade
 from creditloom.scoring.scorecard import STANDARD, Scorecard
-from creditloom.servicing.repayments import deciding_updates, updated_loans, updated_repayments
+from creditloom.servicing.repayments import DecidingUpdates, updated_loans, updated_repayments
 from creditloom.sources.files import write_parquet
 from creditloom.sources.incremental import KeyedTable
 from creditloom.sources.lake import Lake
@@ -35,6 +36,7 @@ class CurrentScores:
         self._spark, self._raw, self._card = lake.spark, raw, card
         folder = lake.processed("current_scores")
         self._table = KeyedTable(lake.spark, folder, SCORES_SCHEMA, ["member_id"])
+        self._deciding = DecidingUpdates(lake)
         self._members_folder, self._loans_folder = f"{folder}/members", f"{folder}/loans"
 
     def read(self) -> DataFrame:
@@ -54,22 +56,25 @@ class CurrentScores:
     def rescore(self, updates: DataFrame, received_since: datetime | None = None) -> None:
         """Score again the members whose loans have updates. ``updates`` is the whole feed so far.
 
-        With ``received_since``, only loans whose state has changed since then count.
+        Only its new arrivals are read. With ``received_since``, only loans whose state has changed
+        since then count, and no other loan's repayments are worked on.
         """
         members, loans = map(self._spark.read.parquet, (self._members_folder, self._loans_folder))
         repayments = self._raw("repayments")
         deciding, skew = run_together(
             self._spark,
-            lambda: staged(deciding_updates(updates)),
+            lambda: self._deciding.catch_up(updates),
             lambda: BookSkew.of(loans, repayments),
         )
         news = deciding
         if received_since is not None:
             news = deciding.where(F.col("received_at") >= as_utc(received_since))
-        their_loans = _loans_of_updated_members(loans, news, skew)
-        affected = checkpointed(updated_loans(their_loans, deciding, skew.ids_in_loans))
+        # Identical rows share a salt unless they lie in different partitions.
+        affected = checkpointed(_dealt_out(_loans_of_updated_members(loans, news, skew)))
+        deciding = staged(_of_loans(deciding, affected, NO_HOT_KEYS))
+        repayments = _dealt_out(_of_loans(repayments, affected, skew.ids_in_repayments))
         book = Book(
-            clean_loans(affected),
+            clean_loans(updated_loans(affected, deciding, skew.ids_in_loans)),
             clean_repayments(updated_repayments(repayments, deciding, skew.ids_in_repayments)),
             excluded=members.limit(0),
             members=members,
@@ -80,11 +85,21 @@ class CurrentScores:
         self._table.upsert(stack(changes, "kind"), is_removal=F.col("kind") == "removal")
 
 
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows.sparkSession))
+
+
+def _of_loans(rows: DataFrame, loans: DataFrame, hot: HotKeys) -> DataFrame:
+    """The rows with the ``loan_id`` of one of the loans. Ids are tidied, as they are in scoring."""
+    ids = loans.select(tidy("loan_id").alias("_id")).distinct()
+    keyed = rows.withColumn("_id", tidy("loan_id"))
+    theirs = salted_join(keyed, ids, ["_id"], "left_semi", hot=hot, spread_by=rows.columns)
+    return theirs.drop("_id")
+
+
 def _loans_of_updated_members(loans: DataFrame, updates: DataFrame, skew: BookSkew) -> DataFrame:
-    """All loans of the members who have an updated one. Ids are tidied, as they are in scoring."""
-    ids = updates.select(tidy("loan_id").alias("loan_id"))
-    keys = loans.select(tidy("loan_id").alias("loan_id"), "member_id")
-    updated = salted_join(keys, ids, ["loan_id"], "left_semi", hot=skew.ids_in_loans)
+    """All loans of the members who have an updated one."""
+    updated = _of_loans(loans.select("loan_id", "member_id"), updates, skew.ids_in_loans)
     members, hot = updated.select("member_id").distinct(), skew.members_in_loans
     return salted_join(loans, members, ["member_id"], "left_semi", hot=hot, spread_by=["loan_id"])
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from decimal import Decimal
 
 from pyspark.sql import Column, SparkSession
@@ -68,10 +68,17 @@ class Scorecard:
         """The scorecard that each row carries in the columns of the ``scorecards`` table."""
         return cls(**{name: F.col(name) for name in SCORECARDS.names if name != "scorecard"})
 
+    def payment_weighted(self) -> Scorecard:
+        """The same points and cut-offs, under the weights that put payment history first."""
+        return replace(
+            self,
+            payment_weight=Decimal("0.50"),
+            default_weight=Decimal("0.20"),
+            financial_weight=Decimal("0.30"),
+        )
+
 
 STANDARD = Scorecard()
 
-# The alternative that puts payment history first. Its best score, 2325, is short of an A.
-PAYMENT_WEIGHTED = Scorecard(
-    payment_weight=Decimal("0.50"), default_weight=Decimal("0.20"), financial_weight=Decimal("0.30")
-)
+# Its best score, 2325, is short of an A.
+PAYMENT_WEIGHTED = STANDARD.payment_weighted()

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from creditloom.intake.split import split_entities
 from creditloom.jobs import all_jobs
 from creditloom.publishing import tables
 from creditloom.quality.repeated_members import sound_members
 from creditloom.sources.catalog import read_published
+from creditloom.sources.files import write_csv
 from creditloom.sources.lake import Lake
+from creditloom.sources.tables import read_table
 from tests.building import local_path, write_tables
 from tests.comparing import assert_as_defined, assert_same_rows, largest_share, rows_of, run_sql
 
@@ -110,3 +113,16 @@ def test_kept_tables_join_without_a_shuffle_in_any_catalog(spark, lake, awkward_
     assert "Exchange" not in explain(members)
     whole = sound_members(tables.read_published_datasets(elsewhere, kept))
     assert_same_rows(members, whole.where("member_id IS NOT NULL"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_the_loans_of_scorable_members_meet_the_repayments(spark, small_dir):
+    plan = JOBS["score_payment_weighted"](spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    top_down = re.findall(r"Join Inner, \(+(loan_id|member_id)", plan.toString())
+    assert top_down[:3] == ["member_id", "loan_id", "member_id"]
+
+
+def test_a_csv_table_is_parsed_once_for_all_that_read_it(spark, small_dir, tmp_path, explain):
+    write_csv(read_table(spark, small_dir, "loan_extract"), str(tmp_path / "loan_extract.csv"))
+    for entity in split_entities(read_table(spark, str(tmp_path), "loan_extract")).values():
+        assert "Scan csv" not in explain(entity)

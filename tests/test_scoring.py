@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from creditloom.cleaning.datasets import BOOK_DATASETS, clean
+from creditloom.schemas import ENTITIES
 from creditloom.scoring import analysis, book, queries, variants
 from creditloom.scoring.extract import scored_extract
 from creditloom.scoring.further_factors import scores_with_further_factors
@@ -15,7 +16,7 @@ from creditloom.scoring.rescoring import CurrentScores
 from creditloom.scoring.scorecard import PAYMENT_WEIGHTED, SETTING_PREFIX, STANDARD, Scorecard
 from creditloom.scoring.scores import SCORE_COLUMNS, best_score
 from creditloom.sources.tables import read_table
-from tests.building import day, entities, table, update
+from tests.building import day, entities, table, update, write_tables
 from tests.comparing import assert_as_defined, assert_same_rows, defined_result, rows_of
 
 FACTS = (
@@ -131,18 +132,41 @@ def test_further_factors_each_lower_the_score_from_the_same_best(spark):
         loan("low", **best, grade="G", sub_grade="G5"),
         loan("misfit", **best, sub_grade="B1"),
         loan("new in job", emp_length="< 1 year"),
+        loan("unknown job", emp_length="n/a"),
     ]
-    scored = scores_with_further_factors(book_of(spark, *loans), date(2023, 12, 31))
-    shown = ["loan_id", "payment_date_pts", "credit_score", "employment_pts", "loan_score"]
+    no_bureau = table(spark, "bureau_scores")
+    scored = scores_with_further_factors(entities(spark, *loans), no_bureau, date(2023, 12, 31))
+    shown = ["loan_id", "payment_date_pts", "sub_grade_score", "employment_pts", "loan_score"]
     assert sorted(rows_of(scored.select(*shown))) == [
         ("best", 800, 850, 800, 2850),
         ("idle", 250, 850, 800, Decimal("1076.6667") + 570 + Decimal("774.8438")),
         ("low", 800, 300, 800, 1425 + 570 + Decimal("641.25")),
         ("misfit", 800, None, 800, None),
         ("new in job", 800, 850, 100, 1425 + Decimal("470.25") + 855),
+        ("unknown job", 800, 850, 0, 1425 + 456 + 855),
     ]
 
 
+def test_the_latest_valid_bureau_score_counts_before_the_sub_grade(spark):
+    given = [(700, -90), (600, -30), (9999, -20), (None, -10), (820, 5)]
+    rows = (
+        {"score_id": number, "credit_score": score, "scored_at": day(on_day)}
+        for number, (score, on_day) in enumerate(given)
+    )
+    bureau = table(spark, "bureau_scores", *rows)
+    scored = scores_with_further_factors(entities(spark, {}), bureau, date(2023, 12, 31))
+    shown = scored.select("bureau_score", "sub_grade_score", "credit_score_pts")
+    assert rows_of(shown) == [(600, 850, 250)]
+
+
+def test_the_sessions_point_levels_reach_the_payment_weighted_jobs(spark, tmp_path, configure):
+    configure({f"{SETTING_PREFIX}excellent_pts": "900"})
+    data_dir = write_tables(tmp_path, **{f"raw_{entity}": [{}] for entity in ENTITIES})
+    weighted = queries.score_payment_weighted(spark, data_dir).first()
+    assert weighted.defaulters_history_pts == 4 * 900 * Decimal("0.20")
+    assert queries.score_with_described_factors(spark, data_dir).first().payment_date_pts == 900
+
+
 def test_stored_scores_follow_the_feed(spark, lake):
     loans = [loan("untouched"), loan("worse"), loan("deleted"), loan("first payment")]
     current = CurrentScores(lake, entities(spark, *loans, repayments=loans[:3]))
