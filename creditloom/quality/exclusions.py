@@ -27,6 +27,21 @@ def exclude_members(
     return kept.where(list_is_empty | (~has_null_entry & F.isnotnull("member_id")))
 
 
+def passing_each_list(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each row once for every ``list_name`` that it passes under ``null_aware`` exclusion.
+
+    Lists are kept by hand, so their names are few and go to every task. Their entries don't.
+    """
+    lists = lists.select("list_name", "member_id").distinct()
+    complete = lists.groupBy("list_name").agg(F.every(F.isnotnull("member_id")).alias("complete"))
+    names = complete.where("complete").agg(F.collect_list(F.struct("list_name"))).scalar()
+    on_lists = lists.groupBy("member_id").agg(F.collect_list(F.struct("list_name")).alias("_on"))
+    known = rows.where(F.isnotnull("member_id"))
+    looked_up = salted_join(known, on_lists, ["member_id"], "left", spread_by=rows.columns)
+    passed = looked_up.withColumn("_passed", F.array_except(names, F.coalesce("_on", F.array())))
+    return passed.select(F.inline("_passed"), *rows.columns)
+
+
 def list_impact(loans: DataFrame, lists: DataFrame) -> DataFrame:
     """Per list, its entries and the loans that it alone would exclude and keep.
 

@@ -1,9 +1,11 @@
 """Quality jobs over a folder of input tables. Without a lake, they write to a scratch one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom.cleaning.customers import clean_customers
 from creditloom.cleaning.datasets import MEMBER_DATASETS, clean
+from creditloom.cleaning.loans import clean_loans
 from creditloom.quality import (
     entity_links,
     exclusions,
@@ -13,7 +15,8 @@ from creditloom.quality import (
     repeated_members,
     validation,
 )
-from creditloom.sources.files import write_parquet
+from creditloom.schemas import TEXT, schema_of
+from creditloom.sources.files import read_csv_by_name, write_parquet
 from creditloom.sources.lake import Lake
 from creditloom.sources.tables import entity_tables, read_table
 
@@ -74,11 +77,30 @@ def keep_one_customer_per_member(spark: SparkSession, data_dir: str) -> DataFram
     return repeated_members.one_customer_each(customers)
 
 
-def exclude_listed_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclude_listed_members(
+    spark: SparkSession, data_dir: str, null_aware: bool = False
+) -> DataFrame:
     """The raw loans of all borrowers who are on no exclusion list."""
-    return exclusions.exclude_members(
-        read_table(spark, data_dir, "raw_loans"), read_table(spark, data_dir, "exclusion_lists")
-    )
+    loans, lists = (read_table(spark, data_dir, name) for name in ("raw_loans", "exclusion_lists"))
+    return exclusions.exclude_members(loans, lists, null_aware=null_aware)
+
+
+def exclude_members_strictly(
+    spark: SparkSession, data_dir: str, list_folder: str | None = None
+) -> DataFrame:
+    """For each exclusion list, the cleaned loans whose borrower is known not to be on it.
+
+    One null entry therefore holds back every loan. ``list_folder`` names a CSV folder with a header
+    and a ``member_id`` column to use instead of the table; if it has no entries, all loans pass.
+    """
+    loans = clean_loans(read_table(spark, data_dir, "raw_loans"))
+    loans = loans.select("loan_id", "member_id", "funded_amount")
+    if list_folder is None:
+        return exclusions.passing_each_list(loans, read_table(spark, data_dir, "exclusion_lists"))
+    listed = read_csv_by_name(spark, list_folder, schema_of(member_id=TEXT))
+    listed = listed.select(F.nullif("member_id", F.lit("")).alias("member_id"))
+    passing = exclusions.exclude_members(loans, listed, null_aware=True)
+    return passing.select(F.lit(list_folder.rstrip("/").split("/")[-1]).alias("list_name"), "*")
 
 
 def exclusion_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from creditloom.quality import queries
 from creditloom.quality.exclusions import exclude_members
 from creditloom.quality.repeated_members import read_bad_list
 from creditloom.quality.validation import validate
-from tests.building import table
+from creditloom.sources.files import write_csv
+from tests.building import table, write_tables
 from tests.comparing import assert_same_rows, defined_result
 
 
@@ -70,3 +71,15 @@ def test_linked_groups_are_those_of_a_union_find(spark, request, tables):
     sizes = Counter(map(root, parent))
     expected = [(member, root(member), sizes[root(member)]) for member in parent]
     assert_same_rows(queries.link_borrower_profiles(spark, data_dir), expected)
+
+
+def test_strict_exclusion_takes_a_list_from_csv(spark, tmp_path):
+    loans = [{"member_id": member} for member in ("a", "b", None)]
+    lists = [{"list_name": "watch", "member_id": member} for member in ("a", None)]
+    data_dir = write_tables(tmp_path, raw_loans=loans, exclusion_lists=lists)
+    assert queries.exclude_listed_members(spark, data_dir, null_aware=True).isEmpty()
+    for entries, passing in (([], ["a", "b", None]), (["a"], ["b"]), (["a", None], [])):
+        listed = table(spark, "exclusion_lists", *({"member_id": each} for each in entries))
+        write_csv(listed.select("member_id"), f"{tmp_path}/watch")
+        passed = queries.exclude_members_strictly(spark, data_dir, f"{tmp_path}/watch")
+        assert_same_rows(passed.select("list_name", "member_id"), [("watch", m) for m in passing])
