@@ -30,11 +30,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document of which this leaves nothing goes. One that was null or empty before stays.
     """
     # Other columns wait in a struct, so that the operator's own cannot replace one of them.
-    marked = suffix_dedup.with_repeated_spans(
-        docs.select("text", F.struct(*map(docs.__getitem__, docs.drop("text").columns)).alias("own"))
-    )
+    others = F.struct(*(docs[name] for name in docs.columns if name != "text")).alias("own")
+    marked = suffix_dedup.with_repeated_spans(docs.select("text", others))
     was_cut = F.size("repeats") > 0
-    cut = marked.withColumn("text", suffix_dedup.kept_text()).where(~was_cut | (F.col("text") != ""))
+    cut = marked.withColumn("text", suffix_dedup.kept_text())
+    cut = cut.where(~was_cut | (F.col("text") != ""))
     columns = {name: F.col("own")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(was_cut, F.length("text")).otherwise(columns["n_chars"])
