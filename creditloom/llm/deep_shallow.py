@@ -47,7 +47,7 @@ def sort_suffixes(
 def _multikey_quicksort(
     data: bytes, suffixes: np.ndarray, is_new: np.ndarray, sizes: np.ndarray, limit: int
 ) -> None:
-    """Part each range into less, equal and greater than a pivot; the equal go eight bytes deeper."""
+    """Part each range into less, equal and greater than a pivot; the equal go 8 bytes deeper."""
     keys, random = eight_byte_keys(data).astype(np.uint64), np.random.default_rng(0)
     firsts, depths = offsets_of(sizes)[:-1], np.zeros(len(sizes), np.int64)
     is_new[firsts[sizes > 0]] = True

@@ -131,7 +131,8 @@ def _new_links(tile: pa.RecordBatch, min_cosine: float) -> Batches:
     left, right = left[at_left], right[at_right]
 
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    counts = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    counts = np.bincount(left, copies[right], len(tile))
+    counts += np.bincount(right, copies[left], len(tile))
     others = least_reachable(nodes, left, right)
     found = pa.record_batch({"node": nodes, "other": others, "n_links": counts.astype(np.int64)})
     yield found.filter(counts > 0)

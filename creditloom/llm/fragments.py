@@ -22,7 +22,7 @@ _FRAGMENTS_PER_CALL = 64
 
 
 class FragmentEncoder:
-    """Gives the ids that ``encode`` would give, and remembers those of a bounded number of words."""
+    """Gives the ids that ``encode`` would, and remembers those of a bounded number of words."""
 
     def __init__(self, encode: Callable[[str], np.ndarray], settings: dict):
         sizes = {token: len(symbols) for symbols, token in settings["model"]["vocab"].items()}

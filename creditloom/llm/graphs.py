@@ -1,4 +1,4 @@
-"""Turning links into components: within one task, and then for the rows that the nodes stand for."""
+"""Turning links into components: within one task, and for the rows that the nodes stand for."""
 
 import numpy as np
 from pyspark.sql import DataFrame

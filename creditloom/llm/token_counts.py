@@ -84,7 +84,8 @@ def _encoded(chunks: DataFrame, vocabulary: Vocabulary, step: int, overlap: int)
         for batch in in_portions(batches):
             tokenizer = tokenizer or vocabulary.tokenizer()
             # So near to a cut, the cut itself may have changed what the tokenizer sees.
-            zones = [range(at + tokenizer.reach, at + overlap - tokenizer.reach) for at in (0, step)]
+            margin = tokenizer.reach
+            zones = [range(at + margin, at + overlap - margin) for at in (0, step)]
             rows = batch.to_pylist()
             for row in rows:
                 row["tokens"], found = tokenizer.boundaries(row["text"], zones)

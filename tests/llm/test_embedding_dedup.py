@@ -6,6 +6,7 @@ import pyarrow as pa
 from creditloom.llm import queries
 from creditloom.llm.embedding_dedup import near_duplicate_vectors
 from creditloom.llm.projection_forest import ForestPlan, fit_forest
+from tests.comparing import assert_as_defined
 from tests.llm import brute_force
 from tests.llm.corpora import bag, stored_rows
 
@@ -74,5 +75,6 @@ def test_an_empty_table(spark):
 
 def test_the_sample_table(spark, small_dir):
     rows = stored_rows(small_dir, "embeddings", "vec_id", "embedding", "label")
-    expected = brute_force.vector_groups(rows)
-    assert bag(queries.embedding_duplicates(spark, small_dir)) == bag(expected)
+    result = queries.embedding_duplicates(spark, small_dir)
+    assert bag(result) == bag(brute_force.vector_groups(rows))
+    assert_as_defined(result, "embedding_duplicates", small_dir)

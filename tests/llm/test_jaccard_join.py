@@ -8,6 +8,7 @@ import pyarrow as pa
 from creditloom.llm import queries
 from creditloom.llm.incidence import overlaps, shingle_sets
 from creditloom.llm.jaccard_join import Jaccard, drop_near_duplicates, near_duplicate_groups
+from tests.comparing import assert_as_defined
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, stored_rows
 
@@ -75,4 +76,6 @@ def test_an_empty_table(spark):
 
 def test_the_sample_corpus(spark, small_dir):
     expected = brute_force.jaccard_groups(stored_rows(small_dir, "documents", "doc_id", "text"))
-    assert bag(queries.near_duplicate_documents(spark, small_dir)) == bag(expected)
+    result = queries.near_duplicate_documents(spark, small_dir)
+    assert bag(result) == bag(expected)
+    assert_as_defined(result, "near_duplicate_documents", small_dir)

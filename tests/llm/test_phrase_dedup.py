@@ -2,6 +2,7 @@
 
 from creditloom.llm import queries
 from creditloom.llm.phrase_dedup import remove_repeated_phrases
+from tests.comparing import assert_as_defined
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, stored_rows
 
@@ -43,4 +44,6 @@ def test_the_sample_corpus(spark, small_dir):
         (*counts, brute_force.sha256(kept.encode()))
         for *counts, kept in brute_force.repeated_phrases(rows, 35)
     ]
-    assert bag(queries.repeated_phrases(spark, small_dir)) == bag(expected)
+    result = queries.repeated_phrases(spark, small_dir)
+    assert bag(result) == bag(expected)
+    assert_as_defined(result, "repeated_phrases", small_dir)

@@ -7,7 +7,7 @@ from tests.llm.corpora import bag, documents, edited, odd_rows, prose, stored_ro
 
 
 def test_each_stage_takes_out_its_own_cases_and_keeps_all_columns(spark, small_dir, tmp_path):
-    good = {doc_id for doc_id, mark in stored_rows(small_dir, "labels", "doc_id", "quality") if mark}
+    good = {key for key, mark in stored_rows(small_dir, "labels", "doc_id", "quality") if mark}
     texts = dict(stored_rows(small_dir, "documents", "doc_id", "text"))
     words = sorted({word for doc_id in good for word in texts[doc_id].split() if word.islower()})
     item = stored_rows(small_dir, "benchmark", "text")[0][0]
