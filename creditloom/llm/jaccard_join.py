@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.arrays import offsets_of
 from creditloom.llm.graphs import least_reachable, with_component_id, with_root
 from creditloom.llm.incidence import overlaps, shingle_sets
-from creditloom.llm.joins import TILE, in_tiles, join_exceptions
+from creditloom.llm.joins import TILE, in_tiles, join_exceptions, join_to_texts
 from creditloom.llm.tasks import Batches, digest, group_bounds, in_portions, map_groups, utf8
 from creditloom.operators.components import component_roots
 from creditloom.operators.skew import salted_join
@@ -99,7 +99,7 @@ def _link(docs: DataFrame, rule: Jaccard, stage: Stage) -> tuple[DataFrame, Data
     """The rows that can have no link, the other rows with their nodes, and the nodes' roots."""
     texts = docs.select("doc_id", utf8().alias("text"))
     unique = stage(_too_unique_to_link(texts, rule))
-    others = salted_join(texts, unique, ["doc_id"], "left_anti")
+    others = join_to_texts(texts, unique, "doc_id", "left_anti")
     sets = stage(_with_shingles(others.select("*", _row_key()), rule))
     is_empty = F.col("n_shingles") == 0
     distinct = sets.where(~is_empty).drop("doc_id", "row_key").dropDuplicates(["set_key"])
