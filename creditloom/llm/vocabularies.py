@@ -9,6 +9,7 @@ import os
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -89,6 +90,7 @@ class JsonTokenizer:
         self._tokenizer.no_padding()
         settings = json.loads(content)
         self.reach = max([16, *(len(each["content"]) for each in settings["added_tokens"])])
+        self._encode = partial(_plain_ids, self._tokenizer)
         by_fragments = keeps_fragments_apart(settings)
         self._fragments = FragmentEncoder(self._encode, settings) if by_fragments else None
 
@@ -98,10 +100,6 @@ class JsonTokenizer:
             return self._fragments.ids([decoded(text).encode() for text in texts])
         return [self._encode(decoded(text)) for text in texts]
 
-    def _encode(self, text: str) -> np.ndarray:
-        [encoded] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoded.ids, TOKEN_ID)
-
     def boundaries(self, text: str, zones: Sequence[range]) -> tuple[int, list[dict[int, int]]]:
         """The number of tokens, and in each zone the stable positions with the tokens before them.
 
@@ -116,6 +114,11 @@ class JsonTokenizer:
         ]
 
 
+def _plain_ids(tokenizer: tokenizers.Tokenizer, text: str) -> np.ndarray:
+    [encoded] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoded.ids, TOKEN_ID)
+
+
 def _token_starts(offsets: Sequence[tuple[int, int]], zone: range) -> Iterator[tuple[int, int]]:
     """Each position in the zone where a token starts, with the first token that does."""
     first, last = (bisect_left(offsets, (edge,)) for edge in (zone.start, zone.stop))
