@@ -65,10 +65,26 @@ class BatchLog:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, numbers))
 
+    def unseen(self, rows: DataFrame, id_column: str, numbers: Sequence[int]) -> DataFrame:
+        """One of each set of equal rows, unless its id is in one of the given batches."""
+        return _unseen(rows, id_column, self.read(numbers)) if numbers else rows.distinct()
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/{BATCH_NO}={number}"
 
 
+def _unseen(rows: DataFrame, id_column: str, stored: DataFrame) -> DataFrame:
+    """The different rows whose id is not among the stored ones.
+
+    Ids rise over time, so the rows' range of them passes over most of the stored files. Few rows
+    are looked up in the others where these lie, without shuffling them.
+    """
+    lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
+    in_range = stored.where(F.col(id_column).between(lowest, highest))
+    repeats = in_range.join(rows.select(id_column).distinct(), id_column, "left_semi")
+    return rows.distinct().join(repeats, id_column, "left_anti")
+
+
 class MergingLog(BatchLog):
     """The log of a stream, whose batches are numbered from 0 without gaps and look back on it.
 
@@ -94,17 +110,9 @@ class MergingLog(BatchLog):
     def first_deliveries(self, rows: DataFrame, id_column: str, number: int) -> DataFrame:
         """One of each set of equal rows of a batch, unless an earlier batch has logged its id.
 
-        That is right in any order of arrival, and needs no state in the stream. Ids rise over time,
-        so the rows' range of them passes over most of the stored files. Few rows are looked up in
-        the others where these lie, without shuffling them.
+        That is right in any order of arrival, and needs no state in the stream.
         """
-        different = rows.distinct()
-        if not number:
-            return different
-        lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
-        in_range = self.read_before(number).where(F.col(id_column).between(lowest, highest))
-        repeats = in_range.join(rows.select(id_column).distinct(), id_column, "left_semi")
-        return different.join(repeats, id_column, "left_anti")
+        return _unseen(rows, id_column, self.read_before(number)) if number else rows.distinct()
 
     def _read_spans(self, spans: Sequence[range]) -> DataFrame:
         single = self.read_numbered([span.start for span in spans if len(span) == 1])
