@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditloom.operators.columns import one_row_each
 from creditloom.operators.hot_keys import HotKeys, find_hot_keys
 from creditloom.operators.skew import with_group_totals
-from creditloom.sources.scratch import checkpointed
+from creditloom.sources.scratch import staged, working_tables
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -20,12 +20,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     descending = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    links = checkpointed(descending.where(F.col("node") != F.col("other")).distinct())
-    while not _is_forest_of_stars(links):
-        # A large-star step gives no node more lesser neighbours, so one sample serves both steps.
-        hot = find_hot_keys(_both_ways(links), ["node"])
-        links = checkpointed(_small_star(_large_star(links, hot), hot))
-    return links.withColumnRenamed("other", "root")
+    with working_tables(edges.sparkSession) as stage:
+        links = stage(descending.where(F.col("node") != F.col("other")).distinct())
+        while not _is_forest_of_stars(links):
+            # A large-star step gives no node more lesser neighbours, so one sample serves both.
+            hot = find_hot_keys(_both_ways(links), ["node"])
+            links = stage(_small_star(_large_star(links, hot), hot))
+        return staged(links.withColumnRenamed("other", "root"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
