@@ -30,7 +30,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document of which this leaves nothing goes. One that was null or empty before stays.
     """
     # Other columns wait in a struct, so that the operator's own cannot replace one of them.
-    others = F.struct(*(docs[name] for name in docs.columns if name != "text")).alias("own")
+    others = F.struct("*").dropFields("text").alias("own")
     marked = suffix_dedup.with_repeated_spans(docs.select("text", others))
     was_cut = F.size("repeats") > 0
     cut = marked.withColumn("text", suffix_dedup.kept_text())
