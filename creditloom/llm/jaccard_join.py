@@ -97,7 +97,7 @@ def _row_key() -> Column:
 
 def _link(docs: DataFrame, rule: Jaccard, stage: Stage) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The rows that can have no link, the other rows with their nodes, and the nodes' roots."""
-    texts = docs.select("doc_id", utf8().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     unique = stage(_too_unique_to_link(texts, rule))
     others = join_to_texts(texts, unique, "doc_id", "left_anti")
     sets = stage(_with_shingles(others.select("*", _row_key()), rule))

@@ -24,8 +24,9 @@ def learn_quality(
 
     The network is fitted on a sample: ``max_examples`` labelled documents at most, chosen by a hash
     of their id, with up to ``chunks_per_example`` chunks spread evenly over each whole text. By
-    default that is 14 MB at most. Labels with a null in them are passed over, and several labels of
-    one document are averaged. Without any example, the network gives every text 0.5.
+    default that is 14 MB at most. Labels with a null in them are passed over, several labels of one
+    id are averaged, and of several texts with one id a single one is an example. Without any
+    example, the network gives every text 0.5.
     """
     lottery = F.xxhash64("doc_id", F.lit(seed))
     known = labels.where(F.isnotnull("quality")).groupBy("doc_id").agg(F.avg("quality").alias("y"))
@@ -44,7 +45,9 @@ def learn_quality(
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
         .select("doc_id", "y", of_each_text(lambda: spread_chunks, "binary").alias("chunks"))
-        .orderBy(lottery, "chunks")
+        .groupBy("doc_id", "y")
+        .agg(F.min("chunks").alias("chunks"))
+        .orderBy(lottery)
         .take(max_examples)
     )
     examples = [np.frombuffer(row.chunks, np.uint8).reshape(-1, CHUNK_BYTES) for row in sample]

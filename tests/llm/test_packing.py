@@ -16,7 +16,7 @@ from tests.llm.tokenizing import plain_encoder
 
 
 def test_encoding_by_fragments_gives_the_ids_of_the_whole_text():
-    parts = [*" \n\t.,!?'sa1é× \u0085 　\x1c日𝄞", "  ", "'ll", "the", "<|endoftext|>"]
+    parts = [*" \n\t.,!?'sa1é×\xa0\x85 　\x1c日𝄞", "  ", "'ll", "the", "<|endoftext|>"]
     draw, tokenizer = random.Random(1), read_vocabulary(TOKENIZER).tokenizer()
     encode = plain_encoder(TOKENIZER)
     for _ in range(3):

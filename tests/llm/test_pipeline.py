@@ -6,7 +6,7 @@ import corpus_pipeline
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, stored_rows
 
 
-def test_each_stage_takes_out_its_own_cases_and_keeps_all_columns(spark, small_dir, tmp_path):
+def test_each_stage_takes_out_its_own_cases(spark, small_dir, sample_dir, tmp_path):
     good = {key for key, mark in stored_rows(small_dir, "labels", "doc_id", "quality") if mark}
     texts = dict(stored_rows(small_dir, "documents", "doc_id", "text"))
     words = sorted({word for doc_id in good for word in texts[doc_id].split() if word.islower()})
@@ -15,8 +15,10 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_all_columns(spark, small_d
     def text(seed, n_words):
         return " ".join(prose(seed, n_words, [f"{word} " for word in words]).split())
 
-    # Deliberately spoilt text, made up for this test.
-    spoilt = text(2, 80).replace(" ", "### ")
+    # A document that is marked as bad in another corpus than the one that is learned from.
+    marks = stored_rows(sample_dir, "labels", "doc_id", "quality")
+    bad = max(key for key, mark in marks if not mark)
+    spoilt = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))[bad]
     rows = [
         (1, text(1, 80)),
         (2, spoilt),
