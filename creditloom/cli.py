@@ -12,6 +12,7 @@ from creditloom.intake.deliveries import read_lines
 from creditloom.intake.merge import StoredExtract
 from creditloom.intake.split import read_extract_csv
 from creditloom.plans.runs import ScoringRun
+from creditloom.plans.scored_extract import ScoredExtract
 from creditloom.publishing import consolidated, issue_years, reopening, tables
 from creditloom.schemas import LOAN_EXTRACT
 from creditloom.scoring.scorecard import Scorecard
@@ -89,6 +90,12 @@ def _merge_deliveries(args: Namespace) -> None:
         stored.compact()
 
 
+def _take_deliveries(args: Namespace) -> None:
+    """Merge the delivered CSV files that balance, and score the members that they touch again."""
+    lake = _lake(args)
+    ScoredExtract(lake, Scorecard.from_session(lake.spark)).take(read_lines(lake.spark, args.files))
+
+
 def _apply_feed(args: Namespace) -> None:
     """Apply one batch of a feed to the lake's stored repayments or credit records."""
     lake = _lake(args)
@@ -180,7 +187,8 @@ def _parser() -> ArgumentParser:
     run.add_argument("--single-file", action="store_true", help="write one CSV file per entity")
 
     merge = command("merge-deliveries", _merge_deliveries)
-    merge.add_argument("files", help="a CSV file, a folder or a pattern")
+    for delivering in (merge, command("take-deliveries", _take_deliveries)):
+        delivering.add_argument("files", help="a CSV file, a folder or a pattern")
 
     feed = command("apply-feed", _apply_feed)
     feed.add_argument("feed", choices=["repayment_updates", "credit_updates"])

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.text import tidy
 from creditloom.operators.hot_keys import (
     HotKeys,
     find_hot_keys,
@@ -69,6 +70,16 @@ def salted_join(
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def sharing_key(
+    rows: DataFrame, others: DataFrame, key: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """The rows whose text ``key`` is that of one of the others once both are tidied."""
+    keys = others.select(tidy(key).alias("_key")).distinct()
+    keyed = rows.withColumn("_key", tidy(key))
+    found = salted_join(keyed, keys, ["_key"], "left_semi", hot=hot, spread_by=rows.columns)
+    return found.drop("_key")
+
+
 def two_way_salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot_left: HotKeys, hot_right: HotKeys
 ) -> DataFrame:

@@ -4,8 +4,11 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creditloom.operators.skew import salted_join
 from creditloom.plans.runs import ScoringRun
+from creditloom.plans.scored_extract import ScoredExtract
 from creditloom.scoring.book import read_scores
 from creditloom.scoring.scorecard import Scorecard
 from creditloom.sources.lake import Lake
@@ -20,3 +23,15 @@ def extract_to_scores(
     extract = partial(read_table, spark, data_dir, "loan_extract")
     ScoringRun.from_extract(lake, extract, Scorecard.from_session(spark)).start(load_time)
     return read_scores(lake)
+
+
+def deliveries_to_scores(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store and score the extract, then bring both up to date from the files that balance.
+
+    ``newly_scored`` marks the members who had no score before the deliveries.
+    """
+    stored = ScoredExtract(lake or Lake.scratch(spark), Scorecard.from_session(spark))
+    stored.load(read_table(spark, data_dir, "loan_extract"))
+    before = stored.scores.read().select("member_id", F.lit(False).alias("newly_scored")).distinct()
+    stored.take(read_table(spark, data_dir, "extract_lines"))
+    return salted_join(stored.scores.read(), before, ["member_id"], "left").fillna(True)

@@ -29,15 +29,9 @@ from creditloom.sources.tables import Entities
 SCORES = "loan_scores"
 SCORES_SCHEMA = schema_of(member_id=TEXT, **scores.SCORE_TYPES)
 
-MEMBER_FACTS = (
-    "member_id",
-    *(f"in_{name}" for name in MEMBER_DATASETS),
-    *COUNTERS,
-    "home_ownership",
-    "total_high_credit_limit",
-    "grade",
-    "sub_grade",
-)
+CUSTOMER_FACTS = ("home_ownership", "total_high_credit_limit", "grade", "sub_grade")
+_PRESENCE = tuple(f"in_{name}" for name in MEMBER_DATASETS)
+MEMBER_FACTS = ("member_id", *_PRESENCE, *COUNTERS, *CUSTOMER_FACTS)
 _PAYMENT_FACTS = (
     "monthly_installment",
     "funded_amount",

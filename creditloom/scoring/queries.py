@@ -4,6 +4,7 @@ Unless a job says otherwise, its scorecard is the standard one as changed by the
 ``spark.creditloom.scorecard.*`` settings.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from creditloom.concurrency import run_together
 from creditloom.functions.dates import EXTRACT_DATE
 from creditloom.publishing.tables import CLEANED_TABLES, publish_cleaned
 from creditloom.quality.repeated_members import bad_members, store_bad_list
-from creditloom.scoring import analysis, book, coverage, outcomes, variants
+from creditloom.scoring import analysis, book, coverage, history, outcomes, variants
 from creditloom.scoring.extract import LOAN_SCORE_COLUMNS, scored_extract
 from creditloom.scoring.further_factors import scores_with_further_factors
 from creditloom.scoring.rescoring import CurrentScores, score_changes
@@ -114,6 +115,19 @@ def rescore_after_updates(
     return score_changes(before, current.read(), card)
 
 
+def monthly_score_history(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, days: Sequence[date] = ()
+) -> DataFrame:
+    """Store each borrower's score and grade as they could be known at every month's start.
+
+    With ``days``, only those are added or rebuilt.
+    """
+    stored = history.ScoreHistory(lake or Lake.scratch(spark), Scorecard.from_session(spark))
+    feeds = [read_table(spark, data_dir, name) for name in ("repayment_updates", "credit_updates")]
+    stored.build(entity_tables(spark, data_dir), *feeds, days or history.month_starts(*feeds))
+    return stored.read()
+
+
 def score_each_loan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score and grade for every usable extract row, repeat and clean borrowers included."""
     scored = scored_extract(_extract(spark, data_dir), Scorecard.from_session(spark))

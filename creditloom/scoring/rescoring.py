@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from creditloom.cleaning.loans import clean_loans
 from creditloom.cleaning.repayments import clean_repayments
 from creditloom.concurrency import run_together
-from creditloom.functions.text import tidy
 from creditloom.operators.columns import as_utc, stack, tidy_text
-from creditloom.operators.hot_keys import NO_HOT_KEYS, HotKeys, shuffle_partitions
-from creditloom.operators.skew import salted_join
+from creditloom.operators.hot_keys import NO_HOT_KEYS, shuffle_partitions
+from creditloom.operators.skew import salted_join, sharing_key
 from creditloom.quality.book_skew import BookSkew
 from creditloom.scoring.book import MEMBER_FACTS, SCORES_SCHEMA, Book, loan_scores
 from creditloom.scoring.rules import final_grade
@@ -71,11 +70,11 @@ class CurrentScores:
             news = deciding.where(F.col("received_at") >= as_utc(received_since))
         # Identical rows share a salt unless they lie in different partitions.
         affected = checkpointed(_dealt_out(_loans_of_updated_members(loans, news, skew)))
-        deciding = staged(_of_loans(deciding, affected, NO_HOT_KEYS))
-        repayments = _dealt_out(_of_loans(repayments, affected, skew.ids_in_repayments))
+        deciding = staged(sharing_key(deciding, affected, "loan_id", NO_HOT_KEYS))
+        paid = _dealt_out(sharing_key(repayments, affected, "loan_id", skew.ids_in_repayments))
         book = Book(
             clean_loans(updated_loans(affected, deciding, skew.ids_in_loans)),
-            clean_repayments(updated_repayments(repayments, deciding, skew.ids_in_repayments)),
+            clean_repayments(updated_repayments(paid, deciding, skew.ids_in_repayments)),
             excluded=members.limit(0),
             members=members,
             skew=skew,
@@ -89,17 +88,10 @@ def _dealt_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession))
 
 
-def _of_loans(rows: DataFrame, loans: DataFrame, hot: HotKeys) -> DataFrame:
-    """The rows with the ``loan_id`` of one of the loans. Ids are tidied, as they are in scoring."""
-    ids = loans.select(tidy("loan_id").alias("_id")).distinct()
-    keyed = rows.withColumn("_id", tidy("loan_id"))
-    theirs = salted_join(keyed, ids, ["_id"], "left_semi", hot=hot, spread_by=rows.columns)
-    return theirs.drop("_id")
-
-
 def _loans_of_updated_members(loans: DataFrame, updates: DataFrame, skew: BookSkew) -> DataFrame:
     """All loans of the members who have an updated one."""
-    updated = _of_loans(loans.select("loan_id", "member_id"), updates, skew.ids_in_loans)
+    keys = loans.select("loan_id", "member_id")
+    updated = sharing_key(keys, updates, "loan_id", skew.ids_in_loans)
     members, hot = updated.select("member_id").distinct(), skew.members_in_loans
     return salted_join(loans, members, ["member_id"], "left_semi", hot=hot, spread_by=["loan_id"])
 

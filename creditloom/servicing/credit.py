@@ -57,15 +57,7 @@ class CreditTable(ChangingTable):
         self._append(self._changes.unseen(reports, "report_id", self._batches_since_load()))
 
     def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(_as_records(changes))
-            .groupBy("member_id")
-            .agg(
-                *(F.max(name).alias(name) for name in CREDIT_COLUMNS),
-                F.sum("reports").alias("reports"),
-                F.max("last_reported_at").alias("last_reported_at"),
-            )
-        )
+        return latest_stated(changes, stored)
 
     def _batches_since_load(self) -> list[int]:
         """A load takes a number but stores no batch under it, which ends the run of numbers."""
@@ -73,6 +65,23 @@ class CreditTable(ChangingTable):
         return list(takewhile(is_stored, reversed(range(self.next_number()))))
 
 
+def latest_stated(reports: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """For each member, every field behind the latest report that states it, after ``earlier``."""
+    records = _as_records(reports) if earlier is None else earlier.unionByName(_as_records(reports))
+    return records.groupBy("member_id").agg(
+        *(F.max(name).alias(name) for name in CREDIT_COLUMNS),
+        F.sum("reports").alias("reports"),
+        F.max("last_reported_at").alias("last_reported_at"),
+    )
+
+
+def updated_defaulters(raw: DataFrame, stated: DataFrame) -> DataFrame:
+    """Raw credit histories, one for each member, with every field that ``latest_stated`` knows."""
+    news = stated.select("member_id", F.struct(*CREDIT_COLUMNS).alias("new"))
+    fields = {name: F.coalesce(f"new.{name}.value", name) for name in CREDIT_COLUMNS}
+    return raw.join(news, "member_id", "left").withColumns(fields).drop("new")
+
+
 def _as_records(reports: DataFrame) -> DataFrame:
     def stated(name: str) -> Column:
         value = nan_to_null(F.col(name))

@@ -7,6 +7,7 @@ import pytest
 
 from creditloom import definitions
 from creditloom.jobs import all_jobs
+from creditloom.schemas import CREDIT_COLUMNS
 from tests.building import read_tables, write_tables
 from tests.comparing import assert_as_defined, assert_same_rows, defined_result, rows_of, run_sql
 
@@ -73,3 +74,43 @@ def test_streamed_lines_score_like_extract_rows(spark, data_dir, altered):
         loan_id = (record["id"] or "").strip(" ") or None
         expected.append((record["file_name"], record["line_no"], loan_id, *score))
     assert_same_rows(JOBS["stream_extract_scores"](spark, data_dir), expected)
+
+
+def test_deliveries_score_like_the_extract_merged_with_the_balanced_files(spark, data_dir, altered):
+    verdicts = definitions.statement("reconcile_extract_files")
+    balanced = f"SELECT file_name FROM ({verdicts}) WHERE verdict = 'balanced'"
+    accepted = run_sql(f"FROM extract_lines WHERE file_name IN ({balanced})", data_dir)
+    merged = defined_result("merge_extract_files", altered(extract_lines=accepted))
+    before = set(defined_result("extract_to_scores", data_dir)["member_id"].to_pylist())
+    after = rows_of(defined_result("extract_to_scores", altered(loan_extract=merged)))
+    expected = [(*row, row[0] not in before) for row in after]
+    assert_same_rows(JOBS["deliveries_to_scores"](spark, data_dir), expected)
+
+
+def test_a_month_of_the_history_is_a_full_scoring_of_what_had_arrived(spark, data_dir, altered):
+    early = altered(
+        **{
+            feed: run_sql(f"FROM {feed} WHERE received_at < '2024-05-01 00:00:00Z'", data_dir)
+            for feed in ("repayment_updates", "credit_updates")
+        },
+        raw_defaulters=[],
+    )
+
+    def overlaid(name, definition, key, columns):
+        latest = {row[key]: row for row in defined_result(definition, early).to_pylist()}
+        for row in read_tables(data_dir)[name].to_pylist():
+            stated = latest.get(row[key], {})
+            yield row | {each: stated[each] for each in columns if stated.get(each) is not None}
+
+    known = altered(
+        raw_loans=overlaid("raw_loans", "stream_latest_loan_state", "loan_id", ["loan_status"]),
+        raw_defaulters=overlaid(
+            "raw_defaulters", "upsert_credit_history", "member_id", CREDIT_COLUMNS
+        ),
+        raw_repayments=defined_result("upsert_repayments", early),
+    )
+    scores = sorted(rows_of(defined_result("loan_scores", known).drop_null()), key=lambda s: -s[-2])
+    lowest = {member: (member, score, grade) for member, *_, score, grade in scores}
+    days = [date(2024, 3, 1), date(2024, 5, 1)]
+    may = JOBS["monthly_score_history"](spark, data_dir, days=days).where("as_of = '2024-05-01'")
+    assert_same_rows(may.drop("as_of", "previous_grade"), lowest.values())

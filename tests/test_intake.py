@@ -1,10 +1,13 @@
 """What the intake jobs read and store."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from creditloom.cleaning.queries import clean_customers
 from creditloom.intake import deliveries, queries, split
 from creditloom.intake.merge import StoredExtract
+from creditloom.plans.scored_extract import ScoredExtract
 from creditloom.schemas import ENTITIES, LOAN_EXTRACT
 from creditloom.sources.files import write_csv
 from creditloom.sources.tables import read_table
@@ -107,3 +110,18 @@ def test_a_line_break_in_a_csv_table_makes_no_further_rows(spark, lake, tmp_path
     assert queries.split_loan_extract(spark, str(tmp_path), lake).count() == len(ENTITIES)
     (tmp_path / "raw_customers.csv").symlink_to(local_path(lake.raw("customers")))
     assert_same_rows(clean_customers(spark, str(tmp_path)).select("emp_title"), [("Head\nbaker",)])
+
+
+def test_a_delivery_that_stopped_after_its_merge_still_ends_a_repeat(spark, lake, monkeypatch):
+    stored = ScoredExtract(lake)
+    stored.load(table(spark, "loan_extract", {"id": "a"}, {"id": "b"}))
+    assert (stored.bad_members.read().count(), stored.scores.read().count()) == (1, 0)
+    balanced = delivery(spark, "1.csv", record("b", 1), "TOTAL,1,0.00")
+    lines = balanced.union(delivery(spark, "2.csv", record("a", 1)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(stored.bad_members, "upsert", Mock(side_effect=InterruptedError))
+        stored.take(lines)
+    stored.take(lines)
+    assert (stored.bad_members.read().count(), stored.scores.read().count()) == (0, 1)
+    refused = stored.refused.read().select("file_name", "verdict")
+    assert_same_rows(refused, [("2.csv", "no_trailer")] * 2)

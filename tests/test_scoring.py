@@ -16,7 +16,7 @@ from creditloom.scoring.rescoring import CurrentScores
 from creditloom.scoring.scorecard import PAYMENT_WEIGHTED, SETTING_PREFIX, STANDARD, Scorecard
 from creditloom.scoring.scores import SCORE_COLUMNS, best_score
 from creditloom.sources.tables import read_table
-from tests.building import day, entities, table, update, write_tables
+from tests.building import day, entities, file_states, report, table, update, write_tables
 from tests.comparing import assert_as_defined, assert_same_rows, defined_result, rows_of
 
 FACTS = (
@@ -199,3 +199,22 @@ def test_audit_sample_draws_two_percent_of_each_grade_whatever_the_row_order(spa
         assert drawn[grade] >= 1 and abs(drawn[grade] - 0.02 * size) <= 1 + 5 * (0.02 * size) ** 0.5
     assert_same_rows(analysis.audit_sample(extract.repartition(5, "title")), sample)
     assert set(rows_of(analysis.audit_sample(extract, seed=1))) != set(sample)
+
+
+def test_the_history_follows_both_feeds_and_one_month_can_be_rebuilt(spark, lake, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "input",
+        **{f"raw_{entity}": [{}] for entity in ENTITIES},
+        repayment_updates=[update(1, 5), update(2, 100, is_deleted=True), update(3, 130)],
+        credit_updates=[report(1, 0, received_at=day(70), pub_rec=9, inq_last_6mths=9)],
+    )
+    expected = [
+        (date(2024, 2, 1), "m", 2850, "A", None),
+        (date(2024, 4, 1), "m", 2175, "B", "A"),
+        (date(2024, 6, 1), "m", 2175, "B", None),
+    ]
+    assert_same_rows(queries.monthly_score_history(spark, data_dir, lake), expected)
+    files = file_states(lake.processed("score_history/as_of=2024-06-01"))
+    rebuilt = queries.monthly_score_history(spark, data_dir, lake, [date(2024, 4, 1)])
+    assert_same_rows(rebuilt, expected)
+    assert files and file_states(lake.processed("score_history/as_of=2024-06-01")) == files
