@@ -29,9 +29,6 @@ from creditloom.operators.hot_keys import find_hot_keys
 from creditloom.operators.skew import salted_join, with_group_totals
 from creditloom.sources.scratch import Stage, staged, working_tables
 
-# Each tree shuffles all vectors once, so only this many are searched at a time.
-_TREES_PER_PASS = 3
-
 
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = 0.98, plan: ForestPlan = ForestPlan()
@@ -47,26 +44,43 @@ def near_duplicate_vectors(
     least, so a component's id is null only if all of its rows' ids are.
     """
     with working_tables(embeddings.sparkSession) as stage:
-        number = F.monotonically_increasing_id().alias("row")
-        rows = stage(embeddings.select("vec_id", "label", "embedding", number, _is_usable()))
-        usable, equal = rows.where("usable"), ["label", "embedding"]
-        totals = {"node": F.min("row"), "copies": F.count("*")}
-        members = stage(with_group_totals(usable, equal, find_hot_keys(usable, equal), **totals))
-        kind = F.xxhash64("label", F.size("embedding")).alias("kind")
-        nodes = members.where(F.col("row") == F.col("node"))
-        found = _search(nodes.select("node", "copies", kind, "embedding"), min_cosine, plan, stage)
-
+        alone, members, nodes = _index(embeddings, min_cosine, plan, stage)
+        found = _search(nodes, min_cosine, plan, stage)
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        counted = salted_join(members.select("vec_id", *totals), counts, ["node"], "left")
+        counted = salted_join(members, counts, ["node"], "left")
         n_links = F.zeroifnull("n_links") + F.col("copies") - 1
         roots = component_roots(found.select("node", "other"))
         counted = stage(counted.withColumn("n_links", n_links))
         linked = with_component_id(counted, roots, "vec_id", stage)
-        alone = rows.where(~F.col("usable")).select("vec_id", F.lit(0), "vec_id")
-        result = staged(linked.select("vec_id", "n_links", "component_id").union(alone))
+        unlinked = alone.select("vec_id", F.lit(0), "vec_id")
+        result = staged(linked.select("vec_id", "n_links", "component_id").union(unlinked))
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _index(
+    embeddings: DataFrame, min_cosine: float, plan: ForestPlan, stage: Stage
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that can have no link, the others with their nodes, and the nodes' ``leaves``."""
+    with working_tables(embeddings.sparkSession) as briefly:
+        number = F.monotonically_increasing_id().alias("row")
+        rows = briefly(embeddings.select("vec_id", "label", "embedding", number, _is_usable()))
+        usable, equal = rows.where("usable"), ["label", "embedding"]
+        totals = {"node": F.min("row"), "copies": F.count("*")}
+        members = briefly(with_group_totals(usable, equal, find_hot_keys(usable, equal), **totals))
+        kind = F.xxhash64("label", F.size("embedding")).alias("kind")
+        nodes = members.where(F.col("row") == F.col("node")).select(*totals, kind, "embedding")
+        forest = _fit(nodes, min_cosine, plan)
+
+        def leaves_of(vectors: pa.Array) -> pa.Array:
+            return forest.leaves(vectors)
+
+        return (
+            stage(rows.where(~F.col("usable")).select("vec_id")),
+            stage(members.select("vec_id", *totals)),
+            stage(nodes.withColumn("leaves", F.arrow_udf(leaves_of, "array<long>")("embedding"))),
+        )
+
+
 def _is_usable() -> Column:
     # Spark ranks NaN above infinity.
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
@@ -88,29 +102,24 @@ def _fit(nodes: DataFrame, min_cosine: float, plan: ForestPlan) -> Forest:
 
 def _search(nodes: DataFrame, min_cosine: float, plan: ForestPlan, stage: Stage) -> DataFrame:
     """For each ``node`` and tile where it has new links: their number, and an ``other`` node."""
-    forest = _fit(nodes, min_cosine, plan)
     leaf, block_size = ["kind", "leaf"], 2 * plan.leaf_size
     keys = [*leaf, *TILE]
 
-    def leaves_of(vectors: pa.Array) -> pa.Array:
-        return forest.leaves(vectors)
-
     def compare(batch: pa.RecordBatch) -> Batches:
         for first, count in zip(*group_bounds(batch, keys)):
             if count > 1:
                 yield from _new_links(batch.slice(first, count), min_cosine)
 
-    routed = stage(nodes.withColumn("leaves", F.arrow_udf(leaves_of, "array<long>")("embedding")))
-    placed = routed.withColumn("leaf", F.explode("leaves"))
+    placed = nodes.withColumn("leaf", F.explode("leaves"))
     # No cut can part a tight cluster. Its leaf is compared in full, a pair of blocks at a time.
     sized = placed.groupBy(*leaf).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks = F.col("blocks")
     placed = join_exceptions(placed, stage(sized.where(blocks > 1)), leaf, "left")
     placed = placed.fillna({"blocks": 1}).withColumn("block", F.pmod(F.xxhash64("node"), blocks))
     tiles, found = in_tiles(placed, blocks, blocks), []
-    for first in range(0, plan.trees, _TREES_PER_PASS):
-        low, high = first * LEAVES_PER_TREE, (first + _TREES_PER_PASS) * LEAVES_PER_TREE
-        some = tiles.where(F.col("leaf").between(low, high - 1))
+    # Each tree shuffles all vectors, so they take turns and reuse the disk.
+    for first in range(0, plan.trees * LEAVES_PER_TREE, LEAVES_PER_TREE):
+        some = tiles.where(F.col("leaf").between(first, first + LEAVES_PER_TREE - 1))
         found.append(stage(map_groups(some, keys, compare, "node long, other long, n_links long")))
     return reduce(DataFrame.union, found)
 
