@@ -3,9 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations``.
+
+    Unless the session has made its own choice, this also limits the batches that it sends to
+    Python. Those of long texts would take each task several buffers of 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
