@@ -8,13 +8,18 @@ No text can forge a mark. Wherever it has ``<`` and ``|`` with only backslashes
 nothing, one more backslash is put there. All other text stays as it is.
 """
 
+import hashlib
 import re
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.joins import join_exceptions
+from creditloom.llm.tasks import Batches
 from creditloom.operators.groups import value_counts
 from creditloom.operators.ordered import SlicedWindow, total_of
 from creditloom.sources.scratch import staged
@@ -26,6 +31,12 @@ TURN_BREAK = "<|im_sep|>"
 ROLE_LINE_BREAK = "<|im_nl|>"
 
 _SPANS = "array<struct<start: int, length: int>>"
+_SUMMED = ("n_turns", "loss_chars", "formatted_chars")
+_HASHED = {"said": "turns_sha256", "loss": "loss_sha256"}
+_DIGESTS = (
+    "conv_id long, n_turns long, loss_chars long, formatted_chars long,"
+    " turns_sha256 string, loss_sha256 string"
+)
 
 
 def escape(text: Column) -> Column:
@@ -43,10 +54,10 @@ def format_conversations(
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, each conversation as one text.
 
-    Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``. The spans cover exactly what
-    the ``trained_roles`` say, and count code points of ``formatted`` from 0. So that no task
-    gathers an endless conversation, every ``turns_per_part`` turns are formatted as a part of their
-    own. Parts are numbered from 0, and in that order they make the whole.
+    Returns ``conv_id``, ``part``, ``is_whole``, ``formatted`` and ``loss_spans``. The spans cover
+    exactly what the ``trained_roles`` say, and count code points of ``formatted`` from 0. So that
+    no task gathers an endless conversation, every ``turns_per_part`` turns are formatted as a part
+    of their own. Parts are numbered from 0, and ``is_whole`` marks a conversation's only one.
 
     A null text or role is empty. Null turn numbers come first, ties go by role and then by text,
     and a repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation.
@@ -60,6 +71,7 @@ def format_conversations(
         .select(
             "conv_id",
             "part",
+            "is_whole",
             F.array_join(F.transform("messages", _written), "").alias("formatted"),
             _loss_spans(F.col("messages"), trained_roles).alias("loss_spans"),
         )
@@ -68,7 +80,11 @@ def format_conversations(
 
 def _sorted_parts(rows: DataFrame, size: int) -> DataFrame:
     """For each ``conv_id`` and ``part``, an array of its ``turns`` in order."""
-    whole = F.lit(0).cast("long").alias("part"), F.sort_array(F.collect_list("turn")).alias("turns")
+    whole = (
+        F.lit(0).cast("long").alias("part"),
+        F.lit(True).alias("is_whole"),
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+    )
     # Inside a struct, a null id joins like any other.
     keyed = rows.withColumn("key", F.struct("conv_id"))
     long = staged(value_counts(keyed, ["key"]).where(F.col("total") > size))
@@ -90,7 +106,7 @@ def _cut_into_parts(rows: DataFrame, size: int) -> DataFrame:
         window.with_earlier(distinct, first=total_of(F.col("copies")))
         .withColumn("part", F.explode(F.sequence(F.floor(first / size), F.floor((end - 1) / size))))
         .groupBy("conv_id", "part")
-        .agg(F.flatten(repeated).alias("turns"))
+        .agg(F.lit(False).alias("is_whole"), F.flatten(repeated).alias("turns"))
     )
 
 
@@ -170,31 +186,46 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     """For each formatted conversation, sizes and SHA-256 digests of what can be read back from it.
 
     ``turns_sha256`` covers role and text of each turn, with a line break after both, and
-    ``loss_sha256`` the text under the loss mask. A digest is sequential, so unlike formatting this
-    audit needs each conversation to fit one row.
+    ``loss_sha256`` the text under the loss mask. Spark's ``sha2`` needs all of its input in one
+    value, so a conversation in several parts is hashed in Python instead, one part at a time.
     """
-    turns = read_turns(F.col("formatted"))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read_back = F.struct(
+    read_back = parts.withColumn("turns", read_turns(F.col("formatted"))).select(
+        "conv_id",
         "part",
-        F.array_join(lines, "").alias("turns"),
+        "is_whole",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("said"),
         text_under_loss(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
     )
-    whole_turns, whole_loss = (F.array_join(f"parts.{name}", "") for name in ("turns", "loss"))
-    return (
-        parts.withColumn("turns", turns)
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(read_back)).alias("parts"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(whole_turns, 256).alias("turns_sha256"),
-            F.length(whole_loss).cast("long").alias("loss_chars"),
-            F.sha2(whole_loss, 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
+    read_back = read_back.withColumn("loss_chars", F.length("loss").cast("long"))
+    whole = read_back.where("is_whole").select(
+        "conv_id",
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
+    divided = read_back.where(~F.col("is_whole"))
+    if divided.isEmpty():
+        return whole
+    as_bytes = divided.withColumns({name: F.col(name).cast("binary") for name in _HASHED})
+    in_order = as_bytes.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.unionByName(in_order.mapInArrow(_running_digests, _DIGESTS))
+
+
+def _running_digests(batches: Batches) -> Batches:
+    """From parts in order, one row of ``_DIGESTS`` for each conversation."""
+    parts = (part for batch in batches for part in batch.to_pylist())
+    for conv_id, own in groupby(parts, itemgetter("conv_id")):
+        sizes, hashes = dict.fromkeys(_SUMMED, 0), {name: hashlib.sha256() for name in _HASHED}
+        for part in own:
+            for name in _SUMMED:
+                sizes[name] += part[name]
+            for name in _HASHED:
+                hashes[name].update(part[name])
+        row = sizes | {_HASHED[name]: each.hexdigest() for name, each in hashes.items()}
+        key = pa.array([conv_id], pa.int64())
+        yield pa.RecordBatch.from_pylist([row]).add_column(0, "conv_id", key)

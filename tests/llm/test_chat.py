@@ -64,6 +64,15 @@ def test_odd_rows_and_forged_marks_survive_the_round_trip(spark, as_if_large, tu
     assert bag(digests) == bag(list(expected_digests(rows)))
 
 
+def test_an_endless_conversation_is_digested_without_gathering_it(spark, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = [(1, number, ("user", "assistant")[number % 2], f"é {number}") for number in range(200)]
+    format_conversations(turns(spark, rows), turns_per_part=10).write.parquet(f"{tmp_path}/parts")
+    digests = conversation_digests(spark.read.parquet(f"{tmp_path}/parts"))
+    assert bag(digests) == bag(conversation_digests(format_conversations(turns(spark, rows))))
+    assert "collect_list" not in digests._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table(spark):
     assert conversation_digests(format_conversations(turns(spark, []))).isEmpty()
 
