@@ -41,6 +41,29 @@ def with_repeated_spans(
     return join_to_texts(rows, spans, "source", "left").select(*columns, repeats)
 
 
+def with_repeated_passages(
+    docs: DataFrame, min_bytes: int = 400, min_words: int = 51, *, match_bytes: int = 200
+) -> DataFrame:
+    """Like ``with_repeated_spans``, but a run may be long enough by its bytes or by its words.
+
+    Fifty words of prose have about 300 bytes, so a limit on bytes alone misses such passages or
+    cuts shorter ones too. Runs of repeated strings of ``match_bytes`` are found, and those with
+    ``min_bytes`` or ``min_words`` are the ``repeats``. Words are what ASCII white space separates,
+    and one that a run covers in part counts. No run is shorter than ``match_bytes``.
+    """
+
+    def long_runs(data: Column) -> Column:
+        def is_long(run: Column) -> Column:
+            start, size = run.start.cast("int"), (run.end - run.start).cast("int")
+            words = F.regexp_count(F.substring(data, start + 1, size).cast("string"), F.lit(r"\S+"))
+            return (size >= min_bytes) | (words >= min_words)
+
+        return F.filter("repeats", is_long)
+
+    marked = with_repeated_spans(docs, min(match_bytes, min_bytes))
+    return marked.withColumn("repeats", F.transform(F.array(utf8()), long_runs)[0])
+
+
 def repeated_suffixes(
     windows: Windows, texts: list[bytes], cores: np.ndarray, copies: np.ndarray
 ) -> Spans:
