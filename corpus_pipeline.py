@@ -25,13 +25,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without any string of 400 bytes that repeats, and with ``n_chars`` to match.
+    """The documents without their repeated passages of 400 bytes or of over 50 words.
 
-    A document of which this leaves nothing goes. One that was null or empty before stays.
+    ``n_chars`` is set to match. A document of which this leaves nothing goes. One that was null or
+    empty before stays.
     """
     # Other columns wait in a struct, so that the operator's own cannot replace one of them.
     others = F.struct("*").dropFields("text").alias("own")
-    marked = suffix_dedup.with_repeated_spans(docs.select("text", others))
+    marked = suffix_dedup.with_repeated_passages(docs.select("text", others))
     was_cut = F.size("repeats") > 0
     cut = marked.withColumn("text", suffix_dedup.kept_text())
     cut = cut.where(~was_cut | (F.col("text") != ""))
