@@ -43,6 +43,23 @@ def test_each_stage_takes_out_its_own_cases(spark, small_dir, sample_dir, tmp_pa
     assert bag(pieces.where("start = 0").select("doc_id")) == bag(docs.select("doc_id"))
 
 
+def test_a_repeated_passage_is_cut_from_51_words_or_400_bytes_on(spark, small_dir):
+    def passage(letter, n_words):
+        return " ".join(f"{letter}{number:03}" for number in range(n_words))
+
+    def long_word(seed, n_bytes):
+        return prose(seed, n_bytes, "abcdefgh").replace(" ", "")[:n_bytes]
+
+    cut = [passage("é", 51), long_word(1, 400)]
+    spared = [passage("b", 50), long_word(2, 399)]
+    assert len(cut[0].encode()) < 400
+    marked = list(zip("ABCDEFGH", 2 * (cut + spared)))
+    rows = [(ord(mark), f"{mark}{shared}{mark}") for mark, shared in marked]
+    expected = [(ord(mark), mark + shared * (shared in spared) + mark) for mark, shared in marked]
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), small_dir)
+    assert bag(kept.select("doc_id", "text")) == bag(expected)
+
+
 def test_a_run_over_empty_tables(spark, small_dir, tmp_path):
     for table in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         spark.read.parquet(f"{small_dir}/{table}").limit(0).write.parquet(f"{tmp_path}/{table}")
