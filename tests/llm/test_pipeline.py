@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, stored_rows
 
 
@@ -60,6 +61,20 @@ def test_a_repeated_passage_is_cut_from_51_words_or_400_bytes_on(spark, small_di
     assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
+def test_cutting_the_sample_corpus_leaves_no_51_words_that_repeat(spark, sample_dir):
+    def repeating(texts, n_words):
+        masks = brute_force.covered([tuple(text.split()) for text in texts.values()], n_words)
+        return {doc_id for doc_id, mask in zip(texts, masks) if mask.any()}
+
+    before = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, sample_dir)
+    after = dict(cut.select("doc_id", "text").collect())
+    assert repeating(before, 51) and not repeating(after, 51)
+    clean = before.keys() - repeating(before, 35)
+    assert clean and all(after[doc_id] == before[doc_id] for doc_id in clean)
+
+
 def test_a_run_over_empty_tables(spark, small_dir, tmp_path):
     for table in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         spark.read.parquet(f"{small_dir}/{table}").limit(0).write.parquet(f"{tmp_path}/{table}")
