@@ -7,11 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from creditloom.llm import chat, suffix_dedup
+from creditloom.llm import chat, packing, suffix_dedup
+from creditloom.llm.decontamination import find_leaks
 from creditloom.llm.embedding_dedup import near_duplicate_vectors
 from creditloom.llm.jaccard_join import near_duplicate_groups
+from creditloom.llm.language import learn_languages
 from creditloom.llm.phrase_dedup import remove_repeated_phrases
 from creditloom.llm.projection_forest import ForestPlan
+from creditloom.llm.quality import learn_quality
 from creditloom.llm.token_counts import count_tokens
 from creditloom.llm.vocabularies import read_vocabulary
 from creditloom.sources import scratch
@@ -19,8 +22,12 @@ from creditloom.sources.files import write_parquet
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, edited, prose
 from tests.llm.test_chat import expected_digests, turns
+from tests.llm.test_decontamination import benchmark
 from tests.llm.test_embedding_dedup import at_cosine, embeddings
+from tests.llm.test_language import examples
+from tests.llm.test_quality import labels
 from tests.llm.test_token_counts import expected_counts
+from tests.llm.tokenizing import plain_encoder
 from tests.test_recovery import lose_first_map_outputs, shuffle_ids
 
 TEXTS = [
@@ -33,12 +40,18 @@ ROWS = list(enumerate(TEXTS))
 
 
 @pytest.fixture
-def despite_losses(spark, as_if_large, configure, monkeypatch):
-    """Disturbs every step that is stored, and gives a function that collects a result likewise."""
+def lost():
+    """The ids of the shuffles that have lost output."""
+    return []
+
+
+@pytest.fixture
+def after_a_loss(spark, as_if_large, configure, lost):
+    """A function that runs the shuffles of some rows and drops a part of each one's output."""
     configure({"spark.sql.shuffle.partitions": "2"})
-    tracker, lost = spark._jsc.sc().env().mapOutputTracker(), []
+    tracker = spark._jsc.sc().env().mapOutputTracker()
 
-    def after_a_loss(rows):
+    def disturb(rows):
         earlier = shuffle_ids(spark)
         last_stage = rows._jdf.queryExecution().toRdd()
         finished = list(filter(tracker.getNumAvailableOutputs, shuffle_ids(spark) - earlier))
@@ -47,6 +60,13 @@ def despite_losses(spark, as_if_large, configure, monkeypatch):
         again = spark._jsparkSession.internalCreateDataFrame(last_stage, rows._jdf.schema(), False)
         return DataFrame(again, spark)
 
+    return disturb
+
+
+@pytest.fixture
+def despite_losses(after_a_loss, lost, monkeypatch):
+    """Disturbs every step that is stored, and gives a function that collects a result likewise."""
+
     def collect(result):
         rows = bag(after_a_loss(result))
         assert lost
@@ -59,6 +79,22 @@ def despite_losses(spark, as_if_large, configure, monkeypatch):
     return collect
 
 
+@pytest.fixture
+def fitted_despite_losses(spark, after_a_loss, lost, monkeypatch):
+    """A function that fits a model while every sum and sample that it collects is disturbed."""
+    frame = type(spark.range(0))
+    collect = frame.collect
+
+    def fitted(fit, *tables, **settings):
+        with monkeypatch.context() as patched:
+            patched.setattr(frame, "collect", lambda rows: collect(after_a_loss(rows)))
+            model = fit(*tables, **settings)
+        assert lost
+        return model
+
+    return fitted
+
+
 def test_near_duplicate_documents(spark, despite_losses):
     found = near_duplicate_groups(documents(spark, ROWS))
     assert despite_losses(found) == bag(brute_force.jaccard_groups(ROWS))
@@ -94,3 +130,29 @@ def test_conversations_in_several_parts(spark, despite_losses):
     parts = chat.format_conversations(turns(spark, rows), turns_per_part=7)
     found = chat.conversation_digests(parts).drop("formatted_chars")
     assert despite_losses(found) == bag(list(expected_digests(rows)))
+
+
+def test_language_prototypes(spark, fitted_despite_losses):
+    taught = examples(spark, [("ab"[number % 2], text) for number, text in ROWS])
+    profiles = fitted_despite_losses(learn_languages, taught)
+    assert np.array_equal(profiles.prototypes, learn_languages(taught).prototypes)
+
+
+def test_the_quality_network(spark, fitted_despite_losses):
+    tables = documents(spark, ROWS), labels(spark, [(number, number % 2) for number, _ in ROWS])
+    network = fitted_despite_losses(learn_quality, *tables, max_examples=50, steps=5)
+    assert all(map(np.array_equal, network, learn_quality(*tables, max_examples=50, steps=5)))
+
+
+def test_benchmark_leaks(spark, fitted_despite_losses):
+    items = benchmark(spark, [(1, prose("quoted", 90), None), (2, prose("unseen", 90), None)])
+    leaks = fitted_despite_losses(find_leaks, documents(spark, ROWS), items)
+    assert bag(leaks.select("doc_id", "item_id")) == bag([(number, 1) for number in range(70, 100)])
+
+
+def test_packing_shuffled_documents(spark, despite_losses):
+    docs, encode = documents(spark, ROWS).repartition(2, "doc_id"), plain_encoder(packing.TOKENIZER)
+    pieces = packing.placed_pieces(packing.pack_documents(docs, read_vocabulary(packing.TOKENIZER)))
+    found = sorted(despite_losses(pieces.select("doc_id", "start", "ids")).elements())
+    ids = np.frombuffer(b"".join(own for _, _, own in found), "<u4")
+    assert ids.tolist() == [each for _, text in ROWS for each in (*encode(text), 0)]
