@@ -16,6 +16,7 @@ from creditloom.plans.scored_extract import ScoredExtract
 from creditloom.publishing import consolidated, issue_years, reopening, tables
 from creditloom.schemas import LOAN_EXTRACT
 from creditloom.scoring.scorecard import Scorecard
+from creditloom.servicing.archive import FEEDS, FeedArchive
 from creditloom.servicing.credit import CreditTable
 from creditloom.servicing.repayments import RepaymentTable
 from creditloom.session import build_session
@@ -105,6 +106,14 @@ def _apply_feed(args: Namespace) -> None:
         table.compact()
 
 
+def _compact_archive(args: Namespace) -> None:
+    """Unite the days of an archived feed's finished months, and print the superseded folders."""
+    archive = FeedArchive(_lake(args), args.feed)
+    archive.compact(args.daily_from)
+    for segment in archive.superseded():
+        print(segment.folder)
+
+
 def _refresh_snapshot(args: Namespace) -> None:
     """Refresh the table of consolidated loans for a day, from the lake's cleaned data."""
     lake = _lake(args)
@@ -191,9 +200,13 @@ def _parser() -> ArgumentParser:
         delivering.add_argument("files", help="a CSV file, a folder or a pattern")
 
     feed = command("apply-feed", _apply_feed)
-    feed.add_argument("feed", choices=["repayment_updates", "credit_updates"])
+    feed.add_argument("feed", choices=FEEDS)
     feed.add_argument("--data", required=True, help="folder with the batch as FEED.parquet")
 
+    archive = command("compact-archive", _compact_archive)
+    archive.add_argument("feed", choices=FEEDS)
+    archive.add_argument("daily_from", type=date.fromisoformat, help="its month stays daily")
+
     snapshot = command("refresh-snapshot", _refresh_snapshot)
     snapshot.add_argument("day", type=date.fromisoformat)
     snapshot.add_argument("--data", required=True, help=data_help)

@@ -1,14 +1,21 @@
 """Servicing jobs over a folder of input tables. Without a lake, they write to a scratch one."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.concurrency import for_each_together
+from creditloom.operators.columns import stack
 from creditloom.servicing import checks, credit, history, outlook
+from creditloom.servicing.archive import FEEDS, FeedArchive
 from creditloom.servicing.feed import arrival_batches
 from creditloom.servicing.repayments import RepaymentTable
 from creditloom.sources.catalog import replace_table
 from creditloom.sources.lake import Lake
 from creditloom.sources.tables import read_table
 
+_DAILY_FROM = date(2024, 8, 1)
+
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "repayment_updates")
@@ -77,3 +84,21 @@ def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def falling_repayment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The servicing updates in which a loan's total received falls, for the sender to explain."""
     return checks.falling_totals(_updates(spark, data_dir))
+
+
+def archive_feeds_by_arrival(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, daily_from: date = _DAILY_FROM
+) -> DataFrame:
+    """Store both feeds by day of arrival, compact the finished months, and list the segments.
+
+    The month of ``daily_from`` is the first to stay daily. ``FeedArchive`` replays a stored feed.
+    """
+    lake = lake or Lake.scratch(spark)
+
+    def archived(feed: str) -> DataFrame:
+        archive = FeedArchive(lake, feed)
+        archive.store(read_table(spark, data_dir, feed))
+        archive.compact(daily_from)
+        return archive.report()
+
+    return stack(for_each_together(spark, archived, FEEDS), "feed")

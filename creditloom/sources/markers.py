@@ -41,6 +41,19 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def modified_at(spark: SparkSession, pattern: str) -> list[int]:
+    """The modification times of the files that match a glob pattern, in milliseconds since 1970."""
+    file_system, hadoop_path = locate(spark, pattern)
+    return [status.getModificationTime() for status in file_system.globStatus(hadoop_path) or []]
+
+
+def set_modified_at(spark: SparkSession, pattern: str, millis: int) -> None:
+    """Give those files this modification time. Most object stores ignore the request."""
+    file_system, hadoop_path = locate(spark, pattern)
+    for status in file_system.globStatus(hadoop_path) or []:
+        file_system.setTimes(status.getPath(), millis, -1)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark write that made the folder was committed."""
     return exists(spark, f"{folder}/{SUCCESS}")

@@ -55,10 +55,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     if not markers.exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"There is no Parquet table {data_dir}/{name}.parquet to stream")
-    files_per_batch = spark.conf.get(BATCH_SETTING, _DEFAULT_FILES_PER_BATCH)
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    files_per_batch = int(spark.conf.get(BATCH_SETTING, _DEFAULT_FILES_PER_BATCH))
     # The file source takes a folder or a pattern. Braces make a pattern that fits a lone file too.
     pattern = f"{data_dir}/{{{name}}}.parquet"
+    return stream_files(spark, pattern, INPUT_TABLES[name], files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, pattern: str, schema: StructType, files_per_batch: int
+) -> DataFrame:
+    """The Parquet files of a folder or a glob pattern as a stream, the oldest first."""
+    reader = spark.readStream.schema(schema)
     # By default, a file that turns up with a time stamp over a week old would be passed over.
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(pattern)
 
