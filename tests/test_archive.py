@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from creditloom import cli
 from creditloom.servicing.archive import FeedArchive
 from creditloom.sources import markers
 from creditloom.streaming.repayments import cleaned_updates
@@ -77,6 +78,12 @@ def test_a_write_that_stops_midway_changes_nothing(spark, archive, monkeypatch):
     assert_same_rows(archive.read(), table(spark, FEED, *UPDATES))
 
 
+def test_the_command_compacts_and_names_the_superseded_days(lake, archive, capsys):
+    january = [each.folder for each in archive.segments()[:2]]
+    cli.main(["compact-archive", FEED, "2024-02-01", "--root", lake.root])
+    assert capsys.readouterr().out.splitlines() == january
+
+
 def test_a_streaming_job_runs_on_the_replay(lake, archive):
     archive.compact(date(2024, 4, 1))
     cleaned = cleaned_updates(lake, archive.stream()).run(None)
