@@ -28,7 +28,7 @@ from creditloom.llm.latent import (
     folded_words,
 )
 from creditloom.llm.tasks import of_each_text, utf8
-from creditloom.sources.scratch import staged, working_tables
+from creditloom.sources.scratch import staged
 
 _LEAK = pa.struct(
     {
@@ -53,7 +53,7 @@ class LeakRule:
     ``min_common_words`` or all. Items of under ``min_item_words`` could stand in any text, and are
     not looked for.
 
-    The space has ``rank`` dimensions and is fitted on documents with about ``sample_words`` in all.
+    The space has ``rank`` dimensions and is fitted on every passage of every document.
     Each ``block_bytes`` of the benchmark get a space and a pass over the corpus of their own.
     """
 
@@ -63,7 +63,6 @@ class LeakRule:
     min_common_words: int = 8
     min_item_words: int = 5
     rank: int = 256
-    sample_words: int = 500_000
     block_bytes: int = 1 << 19
 
     def confirms(self, n_common: int, n_words: int, answer_found: bool) -> bool:
@@ -170,17 +169,15 @@ def _leak_columns(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Iter
     items = benchmark.select("item_id", utf8().alias("text"), answer.alias("answer")).distinct()
     size = F.sum(F.length("text") + F.length("answer") + _BYTES_PER_ITEM)
     n_blocks = (items.select(size).first()[0] or 0) // rule.block_bytes + 1
-    counts = count_terms(docs.select(utf8().alias("text")))
-    is_drawn = F.pmod(F.xxhash64("doc_id", "text"), max(counts.n_words, 1)) < rule.sample_words
-    sample = docs.where(is_drawn).select(utf8().alias("text")).distinct()
+    texts = docs.select(utf8().alias("text"))
+    counts = count_terms(texts)
     result_type = from_arrow_type(pa.list_(_LEAK))
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64(*items.columns), n_blocks) == block).collect()
         if not (sought := _items(rows, rule)):
             yield F.array().cast(result_type)
             continue
-        with working_tables(docs.sparkSession) as stage:
-            searcher = _searcher(sought, counts, stage(sample), rule)
+        searcher = _searcher(sought, counts, texts, rule)
         yield of_each_text(lambda searcher=searcher: searcher.leaks, result_type)
 
 
@@ -194,12 +191,12 @@ def _items(rows: list[Row], rule: LeakRule) -> list[Item]:
     return items
 
 
-def _searcher(items: list[Item], counts: TermCounts, sample: DataFrame, rule: LeakRule) -> Searcher:
+def _searcher(items: list[Item], counts: TermCounts, texts: DataFrame, rule: LeakRule) -> Searcher:
     sizes = np.array([len(item.words) for item in items])
     words = Words(np.concatenate([item.words for item in items]), None, None, sizes)
     # Parts this long and overlapping by half hold any passage that lies inside their item.
     parts = cut_passages(words, 2 * PASSAGE_WORDS)
-    tf_idf, basis = fit_space(counts, sample, words, parts, rule.rank)
+    tf_idf, basis = fit_space(counts, texts, words, parts, rule.rank)
     vectors = tf_idf.times(words, parts, basis)
     retained = np.linalg.norm(vectors, axis=1).clip(1e-9)
     ratio = (parts.ends - parts.starts) / PASSAGE_WORDS

@@ -2,7 +2,9 @@
 
 They are found by randomised subspace iteration (Halko, Martinsson and Tropp, "Finding Structure
 with Randomness", 2011). The matrix is never put together: each task multiplies its own passages,
-and only sums the size of the basis are exchanged.
+and only sums the size of the basis are exchanged. One pass over all passages gives a sketch of the
+corpus on which the iteration runs (Tropp et al., "Fixed-Rank Approximation of a
+Positive-Semidefinite Matrix from Streaming Data", 2017).
 """
 
 import re
@@ -24,7 +26,8 @@ PASSAGE_WORDS = 32
 _TERMS = 1 << 20
 _FREQUENT_TERMS = 4096
 _OVERSAMPLING = 16
-_PASSAGES_PER_GATHER, _PASSAGES_PER_BLOCK = 16, 128
+_ROWS_PER_GATHER, _PASSAGES_PER_BLOCK = 512, 2048
+_ROUNDING_NOISE = 1e-5
 _ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
 
@@ -115,12 +118,7 @@ class TfIdf:
 
     def times(self, words: Words, passages: Passages, basis: np.ndarray) -> np.ndarray:
         """The passages' matrix times a basis."""
-        columns, weights = self.rows(words, passages)
-        product = np.empty((len(columns), 1, basis.shape[1]), np.float32)
-        for first in range(0, len(columns), _PASSAGES_PER_GATHER):
-            part = slice(first, first + _PASSAGES_PER_GATHER)
-            np.matmul(weights[part, None], basis.take(columns[part], axis=0), out=product[part])
-        return product[:, 0]
+        return _weighted_sums(basis, *self.rows(words, passages))
 
     def add_gram_times(
         self, total: np.ndarray, words: Words, passages: Passages, basis: np.ndarray
@@ -128,19 +126,46 @@ class TfIdf:
         """Add the transpose of the passages' matrix, times that matrix, times a basis."""
         for some in passages.blocks(_PASSAGES_PER_BLOCK):
             columns, weights = self.rows(words, some)
-            used, local = np.unique(columns, return_inverse=True)
-            block = np.zeros((len(columns), len(used)), np.float32)
-            cells = np.arange(len(block))[:, None], local.reshape(columns.shape)
-            np.add.at(block, cells, weights)
-            total[used] += block.T @ (block @ basis[used])
+            _add_transpose_times(total, columns, weights, _weighted_sums(basis, columns, weights))
+
+
+def _weighted_sums(matrix: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each line of row numbers and weights, the weighted sum of those rows of the matrix."""
+    product = np.empty((len(rows), 1, matrix.shape[1]), np.float32)
+    at_once = max(_ROWS_PER_GATHER // rows.shape[1], 1)
+    for first in range(0, len(rows), at_once):
+        part = slice(first, first + at_once)
+        np.matmul(weights[part, None], matrix.take(rows[part], axis=0), out=product[part])
+    return product[:, 0]
+
+
+def _add_transpose_times(
+    total: np.ndarray, columns: np.ndarray, weights: np.ndarray, matrix: np.ndarray
+) -> None:
+    """Add the transpose of what ``TfIdf.rows`` gives, times a matrix with a row for each passage.
+
+    Columns with about equally many entries are padded to one width and multiplied together.
+    """
+    entries = np.flatnonzero(columns)
+    in_order = np.sort(columns.take(entries).astype(np.int64) << 32 | entries)
+    used, entries = in_order >> 32, in_order & 0xFFFFFFFF
+    passages, weights = entries // columns.shape[1], weights.take(entries)
+    starts, sizes = runs(used)
+    widths = np.ceil(2 ** (np.ceil(2 * np.log2(sizes)) / 2)).astype(int)
+    for width in np.unique(widths):
+        alike, places = widths == width, np.arange(width)
+        at, is_entry = starts[alike, None] + places, places < sizes[alike, None]
+        total[used[starts[alike]]] += _weighted_sums(
+            matrix, passages.take(at, mode="clip"), weights.take(at, mode="clip") * is_entry
+        )
 
 
 def fit_space(
-    counts: TermCounts, sample: DataFrame, queries: Words, query_passages: Passages, rank: int
+    counts: TermCounts, texts: DataFrame, queries: Words, query_passages: Passages, rank: int
 ) -> tuple[TfIdf, np.ndarray]:
     """The weighting of terms, and a basis of ``rank`` columns at most.
 
-    The matrix has the passages of the ``sample`` and those of the queries, scaled so that both
+    The matrix has the passages of all the ``texts`` and those of the queries, scaled so that both
     parts weigh the same: the space must tell the queries apart, however few they are. Its columns
     are the terms of the queries and the most frequent terms of the corpus.
     """
@@ -151,24 +176,40 @@ def fit_space(
     idf = 1 + np.log((1 + counts.n_documents) / (1 + counts.holders))
     tf_idf = TfIdf(np.append(idf, 0).astype(np.float32), columns)
 
+    shape = (len(chosen) + 1, min(rank + _OVERSAMPLING, len(chosen)))
+    sketch = sketch_corpus(texts, tf_idf, shape)
+
     def gram_times(basis: np.ndarray) -> np.ndarray:
-        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            for portion in in_portions([batch]):
-                words = folded_words(portion["text"].to_pylist())
-                passages = cut_passages(words, PASSAGE_WORDS)
-                tf_idf.add_gram_times(total, words, passages, basis)
-                total[-1] += len(passages.texts)
-
-        # One more row counts the passages.
-        total = sum_over_tasks(sample, add, (len(basis) + 1, basis.shape[1]), np.float32)
-        total = total[:-1] * (len(query_passages.texts) / max(total[-1, 0], 1))
+        total = sketch @ (sketch.T @ basis) * len(query_passages.texts)
         tf_idf.add_gram_times(total, queries, query_passages, basis)
         return total
 
-    shape = (len(chosen) + 1, min(rank + _OVERSAMPLING, len(chosen)))
     return tf_idf, leading_directions(gram_times, shape, rank)
 
 
+def sketch_corpus(texts: DataFrame, tf_idf: TfIdf, shape: tuple[int, int]) -> np.ndarray:
+    """A factor whose product with its transpose approximates the mean Gram matrix of all passages.
+
+    This is the Nyström approximation, which is exact up to the rank of the ``shape``.
+    """
+    probes = np.random.default_rng(1).standard_normal(shape, np.float32)
+    probes = np.ascontiguousarray(np.linalg.qr(probes).Q)
+
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for portion in in_portions([batch]):
+            words = folded_words(portion["text"].to_pylist())
+            passages = cut_passages(words, PASSAGE_WORDS)
+            tf_idf.add_gram_times(total, words, passages, probes)
+            total[-1] += len(passages.texts)
+
+    # One more row counts the passages.
+    total = sum_over_tasks(texts, add, (shape[0] + 1, shape[1]), np.float32)
+    images = total[:-1] / max(total[-1, 0], 1)
+    values, rotation = np.linalg.eigh(probes.T @ images)
+    kept = values > _ROUNDING_NOISE * values[-1]
+    return images @ (rotation[:, kept] / np.sqrt(values[kept]))
+
+
 def leading_directions(
     gram_times: Callable[[np.ndarray], np.ndarray],
     shape: tuple[int, int],

@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as some
 
-from creditloom.llm import queries
+from creditloom.llm import latent, queries
 from creditloom.llm.decontamination import (
     LeakRule,
     common_subsequence_length,
@@ -42,6 +42,34 @@ def test_the_randomised_directions_are_the_leading_singular_vectors():
     assert np.allclose(np.abs(np.linalg.svd(matrix).Vh[:8] @ found), np.eye(8), atol=0.01)
 
 
+def test_the_sketch_is_the_gram_matrix_of_all_passages(spark):
+    texts = [prose(seed, 3 * seed, ("ta", "ri")).encode() for seed in range(60)]
+    rows = spark.createDataFrame([(text,) for text in texts], "text binary").coalesce(3)
+    words = latent.folded_words(texts)
+    passages = latent.cut_passages(words, latent.PASSAGE_WORDS)
+    tf_idf, basis = latent.fit_space(latent.count_terms(rows), rows, words, passages, 64)
+    columns, weights = tf_idf.rows(words, passages)
+    matrix = np.zeros((len(columns), len(basis)))
+    np.add.at(matrix, (np.arange(len(matrix))[:, None], columns), weights)
+    sketch = latent.sketch_corpus(rows, tf_idf, (len(basis), len(basis)))
+    assert np.allclose(sketch @ sketch.T, matrix.T @ matrix / len(matrix), atol=1e-5)
+
+
+def test_the_space_is_fitted_on_every_document_of_a_large_corpus(spark, monkeypatch):
+    summed, sum_over_tasks = [], latent.sum_over_tasks
+
+    def counting(rows, *arguments):
+        summed.append(rows.count())
+        return sum_over_tasks(rows, *arguments)
+
+    monkeypatch.setattr(latent, "sum_over_tasks", counting)
+    item, filler = prose("item", 40), prose("filler", 8000)
+    rows = [(0, item), *((number, f"{number} {filler}") for number in range(1, 100))]
+    found = find_leaks(documents(spark, rows), benchmark(spark, [(1, item, None)]))
+    assert bag(found.select("doc_id", "item_id")) == bag([(0, 1)])
+    assert set(summed) == {len(rows)}
+
+
 def test_odd_rows_rewordings_and_answers(spark):
     item, question, long_item = prose("item", 40), prose("question", 40), prose("long item", 600)
     items = [(1, item, None), (1, item, None), (2, question, "forty two"), (None, long_item, None)]
