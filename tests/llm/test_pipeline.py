@@ -88,3 +88,20 @@ def test_a_run_over_the_sample_corpus_leaves_no_copies_and_no_leaks(spark, small
     assert 0.6 * len(texts) < len(kept) == len(set(kept)) < 0.9 * len(texts)
     items = [item for (item,) in stored_rows(small_dir, "benchmark", "text")]
     assert not any(item in text for item in items for text in kept)
+
+
+def test_decontamination_learns_from_every_document_that_reaches_it(spark, tmp_path, monkeypatch):
+    fitted_on, fit_space = [], corpus_pipeline.decontamination.fit_space
+
+    def counting(counts, texts, *arguments):
+        fitted_on.append(texts.count())
+        return fit_space(counts, texts, *arguments)
+
+    monkeypatch.setattr(corpus_pipeline.decontamination, "fit_space", counting)
+    item, filler = prose("item", 40), prose("filler", 8000)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(0, item), *((number, f"{number} {filler}") for number in range(1, 100))]
+    kept = corpus_pipeline.drop_contaminated(spark, documents(spark, rows), str(tmp_path))
+    assert bag(kept.select("doc_id")) == bag([row[:1] for row in rows[1:]])
+    assert fitted_on == [len(rows)]
