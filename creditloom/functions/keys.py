@@ -18,6 +18,7 @@ PROFILE_COLUMNS = (
     "verification_status",
 )
 _SEPARATOR = "||"
+_HEX_MARK, _TEXT_MARK = b"h", b"t"
 
 
 def surrogate_key(*parts: Column) -> Column:
@@ -34,3 +35,20 @@ def member_key() -> Column:
     return surrogate_key(
         *(F.col(name).cast(LOAN_EXTRACT[name].dataType) for name in PROFILE_COLUMNS)
     )
+
+
+def packed_key(key: Column) -> Column:
+    """Any text key as bytes that ``unpacked_key`` turns back into it. Null stays null.
+
+    Lower-case hex takes half its length, which the compression of shuffles would not save.
+    """
+    digits = F.unhex(key)
+    as_text = F.concat(F.lit(_TEXT_MARK), key.cast("binary"))
+    is_hex = F.lower(F.hex(digits)) == key
+    return F.when(is_hex, F.concat(F.lit(_HEX_MARK), digits)).otherwise(as_text)
+
+
+def unpacked_key(packed: Column) -> Column:
+    """The text that ``packed_key`` was given."""
+    is_hex, content = F.substring(packed, 1, 1) == F.lit(_HEX_MARK), F.substr(packed, F.lit(2))
+    return F.when(is_hex, F.lower(F.hex(content))).otherwise(content.cast("string"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -124,7 +124,14 @@ def default_history_points(book: Book, card: Scorecard = STANDARD) -> DataFrame:
     return book.repaid_loans(of=histories).withColumns(points).select("member_id", *points)
 
 
-def scoring_facts(book: Book, *, clean_borrowers: bool = False) -> DataFrame:
+def scoring_facts(
+    book: Book,
+    *,
+    clean_borrowers: bool = False,
+    of_member: Sequence[str] = (),
+    of_repaid: Sequence[str] = (),
+    of_rated: Sequence[str] = (),
+) -> DataFrame:
     """One row with all that the ten rules need, for each score that the book gets.
 
     Financial health belongs to the member, so each repaid loan meets the status and amount of each
@@ -132,16 +139,19 @@ def scoring_facts(book: Book, *, clean_borrowers: bool = False) -> DataFrame:
     is excluded, which leaves one row per loan.
 
     Members without a delinquency on record are left out, unless ``clean_borrowers`` is set.
+    Further columns may come along: of the member, of the repaid loan and its repayment, and of the
+    loan whose status and amount are rated.
     """
-    members = book.members.select(*MEMBER_FACTS).where("in_customers AND in_record_details")
+    members = book.members.select(*MEMBER_FACTS, *of_member)
+    members = members.where("in_customers AND in_record_details")
     if clean_borrowers:
         count = F.when(F.col("in_delinquencies"), F.col("delinq_2yrs")).otherwise(0)
         members = members.withColumn("delinq_2yrs", count)
     else:
         members = members.where("in_delinquencies")
-    repaid = book.repaid_loans(of=members).drop("loan_id")
+    repaid = book.repaid_loans(*of_repaid, of=members).drop("loan_id")
     histories = repaid.withColumnRenamed("funded_amount", "amount_to_repay")
-    loans = book.loans.select("loan_id", "member_id", "loan_status", "funded_amount")
+    loans = book.loans.select("loan_id", "member_id", "loan_status", "funded_amount", *of_rated)
     hot = book.skew.members_in_loans, book.skew.members_in_repayments
     return two_way_salted_join(loans, histories, ["member_id"], *hot).drop("loan_id")
 

@@ -1,22 +1,30 @@
 """Each borrower's score as it could be known at the start of every month."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timezone
+from datetime import date
+from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.cleaning.datasets import clean
-from creditloom.concurrency import run_together
+from creditloom.cleaning.defaulters import COUNTERS, was_delinquent
+from creditloom.concurrency import for_each_together, run_together
 from creditloom.functions.dates import utc_month
-from creditloom.operators.skew import sharing_key
+from creditloom.functions.keys import packed_key, unpacked_key
+from creditloom.functions.numbers import int_or_zero
+from creditloom.functions.text import tidy
+from creditloom.operators.columns import with_columns_once
+from creditloom.operators.day_sets import DAYS, DAYS_PER_PASS, with_days_after
+from creditloom.operators.skew import salted_join
 from creditloom.quality.book_skew import BookSkew
-from creditloom.quality.repeated_members import sound_members
 from creditloom.schemas import DATE, SCORE, TEXT, schema_of
-from creditloom.scoring.book import CUSTOMER_FACTS, Book, loan_scores
+from creditloom.scoring.book import CUSTOMER_FACTS, Book, score_facts, scoring_facts
 from creditloom.scoring.rules import final_grade
 from creditloom.scoring.scorecard import STANDARD, Scorecard
 from creditloom.servicing.credit import latest_stated, updated_defaulters
+from creditloom.servicing.feed import UPDATE_ORDER
 from creditloom.servicing.repayments import deciding_updates, updated_loans, updated_repayments
 from creditloom.sources import markers
 from creditloom.sources.files import write_parquet
@@ -25,6 +33,7 @@ from creditloom.sources.scratch import Stage, working_tables
 from creditloom.sources.tables import Entities, no_rows
 
 _SCHEMA = schema_of(member_id=TEXT, loan_score=SCORE, loan_final_grade=TEXT, as_of=DATE)
+_LOAN_FACTS = ("loan_id", "member_id", "loan_status", "funded_amount", "monthly_installment")
 
 
 def month_starts(updates: DataFrame, reports: DataFrame) -> list[date]:
@@ -45,23 +54,16 @@ class ScoreHistory:
     ) -> None:
         """Add or rebuild the given days, from what had arrived before each. Others stay untouched.
 
-        The feeds can't make a member repeat, so the book is narrowed once to those who can be
-        scored. Each day then adds only its own part of the feeds to the state of the day before.
+        The book is joined and scored once for many days, with a row for each state that a loan or
+        a member has had. The work follows the book plus the feeds, not the book times the days.
         """
-        received, is_new = F.col("received_at"), F.lit(True)
-        deciding, stated = updates.limit(0), latest_stated(reports.limit(0))
-        with working_tables(self._spark) as stage:
-            book = _scorable(raw, stage)
-            skew = BookSkew.of(book["loans"], book["repayments"])
-            for day in sorted(set(days)):
-                start = datetime.combine(day, time(), timezone.utc)
-                has_arrived, is_new = is_new & (received < start), received >= start
-                deciding, stated = run_together(
-                    self._spark,
-                    lambda: stage(deciding_updates(deciding.union(updates.where(has_arrived)))),
-                    lambda: stage(latest_stated(reports.where(has_arrived), stated)),
-                )
-                write_parquet(self._lowest(book, deciding, stated, skew), self._folder(day))
+        days = sorted(set(days))
+        for first in range(0, len(days), DAYS_PER_PASS):
+            some = days[first : first + DAYS_PER_PASS]
+            feeds = (with_days_after(feed, "received_at", some) for feed in (updates, reports))
+            with working_tables(self._spark) as stage:
+                lowest = stage(self._lowest(_book_by_day(raw, *feeds, stage), some))
+                for_each_together(self._spark, partial(self._store, lowest), some)
 
     def read(self) -> DataFrame:
         """Each member's lowest score by day, with its grade on the stored day just before."""
@@ -70,38 +72,89 @@ class ScoreHistory:
         reader = self._spark.read.schema(_SCHEMA).option("basePath", self.path)
         rows = reader.parquet(*map(self._folder, days)) if days else no_rows(self._spark, _SCHEMA)
         day_no = F.array_position(F.lit(days).cast("array<date>"), F.col("as_of"))
-        day_before = Window.partitionBy("member_id").orderBy(day_no).rangeBetween(-1, -1)
+        day_before = Window.partitionBy("key").orderBy(day_no).rangeBetween(-1, -1)
         previous = F.max("loan_final_grade").over(day_before).alias("previous_grade")
-        return rows.select("as_of", *_SCHEMA.names[:-1], previous)
+        keyed = rows.withColumn("key", packed_key(F.col("member_id"))).drop("member_id")
+        graded = keyed.select("*", previous).withColumn("member_id", unpacked_key(F.col("key")))
+        return graded.select("as_of", *_SCHEMA.names[:-1], "previous_grade")
 
     def _folder(self, day: date | str) -> str:
         return f"{self.path}/as_of={day}"
 
-    def _lowest(
-        self, book: dict[str, DataFrame], deciding: DataFrame, stated: DataFrame, skew: BookSkew
-    ) -> DataFrame:
-        raw = {
-            "loans": updated_loans(book["loans"], deciding, skew.ids_in_loans),
-            "repayments": updated_repayments(book["repayments"], deciding, skew.ids_in_repayments),
-            "defaulters": updated_defaulters(book["defaulters"], stated),
-        }
-        cleaned = clean(raw.get, ["loans", "repayments", "delinquencies", "record_details"])
-        members = sound_members(cleaned | {"customers": book["customers"]})
-        updated = Book(cleaned["loans"], cleaned["repayments"], members.limit(0), members, skew)
+    def _lowest(self, book: Book, days: Sequence[date]) -> DataFrame:
+        """One row for each member, with its lowest score in one column for each day."""
+        facts = scoring_facts(
+            book, of_member=["known_on"], of_repaid=["owed_on", "paid_on"], of_rated=["rated_on"]
+        )
+        # With a condition for each join, states that share no day part as soon as they meet.
+        parts = map(F.col, ("known_on", "owed_on", "paid_on", "rated_on"))
+        for shared in accumulate(parts, lambda left, right: left.bitwiseAND(right)):
+            facts = facts.withColumn(DAYS, shared).where(F.col(DAYS) != 0)
+
+        def lowest(number: int, day: date) -> Column:
+            holds = F.bit_get(DAYS, F.lit(number)) == 1
+            return F.min(F.when(holds, F.col("score"))).alias(str(day))
+
+        scored = score_facts(facts, self._card).select("member_id", DAYS, "loan_score")
         return (
-            loan_scores(updated, self._card)
+            with_columns_once(scored, {"score": F.col("loan_score")})
             .groupBy("member_id")
-            .agg(F.min("loan_score").alias("loan_score"))
-            .where(F.isnotnull("loan_score"))
-            .withColumn("loan_final_grade", final_grade(F.col("loan_score"), self._card))
+            .agg(*(lowest(number, day) for number, day in enumerate(days)))
+            .withColumn("member_id", unpacked_key(F.col("member_id")))
         )
 
-
-def _scorable(raw: Entities, stage: Stage) -> dict[str, DataFrame]:
-    """The cleaned customers who don't repeat, and their rows of the three other raw entities."""
+    def _store(self, lowest: DataFrame, day: date) -> None:
+        scored = lowest.select("member_id", F.col(str(day)).alias("loan_score"))
+        graded = scored.withColumn("loan_final_grade", final_grade(F.col("loan_score"), self._card))
+        write_parquet(graded.where(F.isnotnull("loan_score")), self._folder(day))
+
+
+def _book_by_day(raw: Entities, updates: DataFrame, reports: DataFrame, stage: Stage) -> Book:
+    """The cleaned book under packed member keys, each row with the days on which it holds."""
+    member, as_given = packed_key(tidy("member_id")), packed_key(F.col("member_id"))
+    book = {
+        "customers": raw("customers").withColumn("member_id", member),
+        "loans": raw("loans").withColumn("member_id", member),
+        "repayments": raw("repayments"),
+        "defaulters": raw("defaulters").withColumns({"member_id": member, "as_given": as_given}),
+    }
+    deciding, stated, histories, skew = run_together(
+        updates.sparkSession,
+        lambda: stage(deciding_updates(updates).drop(*UPDATE_ORDER, "received_at")),
+        lambda: stage(latest_stated(reports.withColumn("member_id", as_given))),
+        lambda: _scorable(book.get),
+        lambda: BookSkew.of(book["loans"], book["repayments"]),
+    )
+    updated = {
+        "loans": updated_loans(book["loans"], deciding, skew.ids_in_loans),
+        "repayments": updated_repayments(book["repayments"], deciding, skew.ids_in_repayments),
+    }
+    cleaned = clean(updated.get, updated)
+    loans = stage(cleaned["loans"].select(*_LOAN_FACTS, DAYS))
+    members = updated_defaulters(histories, stated).select(
+        F.col("owner").alias("member_id"),
+        F.col(DAYS).alias("known_on"),
+        "in_customers",
+        "in_record_details",
+        was_delinquent().alias("in_delinquencies"),
+        *(int_or_zero(name).alias(name) for name in COUNTERS),
+        *CUSTOMER_FACTS,
+    )
+    return Book(
+        loans.withColumns({"owed_on": F.col(DAYS), "rated_on": F.col(DAYS)}),
+        cleaned["repayments"].withColumnRenamed(DAYS, "paid_on"),
+        excluded=members.limit(0),
+        members=members,
+        skew=skew,
+    )
+
+
+def _scorable(raw: Entities) -> DataFrame:
+    """The raw credit history of each cleaned customer who doesn't repeat, which no feed changes.
+
+    Reports name the history's ``member_id`` as it was given. The ``owner`` is that key tidied.
+    """
     members = Book.from_raw(raw).members.where("in_customers")
-    book = {"customers": stage(members.select("member_id", *CUSTOMER_FACTS))}
-    for entity in ("loans", "defaulters"):
-        book[entity] = stage(sharing_key(raw(entity), book["customers"], "member_id"))
-    book["repayments"] = stage(sharing_key(raw("repayments"), book["loans"], "loan_id"))
-    return book
+    customers = members.select("member_id", "in_customers", "in_record_details", *CUSTOMER_FACTS)
+    theirs = salted_join(raw("defaulters"), customers, ["member_id"], spread_by=COUNTERS)
+    return theirs.withColumnRenamed("member_id", "owner").withColumnRenamed("as_given", "member_id")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import nan_to_null
-from creditloom.operators.hot_keys import find_hot_keys
+from creditloom.operators import day_sets
+from creditloom.operators.hot_keys import NO_HOT_KEYS, find_hot_keys
 from creditloom.operators.ordered import SlicedWindow, greatest_of
 from creditloom.operators.skew import salted_join
 from creditloom.schemas import CREDIT_COLUMNS, CREDIT_UPDATES, LONG, TEXT, TIME, schema_of
@@ -66,20 +67,28 @@ class CreditTable(ChangingTable):
 
 
 def latest_stated(reports: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """For each member, every field behind the latest report that states it, after ``earlier``."""
+    """For each member, every field behind the latest report that states it, after ``earlier``.
+
+    Reports that come with their days (see ``operators.day_sets``) give the fields for each day.
+    """
     records = _as_records(reports) if earlier is None else earlier.unionByName(_as_records(reports))
-    return records.groupBy("member_id").agg(
+    stated = records.groupBy("member_id", *day_sets.days_column(records)).agg(
         *(F.max(name).alias(name) for name in CREDIT_COLUMNS),
         F.sum("reports").alias("reports"),
         F.max("last_reported_at").alias("last_reported_at"),
     )
+    if day_sets.DAYS not in stated.columns:
+        return stated
+    fields = {name: F.col(name) for name in CREDIT_COLUMNS}
+    return day_sets.greatest_so_far(stated, "member_id", **fields)
 
 
 def updated_defaulters(raw: DataFrame, stated: DataFrame) -> DataFrame:
     """Raw credit histories, one for each member, with every field that ``latest_stated`` knows."""
-    news = stated.select("member_id", F.struct(*CREDIT_COLUMNS).alias("new"))
-    fields = {name: F.coalesce(f"new.{name}.value", name) for name in CREDIT_COLUMNS}
-    return raw.join(news, "member_id", "left").withColumns(fields).drop("new")
+    values = F.struct(*(F.col(name).value.alias(name) for name in CREDIT_COLUMNS))
+    news = stated.select("member_id", values.alias("new"), *day_sets.days_column(stated))
+    fields = {name: F.coalesce(f"new.{name}", name) for name in CREDIT_COLUMNS}
+    return day_sets.with_state(raw, news, "member_id", NO_HOT_KEYS).withColumns(fields).drop("new")
 
 
 def _as_records(reports: DataFrame) -> DataFrame:
@@ -92,6 +101,7 @@ def _as_records(reports: DataFrame) -> DataFrame:
         *map(stated, CREDIT_COLUMNS),
         F.isnotnull("report_id").cast("long").alias("reports"),
         F.col("reported_at").alias("last_reported_at"),
+        *day_sets.days_column(reports),
     )
 
 

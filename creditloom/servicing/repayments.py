@@ -1,6 +1,7 @@
 """Bringing repayments and loan statuses up to date from the servicing feed.
 
-Every update carries a loan's whole new state, so only the latest one matters.
+Every update carries a loan's whole new state, so only the latest one matters. Updates that come
+with their days (see ``operators.day_sets``) give the result for each of those days.
 """
 
 from datetime import datetime
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.operators import day_sets
 from creditloom.operators.columns import as_utc
 from creditloom.operators.groups import latest_per_key
 from creditloom.operators.hot_keys import HotKeys
@@ -24,23 +26,28 @@ _SCHEMA = StructType([*RAW_REPAYMENTS, *_BOOKKEEPING])
 
 def deciding_updates(updates: DataFrame) -> DataFrame:
     """Each loan's latest update, which may be a deletion. Works on streams too."""
-    return latest_per_key(updates.where(F.isnotnull("loan_id")), ["loan_id"], UPDATE_ORDER)
+    keys = ["loan_id", *day_sets.days_column(updates)]
+    latest = latest_per_key(updates.where(F.isnotnull("loan_id")), keys, UPDATE_ORDER)
+    if day_sets.DAYS not in keys:
+        return latest
+    whole = F.struct(*UPDATE_ORDER, *latest.drop(*keys, *UPDATE_ORDER).columns)
+    return day_sets.greatest_so_far(latest, "loan_id", latest=whole).select(*keys, "latest.*")
 
 
 def updated_repayments(raw: DataFrame, deciding: DataFrame, hot: HotKeys) -> DataFrame:
     """The raw repayments, with all rows of an updated loan replaced by its update, or deleted."""
-    ids = deciding.select("loan_id")
-    untouched = salted_join(raw, ids, ["loan_id"], "left_anti", hot=hot, spread_by=["total_pymnt"])
-    return untouched.unionByName(deciding.where(~F.col("is_deleted")).select(*RAW_REPAYMENTS.names))
+    untouched = day_sets.without_state(raw, deciding, "loan_id", hot, ["total_pymnt"])
+    columns = [*RAW_REPAYMENTS.names, *day_sets.days_column(deciding)]
+    return untouched.unionByName(deciding.where(~F.col("is_deleted")).select(*columns))
 
 
 def updated_loans(raw: DataFrame, deciding: DataFrame, hot: HotKeys) -> DataFrame:
     """The raw loans, each with the status of its deciding update if that states one."""
     statuses = deciding.where(~F.col("is_deleted")).select(
-        "loan_id", F.col("loan_status").alias("new_status")
+        "loan_id", F.col("loan_status").alias("new_status"), *day_sets.days_column(deciding)
     )
     return (
-        salted_join(raw, statuses, ["loan_id"], "left", hot=hot, spread_by=["member_id"])
+        day_sets.with_state(raw, day_sets.merge_equal(statuses), "loan_id", hot, ["member_id"])
         .withColumn("loan_status", F.coalesce("new_status", "loan_status"))
         .drop("new_status")
     )

@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads from files, from the metrics of its finished stages."""
+"""Counting the rows that Spark reads and shuffles, from the metrics of its finished stages."""
 
 from collections.abc import Callable
 
@@ -7,6 +7,20 @@ from pyspark.sql import SparkSession
 
 def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     """The input rows of all the stages that the action runs."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the action's stages write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that the action's stages write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -19,4 +33,4 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     # Spark soon forgets the stages that it skipped.
     is_known = spark.sparkContext.statusTracker().getStageInfo
     stages = filter(is_known, range(first + 1, next_stage()))
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditloom.cleaning.loans import PURPOSES, term_years
 from creditloom.functions import csv_text, dates, numbers, text
-from creditloom.functions.keys import PROFILE_COLUMNS, member_key
+from creditloom.functions.keys import PROFILE_COLUMNS, member_key, packed_key, unpacked_key
 from creditloom.schemas import COUNTER, MONEY
 from tests.building import table
 
@@ -129,3 +129,12 @@ def test_both_splitters_undo_what_a_csv_writer_does(spark, quoting):
     for (as_array, as_struct), fields in zip(results.collect(), records, strict=True):
         assert as_array == fields
         assert tuple(as_struct) == (fields[0] or None, fields[1] or None, None)
+
+
+def test_any_key_comes_back_from_packing_and_hex_takes_half_the_bytes(spark):
+    keys = ["0f" * 32, "0F" * 32, "abc", "0abc", "6d", "m", " 6d", "6d\n", "hé日", "\0", "", None]
+    packed = packed_key(F.col("key"))
+    rows = spark.createDataFrame([(key,) for key in keys], "key string")
+    as_bytes, restored = zip(*rows.select(packed, unpacked_key(packed)).collect())
+    assert list(restored) == keys
+    assert len(set(as_bytes)) == len(keys) and len(as_bytes[0]) == 33

@@ -9,7 +9,7 @@ import pytest
 
 from creditloom.cleaning.datasets import BOOK_DATASETS, clean
 from creditloom.schemas import ENTITIES
-from creditloom.scoring import analysis, book, queries, variants
+from creditloom.scoring import analysis, book, history, queries, variants
 from creditloom.scoring.extract import scored_extract
 from creditloom.scoring.further_factors import scores_with_further_factors
 from creditloom.scoring.rescoring import CurrentScores
@@ -18,6 +18,7 @@ from creditloom.scoring.scores import SCORE_COLUMNS, best_score
 from creditloom.sources.tables import read_table
 from tests.building import day, entities, file_states, report, table, update, write_tables
 from tests.comparing import assert_as_defined, assert_same_rows, defined_result, rows_of
+from tests.measuring import rows_shuffled_by
 
 FACTS = (
     "last_pymnt_amnt total_pymnt delinq_2yrs pub_rec pub_rec_bankruptcies inq_last_6mths "
@@ -218,3 +219,15 @@ def test_the_history_follows_both_feeds_and_one_month_can_be_rebuilt(spark, lake
     rebuilt = queries.monthly_score_history(spark, data_dir, lake, [date(2024, 4, 1)])
     assert_same_rows(rebuilt, expected)
     assert files and file_states(lake.processed("score_history/as_of=2024-06-01")) == files
+
+
+def test_more_months_of_history_do_not_shuffle_the_book_again(spark, lake, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    raw = entities(spark, *({"member_id": f"m{n}", "loan_id": str(n)} for n in range(300)))
+    updates = table(spark, "repayment_updates", update(1, 5), update(2, 70, loan_status="Current"))
+    reports = table(spark, "credit_updates", report(1, 5, member_id="m2", pub_rec=1))
+    stored, days = history.ScoreHistory(lake), [date(2024, month, 1) for month in range(2, 6)]
+    one = rows_shuffled_by(spark, lambda: stored.build(raw, updates, reports, days[:1]))
+    four = rows_shuffled_by(spark, lambda: stored.build(raw, updates, reports, days))
+    assert stored.read().count() == 4 * 300
+    assert four < 1.2 * one
