@@ -63,6 +63,7 @@ def clean_and_store(
     load_time: datetime | None = None,
     *,
     csv_copy: bool = True,
+    gzip: bool = False,
 ) -> dict[str, DataFrame]:
     """Write the named datasets to the cleaned zone, and return them as stored.
 
@@ -78,7 +79,7 @@ def clean_and_store(
         if dataset.table:
             refresh_if_published(lake, dataset.table)
         if csv_copy:
-            write_csv(stored, csv_folder(lake, name), header=dataset.csv_header)
+            write_csv(stored, csv_folder(lake, name), header=dataset.csv_header, gzip=gzip)
         return stored
 
     return for_each_together(lake.spark, store, names)

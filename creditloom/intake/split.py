@@ -34,12 +34,14 @@ def split_entities(extract: DataFrame) -> dict[str, DataFrame]:
     return {name: complete.select(*schema.names) for name, schema in ENTITIES.items()}
 
 
-def store_entities(lake: Lake, extract: DataFrame, *, single_file: bool = False) -> None:
+def store_entities(
+    lake: Lake, extract: DataFrame, *, single_file: bool = False, gzip: bool = False
+) -> None:
     """Write the four entities to the raw zone as CSV with a header."""
     entities = split_entities(extract)
 
     def store(name: str) -> None:
-        write_csv(entities[name], lake.raw(name), single_file=single_file)
+        write_csv(entities[name], lake.raw(name), single_file=single_file, gzip=gzip)
 
     for_each_together(lake.spark, store, entities)
 

@@ -48,10 +48,11 @@ class SplitExtract(Stage):
 
     extract: Callable[[], DataFrame]
     single_file: bool = False
+    gzip: bool = False
     name = "split_loan_extract"
 
     def run(self, lake: Lake, load_time: datetime) -> None:
-        store_entities(lake, self.extract(), single_file=self.single_file)
+        store_entities(lake, self.extract(), single_file=self.single_file, gzip=self.gzip)
 
     def folders(self, lake: Lake) -> list[str]:
         return [lake.raw(entity) for entity in ENTITIES]
@@ -67,6 +68,7 @@ class CleanEntity(Stage):
     entity: str
     raw: Entities
     from_raw_zone: bool = False
+    gzip: bool = False
 
     @property
     def name(self) -> str:
@@ -79,7 +81,7 @@ class CleanEntity(Stage):
         names, rows = datasets.made_from(self.entity), self.raw(self.entity)
         # Several datasets share one parsing of the CSV.
         with cached(rows) if self.from_raw_zone and len(names) > 1 else nullcontext():
-            datasets.clean_and_store(lake, lambda _: rows, names, load_time)
+            datasets.clean_and_store(lake, lambda _: rows, names, load_time, gzip=self.gzip)
 
     def folders(self, lake: Lake) -> list[str]:
         names = datasets.made_from(self.entity)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.cleaning.datasets import MEMBER_DATASETS, Datasets
+from creditloom.functions.keys import packed_key, unpacked_key
 from creditloom.operators.columns import rename_columns, tidy_text
 from creditloom.operators.groups import rows_per_key, value_counts
 from creditloom.schemas import TEXT, schema_of
@@ -23,8 +24,15 @@ BAD_LIST = "bad_members"
 
 def bad_members(cleaned: Datasets) -> DataFrame:
     """The members that repeat within any member dataset, with their number of rows in each."""
-    counts = rows_per_key({name: cleaned[name] for name in MEMBER_DATASETS}, "member_id")
-    repeated = counts.where(F.isnotnull("member_id") & (F.greatest(*MEMBER_DATASETS) > 1))
+    member = F.col("member_id")
+    is_text = all(cleaned[name].schema["member_id"].dataType == TEXT for name in MEMBER_DATASETS)
+    packed, unpacked = (packed_key(member), unpacked_key(member)) if is_text else (member, member)
+    keys = {
+        name: cleaned[name].where(member.isNotNull()).select(packed.alias("member_id"))
+        for name in MEMBER_DATASETS
+    }
+    counts = rows_per_key(keys, "member_id")
+    repeated = counts.where(F.greatest(*MEMBER_DATASETS) > 1).withColumn("member_id", unpacked)
     return rename_columns(repeated, _COUNT_NAMES)
 
 

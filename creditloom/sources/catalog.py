@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditloom.sources import markers
-from creditloom.sources.files import replacing, write_parquet
+from creditloom.sources.files import replacing_parquet, write_parquet
 from creditloom.sources.lake import Lake
 
 _log = logging.getLogger(__name__)
@@ -107,7 +107,7 @@ def write_bucketed(lake: Lake, rows: DataFrame, folder: str, buckets: Buckets) -
     # Spark writes buckets only for a table. This one is external, so its files outlive it.
     name = qualified(lake, f"unpublished_{uuid.uuid4().hex}")
     _create_database(lake)
-    replacing(rows).bucketBy(buckets.count, buckets.key).saveAsTable(name, "parquet", path=folder)
+    replacing_parquet(rows).bucketBy(buckets.count, buckets.key).saveAsTable(name, path=folder)
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     markers.touch(spark, f"{folder}/{_BUCKET_MARKER}-{buckets.key}-{buckets.count}")

@@ -15,6 +15,7 @@ from creditloom.operators.groups import most_frequent_first
 from creditloom.operators.imputation import fill_with_floor_mean, fill_with_medians
 from creditloom.operators.ordered import SlicedWindow, greatest_of, total_of
 from tests.comparing import assert_same_rows, largest_share, rows_of
+from tests.measuring import rows_shuffled_by
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -164,3 +165,11 @@ def test_every_one_of_very_many_hot_keys_is_split_by_a_set_lookup(spark, configu
     pieces = keys.selectExpr(f"{hot_keys.pieces_sql(hot, ['key'])} AS pieces")
     assert rows_of(pieces) == [(2,)] * 1200 + [(1,)] * 100
     assert "INSET" in pieces._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_finding_the_few_listed_rows_does_not_shuffle_the_others(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, listed = (spark.range(0, 20_000, step).toDF("key") for step in (1, 100))
+    _, on_list = skew.divide_by_list(rows, listed, "key", partitions=8)
+    assert rows_shuffled_by(spark, on_list.collect) < 1000
+    assert_same_rows(on_list, listed)

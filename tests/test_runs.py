@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditloom import cli, jobs
 from creditloom.cleaning.datasets import read_cleaned
 from creditloom.intake.merge import StoredExtract
-from creditloom.plans.runs import ScoringRun
+from creditloom.plans.runs import GZIP_SETTING, ScoringRun
 from creditloom.publishing import consolidated, issue_years
 from creditloom.schemas import LOAN_EXTRACT
 from creditloom.scoring.book import read_scores
@@ -20,7 +20,7 @@ from creditloom.sources.catalog import read_published
 from creditloom.sources.files import write_csv
 from creditloom.sources.markers import IncompleteInputError
 from creditloom.sources.tables import entity_tables, read_table
-from tests.building import entities, failing, file_states
+from tests.building import entities, failing, file_states, table
 from tests.comparing import assert_as_defined, defined_result, rows_of
 
 LOAD_TIME = datetime(2024, 2, 3, 4, 5, 6, 7, tzinfo=timezone.utc)
@@ -156,3 +156,15 @@ def test_a_stage_alone_refuses_unfinished_input_and_keeps_the_scores(spark, lake
     with pytest.raises(IncompleteInputError, match="repayments"):
         run.only(["loan_scores"]).start()
     assert_as_defined(read_scores(lake), "loan_scores", small_dir)
+
+
+def test_a_run_from_the_extract_compresses_its_csv_unless_told_not_to(spark, lake, configure):
+    def endings():
+        run = ScoringRun.from_extract(lake, lambda: table(spark, "loan_extract", {"title": "a\nb"}))
+        run.only(["split_loan_extract", "clean_loans"]).start()
+        assert rows_of(read_cleaned(lake, "loans").select("loan_title")) == [("a\nb",)]
+        return {file.suffix for file in file_states(lake.root) if file.match("part-*.csv*")}
+
+    assert endings() == {".gz"}
+    configure({GZIP_SETTING: "false"})
+    assert endings() == {".csv"}
