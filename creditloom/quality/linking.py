@@ -11,10 +11,9 @@ from creditloom.functions.keys import member_key
 from creditloom.functions.text import folded
 from creditloom.operators.columns import one_row_each
 from creditloom.operators.components import component_roots
-from creditloom.operators.groups import value_counts
 from creditloom.operators.hot_keys import find_hot_keys
 from creditloom.operators.skew import salted_join, with_group_totals
-from creditloom.sources.scratch import staged
+from creditloom.sources.scratch import Stage, staged, working_tables
 
 # Each link needs agreement on the zip code, on one more text and on one amount.
 _LINK_COLUMNS = (("emp_title", "annual_inc"), ("home_ownership", "tot_hi_cred_lim"))
@@ -23,34 +22,47 @@ _TRAIT = ["link_no", "zip_code", "text", "amount"]
 
 def linked_groups(extract: DataFrame) -> DataFrame:
     """Every ``member_id``, with the least key of its group as ``group_id``, and ``group_size``."""
-    rows = staged(
+    with working_tables(extract.sparkSession) as stage:
+        rows = staged(_numbered_profiles(extract, stage))
+    followers = component_roots(_links(rows))
+    leaders = followers.select(F.col("root").alias("node"), "root").distinct()
+    members = staged(
+        rows.where(F.isnotnull("member_id"))
+        .join(followers.unionByName(leaders), "node", "left")
+        .select("member_id", "root")
+    )
+    linked, alone = members.where(F.isnotnull("root")), members.where(F.isnull("root"))
+    groups = linked.groupBy("root").agg(
+        F.min("member_id").alias("group_id"), F.count("*").alias("group_size")
+    )
+    own_group = {"group_id": F.col("member_id"), "group_size": F.lit(1)}
+    grouped = salted_join(linked, groups, ["root"], spread_by=["member_id"])
+    return grouped.unionByName(alone.withColumns(own_group)).drop("root")
+
+
+def _numbered_profiles(extract: DataFrame, stage: Stage) -> DataFrame:
+    """The link columns, with a number for each member as ``node`` and its key on one of its rows.
+
+    Links are shuffled several times in every step of the search, and a number takes an eighth of
+    the bytes of a key. The numbers are stored before they are used, so no retry changes them.
+    """
+    rows = stage(
         extract.select(
             member_key().alias("member_id"),
+            F.monotonically_increasing_id().alias("row_no"),
             folded("zip_code").alias("zip_code"),
             *(folded(text).alias(text) for text, _ in _LINK_COLUMNS),
             *(amount for _, amount in _LINK_COLUMNS),
         )
     )
-    followers = component_roots(_links(rows)).toDF("member_id", "group_id")
-    sizes = value_counts(followers, ["group_id"]).select(
-        "group_id", (F.col("total") + 1).alias("group_size")
-    )
-    leaders = sizes.withColumn("member_id", F.col("group_id"))
-    linked = salted_join(followers, sizes, ["group_id"], spread_by=["member_id"])
-    return (
-        rows.select("member_id")
-        .distinct()
-        .join(linked.unionByName(leaders), "member_id", "left")
-        .select(
-            "member_id",
-            F.coalesce("group_id", "member_id").alias("group_id"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        )
-    )
+    hot = find_hot_keys(rows, ["member_id"])
+    numbered = with_group_totals(rows, ["member_id"], hot, node=F.min("row_no"))
+    key_once = F.when(F.col("row_no") == F.col("node"), F.col("member_id"))
+    return numbered.withColumn("member_id", key_once).drop("row_no")
 
 
 def _links(rows: DataFrame) -> DataFrame:
-    """Each member, paired with the least member that shares a trait with it.
+    """Each member's node, paired with the least node that shares a trait with it.
 
     That connects the same members as all pairs within a trait would, with one link per row.
     """
@@ -60,7 +72,7 @@ def _links(rows: DataFrame) -> DataFrame:
             for link_no, (text, amount) in enumerate(_LINK_COLUMNS)
         )
     )
-    traits = rows.select("member_id", "zip_code", each_trait).dropna().where(F.col("amount") > 0)
+    traits = rows.select("node", "zip_code", each_trait).dropna().where(F.col("amount") > 0)
     hot = find_hot_keys(traits, _TRAIT)
-    linked = with_group_totals(traits, _TRAIT, hot, least=F.min("member_id"))
-    return linked.select("member_id", "least")
+    linked = with_group_totals(traits, _TRAIT, hot, least=F.min("node"))
+    return linked.select("node", "least")

@@ -10,7 +10,8 @@ from creditloom.quality.repeated_members import read_bad_list
 from creditloom.quality.validation import validate
 from creditloom.sources.files import write_csv
 from tests.building import table, write_tables
-from tests.comparing import assert_same_rows, defined_result
+from tests.comparing import assert_same_rows, defined_result, rows_of
+from tests.measuring import bytes_shuffled_by
 
 
 @pytest.mark.parametrize("listed", [["a"], ["a", "a", None], []])
@@ -83,3 +84,22 @@ def test_strict_exclusion_takes_a_list_from_csv(spark, tmp_path):
         write_csv(listed.select("member_id"), f"{tmp_path}/watch")
         passed = queries.exclude_members_strictly(spark, data_dir, f"{tmp_path}/watch")
         assert_same_rows(passed.select("list_name", "member_id"), [("watch", m) for m in passing])
+
+
+def test_chains_of_profiles_are_followed_without_shuffling_their_keys(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chains = [
+        {"zip_code": str(n // 8), "annual_inc": 1 + n // 2, "tot_hi_cred_lim": 1 + (n + 1) // 2}
+        | {"emp_length": str(n)}
+        for n in range(2000)
+    ]
+    data_dir, found = write_tables(tmp_path, loan_extract=chains), []
+    shuffled = bytes_shuffled_by(
+        spark, lambda: found.extend(rows_of(queries.link_borrower_profiles(spark, data_dir)))
+    )
+    groups = {}
+    for member, group, _ in found:
+        groups.setdefault(group, set()).add(member)
+    assert [size for *_, size in found] == [8] * len(chains)
+    assert all(len(members) == 8 and min(members) == group for group, members in groups.items())
+    assert shuffled < 1000 * len(chains)
