@@ -8,7 +8,7 @@ from creditloom.concurrency import run_together
 from creditloom.functions.numbers import count_total
 from creditloom.intake.deliveries import PLACE, load_deliveries, parse_records
 from creditloom.operators.groups import latest_per_key, value_counts, with_every_group
-from creditloom.operators.skew import salted_join
+from creditloom.operators.skew import possibly_among, salted_join
 from creditloom.schemas import LOAN_EXTRACT, TEXT, schema_of
 from creditloom.sources.incremental import KeyedTable
 from creditloom.sources.lake import Lake
@@ -60,7 +60,8 @@ class StoredExtract(KeyedTable):
     def _to_store(self, records: DataFrame) -> DataFrame:
         """The winners that no later file has overtaken, each with its ``merge_action``."""
         delivered = records.where(_is_usable()).select("id").distinct()
-        restated = salted_join(self.read(), delivered, ["id"], "left_semi", hot=self.hot_keys())
+        likely = possibly_among(self.read(), delivered, "id")
+        restated = salted_join(likely, delivered, ["id"], "left_semi", hot=self.hot_keys())
         stored = restated.groupBy("id").agg(
             F.max(F.coalesce("source_file", F.lit(""))).alias("stored_from")
         )

@@ -1,6 +1,6 @@
 """Splitting the wide extract into its customer, loan, repayment and defaulter entities."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.concurrency import for_each_together
@@ -27,9 +27,14 @@ def with_keys(extract: DataFrame) -> DataFrame:
     return extract.withColumns({"member_id": member_key(), "loan_id": F.col("id")})
 
 
-def split_entities(extract: DataFrame) -> dict[str, DataFrame]:
-    """The four entities by name, each with one row per extract row and with its text tidied."""
+def split_entities(extract: DataFrame, member: Column | None = None) -> dict[str, DataFrame]:
+    """The four entities by name, each with one row per extract row and with its text tidied.
+
+    A given ``member`` stands in for the key that is made from the row's profile.
+    """
     keyed = tidy_text(with_keys(extract), ["loan_id", *LOAN_EXTRACT.names])
+    if member is not None:
+        keyed = keyed.withColumn("member_id", member)
     complete = keyed.withColumn("country", F.lit(_COUNTRY))
     return {name: complete.select(*schema.names) for name, schema in ENTITIES.items()}
 

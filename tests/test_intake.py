@@ -13,6 +13,7 @@ from creditloom.sources.files import write_csv
 from creditloom.sources.tables import read_table
 from tests.building import local_path, table
 from tests.comparing import assert_same_rows
+from tests.measuring import rows_shuffled_by
 
 
 def record(loan_id, amount):
@@ -125,3 +126,12 @@ def test_a_delivery_that_stopped_after_its_merge_still_ends_a_repeat(spark, lake
     assert (stored.bad_members.read().count(), stored.scores.read().count()) == (0, 1)
     refused = stored.refused.read().select("file_name", "verdict")
     assert_same_rows(refused, [("2.csv", "no_trailer")] * 2)
+
+
+def test_a_small_delivery_does_not_shuffle_the_stored_extract(spark, lake, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored, rows = ScoredExtract(lake), [{"id": str(n), "annual_inc": n + 1} for n in range(3000)]
+    stored.load(table(spark, "loan_extract", *rows))
+    lines = delivery(spark, "1.csv", record("7", 1), "TOTAL,1,0.00")
+    assert rows_shuffled_by(spark, lambda: stored.take(lines)) < len(rows)
+    assert stored.scores.read().count() == len(rows) - 1
