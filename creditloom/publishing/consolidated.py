@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from creditloom.cleaning.datasets import BOOK_DATASETS, MEMBER_DATASETS, Datasets
 from creditloom.cleaning.repayments import clean_repayments
 from creditloom.concurrency import run_together
+from creditloom.functions.keys import packed_key, unpacked_key
 from creditloom.operators.hot_keys import MIN_SAMPLED_ROWS, piece_count, pieces_sql, sample_fraction
 from creditloom.operators.skew import lot_sql
 from creditloom.publishing.tables import CLEANED_TABLES, read_published_datasets
@@ -31,15 +32,19 @@ VIEW = "consolidated_loans"
 SNAPSHOT = "loan_snapshot"
 
 # A member's rows are merged by one aggregation, which leaves out the members that repeat. Each
-# column has an aggregate of its own, so a query reads only those that it asks for.
+# column has an aggregate of its own, so a query reads only those that it asks for. It groups by the
+# keys of the join, which therefore needs no further shuffle of the members, and is dropped if none
+# of their columns is asked for. Hot members are merged beforehand and enter it once for each piece.
 #
 # A hot id's loans are cut into the rows of a grid and its repayments into the columns, so that each
 # pair meets in one cell. A loan stands alone only if no column has a repayment for it.
 _CONSOLIDATED = Template("""
-WITH $hot_keys sound_members AS (
-    SELECT member_id, $member_values
-    FROM ($member_rows)
-    GROUP BY member_id
+WITH $hot_keys member_rows AS ($member_rows),
+hot_members AS (
+    SELECT min(dataset) AS any_dataset, member_id, $member_values, pieces
+    FROM member_rows
+    WHERE pieces > 1
+    GROUP BY member_id, pieces
     HAVING greatest($row_counts) = 1
 ),
 cut_loans AS (
@@ -53,7 +58,14 @@ cut_repayments AS (
     FROM ($repayments)
 ),
 cut_members AS (
-    SELECT * EXCEPT (pieces), explode(sequence(0L, pieces - 1)) AS piece FROM ($members)
+    SELECT member_id, piece, $member_values
+    FROM (
+        SELECT *, 0L AS piece FROM member_rows WHERE pieces = 1
+        UNION ALL
+        SELECT *, explode(sequence(0L, pieces - 1)) FROM hot_members
+    )
+    GROUP BY member_id, piece
+    HAVING greatest($row_counts) = 1
 )
 SELECT loan_id, member_id, $values
 FROM (
@@ -123,14 +135,14 @@ def _definition(
     loans, repayments = (
         f"(SELECT *, {lot} AS lot FROM {{{name}}})" for name, lot in zip(BOOK_DATASETS, lots)
     )
+    member_rows = "\nUNION ALL ".join(map(_member_rows, MEMBER_DATASETS))
     return _CONSOLIDATED.substitute(
         hot_keys=hot_keys,
-        member_rows="\nUNION ALL ".join(map(_member_rows, MEMBER_DATASETS)),
+        member_rows=with_counts(f"({member_rows})", "pieces"),
         member_values=", ".join(f"max({column}) AS {column}" for column in _MEMBER_VALUES),
         row_counts=", ".join(f"count_if(dataset = '{name}')" for name in MEMBER_DATASETS),
         loans=with_counts(loans, *_CUT_BY),
         repayments=with_counts(repayments, "grid_rows", "grid_columns"),
-        members=with_counts("sound_members", "pieces"),
         repayment_values=", ".join(_VALUES["repayments"]),
         values=", ".join(column for columns in _VALUES.values() for column in columns),
         has_hot_repayments=has_hot_repayments,
@@ -186,11 +198,16 @@ def refresh_snapshot(
     """Replace the snapshot table by the consolidated loans as known at the start of a UTC day.
 
     Repayments are brought up to date with the updates received before then, of which only those
-    since the last refresh are read. Everything else comes from the published tables.
+    since the last refresh are read. Everything else comes from the published tables. Member keys
+    are most of what the joins shuffle, so they are packed on the way.
     """
     names = ["loans", *MEMBER_DATASETS]
     markers.require_complete(lake.spark, map(lake.cleaned, names))
-    cleaned = read_published_datasets(lake, names)
+    member = F.col("member_id")
+    cleaned = {
+        name: rows.withColumn("member_id", packed_key(member))
+        for name, rows in read_published_datasets(lake, names).items()
+    }
     day_start = datetime.combine(as_of, time(), timezone.utc)
     skew, deciding = run_together(
         lake.spark,
@@ -200,5 +217,7 @@ def refresh_snapshot(
     cleaned["repayments"] = clean_repayments(
         updated_repayments(raw_repayments, deciding, skew.ids_in_repayments)
     )
-    snapshot = consolidate(cleaned, skew).withColumn("as_of", F.lit(as_of))
+    snapshot = consolidate(cleaned, skew).withColumns(
+        {"member_id": unpacked_key(member), "as_of": F.lit(as_of)}
+    )
     return replace_table(lake, SNAPSHOT, snapshot)

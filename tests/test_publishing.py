@@ -15,7 +15,7 @@ from creditloom.sources.catalog import read_published, replace_table
 from creditloom.sources.tables import read_table
 from tests.building import add_file, day, entities, failing, file_states, table, update
 from tests.comparing import assert_as_defined, assert_same_rows, largest_share, rows_of
-from tests.measuring import rows_read_by
+from tests.measuring import rows_read_by, rows_shuffled_by
 
 
 def test_publishing_again_doubles_no_rows(spark, lake, small_dir):
@@ -139,3 +139,17 @@ def test_a_new_catalog_gets_all_tables_and_the_view_without_a_write(spark, lake,
         rows = rows_of(read_published(lake, name))
         assert len(rows) == row_count
         assert_same_rows(read_published(later, name), rows)
+
+
+def test_a_refresh_shuffles_the_members_only_once(spark, lake, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = [(str(n), f"{n:x}") for n in range(500)]
+    raw = entities(spark, *({"loan_id": loan, "member_id": member} for loan, member in keys))
+    clean_and_store(lake, raw, BOOK_DATASETS, csv_copy=False)
+    tables.publish_cleaned(lake)
+    inputs = raw("repayments"), table(spark, "repayment_updates"), date(2024, 2, 1)
+    shuffled = rows_shuffled_by(spark, lambda: consolidated.refresh_snapshot(lake, *inputs))
+    snapshot = read_published(lake, consolidated.SNAPSHOT).where("grade = 'A'")
+    assert_same_rows(snapshot.select("loan_id", "member_id"), keys)
+    # Loans and repayments each have two joins, and the three member tables one.
+    assert shuffled < 7.5 * len(keys)
