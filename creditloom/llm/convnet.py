@@ -23,8 +23,8 @@ _EMBEDDING, _FILTERS, _HIDDEN = 8, 48, 32
 _LEAD_SCALE = 8
 # This byte is in no UTF-8 text, so it can fill up one that is shorter than a chunk.
 _PADDING = b"\xff"
-_CHUNKS_AT_ONCE = 256
-_TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 48, 6
+_CHUNKS_AT_ONCE, _CHUNKS_IN_CACHE = 256, 24
+_EXAMPLES_PER_STEP, _CHUNKS_PER_EXAMPLE = 48, 6
 _LEARNING_RATE, _WEIGHT_DECAY = 0.03, 0.1
 
 
@@ -48,6 +48,15 @@ class ByteConvNet(NamedTuple):
     output: np.ndarray
     output_bias: np.ndarray
 
+    def flat(self) -> np.ndarray:
+        """All weights in one vector."""
+        return np.concatenate([weights.ravel() for weights in self])
+
+    def with_weights(self, flat: np.ndarray) -> "ByteConvNet":
+        """A network of the same shape whose weights are those of the vector."""
+        parts = np.split(flat, np.cumsum([weights.size for weights in self])[:-1])
+        return ByteConvNet(*(part.reshape(own.shape) for part, own in zip(parts, self)))
+
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each text, the probability of label 1, from all of its chunks."""
         view, starts, counts = chunk_starts(texts)
@@ -72,35 +81,49 @@ class ByteConvNet(NamedTuple):
             np.maximum(first, response, out=first)
         return _features(first, second)
 
+    def peaks(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and heights of the two greatest responses, by rank, chunk and filter."""
+        windows = np.ascontiguousarray(self.windows(chunks).swapaxes(0, 1))
+        responses = (self.filters.T @ windows.swapaxes(1, 2)).reshape(len(chunks) * _FILTERS, -1)
+        rows, peaks, heights = np.arange(len(responses)), [], []
+        for _ in range(2):
+            peaks.append(responses.argmax(axis=1))
+            heights.append(responses[rows, peaks[-1]])
+            responses[rows, peaks[-1]] = -np.inf
+        return np.reshape(peaks, (2, -1, _FILTERS)), np.reshape(heights, (2, -1, _FILTERS))
+
     def activations(self, pooled: np.ndarray) -> np.ndarray:
         """The hidden layer of each chunk."""
         return np.tanh(pooled @ self.hidden + self.hidden_bias)
 
-    def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """The mean log loss's gradient by each weight, for equally many chunks of each text."""
+    def gradients(
+        self, chunks: np.ndarray, labels: np.ndarray, shares: np.ndarray | float = 1.0
+    ) -> list[np.ndarray]:
+        """The mean log loss's gradient by each weight, for equally many chunks of each text.
+
+        Each text's loss is multiplied by its share.
+        """
         n_texts, per_text, _ = chunks.shape
         chunks = chunks.reshape(-1, CHUNK_BYTES)
-        windows, chunk = self.windows(chunks), np.arange(len(chunks))[:, None]
-        responses, peaks, heights = (windows @ self.filters).transpose(1, 2, 0).copy(), [], []
-        for _ in range(2):
-            peaks.append(responses.argmax(axis=2))
-            heights.append(responses[chunk, np.arange(_FILTERS), peaks[-1]])
-            responses[chunk, np.arange(_FILTERS), peaks[-1]] = -np.inf
+        parts = np.array_split(chunks, -(-len(chunks) // _CHUNKS_IN_CACHE))
+        peaks, heights = map(np.hstack, zip(*map(self.peaks, parts)))
         pooled = _features(*heights)
         active = self.activations(pooled)
         means = active.reshape(n_texts, per_text, -1).mean(axis=1)
 
-        by_logit = (_sigmoid(means @ self.output + self.output_bias) - labels) / n_texts
+        by_logit = (_sigmoid(means @ self.output + self.output_bias) - labels) * shares / n_texts
         by_hidden = np.outer(np.repeat(by_logit / per_text, per_text), self.output)
         by_hidden *= 1 - active**2
         by_greatest, by_lead = np.hsplit(by_hidden @ self.hidden.T, 2)
         by_height = np.array([by_greatest + _LEAD_SCALE * by_lead, -_LEAD_SCALE * by_lead])
-        peaks, by_embedding = np.array(peaks), np.zeros_like(self.embedding)
-        by_filters = np.einsum("kcfw,kcf->wf", windows[peaks, chunk], by_height)
+        peaks += np.arange(len(chunks))[:, None] * CHUNK_BYTES
+        by_embedding, by_taps, codes = np.zeros_like(self.embedding), [], chunks.astype(np.int64)
         for place, taps in enumerate(self.filters.reshape(FILTER_BYTES, _EMBEDDING, _FILTERS)):
-            cells = chunks[chunk, peaks + place].astype(np.int64) * _FILTERS + np.arange(_FILTERS)
-            by_byte = np.bincount(cells.ravel(), by_height.ravel(), 256 * _FILTERS)
-            by_embedding += by_byte.reshape(256, _FILTERS) @ taps.T
+            cells = codes.take(peaks + place) * _FILTERS + np.arange(_FILTERS)
+            by_byte = np.bincount(cells.ravel(), by_height.ravel(), 256 * _FILTERS).reshape(256, -1)
+            by_embedding += by_byte @ taps.T
+            by_taps.append(self.embedding.T @ by_byte)
+        by_filters = np.concatenate(by_taps)
         by_layer = [pooled.T @ by_hidden, by_hidden.sum(axis=0)]
         return [by_embedding, by_filters, *by_layer, by_logit @ means, by_logit.sum(keepdims=True)]
 
@@ -121,21 +144,36 @@ def untrained(random: np.random.Generator) -> ByteConvNet:
     return ByteConvNet(*(each.astype(np.float32) for each in weights))
 
 
-def train(examples: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> ByteConvNet:
-    """Fit a network to labels from 0 to 1. An example is a matrix with chunks of one text."""
-    random = np.random.default_rng(seed)
-    network = untrained(random)
-    if not examples:
-        return network
-    chunks, counts = np.concatenate(examples), np.array([len(each) for each in examples])
-    firsts, labels = offsets_of(counts), labels.astype(np.float32)
+def train(
+    start: ByteConvNet,
+    texts: Sequence[bytes],
+    labels: np.ndarray,
+    seed: int,
+    min_steps: int = 1,
+    pace: float = 1.0,
+) -> ByteConvNet:
+    """A network after whole passes over all chunks of the texts, which have labels from 0 to 1.
+
+    A text's chunks are dealt into examples that each spread over all of it, and that together weigh
+    as much as those of any other text. ``pace`` scales the learning rate.
+    """
+    random, network = np.random.default_rng(seed), ByteConvNet(*map(np.copy, start))
+    view, starts, counts = chunk_starts(texts)
+    n_examples = -(-counts // _CHUNKS_PER_EXAMPLE)
+    owners = owners_of(n_examples)[:, None]
+    slots = ranges(0, n_examples)[:, None] + np.arange(_CHUNKS_PER_EXAMPLE) * n_examples[owners]
+    within = slots * counts[owners] // (_CHUNKS_PER_EXAMPLE * n_examples[owners])
+    examples = starts[offsets_of(counts)[owners] + within]
+    labels = np.repeat(labels, n_examples).astype(np.float32)
+    shares = np.repeat(n_examples.mean() / n_examples, n_examples).astype(np.float32)
+
+    passes = -(-min_steps * _EXAMPLES_PER_STEP // len(examples))
+    order = np.concatenate([random.permutation(len(examples)) for _ in range(max(passes, 1))])
+    steps = -(-len(order) // _EXAMPLES_PER_STEP)
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
-    for step in range(1, steps + 1):
-        texts = random.integers(len(examples), size=_TEXTS_PER_STEP)
-        places = (np.arange(_CHUNKS_PER_TEXT) + random.random((len(texts), 1))) / _CHUNKS_PER_TEXT
-        drawn = firsts[texts, None] + (places * counts[texts, None]).astype(np.int64)
-        gradients = network.gradients(chunks[drawn], labels[texts])
-        rate = _LEARNING_RATE * min(1.0, 20 * step / steps, 2 * (1 - (step - 1) / steps))
+    for step, batch in enumerate(np.array_split(order, steps), start=1):
+        gradients = network.gradients(view[examples[batch]], labels[batch], shares[batch])
+        rate = pace * _LEARNING_RATE * min(1.0, 20 * step / steps, 2 * (1 - (step - 1) / steps))
         for weights, gradient, (mean, square) in zip(network, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)

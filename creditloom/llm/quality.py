@@ -5,53 +5,77 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.convnet import CHUNK_BYTES, ByteConvNet, chunk_starts, train
-from creditloom.llm.tasks import of_each_text
+from creditloom.llm.convnet import ByteConvNet, train, untrained
+from creditloom.llm.joins import join_to_texts
+from creditloom.llm.tasks import Batches, of_each_text, utf8
+from creditloom.sources.scratch import working_tables
 
 PASS_MARK = 0.3
 
+_SHARD_BYTES = 1 << 24
+# Networks can be averaged only while they stay near their common start.
+_PARALLEL_PACE = 0.25
+
 
 def learn_quality(
     docs: DataFrame,
     labels: DataFrame,
     *,
     max_examples: int = 6000,
-    chunks_per_example: int = 24,
     steps: int = 600,
     seed: int = 0,
 ) -> ByteConvNet:
     """Learn ``labels.quality``, 0 or 1, from the ``text`` of the documents with that ``doc_id``.
 
-    The network is fitted on a sample: ``max_examples`` labelled documents at most, chosen by a hash
-    of their id, with up to ``chunks_per_example`` chunks spread evenly over each whole text. By
-    default that is 14 MB at most. Labels with a null in them are passed over, several labels of one
-    id are averaged, and of several texts with one id a single one is an example. Without any
-    example, the network gives every text 0.5.
+    The network is fitted on every byte of every labelled document. These are dealt by id into as
+    many shards as keep the average one within ``max_examples`` documents and 16 MB. One shard takes
+    the network from random weights through ``steps`` steps or more. From there each shard's task
+    makes a whole pass, and the results are averaged by their numbers of documents.
+
+    Labels with a null in them are passed over, several labels of one id are averaged, and of
+    several texts with one id a single one is an example. Without any example, the network gives
+    every text 0.5.
     """
-    lottery = F.xxhash64("doc_id", F.lit(seed))
+    network, lottery = untrained(np.random.default_rng(seed)), F.xxhash64("doc_id", F.lit(seed))
     known = labels.where(F.isnotnull("quality")).groupBy("doc_id").agg(F.avg("quality").alias("y"))
-    drawn = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = drawn.orderBy(lottery).limit(max_examples)
-
-    def spread_chunks(texts: list[bytes]) -> pa.Array:
-        view, starts, counts = chunk_starts(texts)
-        chosen = (
-            own[np.linspace(0, len(own) - 1, min(len(own), chunks_per_example)).astype(int)]
-            for own in np.split(starts, np.cumsum(counts)[:-1])
-        )
-        return pa.array([view[own].tobytes() for own in chosen], pa.binary())
-
-    sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
-        .select("doc_id", "y", of_each_text(lambda: spread_chunks, "binary").alias("chunks"))
-        .groupBy("doc_id", "y")
-        .agg(F.min("chunks").alias("chunks"))
-        .orderBy(lottery)
-        .take(max_examples)
-    )
-    examples = [np.frombuffer(row.chunks, np.uint8).reshape(-1, CHUNK_BYTES) for row in sample]
-    return train(examples, np.array([row.y for row in sample]), steps, seed)
+    texts = docs.select("doc_id", utf8().alias("text"))
+    with working_tables(docs.sparkSession) as stage:
+        labelled = stage(join_to_texts(texts, known, "doc_id", "inner"))
+        totals = labelled.select(F.count("*"), F.sum(F.length("text")), F.min(lottery))
+        n_texts, n_bytes, least_lot = totals.first()
+        if not n_texts:
+            return network
+        n_shards = max(-(-n_texts // max_examples), -(-n_bytes // _SHARD_BYTES))
+        first = labelled.where(F.pmod(lottery, n_shards) == least_lot % n_shards)
+        network = _mean_over_shards(first.repartition(1), network, seed, min_steps=steps)
+        if n_shards == 1:
+            return network
+        shards = labelled.repartition(n_shards, "doc_id")
+        return _mean_over_shards(shards, network, seed, pace=_PARALLEL_PACE)
+
+
+def _mean_over_shards(
+    shards: DataFrame, start: ByteConvNet, seed: int, min_steps: int = 1, pace: float = 1.0
+) -> ByteConvNet:
+    """Train a copy of the network on each partition, and collect only their weighted mean."""
+
+    def fit(batches: Batches) -> Batches:
+        texts, marks = [], []
+        for batch in batches:
+            texts += batch["text"].to_pylist()
+            marks += batch["y"].to_pylist()
+        if texts:
+            weights = train(start, texts, np.array(marks), seed, min_steps, pace).flat()
+            places, n_texts = np.arange(len(weights)), np.full(len(weights), len(texts))
+            yield pa.record_batch({"place": places, "weight": weights, "n_texts": n_texts})
+
+    examples = shards.groupBy("doc_id", "y").agg(F.min("text").alias("text"))
+    schema = "place long, weight float, n_texts long"
+    fitted = examples.sortWithinPartitions("doc_id").mapInArrow(fit, schema)
+    # Decimals give the same sum in whatever order the tasks end.
+    total = F.sum((F.col("weight").cast("double") * F.col("n_texts")).cast("decimal(28, 14)"))
+    means = fitted.groupBy("place").agg(total.cast("double") / F.sum("n_texts")).collect()
+    return start.with_weights(np.array([mean for _, mean in sorted(means)], np.float32))
 
 
 def quality_score(network: ByteConvNet) -> Column:

@@ -59,6 +59,40 @@ def test_odd_rows_odd_labels_and_spoilt_text_far_from_the_start(spark):
     assert bag(kept.select("doc_id")) == bag([(row.doc_id,) for row in rows if row.predicted])
 
 
+def test_every_label_counts_when_they_exceed_one_shard(spark):
+    docs = documents(spark, [(number, prose(number, 30)) for number in range(4)])
+
+    def learned(flipped):
+        marks = [(number, (number + (number == flipped)) % 2) for number in range(4)]
+        return learn_quality(docs, labels(spark, marks), max_examples=2, steps=2)
+
+    plain = learned(None)
+    assert not any(all(map(np.array_equal, plain, learned(number))) for number in range(4))
+
+
+def test_training_sees_every_chunk_and_weighs_all_texts_alike(monkeypatch):
+    texts = [b"", *(prose(size, size).encode() for size in (3, 40, 130, 5000))]
+    seen, weighed, gradients = set(), np.zeros(len(texts)), convnet.ByteConvNet.gradients
+
+    def recording(network, chunks, marks, shares):
+        seen.update(map(bytes, chunks.reshape(-1, convnet.CHUNK_BYTES)))
+        np.add.at(weighed, (4 * marks).astype(int), shares)
+        return gradients(network, chunks, marks, shares)
+
+    monkeypatch.setattr(convnet.ByteConvNet, "gradients", recording)
+    convnet.train(convnet.untrained(np.random.default_rng(0)), texts, np.arange(5) / 4, seed=0)
+    view, starts, _ = convnet.chunk_starts(texts)
+    assert seen == set(map(bytes, view[starts]))
+    assert np.allclose(weighed, weighed[0])
+
+
+def test_the_mean_of_several_shards_tells_unseen_texts_apart(spark):
+    rows = [(number, (shouted, prose)[number % 2](number, 60)) for number in range(200)]
+    docs, marks = documents(spark, rows), [(number, number % 2) for number in range(150)]
+    network = learn_quality(docs, labels(spark, marks), max_examples=40, steps=60)
+    assert bag(keep_good(docs, network).select("doc_id", "text")) == bag(rows[1::2])
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "text")])
     network = learn_quality(docs, labels(spark, []))
