@@ -56,9 +56,14 @@ def packed_pieces(
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeated strings of 400 bytes takes from each document, and leaves."""
-    marked = suffix_dedup.with_repeated_spans(read(spark, data_dir, "documents"))
-    return suffix_dedup.removal_report(marked)
+    """What removing all repeated strings of 400 bytes takes from each document, and leaves.
+
+    A repeated passage of over 50 words can be too short for that, so ``n_phrase_bytes`` counts the
+    bytes in all such passages, removed or not.
+    """
+    marked = suffix_dedup.with_repeated_spans_and_phrases(read(spark, data_dir, "documents"))
+    in_phrases = suffix_dedup.bytes_in("phrases").alias("n_phrase_bytes")
+    return suffix_dedup.removal_report(marked, in_phrases)
 
 
 def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

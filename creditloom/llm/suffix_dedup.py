@@ -6,11 +6,13 @@ strings next to each other.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import offsets_of, owners_of, ranges, runs
 from creditloom.llm.deep_shallow import sort_suffixes
+from creditloom.llm.hashing import split_words
 from creditloom.llm.joins import join_to_texts
 from creditloom.llm.recurrence import Spans, Windows, confirmed_repeats, maximal_spans
 from creditloom.llm.tasks import digest, utf8
@@ -29,16 +31,42 @@ def with_repeated_spans(
 
     A null, empty or shorter text has no repeats. Ids play no part, so a repeated row is a copy.
     """
-    windows = Windows(min_bytes, -(-min_bytes // 3), of_words=False, max_group=max_suffixes)
+    return _with_runs(docs, _repeated_runs(docs, "repeats", min_bytes, max_suffixes))
+
+
+def with_repeated_spans_and_phrases(
+    docs: DataFrame, min_bytes: int = 400, min_words: int = 51, *, max_suffixes: int = 400_000
+) -> DataFrame:
+    """Like ``with_repeated_spans``, and add or replace ``phrases``: the runs of repeated words.
+
+    They cover each window of ``min_words`` whose words also start anywhere else, from its first
+    word to its last, however few bytes that is. Words are what ASCII white space separates, and
+    the white space itself is not compared. The ``phrases`` have no effect on the ``repeats``.
+    """
+    repeats = _repeated_runs(docs, "repeats", min_bytes, max_suffixes)
+    phrases = _repeated_runs(docs, "phrases", min_words, max_suffixes, of_words=True)
+    return _with_runs(docs, repeats.join(phrases, "source", "full"))
+
+
+def _repeated_runs(
+    docs: DataFrame, name: str, length: int, max_suffixes: int, *, of_words: bool = False
+) -> DataFrame:
+    """Each ``source`` that has repeated windows of bytes or words, with their runs as ``name``."""
+    windows = Windows(length, -(-length // 3), of_words=of_words, max_group=max_suffixes)
+    compare = repeated_word_suffixes if of_words else repeated_suffixes
     texts = docs.select(utf8().alias("text"), F.lit(1).cast("long").alias("copies"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name)
     with working_tables(docs.sparkSession) as stage:
-        found = confirmed_repeats(texts, windows, repeated_suffixes, stage)
-        spans = staged(maximal_spans(found).groupBy("source").agg(in_order))
+        found = confirmed_repeats(texts, windows, compare, stage)
+        return staged(maximal_spans(found).groupBy("source").agg(in_order))
+
+
+def _with_runs(docs: DataFrame, found: DataFrame) -> DataFrame:
+    names = found.drop("source").columns
     rows = docs.select(F.struct("*").alias("row"), digest(utf8()).alias("source"))
-    columns = (F.col("row")[name].alias(name) for name in docs.drop("repeats").columns)
-    repeats = F.coalesce("repeats", F.array()).alias("repeats")
-    return join_to_texts(rows, spans, "source", "left").select(*columns, repeats)
+    columns = (F.col("row")[name].alias(name) for name in docs.drop(*names).columns)
+    added = (F.coalesce(name, F.array()).alias(name) for name in names)
+    return join_to_texts(rows, found, "source", "left").select(*columns, *added)
 
 
 def with_repeated_passages(
@@ -69,17 +97,36 @@ def repeated_suffixes(
 ) -> Spans:
     """The windows that equal a neighbour in the suffix array, or whose text has several copies."""
     data, sizes = b"".join(texts), np.array([len(text) for text in texts])
-    bounds, owners = offsets_of(sizes), owners_of(sizes)
-    starts = ranges(bounds[:-1], sizes - windows.length + 1)
+    owners, firsts = _repeated_starts(windows, np.frombuffer(data, np.uint8), sizes, cores, copies)
+    within = firsts - offsets_of(sizes)[owners]
+    return Spans(owners, within, within + windows.length)
+
+
+def repeated_word_suffixes(
+    windows: Windows, texts: list[bytes], cores: np.ndarray, copies: np.ndarray
+) -> Spans:
+    """Like ``repeated_suffixes`` for windows of words, which are sorted by a number for each."""
+    words = split_words(texts)
+    numbers = pa.array(b" ".join(texts).split(), pa.binary()).dictionary_encode().indices
+    owners, firsts = _repeated_starts(windows, numbers.to_numpy(), words.per_text, cores, copies)
+    return Spans(owners, words.starts[firsts], words.ends[firsts + windows.length - 1])
+
+
+def _repeated_starts(
+    windows: Windows, symbols: np.ndarray, sizes: np.ndarray, cores: np.ndarray, copies: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each repeated window, the number of its text and where it starts among all symbols."""
+    owners, width = owners_of(sizes), symbols.itemsize
+    starts = ranges(offsets_of(sizes)[:-1], sizes - windows.length + 1)
     # Suffixes can be equal only if they have the same core at the same distance.
-    distances = windows.cores(np.frombuffer(data, np.uint8))[0][starts] - starts
+    distances = windows.cores(symbols)[0][starts] - starts
     kinds = owners_of(runs(cores)[1])[owners[starts]] * windows.length + distances
-    kinds, starts = np.divmod(np.sort(kinds * len(data) + starts), len(data))
-    suffixes, is_new = sort_suffixes(data, starts, runs(kinds)[1], windows.length)
-    strings = np.cumsum(is_new)
+    kinds, starts = np.divmod(np.sort(kinds * len(symbols) + starts), len(symbols))
+    depth = windows.length * width
+    order, is_new = sort_suffixes(symbols.tobytes(), starts * width, runs(kinds)[1], depth)
+    suffixes, strings = order // width, np.cumsum(is_new)
     repeated = suffixes[np.bincount(strings, copies[owners[suffixes]])[strings] > 1]
-    within = repeated - bounds[owners[repeated]]
-    return Spans(owners[repeated], within, within + windows.length)
+    return owners[repeated], repeated
 
 
 def kept_bytes() -> Column:
@@ -116,15 +163,20 @@ def _outside_repeats(whole_characters: bool) -> Column:
     return F.when(F.size("repeats") > 0, cut).otherwise(uncut)
 
 
-def removal_report(marked: DataFrame) -> DataFrame:
-    """For each row with ``repeats``, how much their removal takes and a digest of what is left."""
-    removed = F.aggregate(
-        "repeats", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+def bytes_in(spans: str) -> Column:
+    """The number of bytes in a column of runs, such as ``repeats`` or ``phrases``."""
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
     )
+
+
+def removal_report(marked: DataFrame, *further: Column) -> DataFrame:
+    """For each row with ``repeats``, how much their removal takes and a digest of what is left."""
     return marked.select(
         "doc_id",
         F.length(utf8()).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        bytes_in("repeats").alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(kept_bytes(), 256).alias("kept_sha256"),
+        *further,
     )

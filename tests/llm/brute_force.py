@@ -1,7 +1,8 @@
 """The deduplication operators, written straight from their definitions."""
 
 import hashlib
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from itertools import combinations, compress, groupby
 
 import numpy as np
@@ -40,6 +41,20 @@ def repeated_bytes(rows, length):
     ]
 
 
+def repeated_bytes_and_phrases(rows, n_bytes, n_words):
+    texts = [(text or "").encode() for _, text in rows]
+    places = defaultdict(list)
+    for number, text in enumerate(texts):
+        words, spans = text.split(), [word.span() for word in re.finditer(rb"\S+", text)]
+        for at, ((start, _), (_, end)) in enumerate(zip(spans, spans[n_words - 1 :])):
+            places[tuple(words[at : at + n_words])].append((number, start, end))
+    masks = [np.zeros(len(text), bool) for text in texts]
+    for found in places.values():
+        for number, start, end in found:
+            masks[number][start:end] |= len(found) > 1
+    return [(*report, mask.sum()) for report, mask in zip(repeated_bytes(rows, n_bytes), masks)]
+
+
 def repeated_phrases(rows, length):
     texts = [tuple((text or "").encode().split()) for _, text in rows]
     return [

@@ -1,5 +1,7 @@
 """Suffix sorting against ``sorted``, and removing repeated bytes against counting all windows."""
 
+from string import ascii_letters
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,7 +9,13 @@ from hypothesis import strategies as some
 
 from creditloom.llm import queries
 from creditloom.llm.deep_shallow import sort_suffixes
-from creditloom.llm.suffix_dedup import kept_text, removal_report, with_repeated_spans
+from creditloom.llm.suffix_dedup import (
+    bytes_in,
+    kept_text,
+    removal_report,
+    with_repeated_spans,
+    with_repeated_spans_and_phrases,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, bag, documents, edited, odd_rows, prose, stored_rows
 
@@ -58,6 +66,26 @@ def test_a_passage_in_many_documents_is_divided_and_stays_exact(spark):
     assert bag(removal_report(marked)) == bag(brute_force.repeated_bytes(rows, 64))
 
 
+def test_51_repeated_words_are_reported_though_too_short_to_remove(spark, as_if_large, tmp_path):
+    long, short = (" ".join(f"{mark}{n:03}" for n in range(mark)) for mark in (51, 50))
+    tiny = " ".join(ascii_letters[:51])
+    shared = [long, long.replace(" ", "\r\n"), short, short, tiny, tiny]
+    rows = odd_rows() + [(n, f"<{n} {passage} {n}>") for n, passage in enumerate(shared)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.repeated_bytes(spark, str(tmp_path)).collect()
+    found = {row.doc_id: (row.n_removed, row.n_phrase_bytes) for row in report}
+    assert [found[n] for n in range(6)] == [(0, 305), (0, 355), (0, 0), (0, 0), (0, 101), (0, 101)]
+    assert bag(report) == bag(brute_force.repeated_bytes_and_phrases(rows, 400, 51))
+
+
+def test_a_phrase_in_many_documents_is_divided_and_stays_exact(spark):
+    passage = prose("common", 30)
+    rows = [(n, f"{prose(n, 20)} {passage[: 30 + n]} {prose(-n - 1.5, 20)}") for n in range(150)]
+    marked = with_repeated_spans_and_phrases(documents(spark, rows), 400, 16, max_suffixes=20)
+    report = removal_report(marked, bytes_in("phrases"))
+    assert bag(report) == bag(brute_force.repeated_bytes_and_phrases(rows, 400, 16))
+
+
 def test_kept_text_loses_whole_characters_and_other_columns_stay(spark):
     # The two letters before the shared words end in the same byte, and those after begin with one.
     rows = [(1, "aé shared words éb"), (2, "cũ shared words èd"), (3, None), (4, "short")]
@@ -73,7 +101,11 @@ def test_an_empty_table_and_a_wrong_length(spark):
         with_repeated_spans(documents(spark, []), 0)
 
 
+def test_an_empty_table_has_no_phrases(spark):
+    assert with_repeated_spans_and_phrases(documents(spark, [])).isEmpty()
+
+
 def test_the_sample_corpus(spark, small_dir):
     rows = stored_rows(small_dir, "documents", "doc_id", "text")
-    expected = brute_force.repeated_bytes(rows, 400)
+    expected = brute_force.repeated_bytes_and_phrases(rows, 400, 51)
     assert bag(queries.repeated_bytes(spark, small_dir)) == bag(expected)
