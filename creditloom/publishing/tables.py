@@ -1,6 +1,7 @@
 """Catalog tables of the cleaned datasets, with and without the repeated members."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,13 @@ from creditloom.cleaning.datasets import BOOK_DATASETS, DATASETS, MEMBER_DATASET
 from creditloom.concurrency import for_each_together, run_together
 from creditloom.operators.columns import stack
 from creditloom.operators.groups import duplicate_keys, value_counts
-from creditloom.operators.skew import divide_by_list
+from creditloom.operators.skew import divide_by_list, possibly_among
 from creditloom.schemas import CLEANED
 from creditloom.sources import markers
 from creditloom.sources.catalog import Buckets, publish_table, read_published, write_bucketed
 from creditloom.sources.files import write_parquet
 from creditloom.sources.lake import Lake
+from creditloom.sources.scratch import Stage, working_tables
 
 CLEANED_TABLES = {name: DATASETS[name].table for name in BOOK_DATASETS}
 KEPT_TABLES = {name: f"{CLEANED_TABLES[name]}_new" for name in MEMBER_DATASETS}
@@ -78,18 +80,26 @@ def quarantine_members(lake: Lake, cleaned: Datasets, listed: DataFrame) -> Data
     The kept tables have one row per member, so they can be bucketed by member evenly. Checking them
     for repeats and joining them with each other then needs no shuffle. Returns the stored rows'
     counts by ``dataset``, ``member_id`` and ``disposition``.
+
+    Only null and the listed members may repeat, so no other key can be hot. Their rows are picked
+    out once, and a whole dataset is read again only for the rows that it keeps.
     """
     buckets = Buckets.like_shuffles(lake.spark, "member_id")
+    no_member = lake.spark.range(1, numPartitions=1).select(F.lit(None))
+    may_repeat = listed.select(buckets.key).union(no_member)
 
-    def divide(name: str) -> DataFrame:
-        folders = quarantine_folders(lake, name)
-        unlisted, on_list = divide_by_list(cleaned[name], listed, buckets.key, buckets.count)
+    def divide(stage: Stage, name: str) -> DataFrame:
+        rows, folders = cleaned[name], quarantine_folders(lake, name)
+        likely = stage(possibly_among(rows, may_repeat, buckets.key))
+        unlisted, on_list = divide_by_list(rows, listed, buckets.key, buckets.count, likely)
         kept, rejected = run_together(
             lake.spark,
             lambda: write_bucketed(lake, unlisted, folders["kept"], buckets),
             lambda: write_parquet(on_list, folders["rejected"]),
         )
-        if repeated := duplicate_keys(kept.where(F.isnotnull("member_id")), "member_id").first():
+        repeats = duplicate_keys(kept.where(F.isnotnull("member_id")), "member_id")
+        # Without an order, Spark would search the buckets in several jobs, one after another.
+        if repeated := repeats.orderBy("member_id").first():
             raise RepeatedMemberError(f"{repeated.member_id} repeats in {name} but is not listed")
         publish_table(lake, KEPT_TABLES[name], folders["kept"], kept.schema)
         counts = {
@@ -98,4 +108,6 @@ def quarantine_members(lake: Lake, cleaned: Datasets, listed: DataFrame) -> Data
         }
         return stack(counts, "disposition").select("member_id", "disposition", "row_count")
 
-    return stack(for_each_together(lake.spark, divide, MEMBER_DATASETS), "dataset")
+    with working_tables(lake.spark) as stage:
+        divided = for_each_together(lake.spark, partial(divide, stage), MEMBER_DATASETS)
+    return stack(divided, "dataset")

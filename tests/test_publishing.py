@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 
 from creditloom.cleaning.datasets import BOOK_DATASETS, MEMBER_DATASETS, clean_and_store
 from creditloom.publishing import consolidated, issue_years, queries, reopening, tables
-from creditloom.quality.repeated_members import bad_members
+from creditloom.quality.repeated_members import bad_members, read_bad_list, store_bad_list
 from creditloom.schemas import CLEANED
 from creditloom.servicing.repayments import DecidingUpdates
 from creditloom.sources.catalog import read_published, replace_table
@@ -70,6 +70,34 @@ def test_a_member_who_repeats_anywhere_is_quarantined_everywhere(spark, lake):
         tables.quarantine_members(lake, cleaned, bad_members(cleaned).limit(0))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_quarantining_a_hot_member_reads_each_whole_dataset_only_twice(spark, lake):
+    members = [*map(str, range(900)), *["placeholder"] * 100]
+    rows = ({"member_id": member, "annual_inc": n} for n, member in enumerate(members))
+    cleaned = clean_and_store(lake, entities(spark, *rows), MEMBER_DATASETS, csv_copy=False)
+    store_bad_list(lake, bad_members(cleaned))
+    listed = read_bad_list(lake)
+    read = rows_read_by(spark, lambda: tables.quarantine_members(lake, cleaned, listed))
+    assert read_published(lake, "customers_new").count() == 900
+    # Checking the kept rows for repeats takes most of a third pass.
+    assert read < 3.5 * len(MEMBER_DATASETS) * len(members)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("nameless", [2, 500])
+def test_rows_without_a_member_are_kept_and_stay_unshuffled_if_many(spark, lake, nameless):
+    members = ["once", "twice", "twice", *["placeholder"] * 100, *[None, " "] * nameless]
+    rows = ({"member_id": member, "annual_inc": n} for n, member in enumerate(members))
+    cleaned = clean_and_store(lake, entities(spark, *rows), MEMBER_DATASETS, csv_copy=False)
+    entries = ["twice", "twice", "placeholder", None]
+    listed = table(spark, "exclusion_lists", *({"member_id": each} for each in entries))
+    assert rows_shuffled_by(spark, lambda: tables.quarantine_members(lake, cleaned, listed)) < 500
+    for name in MEMBER_DATASETS:
+        kept, rejected = map(spark.read.parquet, tables.quarantine_folders(lake, name).values())
+        assert_same_rows(kept.select("member_id"), [("once",), *[(None,)] * 2 * nameless])
+        assert_same_rows(kept.union(rejected), cleaned[name])
+
+
 def test_rebuilding_a_year_touches_no_other_and_can_empty_it(spark, lake):
     def loans(*months):
         return table(spark, "raw_loans", *({"issue_d": month} for month in months))
