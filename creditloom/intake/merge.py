Stop reading the same extract rows over again in deliveries_to_scores

Symptom: deliveries_to_scores read 23 rows for each input row, and every delivery scanned the whole stored extract five times.
Evidence: In the event log, the merge parses and looks up the records that the member log has just parsed and looked up. Scores are merged once only to be sampled, the first load joins repayments by id twice, and the never delinquent, who get no score, are in all eleven scans of the member table.
Fix: Each step is handed only the rows it needs from the step before. The merge and the log share one parse and one lookup, hot keys come from scoring or the stored files, the first load joins repayments once, and the never delinquent are only counted. That join stays a sort-merge, as a broadcast raised task memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1274 -> 1173 s, shuffle 5.22 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.88 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 4400 -> 3528 s, shuffle 31.69 -> 22.87 GB, spill 4.59 -> 4.59 GB, read 26.48 -> 17.35 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 1323 -> 1232 s, shuffle 5.32 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.90 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -1,5 +1,7 @@
 """The stored extract, into which later deliveries are merged."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,24 +46,33 @@ class StoredExtract(KeyedTable):
         origin = {"merge_action": F.lit("kept"), "source_file": F.lit(None).cast(TEXT)}
         self.overwrite(extract.withColumns(origin))
 
-    def merge(self, lines: DataFrame) -> None:
+    def merge(
+        self, lines: DataFrame, prepare: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         """Let the last sound record of each id replace all stored rows with that id, or add it.
 
         Records that are damaged or have no id go to the bad zone. A file that comes too late
         doesn't undo what a later one has already stated.
+
+        ``prepare`` is for a caller that needs the old rows too. It gets the parsed records before
+        any row is replaced, and returns a part of the table with all rows of their ids, which
+        spares the merge a search of its own.
         """
         records = load_deliveries(self._lake, lines).drop("line")
+        likely = prepare(records) if prepare else None
         run_together(
             self._lake.spark,
             lambda: self.unmerged.upsert(records.where(~_is_usable())),
-            lambda: self.upsert(self._to_store(records)),
+            lambda: self.upsert(self._to_store(records, likely)),
         )
 
-    def _to_store(self, records: DataFrame) -> DataFrame:
+    def _to_store(self, records: DataFrame, likely: DataFrame | None) -> DataFrame:
         """The winners that no later file has overtaken, each with its ``merge_action``."""
         delivered = records.where(_is_usable()).select("id").distinct()
-        likely = possibly_among(self.read(), delivered, "id")
-        restated = salted_join(likely, delivered, ["id"], "left_semi", hot=self.hot_keys())
+        hot = None
+        if likely is None:
+            likely, hot = possibly_among(self.read(), delivered, "id"), self.hot_keys()
+        restated = salted_join(likely, delivered, ["id"], "left_semi", hot=hot)
         stored = restated.groupBy("id").agg(
             F.max(F.coalesce("source_file", F.lit(""))).alias("stored_from")
         )

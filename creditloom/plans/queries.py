@@ -34,4 +34,5 @@ def deliveries_to_scores(spark: SparkSession, data_dir: str, lake: Lake | None =
     stored.load(read_table(spark, data_dir, "loan_extract"))
     before = stored.scores.read().select("member_id", F.lit(False).alias("newly_scored")).distinct()
     stored.take(read_table(spark, data_dir, "extract_lines"))
-    return salted_join(stored.scores.read(), before, ["member_id"], "left").fillna(True)
+    hot = stored.scores.hot_keys()
+    return salted_join(stored.scores.read(), before, ["member_id"], "left", hot=hot).fillna(True)

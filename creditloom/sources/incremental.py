@@ -214,8 +214,10 @@ class KeyedTable(ChangingTable):
         self._keys, self._skewed = list(keys), skewed
 
     def hot_keys(self) -> HotKeys:
-        """The keys with a large share of the newest full copy, which is cheap to sample."""
-        return find_hot_keys(self._full.read(self._live_batches()[0]), self._keys)
+        """The keys with a large share of the stored rows, sampled without merging the changes."""
+        full, changes = self._live_batches()
+        written = self._changes.read(changes).where(~F.col(_REMOVED)).drop(_REMOVED)
+        return find_hot_keys(self._full.read(full).union(written), self._keys)
 
     def read_thinned(self, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Like ``read``, but ``thin`` drops rows of the full copy before they meet the changes."""

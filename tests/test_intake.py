@@ -13,7 +13,7 @@ from creditloom.sources.files import write_csv
 from creditloom.sources.tables import read_table
 from tests.building import local_path, table
 from tests.comparing import assert_same_rows
-from tests.measuring import rows_shuffled_by
+from tests.measuring import rows_read_by, rows_shuffled_by
 
 
 def record(loan_id, amount):
@@ -135,3 +135,37 @@ def test_a_small_delivery_does_not_shuffle_the_stored_extract(spark, lake, confi
     lines = delivery(spark, "1.csv", record("7", 1), "TOTAL,1,0.00")
     assert rows_shuffled_by(spark, lambda: stored.take(lines)) < len(rows)
     assert stored.scores.read().count() == len(rows) - 1
+
+
+def test_scoring_the_extract_and_a_delivery_take_few_passes(spark, lake):
+    rows = [
+        {"id": str(n), "annual_inc": n + 1, "mths_since_last_delinq": n % 2} for n in range(2000)
+    ]
+    stored, extract = ScoredExtract(lake), table(spark, "loan_extract", *rows)
+    assert rows_read_by(spark, lambda: stored.load(extract)) < 10 * len(rows)
+    lines = delivery(spark, "1.csv", record("7", 1), "TOTAL,1,0.00")
+    # One pass each finds the restated rows, their members' rows, and those members' repayments.
+    assert rows_read_by(spark, lambda: stored.take(lines)) < 3.5 * len(rows)
+    assert stored.scores.read().count() == len(rows) // 2 - 1
+
+
+def test_rows_without_a_delinquency_still_repeat_a_member_and_repay_a_loan(spark, lake):
+    clean = {"delinq_2yrs": None, "mths_since_last_delinq": None}
+    never = [{"id": loan, "annual_inc": 1, **clean} for loan in "ab"]
+    partly = [{"id": "c", "annual_inc": 2}, {"id": None, "annual_inc": 2, **clean}]
+    sharing = [{"id": "d", "annual_inc": 3}, {"id": " d", "annual_inc": 4, **clean}]
+    stored = ScoredExtract(lake)
+    stored.load(table(spark, "loan_extract", *never, *partly, *sharing, {"id": None}))
+    assert stored.bad_members.read().count() == 2
+    assert_same_rows(stored.scores.read().groupBy("member_id").count().select("count"), [(2,)])
+
+
+def test_a_taken_delivery_replaces_rows_by_their_exact_id(spark, lake):
+    stored, ids = ScoredExtract(lake), ["a", "a", " a", " ", None]
+    stored.load(table(spark, "loan_extract", *({"id": each} for each in ids)))
+    records = (record(each, 1) for each in ("a", "a ", " ", ""))
+    stored.take(delivery(spark, "1.csv", *records, "TOTAL,4,0.00"))
+    assert_same_rows(
+        stored.extract.read().select("id", "merge_action"),
+        [("a", "replaced"), (" ", "replaced"), ("a ", "inserted"), (" a", "kept"), (None, "kept")],
+    )

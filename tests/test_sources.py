@@ -167,3 +167,12 @@ def test_working_tables_are_gone_after_their_block_and_nothing_else_is(spark):
         kept = scratch.staged(working)
     assert not any(local_path(file).exists() for file in working.inputFiles())
     assert kept.count() == 5
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_that_turns_hot_in_a_batch_of_changes_is_found(spark, lake):
+    stored = KeyedTable(spark, lake.raw("numbers"), spark.range(0).schema, ["id"])
+    stored.overwrite(spark.range(500))
+    assert not stored.hot_keys()
+    stored.upsert(spark.range(500).selectExpr("7L AS id"))
+    assert len(stored.hot_keys()) == 1
