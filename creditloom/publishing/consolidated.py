@@ -20,12 +20,12 @@ from creditloom.concurrency import run_together
 from creditloom.functions.keys import packed_key, unpacked_key
 from creditloom.operators.hot_keys import MIN_SAMPLED_ROWS, piece_count, pieces_sql, sample_fraction
 from creditloom.operators.skew import lot_sql
-from creditloom.publishing.tables import CLEANED_TABLES, read_published_datasets
+from creditloom.publishing.tables import CLEANED_TABLES, KEPT_TABLES, read_published_datasets
 from creditloom.quality.book_skew import BookSkew
 from creditloom.schemas import CLEANED
 from creditloom.servicing.repayments import DecidingUpdates, updated_repayments
 from creditloom.sources import markers
-from creditloom.sources.catalog import define_view, qualified, replace_table
+from creditloom.sources.catalog import define_view, qualified, read_published, replace_table
 from creditloom.sources.lake import Lake
 
 VIEW = "consolidated_loans"
@@ -35,11 +35,8 @@ SNAPSHOT = "loan_snapshot"
 # column has an aggregate of its own, so a query reads only those that it asks for. It groups by the
 # keys of the join, which therefore needs no further shuffle of the members, and is dropped if none
 # of their columns is asked for. Hot members are merged beforehand and enter it once for each piece.
-#
-# A hot id's loans are cut into the rows of a grid and its repayments into the columns, so that each
-# pair meets in one cell. A loan stands alone only if no column has a repayment for it.
-_CONSOLIDATED = Template("""
-WITH $hot_keys member_rows AS ($member_rows),
+_MERGE_AND_CUT_MEMBERS = Template("""
+member_rows AS ($member_rows),
 hot_members AS (
     SELECT min(dataset) AS any_dataset, member_id, $member_values, pieces
     FROM member_rows
@@ -47,16 +44,6 @@ hot_members AS (
     GROUP BY member_id, pieces
     HAVING greatest($row_counts) = 1
 ),
-cut_loans AS (
-    SELECT *, pmod(lot, grid_rows) AS grid_row,
-        explode(sequence(0L, grid_columns - 1)) AS grid_column
-    FROM ($loans)
-),
-cut_repayments AS (
-    SELECT loan_id, $repayment_values, true AS paid,
-        explode(sequence(0L, grid_rows - 1)) AS grid_row, pmod(lot, grid_columns) AS grid_column
-    FROM ($repayments)
-),
 cut_members AS (
     SELECT member_id, piece, $member_values
     FROM (
@@ -66,6 +53,25 @@ cut_members AS (
     )
     GROUP BY member_id, piece
     HAVING greatest($row_counts) = 1
+)""")
+_CUT_MEMBERS = Template("""
+cut_members AS (
+    SELECT * EXCEPT (pieces), explode(sequence(0L, pieces - 1)) AS piece FROM ($members)
+)""")
+
+# A hot id's loans are cut into the rows of a grid and its repayments into the columns, so that each
+# pair meets in one cell. A loan stands alone only if no column has a repayment for it.
+_CONSOLIDATED = Template("""
+WITH $hot_keys $cut_members,
+cut_loans AS (
+    SELECT *, pmod(lot, grid_rows) AS grid_row,
+        explode(sequence(0L, grid_columns - 1)) AS grid_column
+    FROM ($loans)
+),
+cut_repayments AS (
+    SELECT loan_id, $repayment_values, true AS paid,
+        explode(sequence(0L, grid_rows - 1)) AS grid_row, pmod(lot, grid_columns) AS grid_column
+    FROM ($repayments)
 )
 SELECT loan_id, member_id, $values
 FROM (
@@ -126,21 +132,30 @@ def _definition(
     lots: Sequence[str],
     has_hot_repayments: str,
     hot_keys: str = "",
+    *,
+    merged: bool = False,
 ) -> str:
     """The query, with a placeholder for each dataset.
 
     ``with_counts`` gives SQL for a table with the named numbers of pieces, and the ``lots`` are SQL
-    that scatters the rows of loans and of repayments.
+    that scatters the rows of loans and of repayments. If the members come already ``merged``, one
+    placeholder, 'members', stands for their three datasets.
     """
     loans, repayments = (
         f"(SELECT *, {lot} AS lot FROM {{{name}}})" for name, lot in zip(BOOK_DATASETS, lots)
     )
-    member_rows = "\nUNION ALL ".join(map(_member_rows, MEMBER_DATASETS))
+    if merged:
+        cut_members = _CUT_MEMBERS.substitute(members=with_counts("{members}", "pieces"))
+    else:
+        member_rows = "\nUNION ALL ".join(map(_member_rows, MEMBER_DATASETS))
+        cut_members = _MERGE_AND_CUT_MEMBERS.substitute(
+            member_rows=with_counts(f"({member_rows})", "pieces"),
+            member_values=", ".join(f"max({column}) AS {column}" for column in _MEMBER_VALUES),
+            row_counts=", ".join(f"count_if(dataset = '{name}')" for name in MEMBER_DATASETS),
+        )
     return _CONSOLIDATED.substitute(
         hot_keys=hot_keys,
-        member_rows=with_counts(f"({member_rows})", "pieces"),
-        member_values=", ".join(f"max({column}) AS {column}" for column in _MEMBER_VALUES),
-        row_counts=", ".join(f"count_if(dataset = '{name}')" for name in MEMBER_DATASETS),
+        cut_members=cut_members,
         loans=with_counts(loans, *_CUT_BY),
         repayments=with_counts(repayments, "grid_rows", "grid_columns"),
         repayment_values=", ".join(_VALUES["repayments"]),
@@ -149,10 +164,11 @@ def _definition(
     )
 
 
-def consolidate(cleaned: Datasets, skew: BookSkew) -> DataFrame:
+def consolidate(cleaned: Datasets, skew: BookSkew, members: DataFrame | None = None) -> DataFrame:
     """Each loan once per repayment row, or once without one, with its borrower's columns.
 
-    Those columns are null for a member who repeats in any member dataset.
+    Those columns are null for a member who repeats in any member dataset. Given ``members``, with
+    one merged row for each of the others, those datasets are not read.
     """
     hot = dict(zip(_CUT_BY, (skew.ids_in_loans, skew.ids_in_repayments, skew.members_in_pairs)))
     counts = {name: pieces_sql(hot[name], [key]) for name, key in _CUT_BY.items()}
@@ -163,7 +179,8 @@ def consolidate(cleaned: Datasets, skew: BookSkew) -> DataFrame:
     hot_ids = f"SELECT collect_set(loan_id) FROM {{repayments}} WHERE {counts['grid_columns']} > 1"
     is_among = f"(array_contains(({hot_ids}), loan_id) IS TRUE)" if hot["grid_columns"] else "false"
     lots = lot_sql(["loan_id", "member_id"]), lot_sql(["total_payment_received"])
-    return cleaned["loans"].sparkSession.sql(_definition(with_counts, lots, is_among), **cleaned)
+    query = _definition(with_counts, lots, is_among, merged=members is not None)
+    return cleaned["loans"].sparkSession.sql(query, members=members, **cleaned)
 
 
 def define_consolidated_view(lake: Lake) -> DataFrame:
@@ -192,32 +209,71 @@ def _with_sampled_counts(table: str, *names: str) -> str:
     return f"SELECT /*+ BROADCAST({small}) */ own.*, {counts} FROM {table} AS own {joins}"
 
 
+def kept_members(lake: Lake) -> DataFrame:
+    """The members whom the quarantine has kept, merged into one row each, with packed keys.
+
+    Its tables are bucketed by member and free of repeats, so this takes no shuffle.
+    """
+    kept = {
+        name: read_published(lake, table).where(F.isnotnull("member_id")).drop("ingest_date")
+        for name, table in KEPT_TABLES.items()
+    }
+    # Cleaning makes record details of every credit history, so no delinquency is without them.
+    histories = kept["record_details"].join(kept["delinquencies"], "member_id", "left")
+    return _packed(kept["customers"].join(histories, "member_id", "full"))
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("member_id", packed_key(F.col("member_id")))
+
+
+def _packed_datasets(lake: Lake, names: Sequence[str]) -> dict[str, DataFrame]:
+    markers.require_complete(lake.spark, map(lake.cleaned, names))
+    return {name: _packed(rows) for name, rows in read_published_datasets(lake, names).items()}
+
+
+def refresh_snapshots(
+    lake: Lake,
+    raw_repayments: DataFrame,
+    updates: DataFrame,
+    days: Sequence[date],
+    members: DataFrame | None = None,
+) -> None:
+    """``refresh_snapshot`` for each day in turn, with one search for the hot keys."""
+    skew = BookSkew.of(_packed_datasets(lake, ["loans"])["loans"], raw_repayments)
+    for day in days:
+        refresh_snapshot(lake, raw_repayments, updates, day, known_skew=skew, members=members)
+
+
 def refresh_snapshot(
-    lake: Lake, raw_repayments: DataFrame, updates: DataFrame, as_of: date
+    lake: Lake,
+    raw_repayments: DataFrame,
+    updates: DataFrame,
+    as_of: date,
+    *,
+    known_skew: BookSkew | None = None,
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the snapshot table by the consolidated loans as known at the start of a UTC day.
 
     Repayments are brought up to date with the updates received before then, of which only those
     since the last refresh are read. Everything else comes from the published tables. Member keys
     are most of what the joins shuffle, so they are packed on the way.
+
+    If the quarantine has run since those tables last changed, pass its ``kept_members`` as
+    ``members``, and they are not merged again.
     """
-    names = ["loans", *MEMBER_DATASETS]
-    markers.require_complete(lake.spark, map(lake.cleaned, names))
-    member = F.col("member_id")
-    cleaned = {
-        name: rows.withColumn("member_id", packed_key(member))
-        for name, rows in read_published_datasets(lake, names).items()
-    }
+    cleaned, member = _packed_datasets(lake, ["loans", *MEMBER_DATASETS]), F.col("member_id")
     day_start = datetime.combine(as_of, time(), timezone.utc)
     skew, deciding = run_together(
         lake.spark,
-        lambda: BookSkew.of(cleaned["loans"], raw_repayments),
+        lambda: known_skew or BookSkew.of(cleaned["loans"], raw_repayments),
         lambda: DecidingUpdates(lake).catch_up(updates, day_start),
     )
     cleaned["repayments"] = clean_repayments(
         updated_repayments(raw_repayments, deciding, skew.ids_in_repayments)
     )
-    snapshot = consolidate(cleaned, skew).withColumns(
+    snapshot = consolidate(cleaned, skew, members).withColumns(
         {"member_id": unpacked_key(member), "as_of": F.lit(as_of)}
     )
     return replace_table(lake, SNAPSHOT, snapshot)

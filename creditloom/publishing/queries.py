@@ -19,6 +19,7 @@ from creditloom.quality.repeated_members import (
 from creditloom.servicing.queries import loan_status_history
 from creditloom.sources.catalog import ask, qualified, read_published
 from creditloom.sources.lake import Lake
+from creditloom.sources.scratch import working_tables
 from creditloom.sources.tables import entity_tables, read_table
 
 _DAYS = (date(2024, 8, 31), date(2024, 9, 1))
@@ -90,11 +91,12 @@ def refresh_loan_snapshot(
     return read_published(lake, consolidated.SNAPSHOT)
 
 
-def _refresh(lake: Lake, data_dir: str, days: Sequence[date]) -> None:
+def _refresh(
+    lake: Lake, data_dir: str, days: Sequence[date], members: DataFrame | None = None
+) -> None:
     repayments = read_table(lake.spark, data_dir, "raw_repayments")
     updates = read_table(lake.spark, data_dir, "repayment_updates")
-    for day in days:
-        consolidated.refresh_snapshot(lake, repayments, updates, day)
+    consolidated.refresh_snapshots(lake, repayments, updates, days, members)
 
 
 def reopen_stored_tables(
@@ -104,11 +106,16 @@ def reopen_stored_tables(
     lake = lake or Lake.scratch(spark)
     published = _publish(lake, data_dir)
     store_bad_list(lake, bad_members(published))
+
+    def quarantine_and_refresh() -> None:
+        tables.quarantine_members(lake, published, read_bad_list(lake))
+        with working_tables(spark) as stage:
+            _refresh(lake, data_dir, days, stage(consolidated.kept_members(lake)))
+
     run_together(
         spark,
-        lambda: tables.quarantine_members(lake, published, read_bad_list(lake)),
+        quarantine_and_refresh,
         lambda: consolidated.define_consolidated_view(lake),
-        lambda: _refresh(lake, data_dir, days),
         lambda: loan_status_history(spark, data_dir, lake),
     )
     later = Lake(spark, lake.root, f"{lake.database}_reopened")

@@ -9,11 +9,21 @@ from pyspark.errors import SparkRuntimeException
 from creditloom.cleaning.datasets import BOOK_DATASETS, MEMBER_DATASETS, clean_and_store
 from creditloom.publishing import consolidated, issue_years, queries, reopening, tables
 from creditloom.quality.repeated_members import bad_members, read_bad_list, store_bad_list
-from creditloom.schemas import CLEANED
+from creditloom.schemas import CLEANED, ENTITIES
 from creditloom.servicing.repayments import DecidingUpdates
 from creditloom.sources.catalog import read_published, replace_table
+from creditloom.sources.scratch import staged
 from creditloom.sources.tables import read_table
-from tests.building import add_file, day, entities, failing, file_states, table, update
+from tests.building import (
+    add_file,
+    day,
+    entities,
+    failing,
+    file_states,
+    table,
+    update,
+    write_tables,
+)
 from tests.comparing import assert_as_defined, assert_same_rows, largest_share, rows_of
 from tests.measuring import rows_read_by, rows_shuffled_by
 
@@ -181,3 +191,41 @@ def test_a_refresh_shuffles_the_members_only_once(spark, lake, configure):
     assert_same_rows(snapshot.select("loan_id", "member_id"), keys)
     # Loans and repayments each have two joins, and the three member tables one.
     assert shuffled < 7.5 * len(keys)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_further_day_neither_samples_nor_merges_the_members_again(spark, tmp_path):
+    rows = [{"loan_id": str(n), "member_id": f"{n:x}"} for n in range(500)]
+    data_dir = write_tables(tmp_path, **{f"raw_{entity}": rows for entity in ENTITIES})
+
+    def rows_read_for(*days):
+        return rows_read_by(spark, lambda: queries.reopen_stored_tables(spark, data_dir, days=days))
+
+    first, second = date(2024, 2, 1), date(2024, 2, 2)
+    # A day reads the loans, the repayments and the merged members.
+    assert rows_read_for(first, second) - rows_read_for(first) < 3.5 * len(rows)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_kept_members_give_the_snapshot_that_all_member_rows_give(spark, lake):
+    customers = ["busy", "twice", "customer", "ab", None]
+    defaulters = ["busy", "twice", "twice", "defaulter", "AB", None, *["placeholder"] * 50]
+    borrowers = [*customers, *defaulters, "unknown", *["busy", None] * 50]
+    members = {"customers": customers, "defaulters": defaulters, "loans": borrowers}
+    rows = {entity: [{"member_id": key} for key in keys] for entity, keys in members.items()}
+    raw = entities(spark, {}, **rows)
+    cleaned = clean_and_store(lake, raw, BOOK_DATASETS, csv_copy=False)
+    tables.publish_cleaned(lake)
+    tables.quarantine_members(lake, cleaned, staged(bad_members(cleaned)))
+    kept = consolidated.kept_members(lake)
+    assert rows_shuffled_by(spark, kept.collect) == 0
+
+    inputs = lake, raw("repayments"), table(spark, "repayment_updates"), date(2024, 2, 1)
+    expected = rows_of(consolidated.refresh_snapshot(*inputs))
+    assert len(expected) == len(borrowers)
+    assert_same_rows(consolidated.refresh_snapshot(*inputs, members=kept), expected)
+
+
+def test_empty_tables_are_reopened_too(spark, empty_dir):
+    inventory = queries.reopen_stored_tables(spark, empty_dir)
+    assert_same_rows(inventory.drop("object_name", "kind"), [(0, 0, None, None)] * 11)
